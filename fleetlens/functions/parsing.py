@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?[+-]\d\d:\d\d"
+_ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 # The form that text must have to be read as each type. A local time drops the offset; an instant applies it.
 _FORMS = {
@@ -29,7 +29,9 @@ def parse(text: Column, data_type: str, form: str | None = None) -> Column:
     """Read text as ``data_type`` if all of it has the type's usual form, or the given one."""
     if data_type == "string":
         return text
-    return F.when(text.rlike(rf"\A(?:{form or _FORMS[data_type]})\z"), text.try_cast(data_type))
+    # The cast would drop a local time's offset too, but only after a costly look-up of it.
+    value = F.left(text, F.length(text) - 6) if data_type == "timestamp_ntz" and form is None else text
+    return F.when(text.rlike(rf"\A(?:{form or _FORMS[data_type]})\z"), value.try_cast(data_type))
 
 
 def from_epoch_millis(millis: Column) -> Column:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import finite
 from fleetlens.functions.predicates import is_done
 from fleetlens.functions.times import local_seconds_between
+from fleetlens.schemas import DELIVERY_COLUMNS
 
 LONGEST_DELIVERY_MINUTES = 180
 
+_USUAL_MINUTES = 30.0
 _CATEGORY_SLOTS = 256
 
 
@@ -60,7 +62,8 @@ def timed_examples(deliveries: DataFrame) -> DataFrame:
 
 
 def fit_delivery_time(examples: DataFrame) -> LinearRegressionModel:
-    return LinearRegression(labelCol="actual_minutes", regParam=0.1, solver="normal").fit(examples)
+    regression = LinearRegression(labelCol="actual_minutes", regParam=0.1, solver="normal")
+    return regression.fit(_or_guesses(examples, "actual_minutes", [_USUAL_MINUTES]))
 
 
 def predict_delivery_time(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
@@ -83,7 +86,8 @@ def judged_examples(deliveries: DataFrame) -> DataFrame:
 
 
 def fit_miss_risk(examples: DataFrame) -> LogisticRegressionModel:
-    return LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
+    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    return regression.fit(_or_guesses(examples, "label", [0.0, 1.0]))
 
 
 def predict_miss_risk(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
@@ -97,3 +101,11 @@ def predict_miss_risk(model: LogisticRegressionModel, examples: DataFrame) -> Da
 def area_under_roc(predictions: DataFrame) -> float:
     labelled = predictions.withColumn("label", F.col("missed").cast("double"))
     return BinaryClassificationEvaluator(rawPredictionCol="miss_probability").evaluate(labelled)
+
+
+def _or_guesses(examples: DataFrame, label: str, guesses: list[float]) -> DataFrame:
+    """The examples or, in a market without history, blank ones from which a model learns a constant."""
+    if not examples.isEmpty():
+        return examples
+    blank = {name: F.lit(None).cast(data_type) for name, data_type in DELIVERY_COLUMNS.items()}
+    return with_features(examples.sparkSession.tvf.explode(F.lit(guesses)).toDF(label).withColumns(blank), label)

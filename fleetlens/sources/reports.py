@@ -20,9 +20,12 @@ from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
 
 FETCH_ORDER = ("fetched_at", "response_id", "position")
 
-# One RFC 4180 field. Possessive quantifiers never backtrack, so a field of any length takes linear time.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# RFC 4180 text, in which a quote counts only at the start of a field. The patterns never backtrack more than
+# one character, so text of any length takes linear time.
+_QUOTED = r'(?>"[^"]*"?)++'
+_FIELD = rf"(?>(?:{_QUOTED})?[^,\r\n]*)"
+_RECORD = rf'(?>[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
+_PLAIN_FIELDS = r'(?>(?>[^"]+)(?<!,)"+)*+[^"]*(?=,"|\z)'
 
 
 @dataclass(frozen=True)
@@ -74,14 +77,11 @@ def read_reports(responses: DataFrame, layout: ReportLayout) -> DataFrame:
         .where((F.col("position") > 0) | ~sound)
     )
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "content"), F.lit(f",({_FIELD})"))
-    clean = (lambda field: null_if_empty(strip(_unquote(field)))) if layout.padded else _unquote
-    typed = with_computed_once(records, "fields", F.when(sound, F.transform(fields, clean))).select(
-        *records.columns,
-        *(
-            parse(F.col("fields")[place], data_type).alias(name)
-            for place, (name, data_type) in enumerate(layout.columns.items())
-        ),
+    cells = (F.col("fields")[place] for place in range(len(layout.columns)))
+    if layout.padded:
+        cells = (null_if_empty(strip(cell)) for cell in cells)
+    typed = with_computed_once(records, "fields", F.when(sound, _fields(F.col("content")))).select(
+        *records.columns, *(parse(cell, layout.columns[name]).alias(name) for name, cell in zip(layout.columns, cells))
     )
 
     problem = F.when(~sound, F.col("verdict"))
@@ -122,6 +122,13 @@ def read_response_files(spark: SparkSession, path: str, endpoint: str, fleet_uui
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _fields(record: Column) -> Column:
+    """A record's fields. Only the few quoted ones need a pattern; the stretches between them are split."""
+
+    def fields_of(stretch: Column) -> Column:
+        inner = F.regexp_extract(stretch, r'\A"((?>[^"]+|"")*+)', 1)
+        unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), F.substr(stretch, F.length(inner) + 3))
+        return F.when(stretch.startswith('"'), F.array(unquoted)).otherwise(F.split(stretch, ","))
+
+    stretches = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*|{_PLAIN_FIELDS})"))
+    return F.flatten(F.transform(stretches, fields_of))

@@ -19,7 +19,7 @@ def run_sql(folder: str | Path, query: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return database.execute(query).to_arrow_table()
+        return database.sql(query).to_arrow_table()
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict[str, Any]]:
