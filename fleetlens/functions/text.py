@@ -76,18 +76,12 @@ def uuid_text(raw: Column, force_v4: bool = True) -> Column:
 
     The backend publishes its ids with the version 4 and variant bits set, whatever it stores.
     """
-    digits = F.hex(raw)
-    version, variant = digits.substr(13, 1), digits.substr(17, 1)
+    digits, version = F.hex(raw), "$3"
     if force_v4:
-        version, variant = F.lit("4"), F.translate(variant, "0123456789ABCDEF", "89AB" * 4)
-    groups = [
-        digits.substr(1, 8),
-        digits.substr(9, 4),
-        F.concat(version, digits.substr(14, 3)),
-        F.concat(variant, digits.substr(18, 3)),
-        digits.substr(21, 12),
-    ]
-    return F.when(F.length(raw) == 16, F.lower(F.concat_ws("-", *groups)))
+        variant = F.translate(digits.substr(17, 1), "0123456789ABCDEF", "89AB" * 4)
+        digits, version = F.overlay(digits, variant, 17), "4"
+    grouped = F.regexp_replace(digits, "(.{8})(.{4})(.)(...)(.{4})", f"$1-$2-{version}$4-$5-")
+    return F.when(F.length(raw) == 16, F.lower(grouped))
 
 
 def fold(text: Column) -> Column:

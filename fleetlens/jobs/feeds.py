@@ -135,16 +135,17 @@ def export_tracking_points(run: Run, since: datetime | None = None, until: datet
         points = points.where(F.col("created_at") >= since)
     if until:
         points = points.where(F.col("created_at") < until)
-    batch = append_batch(table, table.unseen(points.distinct()), F.col("created_at"))
+    batch = append_batch(table, table.unseen(points), F.col("created_at"))
     if batch["rows"]:
         table.set_note("position", max(position or "", batch["last_time"].isoformat(timespec="microseconds")))
     return run.outcome(table.spec.name, table.read(), batches=[batch])
 
 
-def append_batch(table: Table, batch: DataFrame, time: Column) -> dict[str, Any]:
-    """Append a batch and report its number of rows and its first and last time."""
-    summary = batch.agg(F.count("*"), F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
-    _, (rows, first, last) = concurrently(table.spark, lambda: table.append(batch), summary.first)
+def append_batch(table: Table, copies: DataFrame, time: Column) -> dict[str, Any]:
+    """Append one copy of each record in a batch, and report their number and their first and last time."""
+    records = copies.select(*table.spec.keys, time).distinct()
+    summary = records.agg(F.count("*"), F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
+    _, (rows, first, last) = concurrently(table.spark, lambda: table.append(copies.distinct()), summary.first)
     figures = {"rows": rows, "first_time": instant_of(first), "last_time": instant_of(last)}
     log.info("Appended to %s: %s", table.spec.name, figures)
     return figures

@@ -19,15 +19,6 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column, such as parsed JSON, that later filters will look at.
-
-    Catalyst copies a projected expression into every filter condition that uses it. It cannot do so
-    with the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_suffix(rows: DataFrame, suffix: str) -> DataFrame:
     """Mark every column with the system it comes from."""
     return rows.toDF(*(name + suffix for name in rows.columns))

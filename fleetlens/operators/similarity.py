@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import earth_centred, great_circle_m
+from fleetlens.operators.costly import spread
 
 # Texts up to this length are signed by their deletion variants, whose number grows quickly with length.
 _SHORT_TEXT = 32
@@ -22,7 +23,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, text: str, max_distanc
     makes a candidate. A long left text is cut into ``max_distance + 1`` pieces, one of which must occur
     unchanged at nearly the same place in its partner.
     """
-    lefts, rights = (side.select(F.col(text).alias("text")).distinct() for side in (left, right))
+    lefts, rights = (spread(side.select(F.col(text).alias("text")).distinct(), "text") for side in (left, right))
     size = F.length("text")
     shifts = F.sequence(F.lit(-max_distance), F.lit(max_distance))
 
@@ -37,6 +38,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, text: str, max_distanc
         rights.where(size <= _SHORT_TEXT + max_distance), max_distance
     ).unionByName(_pieces(partner_cuts, max_distance + 1))
 
+    # Spark does not foresee how many signatures a text gives, and would broadcast them.
     return (
         left_signed.withColumnRenamed("text", "left_text")
         .join(right_signed.withColumnRenamed("text", "right_text").hint("merge"), "signature")

@@ -12,6 +12,7 @@ from fleetlens.functions.predicates import is_driver_event
 from fleetlens.functions.times import seconds_between, utc_date
 from fleetlens.functions.variants import json_boolean, json_text
 from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.costly import spread
 from fleetlens.operators.graphs import shortest_chains
 from fleetlens.operators.statistics import heavy_hitters
 from fleetlens.plans.events import subject
@@ -27,7 +28,7 @@ def report_verdicts(responses: DataFrame) -> DataFrame:
     endpoint = F.col("endpoint")
     verdict = F.coalesce(*(F.when(endpoint == layout.endpoint, reports.verdict(layout)) for layout in layouts))
     return (
-        responses.where(endpoint.isin([layout.endpoint for layout in layouts]))
+        spread(responses.where(endpoint.isin([layout.endpoint for layout in layouts])), "response_id")
         .withColumn("verdict", verdict)
         .select(
             "response_id",

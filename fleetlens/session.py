@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so typing a wide record would run several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site per column expression dominates the planning time of wide tables.
@@ -22,6 +24,8 @@ RECOMMENDED_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Small data in many day partitions is otherwise written by a single task, file after file.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Listing a local folder is faster than starting a job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

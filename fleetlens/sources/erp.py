@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import variants
 from fleetlens.functions.parsing import parse
-from fleetlens.operators.columns import with_computed_once
+from fleetlens.operators.costly import spread, with_computed_once
 from fleetlens.rules import ERP_MISSING_INT
 
 Filter = tuple[str, str, Any]
@@ -39,7 +39,8 @@ _NEGATIONS = {"!=": "=", "not in": "in", "not like": "like", "not ilike": "ilike
 
 def parse_records(dump: DataFrame) -> DataFrame:
     """The dump with ``fields``, a map of JSON values; null if the body is no JSON object."""
-    return with_computed_once(dump, "fields", variants.json_object(F.col("body"), "map<string,variant>"))
+    fields = variants.json_object(F.col("body"), "map<string,variant>")
+    return with_computed_once(spread(dump, "record_id"), "fields", fields)
 
 
 def read_records(dump: DataFrame, model: str, filters: Sequence[Filter] = ()) -> DataFrame:

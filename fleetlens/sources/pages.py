@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.parsing import parse
 from fleetlens.functions.variants import json_object
-from fleetlens.operators.columns import with_computed_once
+from fleetlens.operators.costly import spread, with_computed_once
 
 # Times are declared as text and parsed afterwards, so that one unreadable time costs only itself.
 EVENT_PAGE = """
@@ -31,7 +31,7 @@ def read_documents(responses: DataFrame, endpoint: str, schema: str) -> DataFram
     answered = F.col("http_status").eqNullSafe(200)
     document = F.col("document")
     parsed = with_computed_once(
-        responses.where(F.col("endpoint") == endpoint),
+        spread(responses.where(F.col("endpoint") == endpoint), "response_id"),
         "document",
         F.when(answered, json_object(F.col("body"), f"struct<error variant, {schema}>")),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.parsing import parse
 from fleetlens.functions.text import null_if_empty, strip
-from fleetlens.operators.columns import with_computed_once
+from fleetlens.operators.costly import spread, with_computed_once
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
 
 FETCH_ORDER = ("fetched_at", "response_id", "position")
@@ -71,7 +71,7 @@ def read_reports(responses: DataFrame, layout: ReportLayout) -> DataFrame:
     sound = F.col("verdict") == "ok"
     texts = F.when(sound, F.regexp_extract_all("body", F.lit(_RECORD), 0)).otherwise(F.array("body"))
     records = (
-        responses.where(F.col("endpoint") == layout.endpoint)
+        spread(responses.where(F.col("endpoint") == layout.endpoint), "response_id")
         .withColumn("verdict", verdict(layout))
         .select(*origin, "verdict", F.posexplode(texts).alias("position", "content"))
         .where((F.col("position") > 0) | ~sound)
