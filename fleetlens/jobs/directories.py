@@ -59,11 +59,7 @@ def export_fleets(run: Run) -> Outcome:
     responses = run.sources["backend_responses"]
     fleets = directories.fleet_directory(responses)
     errors = bad_documents(responses, "fleet_list").unionByName(bad_documents(responses, "fleet_record"))
-    export, _ = concurrently(
-        run.spark,
-        lambda: run.warehouse.export_csv("fleets", fleets, FLEET_TITLES),
-        lambda: run.quarantine("fleets", errors),
-    )
+    export = run.with_quarantine("fleets", errors, lambda: run.warehouse.export_csv("fleets", fleets, FLEET_TITLES))
     return run.outcome("fleet directory", fleets, export=export)
 
 
@@ -88,9 +84,11 @@ def export_drivers(run: Run) -> Outcome:
 
 def export_restaurants(run: Run, strict: bool = False) -> Outcome:
     """Export each fleet's restaurants, and quarantine the listed ids that have no record."""
-    listed = materialize(directories.restaurant_directory(run.sources["backend_responses"], run.sources["restaurants"]))
-    unknown = listed.where(F.col("problem").isNotNull()).select("fleet_uuid", "restaurant_uuid", "problem")
-    run.quarantine("restaurants", unknown, strict)
+    sources = run.sources
+    listed = materialize(directories.restaurant_directory(sources["backend_responses"], sources["restaurants"]))
     known = listed.where(F.col("problem").isNull()).drop("problem")
-    export = run.warehouse.export_csv("restaurants", known, RESTAURANT_TITLES)
+    unknown = listed.where(F.col("problem").isNotNull()).select("fleet_uuid", "restaurant_uuid", "problem")
+    export = run.with_quarantine(
+        "restaurants", unknown, lambda: run.warehouse.export_csv("restaurants", known, RESTAURANT_TITLES), strict
+    )
     return run.outcome("restaurant directory", known, export=export)

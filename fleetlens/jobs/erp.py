@@ -46,7 +46,7 @@ def mirror_model(
     dump = run.warehouse.extract(
         table_name(model), lambda: run.sources["erp_records"].where(F.col("model") == model), offline
     )
-    _, fields = concurrently(run.spark, lambda: run.quarantine(target, _unreadable(dump)), lambda: erp.model_fields(dump))
+    fields = run.with_quarantine(target, _unreadable(dump), lambda: erp.model_fields(dump))
     if model not in fields:
         raise ValueError(f"The ERP dump has no field metadata for {model!r}")
     typed = erp.conform(erp.read_records(dump, model, filters), fields[model])
@@ -57,9 +57,13 @@ def mirror_model(
 
 
 def mirror_all_models(run: Run) -> Outcome:
-    """Replace one typed table per ERP model, and describe every column of them."""
-    dump = run.sources["erp_records"]
-    models = erp.model_fields(dump)
+    """Replace one typed table per ERP model, and describe every column of them.
+
+    The dump is first filed by model, so that it is scanned once and not once per model.
+    """
+    source, filed = run.sources["erp_records"], run.table(TableSpec("extracts/erp_records", partition_by="model"))
+    models, _ = concurrently(run.spark, lambda: erp.model_fields(source), lambda: filed.replace(source))
+    dump = filed.read()
 
     def mirror(model: str, field_types: Mapping[str, str]) -> DataFrame:
         return _replace(run, table_name(model), erp.conform(erp.read_records(dump, model), field_types))

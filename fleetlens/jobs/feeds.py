@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.predicates import is_driver_event
 from fleetlens.jobs import layout
 from fleetlens.jobs.run import Outcome, Run, log
-from fleetlens.operators.merge import first_per_key
+from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.merge import first_per_key, not_stored
 from fleetlens.operators.ordered import with_row_number
 from fleetlens.periods import instant_of
 from fleetlens.plans.events import subject
@@ -95,29 +96,28 @@ def load_events(
     table = run.table(layout.by_utc_date(name, ("uuid",), event_kind.time))
     skipped = run.table(TableSpec(f"{name}_skipped"))
     wanted = (is_driver_event() == event_kind.by_driver) & (F.col(event_kind.time) > start).eqNullSafe(True)
+    subject_column = subject(event_kind.subject).alias(f"{event_kind.subject}_uuid")
 
     with scratch_tables(run.spark) as keep:
-        side_jobs = []
+        writes = []
         if source == "pages":
             items = keep(read_event_items(run.sources["backend_responses"]))
             refused = items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")
-            side_jobs.append(lambda: run.quarantine(name, refused))
+            writes.append(lambda: run.quarantine(name, refused))
             copies, order = items.where(F.col("problem").isNull()), FETCH_ORDER
         else:
             copies, order = run.sources["audit_events"], ["created_at"]
 
-        subject_column = f"{event_kind.subject}_uuid"
-        unseen = first_per_key(copies.withColumn(subject_column, subject(event_kind.subject)), ["uuid"], order)
-        if table.exists():
-            unseen = unseen.join(table.read(), "uuid", "left_anti")
-        if skipped.exists():
-            unseen = unseen.join(skipped.read().where(~wanted), "uuid", "left_anti")
-        unseen = keep(unseen.select(*EVENT_COLUMNS, subject_column, F.lit(run.at).alias("etl_timestamp")))
-
-        side_jobs.append(lambda: skipped.append(unseen.where(~wanted).select("uuid", "event", event_kind.time)))
-        batches, *_ = concurrently(
-            run.spark, lambda: _append_in_batches(table, unseen.where(wanted), event_kind.time, batch_size), *side_jobs
-        )
+        decided = [table.read()] if table.exists() else []
+        decided += [skipped.read().where(~wanted)] if skipped.exists() else []
+        if decided:
+            copies = not_stored(copies, union_by_name(decided), ["uuid"])
+        first_copies = first_per_key(copies, ["uuid"], order)
+        new = keep(first_copies.select(*EVENT_COLUMNS, subject_column, F.lit(run.at).alias("etl_timestamp")))
+
+        writes.append(lambda: skipped.append(new.where(~wanted).select("uuid", "event", event_kind.time)))
+        writes.append(lambda: _append_in_batches(table, new.where(wanted), event_kind.time, batch_size))
+        *_, batches = concurrently(run.spark, *writes)
     return run.outcome(name, table.read(), batches=batches)
 
 

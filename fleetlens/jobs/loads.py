@@ -15,10 +15,10 @@ from fleetlens.periods import DayRange
 from fleetlens.plans import feeds
 from fleetlens.plans.deliveries import delivery_facts, delivery_records
 from fleetlens.plans.fleets import with_fleet
-from fleetlens.session import concurrently
-from fleetlens.sinks.tables import Table, TableSpec
+from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
+from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources import reports, slices
-from fleetlens.storage import scratch_tables
+from fleetlens.storage import Keep, scratch_tables
 
 # Reports of a day keep changing for a while, so each night fetches this many days again.
 LOOKBACK_DAYS = 2
@@ -28,11 +28,13 @@ LOOKBACK_DAYS = 2
 class _FactLoad:
     """How one fact table is loaded.
 
-    ``records`` reads responses, and ``complete`` adds the derived columns; both also take the fleets.
-    ``rollups`` are the tables to be told which days changed.
+    ``records`` reads the ``columns`` from responses, and ``complete`` adds the derived ones; both also take the
+    fleets. ``keys_can_move`` says that a corrected time can put a row into another day. ``rollups`` are the
+    tables to be told which days changed.
     """
 
     spec: TableSpec
+    columns: Sequence[str]
     records: Callable[[DataFrame, DataFrame], DataFrame]
     complete: Callable[[DataFrame, DataFrame], DataFrame]
     keys_can_move: bool = False
@@ -41,6 +43,7 @@ class _FactLoad:
 
 _DELIVERIES = _FactLoad(
     layout.DELIVERIES,
+    list(DELIVERY_COLUMNS),
     delivery_records,
     delivery_facts,
     keys_can_move=True,
@@ -48,6 +51,7 @@ _DELIVERIES = _FactLoad(
 )
 _SHIFTS = _FactLoad(
     layout.SHIFTS,
+    [*SHIFT_COLUMNS, "fleet_uuid"],
     lambda responses, fleets: reports.read_reports(responses, reports.SHIFT_REPORT),
     lambda shifts, fleets: with_fleet(shifts, fleets, "uuid"),
 )
@@ -67,7 +71,7 @@ def validate_reports(run: Run, strict: bool = False) -> Outcome:
     """Check every landed CSV report against its header and record width, loading nothing."""
     verdicts = feeds.report_verdicts(run.sources["backend_responses"])
     if strict and (bad := verdicts.where(F.col("verdict").startswith("bad_")).first()):
-        raise BadInput(f"{bad.verdict} in {bad.endpoint} {bad.response_id} of fleet {bad.fleet_uuid} at {bad.slice_start}")
+        raise BadInput(f"{bad.verdict} in {bad.endpoint} {bad.response_id} ({bad.fleet_uuid}, {bad.slice_start})")
     return run.outcome("report validation", verdicts)
 
 
@@ -96,50 +100,51 @@ def _with_action(run: Run, load: _FactLoad) -> DataFrame:
 
 
 def _load(run: Run, load: _FactLoad, days: DayRange | None, strict: bool) -> Outcome:
-    """Merge the last record of each key. The first load starts from the source table of the same name."""
+    """Parse the days' reports once, quarantine what is refused, and merge the last record of each key."""
     days = days or DayRange.before(run.today, LOOKBACK_DAYS)
-    table, fleets, opening_rows = run.table(load.spec), run.sources["fleets"], run.sources[load.spec.name]
     responses = run.sources["backend_responses"].where(days.holds(slices.slice_day()))
-
     with scratch_tables(run.spark) as keep:
-        records = keep(load.records(responses, fleets))
-        _, fleets_version = concurrently(
-            run.spark,
-            lambda: run.quarantine(load.spec.name, reports.refused(records), strict),
-            lambda: _fingerprint(fleets),
-        )
+        records = keep(load.records(responses, run.sources["fleets"]))
         latest = last_per_key(reports.accepted(records), load.spec.keys, reports.FETCH_ORDER)
-        batch = latest.select(*opening_rows.columns, F.lit(run.at).alias("loaded_at"))
-
-        def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            inserted_at = F.when(F.col("action") == "inserted", run.at).otherwise(F.col("inserted_at"))
-            rows = upsert(stored, fresh, load.spec.keys).withColumn("inserted_at", inserted_at).drop("action")
-            return load.complete(rows, fleets)
-
-        if table.note("fleets_version") is None:
-            unstamped = opening_rows.withColumns(dict.fromkeys(("inserted_at", "loaded_at"), F.lit(None).cast("timestamp")))
-            _mark_stale(run, load, None)
-            table.replace(merged(unstamped, batch))
-        else:
-            batch = keep(load.complete(batch, fleets))
-            touched = _touched_days(table, batch, load.keys_can_move)
-            if table.note("fleets_version") != fleets_version:
-                touched |= table.stored_partitions()
-            _mark_stale(run, load, touched)
-            table.replace_partitions(merged(table.read(touched), batch), touched)
-        table.set_note("fleets_version", fleets_version)
-
-    loaded = _with_action(run, load)
-    counts = loaded.agg(*(F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated")))
-    return run.outcome(load.spec.name, loaded, **counts.first().asDict())
-
-
-def _touched_days(table: Table, batch: DataFrame, keys_can_move: bool) -> set[str]:
-    """The days of the batch's rows and, as a corrected creation time moves a row, the days they are stored in."""
-    if keys_can_move:
-        keys = list(table.spec.keys)
-        batch = batch.unionByName(table.read().join(batch.select(keys), keys, "left_semi"), allowMissingColumns=True)
-    return table.partitions_of(batch)
+        batch = latest.select(*load.columns, F.lit(run.at).alias("loaded_at"))
+        touched = run.with_quarantine(
+            load.spec.name, reports.refused(records), lambda: _merge(run, load, batch, keep), strict
+        )
+    loaded = run.table(load.spec).read(touched).where(F.col("loaded_at") == run.at)
+    is_new = F.col("inserted_at").eqNullSafe(run.at)
+    inserted, updated = loaded.agg(F.count_if(is_new), F.count_if(~is_new)).first()
+    return run.outcome(load.spec.name, _with_action(run, load), inserted=inserted, updated=updated)
+
+
+def _merge(run: Run, load: _FactLoad, batch: DataFrame, keep: Keep) -> set[str] | None:
+    """Upsert the batch and return the days rewritten for it, or None for all.
+
+    The first load starts from the source table of the same name.
+    """
+    table, fleets = run.table(load.spec), run.sources["fleets"]
+    fleets_before, fleets_now = table.note("fleets_version"), _fingerprint(fleets)
+
+    def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        inserted_at = F.when(F.col("action") == "inserted", run.at).otherwise(F.col("inserted_at"))
+        rows = upsert(stored, fresh, load.spec.keys).withColumn("inserted_at", inserted_at).drop("action")
+        return load.complete(rows, fleets)
+
+    if fleets_before is None:
+        touched, never = None, F.lit(None).cast("timestamp")
+        opening_rows = run.sources[load.spec.name].withColumns({"inserted_at": never, "loaded_at": never})
+        _mark_stale(run, load, touched)
+        table.replace(merged(opening_rows, batch))
+    else:
+        batch = keep(load.complete(batch, fleets))
+        touched = table.partitions_of(batch)
+        if fleets_before != fleets_now:
+            touched |= table.stored_partitions()
+        elif load.keys_can_move:
+            touched |= table.partitions_holding(batch)
+        _mark_stale(run, load, touched)
+        table.replace_partitions(merged(table.read(touched), batch), touched)
+    table.set_note("fleets_version", fleets_now)
+    return touched
 
 
 def _fingerprint(fleets: DataFrame) -> int:

@@ -21,16 +21,12 @@ from fleetlens.session import concurrently
 def run_payroll(run: Run, country: str, company: int, month: date, per_city: bool = False) -> Outcome:
     """Export one country's payroll for the month of a date as CSV, and save the two extracts it is made from."""
     name = f"payroll_{country}_{month:%Y-%m}"
-    sources = run.sources
-    payees, totals = _extracts(
-        run,
-        {
-            f"{name}_payees": lambda: payroll.payees(sources["erp_records"], company),
-            f"{name}_counts": lambda: payroll.driver_totals(
-                sources["deliveries"], sources["fleets"].where(F.col("country_code") == country), DayRange.month_of(month)
-            ),
-        },
-    )
+    deliveries, fleets = run.sources["deliveries"], run.sources["fleets"].where(F.col("country_code") == country)
+    readers = {
+        f"{name}_payees": lambda: payroll.payees(run.sources["erp_records"], company),
+        f"{name}_counts": lambda: payroll.driver_totals(deliveries, fleets, DayRange.month_of(month)),
+    }
+    payees, totals = _extracts(run, readers)
     table = payroll.payroll(totals, payees, per_city)
     measures = {"count": F.count, "sum": F.sum, "minimum": F.min, "maximum": F.max, "mean": F.avg}
     summary = table.agg(*(measure("number_of_deliveries").alias(title) for title, measure in measures.items()))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.models import forecast, outcomes
 from fleetlens.periods import epoch_micros
-from fleetlens.session import concurrently
 from fleetlens.storage import materialize
 
 
@@ -21,8 +20,8 @@ def forecast_demand(run: Run, first_day: date | None = None) -> Outcome:
     The reported errors mean something only for a week that is already over.
     """
     week = forecast.forecast_week(run.sources["deliveries"], first_day or run.today)
-    _, errors = concurrently(run.spark, lambda: run.snapshot("demand_forecast", week), lambda: forecast.forecast_errors(week))
-    return run.outcome("demand forecast", week, **errors)
+    run.snapshot("demand_forecast", week)
+    return run.outcome("demand forecast", week, **forecast.forecast_errors(week))
 
 
 def train_delivery_time(run: Run, score_from: date) -> Outcome:

@@ -59,18 +59,18 @@ def build_active_drivers(run: Run, days: DayRange | None = None, exact: bool = F
     days = days or DayRange.before(run.today, SUPPLY_LOOKBACK_DAYS)
     with scratch_tables(run.spark) as keep:
         records = keep(reports.read_reports(run.sources["backend_responses"], reports.SHIFT_REPORT))
-        run.quarantine(table.spec.name, reports.refused(records), strict)
         shifts = last_per_key(reports.accepted(records), layout.SHIFTS.keys, reports.FETCH_ORDER)
-        table.upsert(supply.hourly_active_drivers(shifts, run.sources["fleets"], days, exact))
+        hours = supply.hourly_active_drivers(shifts, run.sources["fleets"], days, exact)
+        run.with_quarantine(table.spec.name, reports.refused(records), lambda: table.upsert(hours), strict)
     return run.outcome(table.spec.name, table.read())
 
 
 def build_planned_drivers(run: Run, days: DayRange, exact: bool = False, strict: bool = False) -> Outcome:
     """Upsert the planned driver-hours of a period from the roster export."""
     table, roster = run.table(layout.PLANNED_DRIVERS), run.sources["roster_shifts"]
-    unusable = supply.classify_roster(roster).where(F.col("problem").isNotNull())
-    run.quarantine(table.spec.name, unusable.select(*roster.columns, "problem"), strict)
-    table.upsert(supply.hourly_planned_drivers(roster, days, exact))
+    unusable = supply.classify_roster(roster).where(F.col("problem").isNotNull()).select(*roster.columns, "problem")
+    hours = supply.hourly_planned_drivers(roster, days, exact)
+    run.with_quarantine(table.spec.name, unusable, lambda: table.upsert(hours), strict)
     return run.outcome(table.spec.name, table.read())
 
 

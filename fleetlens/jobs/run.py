@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.sinks.warehouse import Warehouse
 from fleetlens.sources.catalog import Sources
@@ -56,14 +57,21 @@ class Run:
     def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         return self.warehouse.append_snapshot(name, rows, self.at)
 
-    def quarantine(self, name: str, refused: DataFrame, strict: bool = False) -> None:
-        """Keep refused input, each row with its ``problem``, in the history table ``quarantine/<name>``.
+    def quarantine(self, name: str, refused: DataFrame) -> DataFrame:
+        """Keep refused input, each row with its ``problem``, in the history table ``quarantine/<name>``."""
+        return self.snapshot(f"quarantine/{name}", refused)
 
-        ``strict`` then stops the job, except for failed requests: those are retried on the next night.
+    def with_quarantine(self, name: str, refused: DataFrame, work: Callable[[], Any], strict: bool = False) -> Any:
+        """Do ``work`` while the refused input is quarantined, and return its result.
+
+        ``strict`` looks at the quarantine first and stops on anything but failed requests, which the next night
+        retries anyway.
         """
-        kept = self.snapshot(f"quarantine/{name}", refused)
-        if strict and (example := kept.where(F.col("problem") != "failed").drop("content").first()):
+        if not strict:
+            return concurrently(self.spark, work, lambda: self.quarantine(name, refused))[0]
+        if example := self.quarantine(name, refused).where(F.col("problem") != "failed").drop("content").first():
             raise BadInput(f"Bad input for {name}: {example.asDict()}")
+        return work()
 
     def outcome(self, subject: str, rows: DataFrame, **figures: Any) -> Outcome:
         log.info("%s done: %s", subject, figures)

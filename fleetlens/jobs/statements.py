@@ -10,7 +10,6 @@ from fleetlens.jobs.run import Outcome, Run
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import statements
 from fleetlens.plans.statements import Blueprint, DocumentFormat
-from fleetlens.session import concurrently
 from fleetlens.sinks.documents import LONGEST_FILE_NAME, write_documents
 from fleetlens.storage import materialize
 
@@ -45,10 +44,7 @@ def produce_statements(
     too_long = F.length(F.substring_index("path", "/", -1)) > LONGEST_FILE_NAME
     problem = F.when(F.col("clash"), "path_clash").when(too_long, "name_too_long")
     unwritten = index.withColumn("problem", problem).where(problem.isNotNull())
-    written, _ = concurrently(
-        run.spark,
-        lambda: write_documents(parts.where(problem.isNull()), folder),
-        lambda: run.quarantine(blueprint.name, unwritten),
-    )
+    writable = parts.where(problem.isNull())
+    written = run.with_quarantine(blueprint.name, unwritten, lambda: write_documents(writable, folder))
     result = lines if returning == "lines" else statements.whole_documents(parts)
     return run.outcome(blueprint.name, result, folder=folder, documents=written)

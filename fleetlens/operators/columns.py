@@ -24,6 +24,11 @@ def with_suffix(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.toDF(*(name + suffix for name in rows.columns))
 
 
+def preview(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """The first rows in a total order. Each task keeps only its own best ``size`` rows; nothing is sorted whole."""
+    return rows.orderBy(*order).limit(size)
+
+
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables, aligning columns by name. A column that a table lacks is null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)

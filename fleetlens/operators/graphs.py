@@ -5,14 +5,10 @@ Every step is written to the shared folder, so plans stay short and a lost execu
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.storage import materialize, scratch_tables
-
-Keep = Callable[[DataFrame], DataFrame]
+from fleetlens.storage import Keep, materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.columns import union_by_name
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *conditions: Column, how: str = "inner"
+) -> DataFrame:
     """Join on grouping keys, where null is a value like any other. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), [*same, *conditions], how).drop(*renamed.values())
 
 
 def unmatched(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:

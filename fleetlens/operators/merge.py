@@ -49,6 +49,17 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(changed.drop("_copies")).select(*target.columns, "action")
 
 
+def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the batch whose key is not among the stored rows.
+
+    An anti join can broadcast only its right side. Narrowing the stored keys to the batch's first lets Spark
+    broadcast a small batch instead of shuffling every stored key.
+    """
+    keys = list(keys)
+    known = stored.select(keys).join(batch.select(keys).distinct(), keys, "left_semi")
+    return batch.join(known, keys, "left_anti").select(batch.columns)
+
+
 def replace_where(target: DataFrame, fresh: DataFrame, condition: Column) -> DataFrame:
     """The target with the rows that meet ``condition`` exchanged for ``fresh``."""
     return target.where(~condition.eqNullSafe(True)).unionByName(fresh)

@@ -39,6 +39,18 @@ def report_verdicts(responses: DataFrame) -> DataFrame:
     )
 
 
+def report_problems(responses: DataFrame) -> DataFrame:
+    """Everything that the loads would refuse: failed slices, unsound reports and records without a key."""
+    return union_by_name(
+        [
+            reports.refused(reports.read_reports(responses, layout)).select(
+                F.lit(layout.endpoint).alias("endpoint"), "response_id", "position", "problem"
+            )
+            for layout in (reports.DELIVERY_REPORT, reports.SHIFT_REPORT)
+        ]
+    )
+
+
 def slice_coverage(due: DataFrame, source: SliceSource) -> DataFrame:
     """For every due slice, whether the source ``fetched`` it, ``failed`` on it or has it ``missing``."""
     answered = F.col("http_status").eqNullSafe(200)

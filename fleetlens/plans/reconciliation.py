@@ -77,7 +77,9 @@ def missing_in_erp(
 def field_conflicts(erp: DataFrame, backend: DataFrame) -> DataFrame:
     """One row per driver matched by username and shared field on which the two systems differ."""
     fields = [
-        F.struct(F.lit(name).alias("field_name"), F.col(ours).alias("value_in_erp"), F.col(theirs).alias("value_in_backend"))
+        F.struct(
+            F.lit(name).alias("field_name"), F.col(ours).alias("value_in_erp"), F.col(theirs).alias("value_in_backend")
+        )
         for name, (ours, theirs) in SHARED_FIELDS.items()
     ]
     in_erp, in_backend = F.col("value_in_erp"), F.col("value_in_backend")

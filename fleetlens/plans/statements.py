@@ -136,7 +136,8 @@ def document_parts(
     """The index with ``part_no`` and ``text``: a statement's parts, in order, are its document."""
     names = list(blueprint.columns())
     layout = {"html": _html_layout, "csv": _csv_layout}[document_format]
-    head, line, tail = layout(blueprint, [F.col(name).cast("string") for name in names], list(map(blueprint.title, names)))
+    cells = [F.col(name).cast("string") for name in names]
+    head, line, tail = layout(blueprint, cells, [blueprint.title(name) for name in names])
     part_no = F.floor((F.col("line_no") - 1) / LINES_PER_PART).alias("part_no")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", line.alias("text"))))
     bodies = lines.groupBy(*blueprint.statement_key, part_no).agg(F.array_join(in_order["text"], "").alias("body"))

@@ -158,17 +158,16 @@ def route_distances(points: DataFrame, deliveries: DataFrame) -> DataFrame:
     # All deliveries of a route report the same ride to the restaurant.
     approach = F.max(F.coalesce("distance_traveled_to_restaurant", F.lit(0)))
     rides = F.sum(F.coalesce("distance_traveled_to_customer", F.lit(0)))
-    reported = deliveries.groupBy("route_id").agg(F.count("*").alias("deliveries"), (approach + rides).alias("reported_m"))
+    reported = deliveries.groupBy("route_id").agg(
+        F.count("*").alias("deliveries"), (approach + rides).alias("reported_m")
+    )
     return measured.join(reported, "route_id", "left").fillna(0, "deliveries")
 
 
 def position_at_acceptance(events: DataFrame, points: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
     """Each route acceptance with its driver's last fix, if that is recent enough."""
-    acceptances = (
-        events.where(is_driver_event())
-        .select(F.col("uuid").alias("event_uuid"), "driver_uuid", subject("route").alias("route_uuid"), "event_timestamp")
-        .distinct()
-    )
+    ids = [F.col("uuid").alias("event_uuid"), "driver_uuid", subject("route").alias("route_uuid")]
+    acceptances = events.where(is_driver_event()).select(*ids, "event_timestamp").distinct()
     positions = distinct_points(fixes(points), "driver", "datetime", "lat", "lng").withColumnsRenamed(
         {"uuid": "point_uuid", "driver": "driver_uuid", "datetime": "point_time"}
     )

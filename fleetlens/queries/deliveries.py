@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import statistics
+from fleetlens.operators.columns import preview
 from fleetlens.plans import restaurants, service
 from fleetlens.queries import sql_terms as sql
+from fleetlens.schemas import DELIVERY_COLUMNS
 from fleetlens.sources.catalog import read_tables
 
 CATEGORICAL_COLUMNS = (
@@ -21,6 +24,15 @@ CATEGORICAL_COLUMNS = (
 PROFILED_TABLES = ("deliveries", "shifts", "tracking_points", "roster_employees")
 
 
+def newest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the delivery table: its twenty newest rows, to see at a glance whether loads arrive."""
+    return preview(*read_tables(spark, data_dir, "deliveries"), [F.desc("created_at_timestamp"), "delivery_uuid"], 20)
+
+
+NEWEST_DELIVERIES_SQL = f"""
+    SELECT {", ".join(DELIVERY_COLUMNS)} FROM deliveries ORDER BY created_at_timestamp DESC, delivery_uuid LIMIT 20"""
+
+
 def distinct_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurants and cities seen in deliveries, showing where names and ids are not one to one."""
     return restaurants.distinct_restaurants(*read_tables(spark, data_dir, "deliveries"))
@@ -56,7 +68,8 @@ def peak_open_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_OPEN_DELIVERIES_SQL = """
     WITH spans AS (
-        SELECT fleet, gastronomic_day, delivery_uuid, created_at_timestamp AS began, last_delivery_status_timestamp AS ended
+        SELECT fleet, gastronomic_day, delivery_uuid, created_at_timestamp AS began,
+               last_delivery_status_timestamp AS ended
         FROM deliveries WHERE fleet IS NOT NULL AND ended > began),
     levels AS (
         SELECT fleet, gastronomic_day, a.delivery_uuid, a.began, count(*) AS open_now
@@ -117,12 +130,15 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.missing_profile(dict(zip(PROFILED_TABLES, read_tables(spark, data_dir, *PROFILED_TABLES))))
 
 
-_ROWS_AS_JSON = " UNION ALL ".join(f"SELECT '{name}' AS table_name, to_json(t) AS doc FROM {name} t" for name in PROFILED_TABLES)
+_ROWS_AS_JSON = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, to_json(t) AS doc FROM {name} t" for name in PROFILED_TABLES
+)
 
 MISSING_PROFILE_SQL = f"""
     SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (cell = 'null') AS null_count,
            (100 * null_count // row_count)::INT AS null_percent,
-           count(*) FILTER (cell IN ('null', 'false', '0', '0.0', '-0.0', '""', '"0"', '"None"', '"False"')) AS missing_count,
+           count(*) FILTER (cell IN ('null', 'false', '0', '0.0', '-0.0', '""', '"0"', '"None"', '"False"'))
+               AS missing_count,
            (100 * missing_count // row_count)::INT AS missing_percent
     FROM (
         SELECT table_name, unnest(json_keys(doc)) AS column_name, unnest(json_extract(doc, '$.*'))::VARCHAR AS cell

@@ -52,16 +52,29 @@ def assignment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.assignment_pairs(*read_tables(spark, data_dir, "audit_events", "deliveries"))
 
 
-ASSIGNMENT_PAIRS_SQL = f"""
+def _assignment_pairs_sql(listed: str) -> str:
+    return f"""
     WITH clicks AS (FROM {sql.EVENTS} WHERE {sql.CONTROLLER_EVENT})
     SELECT d.delivery_uuid, fleet, driver_username, e.uuid AS event_uuid, e.event, e.event_timestamp,
            a.uuid AS assign_to_driver_uuid, a.event_timestamp AS assign_to_driver_at
     FROM deliveries d
-    LEFT JOIN clicks e ON e.delivery_uuid = d.delivery_uuid
+    LEFT JOIN clicks e ON e.delivery_uuid = d.delivery_uuid AND {listed}
     LEFT JOIN clicks a ON a.delivery_uuid = d.delivery_uuid
           AND e.event = 'assignDelivery-clicked' AND a.event = 'assignToDriver-clicked'"""
 
 
+ASSIGNMENT_PAIRS_SQL = _assignment_pairs_sql("true")
+
+
+def assignment_pairs_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery with its pairs of assign clicks, without the controller events of other kinds."""
+    tables = read_tables(spark, data_dir, "audit_events", "deliveries")
+    return events.assignment_pairs(*tables, only_assignments=True)
+
+
+ASSIGNMENT_PAIRS_ONLY_SQL = _assignment_pairs_sql("e.event = 'assignDelivery-clicked'")
+
+
 def controller_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly each fleet controller first reacts to a new delivery, per business day."""
     return events.controller_reaction(*read_tables(spark, data_dir, "audit_events", "deliveries"))

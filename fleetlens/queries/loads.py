@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.jobs import loads, nightly
 from fleetlens.periods import ALL_DAYS, DayRange
-from fleetlens.plans import deliveries
+from fleetlens.plans import deliveries, feeds
 from fleetlens.queries import sql_terms as sql
 from fleetlens.queries.trial import trial_run
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
@@ -113,6 +113,24 @@ REPORT_FILE_VALIDATION_SQL = f"""
           UNION ALL FROM {sql.judged_reports("shift_report", SHIFT_COLUMNS)})"""
 
 
+def report_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed slice, unsound report and keyless record among the landed reports, with the reason."""
+    return feeds.report_problems(*read_tables(spark, data_dir, "backend_responses"))
+
+
+REPORT_PROBLEMS_SQL = f"""
+    SELECT endpoint, response_id, NULL::INT AS position, verdict AS problem
+    FROM ({REPORT_FILE_VALIDATION_SQL}) WHERE verdict <> 'ok'
+    UNION ALL
+    SELECT 'delivery_report', response_id, (place - 1)::INT,
+           if(delivery_uuid = '', 'missing_delivery_uuid', 'missing_created_at_timestamp')
+    FROM {sql.TYPED_DELIVERIES} WHERE delivery_uuid = '' OR created_at_timestamp IS NULL
+    UNION ALL
+    SELECT 'shift_report', response_id, (place - 1)::INT,
+           if(driver_username IS NULL, 'missing_driver_username', 'missing_on_shift_timestamp')
+    FROM {sql.TYPED_SHIFTS} WHERE driver_username IS NULL OR on_shift_timestamp IS NULL"""
+
+
 def report_slice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the report slices due since the warehouse's last day were fetched, failed or are missing."""
     return loads.check_slices(trial_run(spark, data_dir), DayRange(date(2016, 2, 29), date(2016, 3, 13))).rows

@@ -28,7 +28,8 @@ ERP_DRIVERS_SQL = f"""
     SELECT erp_id_in_erp, {sql.present("COLUMNS(* EXCLUDE (erp_id_in_erp))")}
     FROM (
         SELECT record_id AS erp_id_in_erp, {sql.erp_text("x_driver_app_username")} AS backend_username_in_erp,
-               {sql.erp_text("x_backend_uuid")} AS backend_uuid_in_erp, {sql.erp_text("x_salary_id")} AS salary_id_in_erp,
+               {sql.erp_text("x_backend_uuid")} AS backend_uuid_in_erp,
+               {sql.erp_text("x_salary_id")} AS salary_id_in_erp,
                replace({sql.erp_pair("x_fleet", 1)}, '_', ' ') AS fleetname_in_erp,
                {sql.stripped(sql.erp_text("display_name"))} AS fullname_in_erp
         FROM {sql.PARTNERS} WHERE {sql.ACTIVE_SUPPLIER} AND {sql.erp_pair("company_id", 0)} = '3')"""

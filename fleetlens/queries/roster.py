@@ -16,7 +16,8 @@ def roster_dense_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROSTER_DENSE_ROWS_SQL = """
     WITH cleaned AS (
-        SELECT nullif(COLUMNS('^(salary_identifier|.*name|city)$'), ''), nullif(COLUMNS('^employee_group_'), 'NaN')
+        SELECT nullif(COLUMNS('^(salary_identifier|.*name|city)$'), ''),
+               if(isnan(COLUMNS('^employee_group_')), NULL, COLUMNS('^employee_group_'))
         FROM roster_employees)
     SELECT *, list_count(to_json(cleaned) ->> '$.*')::INT AS filled_cells
     FROM cleaned WHERE filled_cells >= 4"""

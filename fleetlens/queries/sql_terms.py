@@ -120,11 +120,13 @@ def _typed_records(endpoint: str, columns: Mapping[str, str], cell: str) -> str:
         WHERE place > 1)"""
 
 
+TYPED_DELIVERIES = _typed_records("delivery_report", DELIVERY_COLUMNS, "f")
+TYPED_SHIFTS = _typed_records("shift_report", SHIFT_COLUMNS, f"nullif({stripped('f')}, '')")
 LAST_FETCHED = "ORDER BY fetched_at DESC, response_id DESC, place DESC"
 
 DELIVERY_RECORDS = f"""(
     SELECT * REPLACE ({business_day("created_at_timestamp")} AS gastronomic_day)
-    FROM {_typed_records("delivery_report", DELIVERY_COLUMNS, "f")} r
+    FROM {TYPED_DELIVERIES} r
     WHERE delivery_uuid <> '' AND created_at_timestamp IS NOT NULL AND NOT EXISTS (
         FROM fleets WHERE uuid = r.fleet_uuid AND backend_name IN ('trial_kitchen', 'not_yet_live')))"""
 
@@ -134,7 +136,7 @@ REPORTED_DELIVERIES = f"""(
 
 REPORTED_SHIFTS = f"""(
     SELECT {", ".join(SHIFT_COLUMNS)}, fleet_uuid
-    FROM {_typed_records("shift_report", SHIFT_COLUMNS, f"nullif({stripped('f')}, '')")}
+    FROM {TYPED_SHIFTS}
     WHERE driver_username IS NOT NULL AND on_shift_timestamp IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY driver_username, on_shift_timestamp {LAST_FETCHED}) = 1)"""
 

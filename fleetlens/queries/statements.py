@@ -50,7 +50,8 @@ def pickup_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 PICKUP_STATEMENTS_SQL = f"""
     SELECT restaurant_name, row_number() OVER own AS line_no, delivery_uuid, first_value(city) OVER own AS fleet_city,
            gastronomic_day AS gastronomic_date, {_clock("requested_pickup_timestamp")} AS requested_pickup_time,
-           {_clock("start_route_timestamp")} AS pickup_time, {_clock("last_delivery_status_timestamp")} AS delivery_time,
+           {_clock("start_route_timestamp")} AS pickup_time,
+           {_clock("last_delivery_status_timestamp")} AS delivery_time,
            {_DELIVERED_LABEL} AS delivered, customer_raw_address AS customer_address
     FROM deliveries LEFT JOIN fleets ON backend_name = fleet
     WHERE gastronomic_day BETWEEN '2016-02-16' AND '2016-02-29' AND restaurant_name <> ''

@@ -13,6 +13,8 @@ from fleetlens.queries import sql_terms as sql
 from fleetlens.queries.trial import trial_run
 from fleetlens.sources.catalog import read_tables
 
+_SEASON = DayRange(date(2015, 12, 14), date(2016, 3, 13))
+
 _PLANNED_FLEET = "regexp_extract(employee_group, '(?s)^Zuvo (?:Drivers|Team Leader) (.*)', 1)"
 _KNOWN_GROUP = "regexp_matches(employee_group, '^Zuvo (Drivers|Team Leader) ')"
 
@@ -60,8 +62,7 @@ HOURLY_ACTIVE_DRIVERS_SQL = f"""
 
 def hourly_planned_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned driver-hours per fleet, hour and class of driver, from the roster export."""
-    days = DayRange(date(2015, 12, 14), date(2016, 3, 13))
-    return rollups.build_planned_drivers(trial_run(spark, data_dir), days).rows
+    return rollups.build_planned_drivers(trial_run(spark, data_dir), _SEASON).rows
 
 
 _PLANNED_SPANS = f"""
@@ -70,7 +71,9 @@ _PLANNED_SPANS = f"""
     FROM roster_shifts
     WHERE {_KNOWN_GROUP} AND salary_type IN ('1201', 'Half Salary') AND began IS NOT NULL AND ended IS NOT NULL"""
 
-HOURLY_PLANNED_DRIVERS_SQL = f"""
+
+def _planned_hours_sql(pieces: str) -> str:
+    return f"""
     SELECT day AS gastronomic_date, hour, fleet, {sql.hour_start("day")} AS actual_datetime,
            coalesce(sum(minutes) FILTER (NOT on_call AND NOT leads), 0) / 60 AS regular_drivers,
            coalesce(sum(minutes) FILTER (NOT on_call AND leads), 0) / 60 AS team_leaders,
@@ -79,10 +82,23 @@ HOURLY_PLANNED_DRIVERS_SQL = f"""
            coalesce(sum(minutes), 0) / 60 AS total_drivers
     FROM (SELECT DISTINCT fleet FROM ({_PLANNED_SPANS}))
     CROSS JOIN {sql.days("2015-12-14", "2016-03-13")} CROSS JOIN {sql.HOURS}
-    LEFT JOIN {_clock_face_sql(_PLANNED_SPANS)} USING (fleet, day, hour)
+    LEFT JOIN {pieces} USING (fleet, day, hour)
     GROUP BY ALL"""
 
 
+HOURLY_PLANNED_DRIVERS_SQL = _planned_hours_sql(_clock_face_sql(_PLANNED_SPANS))
+
+
+def hourly_planned_drivers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned driver-hours from the true overlap of each planned shift with each clock hour."""
+    return rollups.build_planned_drivers(trial_run(spark, data_dir), _SEASON, exact=True).rows
+
+
+HOURLY_PLANNED_DRIVERS_EXACT_SQL = _planned_hours_sql(f"""(
+    SELECT fleet, on_call, leads, minutes, {sql.business_day("actual_datetime")} AS day, hour(actual_datetime) AS hour
+    FROM {_overlap_sql(f"(SELECT * RENAME (began AS a, ended AS b) FROM ({_PLANNED_SPANS}))", "a", "b")})""")
+
+
 def hourly_active_drivers_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worked driver-hours from the true overlap of the stored shifts with each clock hour."""
     return supply.worked_hours(*read_tables(spark, data_dir, "shifts"))

@@ -58,7 +58,8 @@ TRACK_SUMMARY_SQL = f"""
            avg(lat) FILTER (located) AS centre_lat, avg(lng) FILTER (located) AS centre_lng
     FROM (
         SELECT *, {sql.located("lat", "lng")} AS located,
-               if(ts_milisecond BETWEEN 0 AND 4e12, make_timestamptz(floor(ts_milisecond)::BIGINT * 1000), datetime) AS moment
+               if(ts_milisecond BETWEEN 0 AND 4e12,
+                  make_timestamptz(floor(ts_milisecond)::BIGINT * 1000), datetime) AS moment
         FROM {sql.POINTS})
     WHERE driver IS NOT NULL AND moment IS NOT NULL GROUP BY ALL"""
 

@@ -30,7 +30,7 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 class TableSpec:
     """A table's name, key and layout.
 
-    ``partition_by`` names a date or whole-number column with few values. If the rows do not carry it,
+    ``partition_by`` names a column with few values, such as a date. If the rows do not carry it,
     ``derive`` computes it on writing, and it is hidden on reading.
     """
 
@@ -73,14 +73,22 @@ class Table:
         return {name.partition("=")[2] if self.spec.partition_by else _NO_VALUE for name in names}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which the rows belong. The calendar, not the number of rows, bounds how many."""
         return {value for (value,) in self._laid_out(rows).select(self._partition()).distinct().collect()}
 
+    def partitions_holding(self, batch: DataFrame) -> set[str]:
+        """The partitions in which the batch's keys are stored now. This scans the table's key columns."""
+        if not self.stored_partitions():
+            return set()
+        keys = list(self.spec.keys)
+        return self.partitions_of(self.read().join(batch.select(keys), keys, "left_semi"))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions, as of now: rows appended later do not show."""
         schema = self._schema()
         rows = self.spark.read.load(self.path, self.spec.file_format, schema, **self._options)
         if partitions is not None:
-            rows = rows.where(self._partition().isin(*partitions))
+            rows = rows.where(self._partition().isin(self.stored_partitions().intersection(partitions)))
         hidden = self.spec.partition_by if self.spec.derive else None
         return rows.select([column(name) for name in schema.names if name != hidden])
 
@@ -107,9 +115,7 @@ class Table:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet, given that a key always falls in the same partition."""
-        if not self.stored_partitions():
-            return rows
-        return rows.join(self.read_around(rows), list(self.spec.keys), "left_anti").select(rows.columns)
+        return merge.not_stored(rows, self.read_around(rows), self.spec.keys) if self.stored_partitions() else rows
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Append the :meth:`unseen` ones of distinct rows. Doing so again adds nothing."""
@@ -154,9 +160,11 @@ class Table:
 
     def replace_groups(self, fresh: DataFrame, group: Sequence[str]) -> None:
         """Exchange the stored rows of each group in ``fresh``, given that a group lies in one partition."""
-        self.revise(
-            fresh, lambda stored, new: stored.join(new.select(*group).distinct(), list(group), "left_anti").unionByName(new)
-        )
+
+        def exchange(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new.select(*group).distinct(), list(group), "left_anti").unionByName(new)
+
+        self.revise(fresh, exchange)
 
     def replace_where(self, fresh: DataFrame, condition: Column) -> None:
         """Exchange the rows that meet ``condition`` for ``fresh``."""

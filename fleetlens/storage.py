@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import concurrently
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """A folder on any file system that Spark can reach, for small notes and shallow listings."""
@@ -81,7 +83,7 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like :func:`materialize` whose copies are removed when the block ends."""
     own_path = new_shared_path(spark)
     try:

@@ -10,7 +10,7 @@ from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.merge import last_per_key
 from fleetlens.plans.deliveries import delivery_records
 from fleetlens.plans.demand import busy_hours
-from fleetlens.schemas import DELIVERY_COLUMNS
+from fleetlens.schemas import DELIVERY_COLUMNS, SOURCE_SCHEMAS
 from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources.reports import FETCH_ORDER, accepted
 from fleetlens.storage import scratch_tables
@@ -30,24 +30,19 @@ def stream_hourly_deliveries(run: Run, files_per_batch: int | None = None, every
     def latest(records: DataFrame) -> DataFrame:
         return last_per_key(records, ["delivery_uuid"], FETCH_ORDER).select(*DELIVERY_COLUMNS, *FETCH_ORDER)
 
-    def reported(responses: DataFrame) -> DataFrame:
-        return latest(accepted(delivery_records(responses, run.sources["fleets"])))
-
     def apply(responses: DataFrame) -> None:
         with scratch_tables(run.spark) as keep:
-            current = keep(reported(responses))
-            days = deliveries.partitions_of(current)
-            if deliveries.stored_partitions():
-                # A corrected creation time moves a delivery, so the day it leaves is touched too.
-                ids = current.select("delivery_uuid")
-                days |= deliveries.partitions_of(deliveries.read().join(ids, "delivery_uuid", "left_semi"))
-                stored = deliveries.read(days)
+            current = keep(latest(accepted(delivery_records(responses, run.sources["fleets"]))))
+            # A corrected creation time moves a delivery, so the day it leaves is touched too.
+            days = deliveries.partitions_of(current) | deliveries.partitions_holding(current)
+            if deliveries.exists():
+                stored, ids = deliveries.read(days), current.select("delivery_uuid")
                 revised = latest(current.unionByName(stored.join(ids, "delivery_uuid", "left_semi")))
                 current = revised.unionByName(stored.join(ids, "delivery_uuid", "left_anti"))
             # The counts go first: once the deliveries are swapped, a replay no longer sees the day one left.
             hours.replace_where(busy_hours(current), F.col("gastronomic_day").cast("string").isin(days))
             deliveries.replace_partitions(current, days)
 
-    hours.create(busy_hours(reported(run.sources["backend_responses"])).schema)
+    hours.create(busy_hours(run.spark.createDataFrame([], SOURCE_SCHEMAS["deliveries"])).schema)
     consume(run, "hourly_deliveries", run.sources.stream("backend_responses", files_per_batch), apply, every_seconds)
     return run.outcome(hours.spec.name, hours.read())

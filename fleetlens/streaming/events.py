@@ -71,7 +71,8 @@ def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seco
             hours = arrived.select("hour_start").distinct()
             new = seen.unseen(arrived)
             known = seen.read_around(arrived).join(hours, "hour_start", "left_semi").unionByName(new)
-            concurrently(run.spark, lambda: seen.append(new), lambda: counts.replace_groups(counted(known), ["hour_start"]))
+            recount = partial(counts.replace_groups, counted(known), ["hour_start"])
+            concurrently(run.spark, lambda: seen.append(new), recount)
 
     seen.create(placed(feed).schema)
     counts.create(counted(placed(feed)).schema)
@@ -94,7 +95,8 @@ def stream_assignment_matches(
 
     def assignments(batch: DataFrame) -> DataFrame:
         relevant = batch.where(F.col("event").isin(ASSIGN_DELIVERY, ASSIGN_TO_DRIVER))
-        return events.controller_clicks(relevant, "fleet_controller_uuid").dropna(subset=["delivery_uuid", "event_timestamp"])
+        clicks = events.controller_clicks(relevant, "fleet_controller_uuid")
+        return clicks.dropna(subset=["delivery_uuid", "event_timestamp"])
 
     def apply(batch: DataFrame) -> None:
         with scratch_tables(run.spark) as keep:

@@ -29,10 +29,14 @@ def consume(
         query.stop()
 
 
-def read_spans(table: Table, spans: DataFrame) -> DataFrame:
-    """The days of a table partitioned by UTC date that some span from ``since`` to ``until`` touches."""
-    if not table.stored_partitions():
-        return table.read([])
+def days_of_spans(spans: DataFrame) -> set[str]:
+    """The UTC dates that some span from ``since`` to ``until`` touches."""
     ends = spans.select(utc_date(F.col("since")).alias("since"), utc_date(F.col("until")).alias("until")).distinct()
-    days = ends.select(F.explode(F.sequence("since", "until")).alias("day")).select(F.col("day").cast("string"))
-    return table.read([day for (day,) in days.distinct().collect()])
+    days = ends.select(F.explode(F.sequence("since", "until"))).distinct()
+    return {day.isoformat() for (day,) in days.collect()}
+
+
+def read_spans(table: Table, spans: DataFrame) -> DataFrame:
+    """The :func:`days_of_spans` of a table that is partitioned by UTC date."""
+    stored = table.stored_partitions()
+    return table.read(stored and stored & days_of_spans(spans))

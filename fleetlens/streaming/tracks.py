@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.joins import join_groups
 from fleetlens.plans import tracks
 from fleetlens.session import concurrently
-from fleetlens.sinks.tables import TableSpec
+from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.storage import scratch_tables
-from fleetlens.streaming.runner import consume, read_spans
+from fleetlens.streaming.runner import consume, days_of_spans, read_spans
 
 TRACKING_POINTS = by_utc_date("tracking_points", ("uuid",), "datetime")
 LAST_POSITIONS = TableSpec("live/last_positions", ("driver",))
@@ -69,25 +70,17 @@ def stream_tracking_sessions(
     heard, sessions = run.table(SIGNALS), run.table(SESSIONS)
     gap = timedelta(seconds=gap_seconds)
 
-    def within(rows: DataFrame, spans: DataFrame, time: str) -> DataFrame:
-        inside = join_groups(rows, spans, _PHONE).where(F.col(time).between(F.col("since"), F.col("until")))
-        return inside.select(rows.columns)
-
     def apply(batch: DataFrame) -> None:
         with scratch_tables(run.spark) as keep:
             arrived = keep(tracks.signals(batch))
             new = heard.unseen(arrived)
-            spans = keep(_spans_to_recut(arrived, sessions.read(), gap_seconds))
-            fresh = tracks.signal_sessions(within(read_spans(heard, spans), spans, "datetime").unionByName(new), gap)
-
-            def exchange_sessions() -> None:
-                sessions.revise(
-                    fresh,
-                    lambda stored, recut: stored.exceptAll(within(stored, spans, "session_start")).unionByName(recut),
-                    lambda recut: sessions.partitions_of(within(sessions.read(), spans, "session_start").unionByName(recut)),
-                )
-
-            concurrently(run.spark, lambda: heard.append(new), exchange_sessions)
+            if not sessions.stored_partitions():
+                recut = partial(sessions.append, tracks.signal_sessions(arrived, gap))
+            else:
+                spans = keep(_spans_to_recut(arrived, sessions.read(), gap_seconds))
+                known = _within(read_spans(heard, spans), spans, "datetime").unionByName(new)
+                recut = partial(_exchange_sessions, sessions, spans, tracks.signal_sessions(known, gap))
+            concurrently(run.spark, lambda: heard.append(new), recut)
 
     heard.create(tracks.signals(feed).schema)
     sessions.create(tracks.signal_sessions(tracks.signals(feed), gap).schema)
@@ -105,5 +98,15 @@ def _spans_to_recut(arrived: DataFrame, sessions: DataFrame, gap_seconds: int) -
     apart = F.greatest(
         F.unix_micros("since") - F.unix_micros("session_end"), F.unix_micros("session_start") - F.unix_micros("until")
     )
-    touched = join_groups(sessions, points, _PHONE).where(apart <= gap_seconds * SECOND)
+    touched = join_groups(sessions, points, _PHONE, apart <= gap_seconds * SECOND)
     return hull(points.union(touched.select(*_PHONE, "session_start", "session_end")))
+
+
+def _within(rows: DataFrame, spans: DataFrame, time: str, how: str = "left_semi") -> DataFrame:
+    return join_groups(rows, spans, _PHONE, F.col(time).between(F.col("since"), F.col("until")), how=how)
+
+
+def _exchange_sessions(sessions: Table, spans: DataFrame, recut: DataFrame) -> None:
+    days = days_of_spans(spans)
+    outside = _within(sessions.read(days), spans, "session_start", how="left_anti")
+    sessions.replace_partitions(outside.unionByName(recut), days)

@@ -31,6 +31,7 @@ def without_sources(run):
 
 def test_a_model_is_replaced_and_replayed_offline(make_run):
     types = {"state": "selection"}
+    # The cut-off body is made up for the test.
     bodies = [{"state": "paid"}, {"state": "open"}, '{"state": "cut o']
     run = make_run(erp_records=[erp_record(n, "bill", types, body) for n, body in enumerate(bodies, 1)])
     with pytest.raises(FileNotFoundError):
@@ -69,7 +70,12 @@ def test_payroll_keeps_the_busiest_city_and_the_oldest_partner(make_run):
             delivery(str(n), "2016-01-10 10:00", fleet=fleet, driver_username=name, distance_to_customer=1250)
             for n, (fleet, name) in enumerate(rides)
         ],
-        erp_records=[partner(9, "ada"), partner(4, "ada", x_salary_id="07"), partner(2, "ada", active=False), partner(1, "")],
+        erp_records=[
+            partner(9, "ada"),
+            partner(4, "ada", x_salary_id="07"),
+            partner(2, "ada", active=False),
+            partner(1, ""),
+        ],
     )
     outcome = people.run_payroll(run, "UK", 3, date(2016, 1, 31))
     assert tuples(outcome.rows, "driver_app_username", "fleet_city", "distance_km", "erp_id") == [
@@ -83,7 +89,10 @@ def test_payroll_keeps_the_busiest_city_and_the_oldest_partner(make_run):
 def test_backend_sync_keeps_snapshots_reports_and_replays(make_run):
     run = make_run(
         fleets=[{**FLEETS[0], "uuid": TEXT_ID}],
-        drivers=[{"uuid": RAW_ID, "fleet_uuid": RAW_ID, "user_ds_uuid": RAW_ID}, {"uuid": bytes(16), "fleet_uuid": RAW_ID}],
+        drivers=[
+            {"uuid": RAW_ID, "fleet_uuid": RAW_ID, "user_ds_uuid": RAW_ID},
+            {"uuid": bytes(16), "fleet_uuid": RAW_ID},
+        ],
         app_users=[{"uuid": TEXT_ID, "username": "None"}],
         erp_records=[partner(1, False)],
     )
@@ -110,7 +119,8 @@ def test_roster_sync_compares_salary_ids_as_text(make_run):
     )
     people.sync_roster(run)
     replayed = people.sync_roster(without_sources(run), offline=True).rows
-    assert tuples(replayed, "salary_id", "erp_id_in_erp", "fleetname_in_roster") == [("07", None, None), ("7", 1, "north")]
+    pairs = tuples(replayed, "salary_id", "erp_id_in_erp", "fleetname_in_roster")
+    assert pairs == [("07", None, None), ("7", 1, "north")]
     people.list_missing_in_erp(run)
     assert tuples(run.warehouse.history("roster_missing_in_erp").read(), "match_key") == [("07",)]
 

@@ -45,7 +45,8 @@ def test_lag_percentiles_are_within_half_a_percent_in_rank(spark, folder):
         FROM (SELECT 'tracking_points' AS feed, created_at, datetime AS own FROM tracking_points
               UNION ALL SELECT 'audit_events', created_at, event_timestamp FROM audit_events)
         WHERE own IS NOT NULL GROUP BY ALL"""
-    for found, true in zip(records(feeds.approx_upload_lag(spark, folder)), records(run_sql(folder, exact)), strict=True):
+    estimates = records(feeds.approx_upload_lag(spark, folder))
+    for found, true in zip(estimates, records(run_sql(folder, exact)), strict=True):
         lags, size = true["lags"], len(true["lags"])
         assert found["row_count"] == size
         for percent in (50, 90, 99):
@@ -77,8 +78,8 @@ def test_name_matches_equal_a_comparison_of_all_pairs(spark, folder):
 def test_the_forecast_beats_last_week_and_ignores_the_future(spark, folder):
     forecast = models.hourly_demand_forecast(spark, folder)
     week = forecast.toPandas()
-    errors = {name: np.sqrt(((week.get(name, 0) - week.actual) ** 2).mean()) for name in ("forecast", "week_before", "zero")}
-    assert errors["forecast"] <= 0.9 * errors["week_before"] and errors["forecast"] < errors["zero"]
+    model, naive, zero = (np.linalg.norm(guess - week.actual) for guess in (week.forecast, week.week_before, 0))
+    assert model <= 0.9 * naive and model < zero
     assert (week.groupby("fleet").size() == 7 * 24).all() and (week.forecast >= 0).all()
 
     past = Sources(spark, folder)["deliveries"].where(F.col("gastronomic_day") < models.FORECAST_FROM)
@@ -88,13 +89,16 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, folder):
 def test_a_forecast_needs_only_one_delivery(spark):
     rows = [delivery("a", "2016-02-20 12:00"), delivery("long_ago", "2016-01-01 12:00", fleet="south")]
     week = forecast_week(source(spark, "deliveries", rows), models.FORECAST_FROM)
-    assert tuples(week.groupBy("fleet").agg(F.count("*"), F.sum("forecast"))) == [("north_side", 168, pytest.approx(1, rel=0.5))]
+    totals = week.groupBy("fleet").agg(F.count("*"), F.sum("forecast"))
+    assert tuples(totals) == [("north_side", 168, pytest.approx(1, rel=0.5))]
 
 
 def test_delivery_time_model_beats_the_median(spark, folder, warehouse):
-    outcome = predictions.train_delivery_time(Run(Sources(spark, folder), warehouse, utc("2016-03-01")), models.SCORE_FROM)
+    run = Run(Sources(spark, folder), warehouse, utc("2016-03-01"))
+    outcome = predictions.train_delivery_time(run, models.SCORE_FROM)
     minutes = """
-        SELECT median(minutes) FILTER (gastronomic_day < '2016-02-16'), count(*) FILTER (gastronomic_day >= '2016-02-16')
+        SELECT median(minutes) FILTER (gastronomic_day < '2016-02-16'),
+               count(*) FILTER (gastronomic_day >= '2016-02-16')
         FROM (SELECT *, epoch(last_delivery_status_timestamp - accepted_timestamp) / 60 AS minutes FROM deliveries)
         WHERE last_delivery_status = 'done' AND minutes > 0 AND minutes <= 180"""
     median, later_rows = records(run_sql(folder, minutes))[0].values()
@@ -117,7 +121,8 @@ def test_sla_risk_model_ranks_misses_above_the_rest(spark, folder):
 def test_models_score_odd_rows_after_any_amount_of_training(make_run, training_rows):
     def ride(uuid, day, minutes, **fields):
         accepted = local(f"{day} 12:00")
-        times = {"accepted_timestamp": accepted, "last_delivery_status_timestamp": accepted + timedelta(minutes=minutes)}
+        handed_over = accepted + timedelta(minutes=minutes)
+        times = {"accepted_timestamp": accepted, "last_delivery_status_timestamp": handed_over}
         return delivery(uuid, f"{day} 11:55", sla_met=minutes < 25, **times, **fields)
 
     odd = {"fleet": None, "distance_to_customer": float("nan"), "air_distance_to_customer": 1e300, "source_name": "new"}

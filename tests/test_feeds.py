@@ -32,7 +32,8 @@ def test_late_and_tied_events_are_loaded_and_only_first_copies_count(make_run):
             ("newest", utc("2016-02-10"), RUN_AT),
             ("tied", utc("2016-02-10"), NEXT_NIGHT),
         ]
-    assert tuples(run.warehouse.history("quarantine/controller_events").read(), "problem") == [("error",), ("missing_uuid",)]
+    quarantine = run.warehouse.history("quarantine/controller_events").read()
+    assert tuples(quarantine, "problem") == [("error",), ("missing_uuid",)]
 
 
 def test_an_earlier_start_loads_the_events_passed_over_before(make_run):

@@ -164,7 +164,8 @@ def test_slug_agrees_with_the_standard_library(apply):
 
 
 def test_name_key_ignores_case_accents_and_word_order(apply):
-    assert apply(text.name_key, "string", ["Müller, ZOË", "zoe muller", "1 ?", None]) == ["muller zoe"] * 2 + [None] * 2
+    keys = apply(text.name_key, "string", ["Müller, ZOË", "zoe muller", "1 ?", None])
+    assert keys == ["muller zoe", "muller zoe", None, None]
 
 
 def test_json_values_are_read_only_as_their_own_type(apply):

@@ -29,7 +29,10 @@ def quarantined(run, name):
 def test_delivery_load_merges_flags_and_quarantines(make_run):
     wrong_day = delivery("new", "2016-03-02 03:00", gastronomic_day=date(2016, 3, 2), total="n/a")
     run = make_run(
-        deliveries=[delivery("kept", "2016-03-01 10:00", source_id="TEST"), delivery("old", "2016-03-01 11:00", total=5)],
+        deliveries=[
+            delivery("kept", "2016-03-01 10:00", source_id="TEST"),
+            delivery("old", "2016-03-01 11:00", total=5),
+        ],
         backend_responses=[
             delivery_report(2, delivery("old", "2016-03-01 11:00", total=6), delivery("old", "2016-03-01 11:00")),
             delivery_report(1, delivery("old", "2016-03-01 11:00", total=7), wrong_day, delivery("", "2016-03-01")),
@@ -114,8 +117,11 @@ def test_unknown_nightly_jobs_are_refused(make_run):
 
 
 def test_a_refresh_replaces_its_days_only_and_can_empty_one(make_run):
-    rollups.build_hourly_deliveries(make_run(deliveries=[delivery(f"d{day}", f"2016-03-{day} 10:00") for day in (10, 11, 13)]))
-    corrected = make_run(deliveries=[delivery(f"{copy}{day}", f"2016-03-{day} 10:00") for day in (10, 11) for copy in "ab"])
+    def with_deliveries_on(*days):
+        return make_run(deliveries=[delivery(str(n), f"2016-03-{day} 10:00") for n, day in enumerate(days)])
+
+    rollups.build_hourly_deliveries(with_deliveries_on(10, 11, 13))
+    corrected = with_deliveries_on(10, 10, 11, 11)
     for _ in range(2):
         table = rollups.refresh_hourly_deliveries(corrected).rows
         daily = table.groupBy(F.day("gastronomic_day"), "refreshed").agg(F.count("*"), F.sum("deliveries_created"))
@@ -133,7 +139,8 @@ def test_the_weekly_job_replaces_both_labels_of_the_new_year_week(make_run):
     doubled = [delivery(day + copy, f"{day} 10:00") for day in days for copy in "ab"]
     for _ in range(2):
         table = rollups.build_restaurant_weekly(make_run(RUN_AT.replace(month=1, day=8), deliveries=doubled)).rows
-        assert tuples(table, "year", "week", "deliveries") == [(2015, 52, 1), (2015, 53, 2), (2016, 1, 1), (2016, 53, 2)]
+        weeks = tuples(table, "year", "week", "deliveries")
+        assert weeks == [(2015, 52, 1), (2015, 53, 2), (2016, 1, 1), (2016, 53, 2)]
 
 
 def test_active_drivers_are_upserted_for_six_days_by_default(make_run):
@@ -154,13 +161,15 @@ def test_active_drivers_are_upserted_for_six_days_by_default(make_run):
 def test_only_the_exact_rule_dates_each_hour_on_its_own(make_run, exact, day_of_hour_8):
     sources = make_run(shifts=[shift("ada", "2016-03-02 07:30", "2016-03-02 09:00")]).sources
     days = DayRange(date(2016, 3, 1), date(2016, 3, 2))
-    worked = supply.hourly_active_drivers(sources["shifts"], sources["fleets"], days, exact).where("total_active_drivers > 0")
+    hours = supply.hourly_active_drivers(sources["shifts"], sources["fleets"], days, exact)
+    worked = hours.where("total_active_drivers > 0")
     assert tuples(worked.select("hour", F.day("gastronomic_day"))) == [(7, 1), (8, day_of_hour_8)]
 
 
 def test_planned_drivers_are_classed_and_bad_rows_quarantined(make_run):
     def plan(group, salary_type, end=local("2016-03-01 10:30")):
-        return {"employee_group": group, "salary_type": salary_type, "start_date": local("2016-03-01 10:00"), "end_date": end}
+        times = {"start_date": local("2016-03-01 10:00"), "end_date": end}
+        return {"employee_group": group, "salary_type": salary_type, **times}
 
     run = make_run(
         roster_shifts=[

@@ -103,7 +103,8 @@ def test_version_history_equals_a_scan_in_order(spark, dice):
 @pytest.mark.parametrize("tolerance", [10 * MINUTE, 2 * HOUR])
 def test_asof_join_equals_a_search_of_all_pairs(spark, dice, nearest, tolerance):
     def any_rows(count):
-        return [(n, any_key(dice), None if n % 20 == 0 else dice.randrange(-150, 150) * 5 * MINUTE) for n in range(count)]
+        times = (dice.randrange(-150, 150) * 5 * MINUTE if n % 20 else None for n in range(count))
+        return [(n, any_key(dice), time) for n, time in enumerate(times)]
 
     def best(key, time):
         near = [(t, n) for n, k, t in others if k and k == key and None not in (t, time) and abs(t - time) <= tolerance]
@@ -161,7 +162,9 @@ def test_latest_covering_equals_a_search_of_all_pairs(spark, dice):
     points = sorted({*edges, *((dice.choice("habc"), dice.randrange(-(2**36), 2**36)) for _ in range(200))})
     owners = [(k, at, max((s for key, s, e in spans if key == k and s <= at < e), default=None)) for k, at in points]
     found = intervals.latest_covering(
-        frame(spark, "key string, at bigint", points), frame(spark, "key string, start bigint, end bigint", spans), "key"
+        frame(spark, "key string, at bigint", points),
+        frame(spark, "key string, start bigint, end bigint", spans),
+        "key",
     )
     assert tuples(found) == [owner for owner in owners if owner[2] is not None]
 
@@ -176,7 +179,8 @@ def test_exact_quantiles_equal_numpy(spark, dice):
     shares = {"p0": 0.0, "p33": 0.33, "p50": 0.5, "p90": 0.9, "p100": 1.0}
     rows = frame(spark, "key string, x double", [(key, x) for key, values in groups.items() for x in values])
     found = {key: rest for key, *rest in tuples(statistics.exact_quantiles(rows, ["key"], "x", shares))}
-    assert found == {key: pytest.approx(np.quantile(xs, list(shares.values())), rel=1e-12) for key, xs in groups.items()}
+    expected = {key: np.quantile(values, list(shares.values())) for key, values in groups.items()}
+    assert found == {key: pytest.approx(quantiles, rel=1e-12) for key, quantiles in expected.items()}
 
 
 def test_column_stats_of_empty_and_single_columns(spark):
@@ -234,7 +238,8 @@ def test_shortest_chains_equal_a_breadth_first_search(spark, dice):
             expected[node] = (node, distance, origin)
             queue.extend((target, distance + 1, origin) for source, target in edges if source == node)
     found = graphs.shortest_chains(
-        frame(spark, "source int, target int", [*edges, (None, 1), (1, None)]), frame(spark, "node int, origin int", starts)
+        frame(spark, "source int, target int", [*edges, (None, 1), (1, None)]),
+        frame(spark, "node int, origin int", starts),
     )
     assert tuples(found) == sorted(expected.values())
 

@@ -1,0 +1,79 @@
+"""Properties of the physical plans that decide whether a query scales."""
+
+import re
+from datetime import date
+
+import pytest
+
+from fleetlens.periods import DayRange
+from fleetlens.plans import demand, payroll
+from fleetlens.plans.fleets import with_fleet
+from fleetlens.queries import deliveries, events, feeds, loads, people, statements, supply, tracks
+from fleetlens.sources.catalog import read_tables
+from tests.comparing import tuples
+from tests.samples import FLEETS, frame, source
+
+
+@pytest.fixture
+def folder(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def explain(capsys):
+    def plan_of(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return plan_of
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        deliveries.delivery_stage_times,
+        deliveries.peak_open_deliveries,
+        deliveries.value_counts,
+        events.assignment_pairs,
+        feeds.feed_page_summary,
+        loads.report_problems,
+        people.sync_field_conflicts,
+        supply.shift_adherence,
+        supply.shift_productivity,
+        supply.supply_demand_hourly,
+        tracks.position_at_acceptance,
+        tracks.restaurant_geofence_counts,
+        tracks.sensor_histograms,
+        tracks.track_anomalies,
+    ],
+)
+def test_no_cross_join_and_no_python_on_the_executors(spark, folder, explain, query):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", explain(query(spark, folder)))
+
+
+def test_day_ranges_reach_the_scan(spark, folder, explain):
+    tables = read_tables(spark, folder, "deliveries", "fleets")
+    days = DayRange(date(2016, 1, 16), date(2016, 1, 31))
+    for rows in (
+        demand.hourly_deliveries(*tables, days),
+        payroll.driver_totals(*tables, days),
+        statements.stored_query_run(spark, folder),
+    ):
+        assert "GreaterThanOrEqual(gastronomic_day,2016-01-16)" in explain(rows)
+
+
+def test_the_hourly_table_reads_only_the_columns_it_needs(spark, folder, explain):
+    plan = explain(demand.hourly_deliveries(*read_tables(spark, folder, "deliveries", "fleets")))
+    assert max(schema.count(":") for schema in re.findall("ReadSchema: (.*)", plan)) == 8
+
+
+def test_filters_do_not_parse_a_body_again(spark, folder, explain):
+    assert explain(people.erp_drivers(spark, folder)).count("parseJson") == 1
+
+
+def test_unknown_fleets_lose_or_keep_their_values(spark):
+    rows = frame(spark, "fleet_uuid string, fleet_city string", [("f-gone", "Old"), ("f-trial", "Old")])
+    fleets = source(spark, "fleets", FLEETS)
+    assert tuples(with_fleet(rows, fleets, "uuid"), "fleet_uuid", "fleet_city") == [("f-gone", None), ("f-trial", None)]
+    kept = with_fleet(rows, fleets, "uuid", keep_unmatched=True)
+    assert tuples(kept, "fleet_uuid", "fleet_city") == [("f-gone", "Old"), ("f-trial", None)]

@@ -34,9 +34,11 @@ QUERIES_WITH_SQL = {
     loads.nightly_warehouse_run: loads.NIGHTLY_CONTROL_TOTALS_SQL,
     loads.delivery_change_history: loads.DELIVERY_CHANGE_HISTORY_SQL,
     loads.report_file_validation: loads.REPORT_FILE_VALIDATION_SQL,
+    loads.report_problems: loads.REPORT_PROBLEMS_SQL,
     loads.report_slice_coverage: loads.REPORT_SLICE_COVERAGE_SQL,
     supply.hourly_active_drivers: supply.HOURLY_ACTIVE_DRIVERS_SQL,
     supply.hourly_planned_drivers: supply.HOURLY_PLANNED_DRIVERS_SQL,
+    supply.hourly_planned_drivers_exact: supply.HOURLY_PLANNED_DRIVERS_EXACT_SQL,
     supply.hourly_active_drivers_exact: supply.HOURLY_ACTIVE_DRIVERS_EXACT_SQL,
     supply.supply_demand_hourly: supply.SUPPLY_DEMAND_HOURLY_SQL,
     supply.shift_adherence: supply.SHIFT_ADHERENCE_SQL,
@@ -56,6 +58,7 @@ QUERIES_WITH_SQL = {
     events.fleet_control_events: events.FLEET_CONTROL_EVENTS_SQL,
     events.event_lifecycle: events.EVENT_LIFECYCLE_SQL,
     events.assignment_pairs: events.ASSIGNMENT_PAIRS_SQL,
+    events.assignment_pairs_only: events.ASSIGNMENT_PAIRS_ONLY_SQL,
     events.controller_reaction: events.CONTROLLER_REACTION_SQL,
     erp.erp_partner_load: erp.ERP_PARTNER_LOAD_SQL,
     erp.erp_invoice_snapshots: erp.ERP_INVOICE_SNAPSHOTS_SQL,
@@ -83,6 +86,7 @@ QUERIES_WITH_SQL = {
     statements.pickup_statements: statements.PICKUP_STATEMENTS_SQL,
     statements.invoice_totals: statements.INVOICE_TOTALS_SQL,
     statements.stored_query_run: statements.UK_TIMELINE_SQL,
+    deliveries.newest_deliveries: deliveries.NEWEST_DELIVERIES_SQL,
     deliveries.distinct_restaurants: deliveries.DISTINCT_RESTAURANTS_SQL,
     deliveries.delivery_endpoints: deliveries.DELIVERY_ENDPOINTS_SQL,
     deliveries.peak_open_deliveries: deliveries.PEAK_OPEN_DELIVERIES_SQL,

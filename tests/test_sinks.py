@@ -88,7 +88,8 @@ def test_a_repeated_run_replaces_only_its_own_snapshot(warehouse, facts):
     warehouse.append_snapshot("history", facts((1, "a", "first")), RUN_AT)
     warehouse.append_snapshot("history", facts((1, "a", "second")), tomorrow)
     warehouse.append_snapshot("history", facts((1, "a", "third")), tomorrow)
-    assert tuples(warehouse.history("history").read(), "etl_timestamp", "value") == [(RUN_AT, "first"), (tomorrow, "third")]
+    history = warehouse.history("history").read()
+    assert tuples(history, "etl_timestamp", "value") == [(RUN_AT, "first"), (tomorrow, "third")]
 
 
 def test_an_extract_is_replayed_without_its_source(warehouse, facts):

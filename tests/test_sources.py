@@ -68,10 +68,8 @@ def test_very_long_fields_and_reports_are_read_whole(spark):
 
 def test_shift_records_are_stripped_typed_and_rejected(spark):
     padded = {"driver_username": " ada\t", "on_shift_timestamp": " 2016-03-01T07:30:00+05:00", "no_of_breaks": "x"}
-    landed = [
-        shift_report(1, padded, shift(" ", "2016-03-01", None), {"driver_username": "bo", "on_shift_timestamp": "None"}),
-        shift_report(2, padded, http_status=None),
-    ]
+    nameless, timeless = shift(" ", "2016-03-01", None), {"driver_username": "bo", "on_shift_timestamp": "None"}
+    landed = [shift_report(1, padded, nameless, timeless), shift_report(2, padded, http_status=None)]
     rows = reports.read_reports(source(spark, "backend_responses", landed), reports.SHIFT_REPORT)
     columns = ["driver_username", "on_shift_timestamp", "no_of_breaks", "app_version"]
     assert tuples(reports.accepted(rows), *columns) == [("ada", local("2016-03-01 07:30"), None, None)]
@@ -175,10 +173,12 @@ def test_model_fields_come_from_the_first_readable_metadata(spark):
 
 
 def test_stored_queries_bind_values_as_data(make_run):
-    rows = [delivery("d1", "2016-01-02", restaurant_name="x' OR '1'='1", assigned_timestamp="2016-01-02T08:30:00+01:00")]
+    # The injection attempt is made up for the test.
+    name = "x' OR '1'='1"
+    rows = [delivery("d1", "2016-01-02", restaurant_name=name, assigned_timestamp="2016-01-02T08:30:00+01:00")]
     sources = make_run(deliveries=[*rows, delivery("d2", "2016-01-02")]).sources
     text = "SELECT delivery_uuid, assigned_timestamp FROM {deliveries} WHERE IDENTIFIER(:column) = :name"
-    found = run_stored_query(sources, text, column="restaurant_name", name="x' OR '1'='1")
+    found = run_stored_query(sources, text, column="restaurant_name", name=name)
     assert tuples(found) == [("d1", local("2016-01-02 08:30"))]
     with pytest.raises(PySparkException, match="name"):
         run_stored_query(sources, text, column="restaurant_name")
@@ -211,5 +211,5 @@ def test_a_database_scan_is_split_over_the_range_of_a_column(spark):
     options = session.read.format.return_value.options
     options.return_value.load.return_value = frame(spark, "low int, high int", [(3, 900)])
     read_database(session, "jdbc:example", "drivers", split_by="id", parts=4)
-    expected = {"dbtable": "drivers", "partitionColumn": "id", "lowerBound": "3", "upperBound": "900", "numPartitions": 4}
-    assert expected.items() <= options.call_args.kwargs.items()
+    split = {"partitionColumn": "id", "lowerBound": "3", "upperBound": "900", "numPartitions": 4}
+    assert {"dbtable": "drivers", **split}.items() <= options.call_args.kwargs.items()

@@ -46,7 +46,8 @@ def test_documents_hold_exactly_the_statements_lines(spark, data_root):
 def test_clashing_and_overlong_names_are_reported_and_not_written(make_run):
     # The markup in a name is made up for the test.
     names = ["<b>Fish & Co</b>", "Café", "cafe", "x" * 300, "", None]
-    run = make_run(deliveries=[delivery(str(n), "2016-02-20 10:00", restaurant_name=name) for n, name in enumerate(names)])
+    orders = [delivery(str(n), "2016-02-20 10:00", restaurant_name=name) for n, name in enumerate(names)]
+    run = make_run(deliveries=orders)
     [(path, document)] = written(produce_statements(run)).items()
     assert path == "restaurant_deliveries/norby/b-fish-co-b/b-fish-co-b_from_2016-02-16_to_2016-02-29.html"
     assert "<h1>&lt;b&gt;Fish &amp; Co&lt;/b&gt;</h1>\n<p>Norby</p>\n<p>From 2016-02-16 to 2016-02-29</p>" in document

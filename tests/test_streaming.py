@@ -56,8 +56,8 @@ def any_time(dice, minutes):
 def any_events(dice):
     names = ["assignDelivery", "assignDelivery", "assignToDriver", "assignToDriver", "acceptRoute", None]
     for number in range(150):
-        time = any_time(dice, 70)
-        yield event(f"e{number}", dice.choice(names), time and time.isoformat(), dice.choice(["d1", "d1", "d2", "d3", None]))
+        time, subject = any_time(dice, 70), dice.choice(["d1", "d1", "d2", "d3", None])
+        yield event(f"e{number}", dice.choice(names), time and time.isoformat(), subject)
 
 
 def any_points(dice):
@@ -73,7 +73,8 @@ def any_reports(dice):
         return delivery(f"d{dice.randrange(12)}", created, last_delivery_status=dice.choice(["done", "assigned"]))
 
     for number in range(24):
-        yield delivery_report(number, any_delivery(), any_delivery(), fleet_uuid=dice.choice(["f-north", "f-trial", None]))
+        fleet_uuid = dice.choice(["f-north", "f-trial", None])
+        yield delivery_report(number, any_delivery(), any_delivery(), fleet_uuid=fleet_uuid)
 
 
 load_january = partial(tracks.load_tracking_points, start=utc("2016-01-01"), stop=MIDNIGHT)
