@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import is_located
 from fleetlens.operators.clustering import kmeans_by_group
+from fleetlens.operators.joins import lookup
 from fleetlens.storage import materialize
 
 
@@ -19,16 +20,12 @@ def delivery_zones(deliveries: DataFrame, zones: int = 5) -> DataFrame:
     place = ["fleet", "customer_lat", "customer_lng"]
     dropoffs = deliveries.where(F.col("fleet").isNotNull() & is_located(lat, lng)).select("delivery_uuid", *place)
     stretch = dropoffs.groupBy("fleet").agg(F.cos(F.radians(F.avg(lat))).alias("stretch"))
-    addresses = materialize(
-        dropoffs.groupBy(place)
-        .agg(F.count("*").alias("weight"))
-        .join(stretch, "fleet")
-        .select(*place, weight, (lng * F.col("stretch")).alias("x"), lat.alias("y"))
-    )
+    counted = lookup(dropoffs.groupBy(place).agg(F.count("*").alias("weight")), stretch, "fleet")
+    addresses = materialize(counted.select(*place, weight, (lng * F.col("stretch")).alias("x"), lat.alias("y")))
     zoned = kmeans_by_group(addresses, "fleet", zones).withColumnRenamed("cluster", "zone")
     centres = zoned.groupBy("fleet", "zone").agg(
         (F.sum(lat * weight) / F.sum(weight)).alias("zone_lat"),
         (F.sum(lng * weight) / F.sum(weight)).alias("zone_lng"),
     )
-    placed = dropoffs.join(zoned, place).join(centres, ["fleet", "zone"])
+    placed = lookup(dropoffs.join(zoned, place), centres, "fleet", "zone")
     return placed.select("delivery_uuid", "fleet", "zone", "zone_lat", "zone_lng")

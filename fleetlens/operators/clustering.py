@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import lookup
 from fleetlens.storage import materialize
 
 # Cuts of each kind along each axis of the grid that summarises a group: at most 97 x 97 cells.
@@ -31,7 +32,7 @@ def kmeans_by_group(points: DataFrame, key: str, clusters: int, tolerance: float
         assigned = points.join(centres, key).withColumn("cluster", _nearest()).drop("centres")
         centres = materialize(_as_lists(_means(assigned, key, "cluster"), key))
         moving = F.sum(F.when(_nearest() != F.col("cluster"), F.col("weight"))) / F.sum("weight")
-        unrest = assigned.join(centres, key).groupBy(key).agg(moving.alias("share"))
+        unrest = lookup(assigned, centres, key).groupBy(key).agg(moving.alias("share"))
         if unrest.where(F.col("share") > tolerance).isEmpty():
             break
     return assigned
@@ -66,7 +67,7 @@ def _grid_summary(points: DataFrame, key: str) -> DataFrame:
         even = F.width_bucket(value, edges[0], edges[_GRID_CUTS], F.lit(_GRID_CUTS - 1))
         return F.size(F.filter(edges, lambda edge: edge < value)) + F.coalesce(even, F.lit(0))
 
-    return _means(points.join(cuts, key), key, strip("x").alias("column"), strip("y").alias("row"))
+    return _means(lookup(points, cuts, key), key, strip("x").alias("column"), strip("y").alias("row"))
 
 
 def _summary_fitter(key: str, clusters: int):

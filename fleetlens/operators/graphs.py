@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import lookup
 from fleetlens.storage import Keep, materialize, scratch_tables
 
 
@@ -64,11 +65,8 @@ def shortest_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
     with scratch_tables(edges.sparkSession) as keep:
         origins = starts.groupBy("node").agg(F.min("origin").alias("origin"))
         origins = origins.select("node", F.lit(0).cast("bigint").alias("distance"), "origin")
-        ways_in = (
-            edges.where(F.col("source") != F.col("target"))
-            .select(F.col("target").alias("node"), "source")
-            .join(origins, "node", "left_anti")
-        )
+        links = edges.where(F.col("source") != F.col("target")).select(F.col("target").alias("node"), "source")
+        ways_in = lookup(links, origins, "node", how="left_anti")
         anchored = _measure_from_anchors(ways_in, origins, keep)
 
         junctions = anchored.where(F.col("steps") == 0).select("node")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import floor_to
 from fleetlens.functions.times import MINUTE, local_micros
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import Combine
 
 # Cell widths in microseconds for interval lookups: about 72 minutes, then sixteenths down to one.
@@ -100,7 +101,7 @@ def latest_covering(points: DataFrame, intervals: DataFrame, key: str) -> DataFr
     first, last = F.greatest(start, "_first"), F.least(end - 1, "_last")
     cells = F.sequence(floor_to(first, F.col("_width")), last, "_width")
     pieces = (
-        sized.join(reach, key)
+        lookup(sized, reach, key)
         .where(first <= last)
         .withColumn("_cell", F.explode(cells))
         .select(

@@ -19,10 +19,18 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), [*same, *conditions], how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to a summary that was just grouped by the same keys. Null matches nothing.
+
+    A plain join would reuse the summary's partitioning, and Spark splits a hot key only where both sides come
+    straight from a shuffle. Comparing null-safely costs the small summary one more shuffle and allows the split.
+    """
+    return join_groups(rows, summary.dropna(subset=list(keys)), keys, how=how)
+
+
 def unmatched(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
     """Rows whose key is null or occurs nowhere in ``others``."""
-    known = others.select(F.col(other_key).alias("_known")).distinct()
-    return rows.join(known, F.col(key) == F.col("_known"), "left_anti")
+    return lookup(rows, others.select(F.col(other_key).alias(key)).distinct(), key, how="left_anti")
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

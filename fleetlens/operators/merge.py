@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import lookup
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``.
@@ -57,7 +59,7 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     """
     keys = list(keys)
     known = stored.select(keys).join(batch.select(keys).distinct(), keys, "left_semi")
-    return batch.join(known, keys, "left_anti").select(batch.columns)
+    return lookup(batch, known, *keys, how="left_anti")
 
 
 def replace_where(target: DataFrame, fresh: DataFrame, condition: Column) -> DataFrame:

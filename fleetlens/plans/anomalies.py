@@ -13,6 +13,7 @@ from fleetlens.functions.geo import is_located
 from fleetlens.functions.numbers import floor_to
 from fleetlens.functions.predicates import is_delivered
 from fleetlens.functions.times import MINUTE, seconds_between
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.similarity import radius_join
 from fleetlens.plans.tracks import distinct_points, fixes, legs
 from fleetlens.rules import FASTEST_RIDE
@@ -120,9 +121,7 @@ def _sharing_signs(tracked: DataFrame) -> DataFrame:
     slotted = tracked.withColumn("slot", floor_to(F.unix_micros("datetime"), 10 * MINUTE))
     phones = slotted.select("driver", "slot", "device").dropna().distinct().groupBy("driver", "slot").count()
     return (
-        slotted.select(*_SHIFT, "slot")
-        .distinct()
-        .join(phones, ["driver", "slot"])
+        lookup(slotted.select(*_SHIFT, "slot").distinct(), phones, "driver", "slot")
         .groupBy(_SHIFT)
         .agg(_share(F.col("count") > 1).alias("shared_share"))
     )
@@ -142,7 +141,7 @@ def _visit_signs(tracked: DataFrame, deliveries: DataFrame) -> DataFrame:
     # A route that two shifts report is charged to the one that reported it first.
     owners = riding.groupBy("route").agg(F.min(F.struct("created_at", *_SHIFT)).alias("owner"))
     return (
-        dropoffs.join(owners, "route")
+        lookup(dropoffs, owners, "route")
         .join(visited.withColumn("visited", F.lit(True)), "delivery_uuid", "left")
         .groupBy("owner.driver", "owner.shift")
         .agg(F.count("*").alias("deliveries"), _share(F.col("visited").isNull()).alias("unvisited_share"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.parsing import parse
 from fleetlens.functions.text import clean_phone, full_name
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.merge import last_per_key
 from fleetlens.plans.people import linked_drivers
 from fleetlens.sources.pages import FLEET_LIST, FLEET_RECORD, good_documents
@@ -53,7 +54,7 @@ def fleet_members(responses: DataFrame, kinds: tuple[str, ...] = ("driver", "res
         .dropna()
         .distinct()
     )
-    named = members.join(current_fleets(responses), "fleet_uuid")
+    named = lookup(members, current_fleets(responses), "fleet_uuid")
     return named.select("fleet_uuid", "fleet_name", "member_kind", "member_uuid")
 
 

@@ -14,7 +14,7 @@ from fleetlens.functions.predicates import is_driver_event
 from fleetlens.functions.times import SECOND, local_micros
 from fleetlens.functions.zones import local_to_utc
 from fleetlens.operators.columns import union_by_name
-from fleetlens.operators.joins import with_children
+from fleetlens.operators.joins import lookup, unmatched, with_children
 from fleetlens.plans.deliveries import delivery_facts
 from fleetlens.rules import ASSIGN_DELIVERY, ASSIGN_TO_DRIVER, CONTROLLER_ACTIONS
 from fleetlens.storage import materialize
@@ -85,13 +85,14 @@ def event_lifecycle(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     Few deliveries qualify. They are found by an aggregate first, so only their events are combined, and a
     delivery with a flood of clicks but a missing action costs nothing.
     """
-    actions = events.where(F.col("event").isin(*CONTROLLER_ACTIONS.values()))
+    is_action = F.col("event").isin(*CONTROLLER_ACTIONS.values())
+    actions = events.where(is_action).withColumn("delivery_uuid", subject("delivery"))
     complete = (
-        actions.groupBy(subject("delivery").alias("delivery_uuid"))
+        actions.groupBy("delivery_uuid")
         .agg(*(F.bool_or(F.col("event") == name).alias(prefix) for prefix, name in CONTROLLER_ACTIONS.items()))
         .where(F.least(*CONTROLLER_ACTIONS))
     )
-    own_actions = actions.join(complete, subject("delivery") == F.col("delivery_uuid"), "left_semi")
+    own_actions = lookup(actions, complete, "delivery_uuid", how="left_semi")
     clicks = materialize(controller_clicks(own_actions))
 
     histories = deliveries.select("delivery_uuid", "fleet", "last_delivery_status", "created_at_timestamp")
@@ -121,7 +122,7 @@ def assignment_pairs(events: DataFrame, deliveries: DataFrame, only_assignments:
     else:
         lines = union_by_name([lines, clicks.where(~is_request)])
     listed = deliveries.select("delivery_uuid", "fleet", "driver_username")
-    untouched = listed.join(clicks.select("delivery_uuid").distinct(), "delivery_uuid", "left_anti")
+    untouched = unmatched(listed, "delivery_uuid", clicks, "delivery_uuid")
     return union_by_name([listed.join(lines, "delivery_uuid"), untouched])
 
 

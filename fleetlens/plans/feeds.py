@@ -14,6 +14,7 @@ from fleetlens.functions.variants import json_boolean, json_text
 from fleetlens.operators.columns import union_by_name
 from fleetlens.operators.costly import spread
 from fleetlens.operators.graphs import shortest_chains
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.statistics import heavy_hitters
 from fleetlens.plans.events import subject
 from fleetlens.sources import reports
@@ -116,10 +117,10 @@ def cursor_chains(responses: DataFrame) -> DataFrame:
     is_first = F.col("source").isNull()
     starts = pages.where(is_first).select(F.col("target").alias("node"), F.col("response_id").alias("origin"))
     reached = shortest_chains(pages, starts.dropna())
-    requested = pages.select(F.col("source").alias("requested")).distinct()
+    requested = pages.select(F.col("source").alias("target"), F.lit(True).alias("requested")).distinct()
     return (
-        pages.join(reached, F.col("source") == F.col("node"), "left")
-        .join(requested, F.col("target") == F.col("requested"), "left")
+        lookup(pages, requested, "target", how="left")
+        .join(reached, F.col("source") == F.col("node"), "left")
         .select(
             "response_id",
             F.when(is_first, F.col("response_id")).otherwise(F.col("origin")).alias("first_response_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import ascii_lower, full_name, name_key, null_if_missing
 from fleetlens.operators.columns import union_by_name
 from fleetlens.operators.graphs import connected_components
-from fleetlens.operators.joins import reconcile, unmatched
+from fleetlens.operators.joins import lookup, reconcile, unmatched
 from fleetlens.operators.similarity import edit_distance_join
 from fleetlens.plans.people import active_suppliers, decoded_drivers, with_login
 from fleetlens.rules import PARTNER_MODEL
@@ -147,7 +147,7 @@ def identity_clusters(erp_dump: DataFrame, users: DataFrame, employees: DataFram
     # Linking each holder of a key to just one other holder connects them all without forming their pairs.
     holdings = members.select("member_id", F.explode("keys").alias("key"))
     hubs = holdings.groupBy("key").agg(F.min("member_id").alias("b"))
-    components = connected_components(holdings.join(hubs, "key").select(F.col("member_id").alias("a"), "b"))
+    components = connected_components(lookup(holdings, hubs, "key").select(F.col("member_id").alias("a"), "b"))
 
     placed = members.join(components, F.col("member_id") == F.col("node"), "left").select(
         "member_id", F.coalesce("component", "member_id").alias("component")
@@ -157,7 +157,7 @@ def identity_clusters(erp_dump: DataFrame, users: DataFrame, employees: DataFram
         F.count("*").alias("cluster_size"),
         F.count_if(F.col("member_id").startswith("user:")).alias("login_count"),
     )
-    return placed.join(clusters, "component").drop("component")
+    return lookup(placed, clusters, "component").drop("component")
 
 
 def _pair_ids() -> list[Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import great_circle_m, is_located
 from fleetlens.functions.numbers import finite
+from fleetlens.operators.joins import lookup
 
 MONEY = "decimal(38,2)"
 
@@ -31,8 +32,7 @@ def distinct_restaurants(deliveries: DataFrame) -> DataFrame:
     pairs = deliveries.select("restaurant_uuid", "restaurant_name").distinct()
     names = pairs.groupBy("restaurant_uuid").agg(F.count("restaurant_name").alias("names_for_uuid"))
     ids = pairs.groupBy("restaurant_name").agg(F.count("restaurant_uuid").alias("uuids_for_name"))
-    counted = seen.join(names, "restaurant_uuid", "left").join(ids, "restaurant_name", "left")
-    return counted.select(*seen.columns, "names_for_uuid", "uuids_for_name")
+    return lookup(lookup(seen, names, "restaurant_uuid", how="left"), ids, "restaurant_name", how="left")
 
 
 def restaurant_coordinates(restaurants: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from fleetlens.functions.text import null_if_missing
 from fleetlens.functions.times import HOUR, local_micros, local_seconds_between
 from fleetlens.operators.asof import asof_join
 from fleetlens.operators.intervals import latest_covering, merge_intervals
+from fleetlens.operators.joins import lookup
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.rules import PARTNER_MODEL
 from fleetlens.sources.erp import read_records, text_field
@@ -44,13 +45,13 @@ def shift_adherence(
         .agg(F.min_by("login", "record_id").alias("driver_username"))
     )
     planned_start, worked_start = F.col("start_date"), F.col("match.on_shift_timestamp")
-    plans = (
+    starts = (
         roster.select(null_if_missing(F.col("salary_identifier")).alias("salary_identifier"), planned_start)
         .where(F.col("salary_identifier").isNotNull() & planned_start.isNotNull())
         .where(days.holds(planned_start.cast("date")))
         .distinct()
-        .join(logins, "salary_identifier", "left")
     )
+    plans = lookup(starts, logins, "salary_identifier", how="left")
     matched = asof_join(
         plans,
         shifts.select("driver_username", "on_shift_timestamp"),

@@ -14,6 +14,7 @@ from fleetlens.functions.numbers import format_km
 from fleetlens.functions.predicates import is_delivered
 from fleetlens.functions.text import escape_html, slug
 from fleetlens.functions.times import format_day, format_time, half_month
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import nulls_last, with_row_number
 from fleetlens.periods import DayRange
 from fleetlens.plans.deliveries import delivery_facts
@@ -115,7 +116,7 @@ def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFo
     slugs = {"name_slug": slug(F.col(blueprint.split_by)), "group_slug": slug(F.col(blueprint.group_by))}
     filed = materialize(statements.withColumns(slugs).select(*statements.columns, path.alias("path")))
     clashes = filed.groupBy("path").agg((F.count("*") > 1).alias("clash"))
-    return filed.join(clashes, "path").select(*filed.columns, "clash")
+    return lookup(filed, clashes, "path")
 
 
 def statement_lines(rows: DataFrame, index: DataFrame, blueprint: Blueprint) -> DataFrame:

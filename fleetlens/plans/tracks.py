@@ -16,6 +16,7 @@ from fleetlens.functions.times import SECOND, seconds_between, utc_date, utc_hou
 from fleetlens.operators.asof import asof_join
 from fleetlens.operators.columns import union_by_name
 from fleetlens.operators.intervals import merge_intervals
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.merge import last_per_key
 from fleetlens.operators.ordered import with_earlier
 from fleetlens.operators.similarity import radius_join
@@ -116,9 +117,8 @@ def driver_day_map(points: DataFrame, deliveries: DataFrame, restaurants: DataFr
         .groupBy(day)
         .agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
     )
-    own_deliveries = deliveries.withColumn("track_date", F.col("created_at_timestamp").cast("date")).join(
-        tracked.select("driver_uuid", track_date()).distinct(), day, "left_semi"
-    )
+    dated = deliveries.withColumn("track_date", F.col("created_at_timestamp").cast("date"))
+    own_deliveries = lookup(dated, tracked.select("driver_uuid", track_date()).distinct(), *day, how="left_semi")
     pickups = own_deliveries.select(*day, "restaurant_uuid").distinct()
     pickups = pickups.join(located_restaurants(restaurants), "restaurant_uuid")
     dropoffs = own_deliveries.where(is_located(F.col("customer_lat"), F.col("customer_lng")))

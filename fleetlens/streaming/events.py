@@ -11,6 +11,7 @@ from fleetlens.functions.times import SECOND, utc_date, utc_hour_start
 from fleetlens.jobs.layout import by_utc_date
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.joins import lookup
 from fleetlens.plans import events
 from fleetlens.rules import ASSIGN_DELIVERY, ASSIGN_TO_DRIVER
 from fleetlens.session import concurrently
@@ -70,7 +71,7 @@ def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seco
             arrived = keep(placed(batch))
             hours = arrived.select("hour_start").distinct()
             new = seen.unseen(arrived)
-            known = seen.read_around(arrived).join(hours, "hour_start", "left_semi").unionByName(new)
+            known = lookup(seen.read_around(arrived), hours, "hour_start").unionByName(new)
             recount = partial(counts.replace_groups, counted(known), ["hour_start"])
             concurrently(run.spark, lambda: seen.append(new), recount)
 
@@ -109,11 +110,8 @@ def stream_assignment_matches(
                 F.timestamp_micros(F.max(clicked) + window).alias("until"),
             )
             last_needed = F.when(F.col("event") == ASSIGN_DELIVERY, F.col("last_request")).otherwise(F.col("until"))
-            earlier = (
-                read_spans(seen, spans)
-                .join(spans, "delivery_uuid")
-                .where(F.col("event_timestamp").between(F.col("since"), last_needed))
-            )
+            needed = F.col("event_timestamp").between(F.col("since"), last_needed)
+            earlier = lookup(read_spans(seen, spans), spans, "delivery_uuid").where(needed)
             fresh = events.assignment_matches(earlier.select(new.columns).unionByName(new), within_seconds)
             concurrently(run.spark, lambda: seen.append(new), lambda: matches.replace_groups(fresh, ["request_uuid"]))
 

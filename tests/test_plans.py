@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from fleetlens.operators import joins
 from fleetlens.periods import DayRange
 from fleetlens.plans import demand, payroll
 from fleetlens.plans.fleets import with_fleet
@@ -71,6 +72,38 @@ def test_filters_do_not_parse_a_body_again(spark, folder, explain):
     assert explain(people.erp_drivers(spark, folder)).count("parseJson") == 1
 
 
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Thresholds so low that a few thousand rows are too many to broadcast and enough to count as skew."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda hot, few: joins.lookup(hot, hot.groupBy("key").count(), "key"),
+        lambda hot, few: joins.unmatched(hot, "key", few, "key"),
+        lambda hot, few: joins.with_children(few, hot, "key"),
+        lambda hot, few: joins.reconcile(few.toDF("other"), "other", hot, "key"),
+    ],
+)
+def test_spark_can_split_a_hot_key_of_our_joins(spark, as_on_a_cluster, explain, join):
+    hot = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    joined = join(hot, spark.range(100).toDF("key"))
+    joined.collect()
+    assert "skew=true" in explain(joined)
+
+
 def test_unknown_fleets_lose_or_keep_their_values(spark):
     rows = frame(spark, "fleet_uuid string, fleet_city string", [("f-gone", "Old"), ("f-trial", "Old")])
     fleets = source(spark, "fleets", FLEETS)
