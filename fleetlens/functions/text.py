@@ -81,7 +81,7 @@ def uuid_text(raw: Column, force_v4: bool = True) -> Column:
         variant = F.translate(digits.substr(17, 1), "0123456789ABCDEF", "89AB" * 4)
         digits, version = F.overlay(digits, variant, 17), "4"
     grouped = F.regexp_replace(digits, "(.{8})(.{4})(.)(...)(.{4})", f"$1-$2-{version}$4-$5-")
-    return F.when(F.length(raw) == 16, F.lower(grouped))
+    return F.when(F.length(raw) == 16, F.translate(grouped, "ABCDEF", "abcdef"))
 
 
 def fold(text: Column) -> Column:
@@ -89,9 +89,9 @@ def fold(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def decompose(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, form="NFKD")
+        return pc.utf8_lower(pc.utf8_normalize(texts, form="NFKD"))
 
-    return F.lower(F.regexp_replace(decompose(text), r"\p{M}", ""))
+    return F.regexp_replace(decompose(text), r"\p{M}", "")
 
 
 def slug(text: Column) -> Column:

@@ -97,6 +97,7 @@ def load_events(
     skipped = run.table(TableSpec(f"{name}_skipped"))
     wanted = (is_driver_event() == event_kind.by_driver) & (F.col(event_kind.time) > start).eqNullSafe(True)
     subject_column = subject(event_kind.subject).alias(f"{event_kind.subject}_uuid")
+    columns = [*EVENT_COLUMNS, subject_column, F.lit(run.at).alias("etl_timestamp")]
 
     with scratch_tables(run.spark) as keep:
         writes = []
@@ -104,16 +105,13 @@ def load_events(
             items = keep(read_event_items(run.sources["backend_responses"]))
             refused = items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")
             writes.append(lambda: run.quarantine(name, refused))
-            copies, order = items.where(F.col("problem").isNull()), FETCH_ORDER
+            events = first_per_key(items.where(F.col("problem").isNull()), ["uuid"], FETCH_ORDER).select(columns)
         else:
-            copies, order = run.sources["audit_events"], ["created_at"]
+            events = run.sources["audit_events"].select(columns).distinct()
 
         decided = [table.read()] if table.exists() else []
         decided += [skipped.read().where(~wanted)] if skipped.exists() else []
-        if decided:
-            copies = not_stored(copies, union_by_name(decided), ["uuid"])
-        first_copies = first_per_key(copies, ["uuid"], order)
-        new = keep(first_copies.select(*EVENT_COLUMNS, subject_column, F.lit(run.at).alias("etl_timestamp")))
+        new = keep(not_stored(events, union_by_name(decided), ["uuid"]) if decided else events)
 
         writes.append(lambda: skipped.append(new.where(~wanted).select("uuid", "event", event_kind.time)))
         writes.append(lambda: _append_in_batches(table, new.where(wanted), event_kind.time, batch_size))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from fleetlens.jobs import loads, rollups
+from fleetlens.jobs import layout, loads, rollups
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.periods import ALL_DAYS
 from fleetlens.plans.totals import control_totals
@@ -27,6 +27,8 @@ def run_nightly(run: Run, jobs: Sequence[str] = NIGHTLY_JOBS) -> Outcome:
     """
     if unknown := sorted(set(jobs) - set(NIGHTLY_JOBS)):
         raise ValueError(f"Unknown nightly jobs: {', '.join(unknown)}")
+    # The rollups must not read a half-swapped table, even if the load that stopped is not among the jobs.
+    run.table(layout.DELIVERIES)
     figures = {}
     for phase in PHASES:
         names = [name for name in phase if name in jobs]

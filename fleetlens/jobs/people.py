@@ -21,7 +21,7 @@ from fleetlens.session import concurrently
 def run_payroll(run: Run, country: str, company: int, month: date, per_city: bool = False) -> Outcome:
     """Export one country's payroll for the month of a date as CSV, and save the two extracts it is made from."""
     name = f"payroll_{country}_{month:%Y-%m}"
-    deliveries, fleets = run.sources["deliveries"], run.sources["fleets"].where(F.col("country_code") == country)
+    deliveries, fleets = run.deliveries(), run.sources["fleets"].where(F.col("country_code") == country)
     readers = {
         f"{name}_payees": lambda: payroll.payees(run.sources["erp_records"], company),
         f"{name}_counts": lambda: payroll.driver_totals(deliveries, fleets, DayRange.month_of(month)),

@@ -19,7 +19,7 @@ def forecast_demand(run: Run, first_day: date | None = None) -> Outcome:
 
     The reported errors mean something only for a week that is already over.
     """
-    week = forecast.forecast_week(run.sources["deliveries"], first_day or run.today)
+    week = forecast.forecast_week(run.deliveries(), first_day or run.today)
     run.snapshot("demand_forecast", week)
     return run.outcome("demand forecast", week, **forecast.forecast_errors(week))
 
@@ -42,7 +42,7 @@ def train_sla_risk(run: Run, score_from: date) -> Outcome:
 
 
 def _split(run: Run, score_from: date) -> tuple[DataFrame, DataFrame]:
-    deliveries, earlier = run.sources["deliveries"], F.col("gastronomic_day") < score_from
+    deliveries, earlier = run.deliveries(), F.col("gastronomic_day") < score_from
     return deliveries.where(earlier), deliveries.where(~earlier)
 
 

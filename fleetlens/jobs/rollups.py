@@ -13,7 +13,6 @@ from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.merge import last_per_key, require_unique
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import demand, supply
-from fleetlens.plans.deliveries import wide_view
 from fleetlens.sinks.tables import Table
 from fleetlens.sources import reports
 from fleetlens.storage import scratch_tables
@@ -25,7 +24,7 @@ SUPPLY_LOOKBACK_DAYS = 6
 def build_hourly_deliveries(run: Run, days: DayRange = ALL_DAYS) -> Outcome:
     """Replace some days of the hourly demand table (default: all), leaving the others as they are."""
     table = run.table(layout.HOURLY_DELIVERIES)
-    fresh = demand.hourly_deliveries(run.sources["deliveries"], run.sources["fleets"], days)
+    fresh = demand.hourly_deliveries(run.deliveries(), run.sources["fleets"], days)
     table.replace_where(fresh, days.holds(F.col("gastronomic_day")))
     return run.outcome(table.spec.name, table.read())
 
@@ -41,7 +40,7 @@ def backfill_hourly_deliveries(run: Run, days: DayRange) -> Outcome:
     """Replace the whole hourly demand table with one period, counted without demo, test and staff drivers."""
     table, fleets = run.table(layout.HOURLY_DELIVERIES), run.sources["fleets"]
     require_unique(fleets, "backend_name")
-    table.replace(demand.hourly_deliveries_of_real_drivers(run.sources["deliveries"], fleets, days))
+    table.replace(demand.hourly_deliveries_of_real_drivers(run.deliveries(), fleets, days))
     return run.outcome(table.spec.name, table.read())
 
 
@@ -49,7 +48,7 @@ def build_restaurant_weekly(run: Run, days: DayRange | None = None) -> Outcome:
     """Replace the weeks of the restaurant table that some days fall in (default: the last complete week)."""
     table = run.table(layout.RESTAURANT_WEEKLY)
     days = days or DayRange.last_week(run.today)
-    _replace_weeks(table, run.sources["deliveries"], run.sources["fleets"], None if days == ALL_DAYS else days)
+    _replace_weeks(table, run.deliveries(), run.sources["fleets"], None if days == ALL_DAYS else days)
     return run.outcome(table.spec.name, table.read())
 
 
@@ -77,7 +76,7 @@ def build_planned_drivers(run: Run, days: DayRange, exact: bool = False, strict:
 def catch_up_hourly(run: Run) -> Outcome:
     """Bring the hourly demand table in line with the warehouse's deliveries, redoing only changed days."""
     table, fleets = run.table(layout.HOURLY_DELIVERIES), run.sources["fleets"]
-    deliveries = wide_view(run.table(layout.DELIVERIES).read())
+    deliveries = run.deliveries()
     stale = _stale_days(table)
     if stale is None:
         table.replace(demand.hourly_deliveries(deliveries, fleets))
@@ -94,7 +93,7 @@ def catch_up_hourly(run: Run) -> Outcome:
 def catch_up_weekly(run: Run) -> Outcome:
     """Bring the restaurant table in line with the warehouse's deliveries, redoing only changed weeks."""
     table = run.table(layout.RESTAURANT_WEEKLY)
-    _replace_weeks(table, wide_view(run.table(layout.DELIVERIES).read()), run.sources["fleets"], _stale_days(table))
+    _replace_weeks(table, run.deliveries(), run.sources["fleets"], _stale_days(table))
     table.set_note("stale_days", [])
     return run.outcome(table.spec.name, table.read())
 

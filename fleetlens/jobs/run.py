@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.jobs.layout import DELIVERIES
+from fleetlens.plans.deliveries import wide_view
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.sinks.warehouse import Warehouse
@@ -51,6 +53,14 @@ class Run:
     def today(self) -> date:
         return self.at.date()
 
+    def current_sources(self) -> Sources:
+        """The sources, with the warehouse's deliveries in place of theirs once a load has taken those over."""
+        loaded = self.warehouse.read(DELIVERIES)
+        return self.sources if loaded is None else self.sources.with_tables(deliveries=wide_view(loaded))
+
+    def deliveries(self) -> DataFrame:
+        return self.current_sources()["deliveries"]
+
     def table(self, spec: TableSpec) -> Table:
         return self.warehouse.table(spec)
 

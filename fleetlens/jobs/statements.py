@@ -33,7 +33,8 @@ def produce_statements(
         raise ValueError(f"The period ends in the future, on {days.last}")
     folder = folder or f"{run.warehouse.root}/documents"
 
-    rows = statements.assign_periods(blueprint.query(run.sources), blueprint, days, half_monthly=days == ALL_DAYS)
+    queried = blueprint.query(run.current_sources())
+    rows = statements.assign_periods(queried, blueprint, days, half_monthly=days == ALL_DAYS)
     # Clashes are found among all restaurants, so that a single statement cannot overwrite another's either.
     index = statements.statement_index(rows, blueprint, document_format)
     if restaurant is not None:

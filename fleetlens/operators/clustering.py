@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,10 +30,11 @@ def kmeans_by_group(points: DataFrame, key: str, clusters: int, tolerance: float
         f"{key} {points.schema[key].dataType.simpleString()}, cluster int, x double, y double",
     )
     centres = materialize(_as_lists(fitted, key))
+    nearest = _nearest(clusters)
     for _ in range(_MOST_STEPS):
-        assigned = points.join(centres, key).withColumn("cluster", _nearest()).drop("centres")
+        assigned = points.join(centres, key).withColumn("cluster", nearest).drop("centres")
         centres = materialize(_as_lists(_means(assigned, key, "cluster"), key))
-        moving = F.sum(F.when(_nearest() != F.col("cluster"), F.col("weight"))) / F.sum("weight")
+        moving = F.sum(F.when(nearest != F.col("cluster"), F.col("weight"))) / F.sum("weight")
         unrest = lookup(assigned, centres, key).groupBy(key).agg(moving.alias("share"))
         if unrest.where(F.col("share") > tolerance).isEmpty():
             break
@@ -49,12 +52,13 @@ def _as_lists(centres: DataFrame, key: str) -> DataFrame:
     return centres.groupBy(key).agg(F.collect_list(F.struct("cluster", "x", "y")).alias("centres"))
 
 
-def _nearest() -> Column:
+def _nearest(clusters: int) -> Column:
     def by_distance(centre: Column) -> Column:
         east, north = F.col("x") - centre["x"], F.col("y") - centre["y"]
-        return F.struct((east * east + north * north).alias("distance"), centre["cluster"].alias("cluster"))
+        ranked = F.struct((east * east + north * north).alias("distance"), centre["cluster"].alias("cluster"))
+        return F.when(centre.isNotNull(), ranked)
 
-    return F.array_min(F.transform("centres", by_distance))["cluster"]
+    return F.array_min(F.array(*(by_distance(F.get("centres", place)) for place in range(clusters))))["cluster"]
 
 
 def _grid_summary(points: DataFrame, key: str) -> DataFrame:
@@ -70,7 +74,7 @@ def _grid_summary(points: DataFrame, key: str) -> DataFrame:
     return _means(lookup(points, cuts, key), key, strip("x").alias("column"), strip("y").alias("row"))
 
 
-def _summary_fitter(key: str, clusters: int):
+def _summary_fitter(key: str, clusters: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Weighted k-means++ with restarts on one group's grid cells."""
     restarts, most_steps = _RESTARTS, _MOST_STEPS
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from fleetlens.operators.joins import lookup
 from fleetlens.storage import Keep, materialize, scratch_tables
 
+# Following three pointers before writing them down makes each pointer four times as long per step.
+_HOPS_PER_JUMP = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``(a, b)``: rows ``(node, component)``.
@@ -24,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = keep(_simple_graph(edges))
         steps = []
         while not remaining.isEmpty():
-            merges = keep(_lowest_neighbours(remaining, seed=len(steps)))
+            merges = _lowest_neighbours(remaining, seed=len(steps))
             steps.append(merges)
             remaining = keep(_simple_graph(_relabel(_relabel(remaining, "a", merges), "b", merges)))
 
@@ -51,8 +54,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF("_old", "_new"), F.col(name) == F.col("_old"), "left")
-    return joined.withColumn(name, F.coalesce("_new", name)).drop("_old", "_new")
+    joined = lookup(rows, labels.toDF(name, "_new"), name, how="left")
+    return joined.withColumn(name, F.coalesce("_new", name)).drop("_new")
 
 
 def shortest_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -99,11 +102,10 @@ def _measure_from_anchors(ways_in: DataFrame, origins: DataFrame, keep: Keep) ->
         if waiting in (0, previous):
             break
         ahead = pointers.toDF("anchor", "next_anchor", "next_steps", "next_settled")
-        jumped = (
-            pointers.where(~F.col("settled"))
-            .join(ahead, "anchor")
-            .select("node", "next_anchor", F.col("steps") + F.col("next_steps"), "next_settled")
-        )
+        jumped = pointers.where(~F.col("settled"))
+        for _ in range(_HOPS_PER_JUMP):
+            hop = ["node", "next_anchor", F.col("steps") + F.col("next_steps"), "next_settled"]
+            jumped = jumped.join(ahead, "anchor").select(hop).toDF(*pointers.columns)
         pointers = keep(pointers.where("settled").union(jumped))
     return pointers.where("settled").drop("settled")
 

@@ -62,21 +62,25 @@ def exact_quantiles(
 
 def column_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per numeric column: count, sum, range, mean, spread and quartiles of its finite values."""
+    measures = {
+        "value_count": F.count,
+        "value_sum": F.sum,
+        "minimum": F.min,
+        "maximum": F.max,
+        "mean": F.avg,
+        "spread_population": F.stddev_pop,
+        "spread_sample": F.stddev_samp,
+    }
+
+    def described(name: str) -> Column:
+        value = finite(column(name).cast("double"))
+        return F.struct(F.lit(name).alias("column_name"), *(of(value).alias(title) for title, of in measures.items()))
+
+    moments = rows.agg(F.array(*map(described, columns)).alias("columns")).select(F.inline("columns"))
     values = _finite_values(rows, {name: column(name) for name in columns})
-    moments = values.groupBy("column_name").agg(
-        F.count("*").alias("value_count"),
-        F.sum("value").alias("value_sum"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("spread_population"),
-        F.stddev_samp("value").alias("spread_sample"),
-    )
     shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     quartiles = exact_quantiles(values, ["column_name"], "value", shares, few_groups=True)
-    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
-    described = names.join(moments, "column_name", "left").join(quartiles, "column_name", "left")
-    return described.fillna(0, "value_count")
+    return moments.join(quartiles, "column_name", "left")
 
 
 def histograms(rows: DataFrame, series: Mapping[str, Column], bins: int) -> DataFrame:

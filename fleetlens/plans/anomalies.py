@@ -139,7 +139,8 @@ def _visit_signs(tracked: DataFrame, deliveries: DataFrame) -> DataFrame:
     places = fixes(riding).select("route", F.round("lat", 3).alias("lat"), F.round("lng", 3).alias("lng")).distinct()
     visited = radius_join(places, dropoffs, _VISIT_RADIUS_M, ["route"]).select("delivery_uuid").distinct()
     # A route that two shifts report is charged to the one that reported it first.
-    owners = riding.groupBy("route").agg(F.min(F.struct("created_at", *_SHIFT)).alias("owner"))
+    reporters = riding.groupBy("route", *_SHIFT).agg(F.min("created_at").alias("since"))
+    owners = reporters.groupBy("route").agg(F.min(F.struct("since", *_SHIFT)).alias("owner"))
     return (
         lookup(dropoffs, owners, "route")
         .join(visited.withColumn("visited", F.lit(True)), "delivery_uuid", "left")

@@ -1,7 +1,7 @@
 """Warehouse tables: plain partitioned folders, maintained with Spark's append and overwrite modes.
 
 There is one writer per table at a time. Every change is repeatable but not atomic: a reader may see a
-swap of partitions half done. New contents are staged first, and opening the table completes a swap that
+swap of partitions half done. New contents are staged first, and the next writer completes a swap that
 was interrupted, so a stop never loses stored rows.
 """
 
@@ -25,6 +25,9 @@ from fleetlens.storage import Folder, scratch_tables
 # Spark's name for the partition of null values. An unpartitioned table is treated as this one partition.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark reads no file or folder whose name starts like this.
+_HIDDEN = ("_", ".")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -55,6 +58,9 @@ class Table:
         self._state = Folder(spark, f"{root}/_state/{spec.name}")
         self._staged_path = f"{root}/_state/{spec.name}/staged"
         self._options = {**CSV_DIALECT, "header": "true"} if spec.file_format == "csv" else {}
+
+    def finish_swap(self) -> None:
+        """Complete a swap of partitions that a stop interrupted. Only the table's writer may do this."""
         if interrupted := self.note("swapping"):
             self._swap(interrupted)
 
@@ -68,9 +74,13 @@ class Table:
     def exists(self) -> bool:
         return self.note("schema") is not None
 
+    def has_files(self) -> bool:
+        return any(not name.startswith(_HIDDEN) for name in self._folder.names())
+
     def stored_partitions(self) -> set[str]:
-        names = [name for name in self._folder.names() if not name.startswith(("_", "."))]
-        return {name.partition("=")[2] if self.spec.partition_by else _NO_VALUE for name in names}
+        if not self.spec.partition_by:
+            return {_NO_VALUE} if self.has_files() else set()
+        return {name.partition("=")[2] for name in self._folder.names() if not name.startswith(_HIDDEN)}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows belong. The calendar, not the number of rows, bounds how many."""
@@ -78,7 +88,7 @@ class Table:
 
     def partitions_holding(self, batch: DataFrame) -> set[str]:
         """The partitions in which the batch's keys are stored now. This scans the table's key columns."""
-        if not self.stored_partitions():
+        if not self.has_files():
             return set()
         keys = list(self.spec.keys)
         return self.partitions_of(self.read().join(batch.select(keys), keys, "left_semi"))
@@ -94,7 +104,7 @@ class Table:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` would lie."""
-        return self.read(self.partitions_of(rows) if self.stored_partitions() else [])
+        return self.read(self.partitions_of(rows) if self.has_files() else [])
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, as an empty one if it is new."""
@@ -115,7 +125,7 @@ class Table:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet, given that a key always falls in the same partition."""
-        return merge.not_stored(rows, self.read_around(rows), self.spec.keys) if self.stored_partitions() else rows
+        return merge.not_stored(rows, self.read_around(rows), self.spec.keys) if self.has_files() else rows
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Append the :meth:`unseen` ones of distinct rows. Doing so again adds nothing."""
@@ -146,7 +156,7 @@ class Table:
         The partitions are those of ``fresh``, or ``partitions(fresh)``. A table without rows simply receives
         ``fresh``.
         """
-        if not self.stored_partitions():
+        if not self.has_files():
             self.append(fresh)
             return
         with scratch_tables(self.spark) as keep:
@@ -198,7 +208,7 @@ class Table:
 
     def _declare(self, schema: StructType, keep_columns: bool = True) -> None:
         declared = self.note("schema")
-        if declared is None and self._folder.names():
+        if declared is None and any(self._folder.names()):
             raise FileExistsError(f"{self.path} holds files but is no warehouse table; not writing over them")
         if declared is not None and keep_columns:
             schema = _widened(StructType.fromJson(declared), schema)

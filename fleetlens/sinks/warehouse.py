@@ -21,7 +21,15 @@ class Warehouse:
     root: str
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        """Open a table as its writer."""
+        table = Table(self.spark, self.root, spec)
+        table.finish_swap()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame | None:
+        """The rows of a table that another job maintains; None if it has none yet."""
+        table = Table(self.spark, self.root, spec)
+        return table.read() if table.has_files() else None
 
     def history(self, name: str) -> Table:
         """A table of dated snapshots, one partition per run."""

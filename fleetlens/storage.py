@@ -31,11 +31,11 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """Names of the entries directly inside; none if the folder does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
+    def names(self) -> Iterator[str]:
+        """Names of the entries directly inside, fetched one by one; none if the folder does not exist."""
+        if self._files.exists(self._root):
+            for entry in self._files.listStatus(self._root):
+                yield entry.getPath().getName()
 
     def read_text(self, name: str) -> str | None:
         file = self._hadoop_path(self._root, name)

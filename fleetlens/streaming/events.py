@@ -59,7 +59,7 @@ def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seco
 
     def placed(batch: DataFrame) -> DataFrame:
         clicks = events.controller_clicks(batch.where(F.col("event_timestamp").isNotNull()))
-        return clicks.join(run.sources["deliveries"], "delivery_uuid", "left").select(
+        return clicks.join(run.deliveries(), "delivery_uuid", "left").select(
             "event_uuid", utc_hour_start(F.col("event_timestamp")).alias("hour_start"), "fleet", "event"
         )
 

@@ -38,5 +38,4 @@ def days_of_spans(spans: DataFrame) -> set[str]:
 
 def read_spans(table: Table, spans: DataFrame) -> DataFrame:
     """The :func:`days_of_spans` of a table that is partitioned by UTC date."""
-    stored = table.stored_partitions()
-    return table.read(stored and stored & days_of_spans(spans))
+    return table.read(days_of_spans(spans) if table.has_files() else [])

@@ -74,7 +74,7 @@ def stream_tracking_sessions(
         with scratch_tables(run.spark) as keep:
             arrived = keep(tracks.signals(batch))
             new = heard.unseen(arrived)
-            if not sessions.stored_partitions():
+            if not sessions.has_files():
                 recut = partial(sessions.append, tracks.signal_sessions(arrived, gap))
             else:
                 spans = keep(_spans_to_recut(arrived, sessions.read(), gap_seconds))

@@ -49,6 +49,7 @@ def test_delivery_load_merges_flags_and_quarantines(make_run):
             ("old", date(2016, 3, 1), "", None, "updated"),
         ]
         assert quarantined(run, "deliveries") == ["failed", "missing_delivery_uuid"]
+    assert run.deliveries().count() == 3
     assert (len(wide_view(outcome.rows).columns), len(legacy_view(outcome.rows).columns)) == (62, 57)
 
 
