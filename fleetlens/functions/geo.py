@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def great_circle_m(lat: Column, lng: Column, other_lat: Column, other_lng: Colum
     return 2 * EARTH_RADIUS_M * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
+def chord_m(arc_m: float) -> float:
+    """The length of the straight line between the ends of a great-circle arc."""
+    return 2 * EARTH_RADIUS_M * math.sin(arc_m / (2 * EARTH_RADIUS_M))
+
+
 def earth_centred(lat: Column, lng: Column) -> list[Column]:
     """x, y and z in metres from the earth's centre, which have no seam at the poles or the date line."""
     from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))

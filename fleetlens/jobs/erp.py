@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.jobs.run import Outcome, Run
-from fleetlens.operators.columns import column, union_by_name
+from fleetlens.operators.columns import column, no_rows, union_by_name
 from fleetlens.rules import ERP_MISSING_INT
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import TableSpec
@@ -75,7 +75,7 @@ def mirror_all_models(run: Run) -> Outcome:
     )
     mirrored = {model: table.drop("id", "etl_timestamp") for model, table in zip(models, tables)}
     descriptions = [_describe(model, table) for model, table in mirrored.items() if table.columns]
-    described = union_by_name(descriptions or [run.spark.createDataFrame([], _DESCRIPTION)])
+    described = union_by_name(descriptions or [no_rows(run.spark, _DESCRIPTION)])
     return run.outcome("ERP mirror", described, models=len(models))
 
 

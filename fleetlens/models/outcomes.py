@@ -13,7 +13,6 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import finite
 from fleetlens.functions.predicates import is_done
 from fleetlens.functions.times import local_seconds_between
 from fleetlens.schemas import DELIVERY_COLUMNS
@@ -27,8 +26,8 @@ _CATEGORY_SLOTS = 256
 def with_features(deliveries: DataFrame, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns and a vector ``features`` of what is known at acceptance.
 
-    Nothing here is fitted, so unseen and missing values need no special care when scoring. Each quantity is
-    held within a plausible range and has a flag for being unknown.
+    Nothing here is fitted, so unseen and missing values need no special care when scoring. A quantity that is
+    missing or implausible sets a flag instead.
     """
     created, stop = F.col("created_at_timestamp"), F.col("ordering_in_route")
     quantities = {
@@ -40,8 +39,9 @@ def with_features(deliveries: DataFrame, *kept: Column | str) -> DataFrame:
     }
     numbers = {}
     for name, (value, most) in quantities.items():
-        numbers[name] = F.least(F.greatest(finite(value), F.lit(0.0)), F.lit(float(most)))
-        numbers[f"{name}_unknown"] = finite(value).isNull().cast("double")
+        plausible = value.between(0, most)
+        numbers[name] = F.when(plausible, value).otherwise(0.0)
+        numbers[f"{name}_unknown"] = F.when(plausible, 0.0).otherwise(1.0)
     categories = {
         "fleet_name": F.col("fleet"),
         "order_source": F.col("source_name"),

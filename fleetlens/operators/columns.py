@@ -1,4 +1,4 @@
-"""Operators that work on a table's columns by their names and types."""
+"""Small operators on whole tables, most of which go by the names and types of the columns."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty table. The limit tells Catalyst so, which then drops every join with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def with_suffix(rows: DataFrame, suffix: str) -> DataFrame:
     """Mark every column with the system it comes from."""
     return rows.toDF(*(name + suffix for name in rows.columns))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import earth_centred, great_circle_m
+from fleetlens.functions.geo import chord_m, earth_centred
 from fleetlens.operators.costly import spread
 
 # Texts up to this length are signed by their deletion variants, whose number grows quickly with length.
@@ -82,17 +81,21 @@ def radius_join(points: DataFrame, sites: DataFrame, radius_m: float, keys: Sequ
     most eight, so the large side is not copied and the join is an equi-join that Spark can split.
     """
     edge = 2 * radius_m + 0.01
-
-    def cube(corner: list[Column]) -> Column:
-        return F.struct(*(value.alias(axis) for axis, value in zip(("_x", "_y", "_z"), corner)))
-
-    lat, lng, site_lat, site_lng = (F.col(name) for name in ("lat", "lng", "site_lat", "site_lng"))
-    own = cube([F.floor(value / edge) for value in earth_centred(lat, lng)])
-    lowest = [F.floor(value / edge - 0.5) for value in earth_centred(site_lat, site_lng)]
-    touched = [cube([low + step for low, step in zip(lowest, steps)]) for steps in product((0, 1), repeat=3)]
-    return (
-        points.select("*", F.inline(F.array(own)))
-        .join(sites.select("*", F.inline(F.array(*touched))), [*keys, "_x", "_y", "_z"])
-        .where(great_circle_m(lat, lng, site_lat, site_lng) <= radius_m)
-        .drop("_x", "_y", "_z")
-    )
+    axes = ("_x", "_y", "_z")
+    here, there = [F.col(f"_point{axis}") for axis in axes], [F.col(f"_site{axis}") for axis in axes]
+
+    def in_space(rows: DataFrame, prefix: str, lat: str, lng: str) -> DataFrame:
+        values = earth_centred(F.col(lat), F.col(lng))
+        return rows.withColumns({prefix + axis: value for axis, value in zip(axes, values)})
+
+    placed = in_space(points, "_point", "lat", "lng")
+    placed = placed.withColumns({axis: F.floor(value / edge) for axis, value in zip(axes, here)})
+    circles = in_space(sites, "_site", "site_lat", "site_lng")
+    for axis, value in zip(axes, there):
+        lowest = F.floor(value / edge - 0.5)
+        circles = circles.withColumn(axis, F.explode(F.array(lowest, lowest + 1)))
+
+    # The straight line through the earth grows with the arc, and needs no trigonometry per pair.
+    squared_chord = sum((one - other) * (one - other) for one, other in zip(here, there))
+    pairs = placed.join(circles, [*keys, *axes]).where(squared_chord <= chord_m(radius_m) ** 2)
+    return pairs.select(*points.columns, *(name for name in sites.columns if name not in keys))

@@ -1 +1,4 @@
-"""The business logic: functions from DataFrames to a DataFrame that read no clock and write no table."""
+"""The business logic: functions from DataFrames to a DataFrame that read no clock and change no table.
+
+Most are lazy. A few write a costly intermediate result to the shared folder instead of computing it twice.
+"""

@@ -116,13 +116,10 @@ def assignment_pairs(events: DataFrame, deliveries: DataFrame, only_assignments:
         F.col("event_uuid").alias("assign_to_driver_uuid"),
         F.col("event_timestamp").alias("assign_to_driver_at"),
     )
-    lines = with_children(clicks.where(is_request), answers, "delivery_uuid")
-    if only_assignments:
-        clicks = clicks.where(is_request)
-    else:
-        lines = union_by_name([lines, clicks.where(~is_request)])
+    shown = clicks.where(is_request) if only_assignments else clicks
+    lines = union_by_name([with_children(shown.where(is_request), answers, "delivery_uuid"), shown.where(~is_request)])
     listed = deliveries.select("delivery_uuid", "fleet", "driver_username")
-    untouched = unmatched(listed, "delivery_uuid", clicks, "delivery_uuid")
+    untouched = unmatched(listed, "delivery_uuid", shown, "delivery_uuid")
     return union_by_name([listed.join(lines, "delivery_uuid"), untouched])
 
 

@@ -12,7 +12,6 @@ from fleetlens.functions.predicates import is_driver_event
 from fleetlens.functions.times import seconds_between, utc_date
 from fleetlens.functions.variants import json_boolean, json_text
 from fleetlens.operators.columns import union_by_name
-from fleetlens.operators.costly import spread
 from fleetlens.operators.graphs import shortest_chains
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.statistics import heavy_hitters
@@ -25,19 +24,9 @@ from fleetlens.storage import materialize
 
 def report_verdicts(responses: DataFrame) -> DataFrame:
     """The verdict on every landed CSV report and, if it is sound, its number of records."""
-    layouts = (reports.DELIVERY_REPORT, reports.SHIFT_REPORT)
-    endpoint = F.col("endpoint")
-    verdict = F.coalesce(*(F.when(endpoint == layout.endpoint, reports.verdict(layout)) for layout in layouts))
-    return (
-        spread(responses.where(endpoint.isin([layout.endpoint for layout in layouts])), "response_id")
-        .withColumn("verdict", verdict)
-        .select(
-            "response_id",
-            *SLICE_KEY,
-            "verdict",
-            F.when(F.col("verdict") == "ok", reports.record_count()).alias("record_count"),
-        )
-    )
+    judged = union_by_name([reports.judge_reports(responses, layout) for layout in reports.LAYOUTS])
+    record_count = F.when(F.col("verdict") == "ok", F.size("records") - 1).cast("bigint")
+    return judged.select("response_id", *SLICE_KEY, "verdict", record_count.alias("record_count"))
 
 
 def report_problems(responses: DataFrame) -> DataFrame:
@@ -47,7 +36,7 @@ def report_problems(responses: DataFrame) -> DataFrame:
             reports.refused(reports.read_reports(responses, layout)).select(
                 F.lit(layout.endpoint).alias("endpoint"), "response_id", "position", "problem"
             )
-            for layout in (reports.DELIVERY_REPORT, reports.SHIFT_REPORT)
+            for layout in reports.LAYOUTS
         ]
     )
 

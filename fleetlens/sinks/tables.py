@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.operators import merge
-from fleetlens.operators.columns import column
+from fleetlens.operators.columns import column, no_rows
 from fleetlens.sources.delimited import CSV_DIALECT
 from fleetlens.storage import Folder, scratch_tables
 
@@ -94,11 +94,17 @@ class Table:
         return self.partitions_of(self.read().join(batch.select(keys), keys, "left_semi"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the given partitions, as of now: rows appended later do not show."""
-        schema = self._schema()
-        rows = self.spark.read.load(self.path, self.spec.file_format, schema, **self._options)
+        """The whole table, or only the given partitions, as of now: rows appended later do not show.
+
+        Partitions are named by path, so that Spark neither lists the others nor counts their size.
+        """
+        schema, paths = self._schema(), [self.path]
         if partitions is not None:
-            rows = rows.where(self._partition().isin(self.stored_partitions().intersection(partitions)))
+            paths = [self._partition_path(each) for each in sorted(self.stored_partitions().intersection(partitions))]
+        if paths:
+            rows = self.spark.read.load(paths, self.spec.file_format, schema, basePath=self.path, **self._options)
+        else:
+            rows = no_rows(self.spark, schema)
         hidden = self.spec.partition_by if self.spec.derive else None
         return rows.select([column(name) for name in schema.names if name != hidden])
 
@@ -109,7 +115,7 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make the table readable, as an empty one if it is new."""
         if not self.exists():
-            self._declare(self._laid_out(self.spark.createDataFrame([], schema)).schema)
+            self._declare(self._laid_out(no_rows(self.spark, schema)).schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content and schema."""
@@ -191,7 +197,7 @@ class Table:
             # A dynamic overwrite leaves alone the partitions for which it has no rows.
             for emptied in self.stored_partitions().intersection(partitions) - self.partitions_of(staged):
                 nothing = staged.drop(name).limit(0).write.options(**self._options)
-                nothing.save(f"{self.path}/{name}={emptied}", self.spec.file_format, "overwrite")
+                nothing.save(self._partition_path(emptied), self.spec.file_format, "overwrite")
         self.set_note("swapping", None)
 
     def _writer(self, laid_out: DataFrame, mode: str) -> DataFrameWriter:
@@ -225,6 +231,9 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.spec.partition_by, self.spec.derive()) if self.spec.derive else rows
 
+    def _partition_path(self, value: str) -> str:
+        return f"{self.path}/{self.spec.partition_by}={value}" if self.spec.partition_by else self.path
+
     def _partition(self) -> Column:
         value = F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
         return F.coalesce(value.cast("string"), F.lit(_NO_VALUE))

@@ -23,7 +23,6 @@ FETCH_ORDER = ("fetched_at", "response_id", "position")
 # RFC 4180 text, in which a quote counts only at the start of a field. The patterns never backtrack more than
 # one character, so text of any length takes linear time.
 _QUOTED = r'(?>"[^"]*"?)++'
-_FIELD = rf"(?>(?:{_QUOTED})?[^,\r\n]*)"
 _RECORD = rf'(?>[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
 _PLAIN_FIELDS = r'(?>(?>[^"]+)(?<!,)"+)*+[^"]*(?=,"|\z)'
 
@@ -40,61 +39,54 @@ class ReportLayout:
 
 DELIVERY_REPORT = ReportLayout("delivery_report", DELIVERY_COLUMNS, ("delivery_uuid", "created_at_timestamp"))
 SHIFT_REPORT = ReportLayout("shift_report", SHIFT_COLUMNS, ("driver_username", "on_shift_timestamp"), padded=True)
+LAYOUTS = (DELIVERY_REPORT, SHIFT_REPORT)
 
 
-def verdict(layout: ReportLayout) -> Column:
-    """``failed``, ``bad_header``, ``bad_width`` or ``ok`` for a response. Blank lines are no records."""
-    header = r"\A[\r\n]*+" + ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, layout.columns))
-    full_record = rf"{_FIELD}(?:,{_FIELD}){{{len(layout.columns) - 1}}}+"
-    body = F.col("body")
-    return (
-        F.when(~F.col("http_status").eqNullSafe(200), "failed")
-        .when(body.rlike(rf"{header}(?:[\r\n]++{full_record})*+[\r\n]*+\z"), "ok")
-        .when(body.rlike(rf"{header}[\r\n]"), "bad_width")
-        .otherwise("bad_header")
-    )
-
+def judge_reports(responses: DataFrame, layout: ReportLayout) -> DataFrame:
+    """The responses of the layout's endpoint with their ``records``, each a list of fields, and a ``verdict``.
 
-def record_count() -> Column:
-    """The number of records after the header of a sound report."""
-    return (F.regexp_count("body", F.lit(_RECORD)) - 1).cast("bigint")
+    The verdict is ``failed``, ``bad_header``, ``bad_width`` or ``ok``. Blank lines are no records.
+    """
+    answered, records = F.col("http_status").eqNullSafe(200), F.col("records")
+    verdict = (
+        F.when(~answered, "failed")
+        .when(~F.get(records, 0).eqNullSafe(F.split(F.lit(",".join(layout.columns)), ",")), "bad_header")
+        .when(F.exists(records, lambda fields: F.size(fields) != len(layout.columns)), "bad_width")
+        .otherwise("ok")
+    )
+    reports = spread(responses.where(F.col("endpoint") == layout.endpoint), "response_id")
+    parsed = F.transform(F.regexp_extract_all("body", F.lit(_RECORD), 0), _fields)
+    return with_computed_once(reports, "records", F.when(answered, parsed)).withColumn("verdict", verdict)
 
 
 def read_reports(responses: DataFrame, layout: ReportLayout) -> DataFrame:
     """One typed row per record of a sound report, and one row per other response of the layout's endpoint.
 
     ``problem`` is null for accepted records. Otherwise it is the report's verdict, or ``missing_<field>`` for
-    a record whose required field is empty or unreadable, and ``content`` holds the refused text. Other
+    a record whose required field is empty or unreadable, and ``content`` holds what was refused. Other
     unreadable values become null. In a ``padded`` layout, fields are stripped and empty text is null.
     """
     origin = ["response_id", "fetched_at", "fleet_uuid", "slice_start"]
     sound = F.col("verdict") == "ok"
-    texts = F.when(sound, F.regexp_extract_all("body", F.lit(_RECORD), 0)).otherwise(F.array("body"))
     records = (
-        spread(responses.where(F.col("endpoint") == layout.endpoint), "response_id")
-        .withColumn("verdict", verdict(layout))
-        .select(*origin, "verdict", F.posexplode(texts).alias("position", "content"))
-        .where((F.col("position") > 0) | ~sound)
+        judge_reports(responses, layout)
+        .withColumn("body", F.when(~sound, F.col("body")))
+        .select(*origin, "verdict", "body", F.posexplode_outer(F.when(sound, F.col("records"))))
+        .withColumnsRenamed({"pos": "position", "col": "fields"})
+        .where(~F.col("position").eqNullSafe(0))
     )
 
     cells = (F.col("fields")[place] for place in range(len(layout.columns)))
     if layout.padded:
         cells = (null_if_empty(strip(cell)) for cell in cells)
-    typed = with_computed_once(records, "fields", F.when(sound, _fields(F.col("content")))).select(
-        *records.columns, *(parse(cell, layout.columns[name]).alias(name) for name, cell in zip(layout.columns, cells))
-    )
+    typed = records.withColumns({name: parse(cell, layout.columns[name]) for name, cell in zip(layout.columns, cells)})
 
     problem = F.when(~sound, F.col("verdict"))
     for name in layout.required:
         value = null_if_empty(F.col(name)) if layout.columns[name] == "string" else F.col(name)
         problem = problem.when(value.isNull(), f"missing_{name}")
-    return typed.select(
-        *origin,
-        F.when(sound, F.col("position")).alias("position"),
-        problem.alias("problem"),
-        F.when(problem.isNotNull(), F.col("content")).alias("content"),
-        *layout.columns,
-    )
+    content = F.when(problem.isNotNull(), F.coalesce("body", F.to_json("fields")))
+    return typed.select(*origin, "position", problem.alias("problem"), content.alias("content"), *layout.columns)
 
 
 def accepted(records: DataFrame) -> DataFrame:

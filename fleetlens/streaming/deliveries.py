@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.jobs.layout import by_month
 from fleetlens.jobs.run import Outcome, Run
+from fleetlens.operators.columns import no_rows
 from fleetlens.operators.merge import last_per_key
 from fleetlens.plans.deliveries import delivery_records
 from fleetlens.plans.demand import busy_hours
@@ -43,6 +44,6 @@ def stream_hourly_deliveries(run: Run, files_per_batch: int | None = None, every
             hours.replace_where(busy_hours(current), F.col("gastronomic_day").cast("string").isin(days))
             deliveries.replace_partitions(current, days)
 
-    hours.create(busy_hours(run.spark.createDataFrame([], SOURCE_SCHEMAS["deliveries"])).schema)
+    hours.create(busy_hours(no_rows(run.spark, SOURCE_SCHEMAS["deliveries"])).schema)
     consume(run, "hourly_deliveries", run.sources.stream("backend_responses", files_per_batch), apply, every_seconds)
     return run.outcome(hours.spec.name, hours.read())
