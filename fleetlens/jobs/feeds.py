@@ -94,28 +94,19 @@ def load_events(
     event_kind = _EVENT_KINDS[kind]
     name = target or f"{kind}_events"
     table = run.table(layout.by_utc_date(name, ("uuid",), event_kind.time))
-    skipped = run.table(TableSpec(f"{name}_skipped"))
-    wanted = (is_driver_event() == event_kind.by_driver) & (F.col(event_kind.time) > start).eqNullSafe(True)
-    subject_column = subject(event_kind.subject).alias(f"{event_kind.subject}_uuid")
-    columns = [*EVENT_COLUMNS, subject_column, F.lit(run.at).alias("etl_timestamp")]
+    columns = [*EVENT_COLUMNS, subject(event_kind.subject).alias(f"{event_kind.subject}_uuid")]
 
-    with scratch_tables(run.spark) as keep:
-        writes = []
-        if source == "pages":
-            items = keep(read_event_items(run.sources["backend_responses"]))
-            refused = items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")
-            writes.append(lambda: run.quarantine(name, refused))
-            events = first_per_key(items.where(F.col("problem").isNull()), ["uuid"], FETCH_ORDER).select(columns)
-        else:
-            events = run.sources["audit_events"].select(columns).distinct()
+    def append(events: DataFrame) -> list[dict[str, Any]]:
+        return _append_new_events(run, table, events, event_kind, start, batch_size)
 
-        decided = [table.read()] if table.exists() else []
-        decided += [skipped.read().where(~wanted)] if skipped.exists() else []
-        new = keep(not_stored(events, union_by_name(decided), ["uuid"]) if decided else events)
-
-        writes.append(lambda: skipped.append(new.where(~wanted).select("uuid", "event", event_kind.time)))
-        writes.append(lambda: _append_in_batches(table, new.where(wanted), event_kind.time, batch_size))
-        *_, batches = concurrently(run.spark, *writes)
+    if source == "stored":
+        batches = append(run.sources["audit_events"].select(columns).distinct())
+    else:
+        with run.newly_landed(table) as narrowed, scratch_tables(run.spark) as keep:
+            items = keep(read_event_items(narrowed.sources["backend_responses"]))
+            refused = items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")
+            first_copies = first_per_key(items.where(F.col("problem").isNull()), ["uuid"], FETCH_ORDER)
+            batches = run.with_quarantine(name, refused, lambda: append(first_copies.select(columns)))
     return run.outcome(name, table.read(), batches=batches)
 
 
@@ -133,22 +124,43 @@ def export_tracking_points(run: Run, since: datetime | None = None, until: datet
         points = points.where(F.col("created_at") >= since)
     if until:
         points = points.where(F.col("created_at") < until)
-    batch = append_batch(table, table.unseen(points), F.col("created_at"))
+    batch = append_batch(table, table.unseen(points), F.col("created_at"), has_copies=True)
     if batch["rows"]:
         table.set_note("position", max(position or "", batch["last_time"].isoformat(timespec="microseconds")))
     return run.outcome(table.spec.name, table.read(), batches=[batch])
 
 
-def append_batch(table: Table, copies: DataFrame, time: Column) -> dict[str, Any]:
-    """Append one copy of each record in a batch, and report their number and their first and last time."""
-    records = copies.select(*table.spec.keys, time).distinct()
-    summary = records.agg(F.count("*"), F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
-    _, (rows, first, last) = concurrently(table.spark, lambda: table.append(copies.distinct()), summary.first)
+def append_batch(table: Table, batch: DataFrame, time: Column, has_copies: bool = False) -> dict[str, Any]:
+    """Append a batch, each record once, and report the number of records and their first and last time."""
+    # The summary is cut down to its columns first, as Catalyst cannot prune through ``distinct``.
+    timed = batch.select(*table.spec.keys, time)
+    if has_copies:
+        batch, timed = batch.distinct(), timed.distinct()
+    summary = timed.agg(F.count("*"), F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
+    _, (rows, first, last) = concurrently(table.spark, lambda: table.append(batch), summary.first)
     figures = {"rows": rows, "first_time": instant_of(first), "last_time": instant_of(last)}
     log.info("Appended to %s: %s", table.spec.name, figures)
     return figures
 
 
+def _append_new_events(
+    run: Run, table: Table, events: DataFrame, kind: _EventKind, start: datetime, batch_size: int | None
+) -> list[dict[str, Any]]:
+    skipped = run.table(TableSpec(f"{table.spec.name}_skipped"))
+    wanted = (is_driver_event() == kind.by_driver) & (F.col(kind.time) > start).eqNullSafe(True)
+    decided = [table.read()] if table.exists() else []
+    decided += [skipped.read().where(~wanted)] if skipped.exists() else []
+    with scratch_tables(run.spark) as keep:
+        new = keep(not_stored(events, union_by_name(decided), ["uuid"]) if decided else events)
+        stamped = new.where(wanted).withColumn("etl_timestamp", F.lit(run.at))
+        batches, _ = concurrently(
+            run.spark,
+            lambda: _append_in_batches(table, stamped, kind.time, batch_size),
+            lambda: skipped.append(new.where(~wanted).select("uuid", "event", kind.time)),
+        )
+    return batches
+
+
 def _append_in_batches(table: Table, events: DataFrame, time: str, size: int | None) -> list[dict[str, Any]]:
     if size is None:
         return [append_batch(table, events, F.col(time))]

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.jobs import layout
 from fleetlens.jobs.run import BadInput, Outcome, Run
-from fleetlens.operators.merge import last_per_key, upsert
-from fleetlens.periods import DayRange
+from fleetlens.operators.merge import last_per_key, require_unique, upsert
+from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import feeds
 from fleetlens.plans.deliveries import delivery_facts, delivery_records
 from fleetlens.plans.fleets import with_fleet
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
+from fleetlens.session import concurrently
 from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources import reports, slices
 from fleetlens.storage import Keep, scratch_tables
@@ -67,6 +68,18 @@ def load_shifts(run: Run, days: DayRange | None = None, strict: bool = False) ->
     return _load(run, _SHIFTS, days, strict)
 
 
+def catch_up_deliveries(run: Run) -> Outcome:
+    """Load the delivery reports that landed since the last such run, whichever days they are about."""
+    with run.newly_landed(run.table(layout.DELIVERIES)) as narrowed:
+        return load_deliveries(narrowed, ALL_DAYS)
+
+
+def catch_up_shifts(run: Run) -> Outcome:
+    """Load the shift reports that landed since the last such run, whichever days they are about."""
+    with run.newly_landed(run.table(layout.SHIFTS)) as narrowed:
+        return load_shifts(narrowed, ALL_DAYS)
+
+
 def validate_reports(run: Run, strict: bool = False) -> Outcome:
     """Check every landed CSV report against its header and record width, loading nothing."""
     verdicts = feeds.report_verdicts(run.sources["backend_responses"])
@@ -122,7 +135,10 @@ def _merge(run: Run, load: _FactLoad, batch: DataFrame, keep: Keep) -> set[str]
     The first load starts from the source table of the same name.
     """
     table, fleets = run.table(load.spec), run.sources["fleets"]
-    fleets_before, fleets_now = table.note("fleets_version"), _fingerprint(fleets)
+    fleets_before = table.note("fleets_version")
+    fleets_now, _ = concurrently(
+        run.spark, lambda: _fingerprint(fleets), lambda: require_unique(fleets, "backend_name")
+    )
 
     def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         inserted_at = F.when(F.col("action") == "inserted", run.at).otherwise(F.col("inserted_at"))

@@ -7,13 +7,12 @@ from functools import partial
 
 from fleetlens.jobs import layout, loads, rollups
 from fleetlens.jobs.run import Outcome, Run
-from fleetlens.periods import ALL_DAYS
 from fleetlens.plans.totals import control_totals
 from fleetlens.session import concurrently
 
 # The jobs of one phase are independent of each other and need the phase before.
 PHASES = (
-    {"deliveries": partial(loads.load_deliveries, days=ALL_DAYS), "shifts": partial(loads.load_shifts, days=ALL_DAYS)},
+    {"deliveries": loads.catch_up_deliveries, "shifts": loads.catch_up_shifts},
     {"hourly_deliveries": rollups.catch_up_hourly, "restaurant_weekly": rollups.catch_up_weekly},
 )
 NIGHTLY_JOBS = tuple(name for phase in PHASES for name in phase)
@@ -22,8 +21,8 @@ NIGHTLY_JOBS = tuple(name for phase in PHASES for name in phase)
 def run_nightly(run: Run, jobs: Sequence[str] = NIGHTLY_JOBS) -> Outcome:
     """Run the nightly loads and rollups, or the named ones, in order; return control totals per fleet and day.
 
-    The loads take every response in the sources, whichever day it is about, so late reports for old days
-    arrive too; narrow the sources with ``landed_since``. After a stop, run again with the same run time.
+    The loads take what landed since their last run, so late reports for old days arrive too, and the rollups
+    redo the days that changed. After a stop, run again; the same run time also gives the same totals.
     """
     if unknown := sorted(set(jobs) - set(NIGHTLY_JOBS)):
         raise ValueError(f"Unknown nightly jobs: {', '.join(unknown)}")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.jobs.layout import DELIVERIES
+from fleetlens.periods import epoch_micros, instant_of
 from fleetlens.plans.deliveries import wide_view
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
@@ -20,6 +22,9 @@ from fleetlens.sources.catalog import Sources
 
 log = logging.getLogger("fleetlens")
 
+# The longest time between fetching a response and its showing up in the sources.
+LANDING_DELAY = timedelta(hours=12)
+
 
 class BadInput(ValueError):
     """Input that a job would quarantine, met while running strictly."""
@@ -64,6 +69,20 @@ class Run:
     def table(self, spec: TableSpec) -> Table:
         return self.warehouse.table(spec)
 
+    @contextmanager
+    def newly_landed(self, table: Table) -> Iterator[Run]:
+        """This run without the responses that an earlier run has completely loaded into the table.
+
+        Leaving the block without an error marks this run as complete. Repeating it sees the same responses.
+        """
+        now = epoch_micros(self.at)
+        previous = max((each for each in table.note("completed_runs") or [] if each < now), default=None)
+        if previous is None:
+            yield self
+        else:
+            yield replace(self, sources=self.sources.landed_since(instant_of(previous) - LANDING_DELAY))
+        table.set_note("completed_runs", [now] if previous is None else [previous, now])
+
     def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         return self.warehouse.append_snapshot(name, rows, self.at)
 

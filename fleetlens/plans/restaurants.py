@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import great_circle_m, is_located
-from fleetlens.functions.numbers import finite
 from fleetlens.operators.joins import lookup
 
 MONEY = "decimal(38,2)"
 
 
 def invoice_totals(deliveries: DataFrame) -> DataFrame:
-    """Each restaurant's orders per month, summed exactly in cents, under the name it used last."""
-    total = finite(F.col("total"))
+    """Each restaurant's orders per month, summed exactly in cents, under the name it used last.
+
+    A total that is no amount of money, such as NaN, counts as missing.
+    """
+    total = F.col("total").try_cast(MONEY)
     latest = F.struct("created_at_timestamp", "delivery_uuid")
     return deliveries.groupBy("restaurant_uuid", F.trunc("gastronomic_day", "month").alias("month_start")).agg(
         F.max_by("restaurant_name", latest).alias("restaurant_name"),
         F.count("*").alias("deliveries"),
         F.count_if(total.isNull()).alias("deliveries_without_total"),
-        F.coalesce(F.sum(total.cast(MONEY)), F.lit(0).cast(MONEY)).alias("total_invoiced"),
+        F.coalesce(F.sum(total), F.lit(0).cast(MONEY)).alias("total_invoiced"),
     )
 
 

@@ -45,7 +45,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that a small write does not idle the cluster."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each action needs a wrapper of its own, or the threads would share one set of job properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

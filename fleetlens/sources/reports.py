@@ -6,7 +6,6 @@ case of a header, judges records one by one and reads files, not cells.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 

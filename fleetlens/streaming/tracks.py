@@ -37,7 +37,7 @@ def load_tracking_points(
     batches = []
 
     def apply(batch: DataFrame) -> None:
-        batches.append(append_batch(table, table.unseen(batch), F.col("datetime")))
+        batches.append(append_batch(table, table.unseen(batch), F.col("datetime"), has_copies=True))
 
     table.create(points.schema)
     # Each span has a checkpoint of its own: files already read for one may hold points of another.

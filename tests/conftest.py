@@ -17,8 +17,12 @@ from tests.samples import FLEETS, RUN_AT, source
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    # A zone that changes its clocks within the test data shows up any result that depends on the session's.
-    session = build_session(8, {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"})
+    settings = {
+        # A zone that changes its clocks within the test data shows up any result that depends on the session's.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+    }
+    session = build_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -134,7 +134,7 @@ def test_kilometres(apply):
 
 
 def test_text_cleaning(apply):
-    assert apply(text.strip, "string", ["\t a b \n", "　", "x", None]) == ["a b", "", "x", None]
+    assert apply(text.strip, "string", ["\t a b\u00a0\n", "\u3000", "x", None]) == ["a b", "", "x", None]
     assert apply(text.clean_phone, "string", ["+99 (0)12-34.5,6"]) == ["+99(0)123456"]
     assert apply(text.escape_html, "string", ["<b>&amp;\"'", None]) == ["&lt;b&gt;&amp;amp;&quot;&#x27;", ""]
 

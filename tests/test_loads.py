@@ -87,14 +87,16 @@ def test_rollups_follow_late_reports_across_stops(make_run, monkeypatch):
         delivery("stays", "2016-01-20 10:00"),
         delivery("revised", "2016-02-02 10:00", fleet="south"),
     ]
-    nightly.run_nightly(make_run(deliveries=stored))
+    loaded_before = delivery_report(0, delivery("stays", "2016-01-20 10:00"))
+    nightly.run_nightly(make_run(deliveries=stored, backend_responses=[loaded_before]))
     late = delivery_report(
         1,
         delivery("moves", "2016-01-12 10:00"),
         delivery("revised", "2016-02-02 10:00", fleet="south", last_delivery_status="cancelled"),
         delivery("after_a_pause", "2016-03-05 10:00", fleet="south"),
+        fetched_at=NEXT_NIGHT - timedelta(hours=1),
     )
-    run = make_run(NEXT_NIGHT, backend_responses=[late])
+    run = make_run(NEXT_NIGHT, backend_responses=[loaded_before, late])
     untouched_day = Path(run.table(layout.DELIVERIES).path, "gastronomic_day=2016-01-20")
     untouched_files = set(untouched_day.iterdir())
 

@@ -101,7 +101,7 @@ def test_an_extract_is_replayed_without_its_source(warehouse, facts):
 
 def test_every_value_survives_a_csv_table(spark, warehouse):
     dice = random.Random(3)
-    pieces = ["a", "é", " ", "\t", ",", ";", '"', "\\", "\r", "\n", "\r\n", "#", "﻿", "null"]
+    pieces = ["a", "é", " ", "\t", ",", ";", '"', "\\", "\r", "\n", "\r\n", "#", "\ufeff", "null"]
     doubles = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, float("inf"), float("-inf"), 1456790400123.0]
     rows = frame(
         spark,
