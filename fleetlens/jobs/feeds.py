@@ -12,7 +12,7 @@ from fleetlens.functions.predicates import is_driver_event
 from fleetlens.jobs import layout
 from fleetlens.jobs.run import Outcome, Run, log
 from fleetlens.operators.columns import union_by_name
-from fleetlens.operators.merge import first_per_key, not_stored
+from fleetlens.operators.merge import first_per_key, not_stored, without_copies
 from fleetlens.operators.ordered import with_row_number
 from fleetlens.periods import instant_of
 from fleetlens.plans.events import subject
@@ -132,10 +132,10 @@ def export_tracking_points(run: Run, since: datetime | None = None, until: datet
 
 def append_batch(table: Table, batch: DataFrame, time: Column, has_copies: bool = False) -> dict[str, Any]:
     """Append a batch, each record once, and report the number of records and their first and last time."""
-    # The summary is cut down to its columns first, as Catalyst cannot prune through ``distinct``.
+    # The summary is cut down to its columns first, as Catalyst cannot prune what rows are grouped by.
     timed = batch.select(*table.spec.keys, time)
     if has_copies:
-        batch, timed = batch.distinct(), timed.distinct()
+        batch, timed = without_copies(batch), without_copies(timed)
     summary = timed.agg(F.count("*"), F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
     _, (rows, first, last) = concurrently(table.spark, lambda: table.append(batch), summary.first)
     figures = {"rows": rows, "first_time": instant_of(first), "last_time": instant_of(last)}

@@ -106,7 +106,7 @@ def _with_action(run: Run, load: _FactLoad) -> DataFrame:
     It follows from the rows' run stamps, so a repeated run reports the same actions as the first attempt.
     """
     table = run.table(load.spec)
-    if not table.exists():
+    if not table.note("opened"):
         return load.complete(run.sources[load.spec.name], run.sources["fleets"]).withColumn("action", F.lit("kept"))
     action = F.when(F.col("inserted_at") == run.at, "inserted").when(F.col("loaded_at") == run.at, "updated")
     return table.read().withColumn("action", action.otherwise("kept")).drop("inserted_at", "loaded_at")
@@ -135,8 +135,7 @@ def _merge(run: Run, load: _FactLoad, batch: DataFrame, keep: Keep) -> set[str]
     The first load starts from the source table of the same name.
     """
     table, fleets = run.table(load.spec), run.sources["fleets"]
-    fleets_before = table.note("fleets_version")
-    fleets_now, _ = concurrently(
+    fleets_version, _ = concurrently(
         run.spark, lambda: _fingerprint(fleets), lambda: require_unique(fleets, "backend_name")
     )
 
@@ -145,21 +144,22 @@ def _merge(run: Run, load: _FactLoad, batch: DataFrame, keep: Keep) -> set[str]
         rows = upsert(stored, fresh, load.spec.keys).withColumn("inserted_at", inserted_at).drop("action")
         return load.complete(rows, fleets)
 
-    if fleets_before is None:
+    if not table.note("opened"):
         touched, never = None, F.lit(None).cast("timestamp")
         opening_rows = run.sources[load.spec.name].withColumns({"inserted_at": never, "loaded_at": never})
         _mark_stale(run, load, touched)
         table.replace(merged(opening_rows, batch))
+        table.set_note("opened", True)
     else:
         batch = keep(load.complete(batch, fleets))
         touched = table.partitions_of(batch)
-        if fleets_before != fleets_now:
+        if fleets_version != table.note("fleets_version"):
             touched |= table.stored_partitions()
         elif load.keys_can_move:
             touched |= table.partitions_holding(batch)
         _mark_stale(run, load, touched)
         table.replace_partitions(merged(table.read(touched), batch), touched)
-    table.set_note("fleets_version", fleets_now)
+    table.set_note("fleets_version", fleets_version)
     return touched
 
 

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from fleetlens.operators.joins import lookup
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One of each set of equal rows, for rows that their other columns identify without the doubles.
+
+    Copies merge before the shuffle too. Unlike ``distinct``, this leaves doubles as they are, even -0.0.
+    """
+    return rows.dropDuplicates([name for name, data_type in rows.dtypes if data_type != "double"])
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``.
 

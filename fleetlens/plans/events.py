@@ -109,7 +109,7 @@ def assignment_pairs(events: DataFrame, deliveries: DataFrame, only_assignments:
 
     ``only_assignments`` leaves out the events of other kinds.
     """
-    clicks = controller_clicks(events).where(F.col("delivery_uuid").isNotNull())
+    clicks = materialize(controller_clicks(events).where(F.col("delivery_uuid").isNotNull()))
     is_request = F.col("event").eqNullSafe(ASSIGN_DELIVERY)
     answers = clicks.where(F.col("event") == ASSIGN_TO_DRIVER).select(
         "delivery_uuid",

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import great_circle_m, is_located
-from fleetlens.functions.numbers import finite
+from fleetlens.functions.numbers import finite, floor_to
 from fleetlens.functions.parsing import from_epoch_millis
 from fleetlens.functions.predicates import is_driver_event
-from fleetlens.functions.times import SECOND, seconds_between, utc_date, utc_hour_start
+from fleetlens.functions.times import MINUTE, SECOND, seconds_between, utc_date, utc_hour_start
 from fleetlens.operators.asof import asof_join
 from fleetlens.operators.columns import union_by_name
 from fleetlens.operators.intervals import merge_intervals
 from fleetlens.operators.joins import lookup
-from fleetlens.operators.merge import last_per_key
+from fleetlens.operators.merge import last_per_key, without_copies
 from fleetlens.operators.ordered import with_earlier
 from fleetlens.operators.similarity import radius_join
 from fleetlens.operators.statistics import column_stats, histograms
@@ -29,8 +29,8 @@ SENSORS = ("accuracy", "altitude", "battery", "bearing", "gsm_signal", "speed")
 
 
 def distinct_points(points: DataFrame, *columns: Column | str) -> DataFrame:
-    """``uuid`` and the given columns, once per point. Copies are equal, so they merge before the shuffle too."""
-    return points.select("uuid", *columns).distinct()
+    """``uuid`` and the given columns, once per point."""
+    return without_copies(points.select("uuid", *columns))
 
 
 def fixes(points: DataFrame) -> DataFrame:
@@ -78,16 +78,13 @@ def track_summary(points: DataFrame) -> DataFrame:
     )
 
 
-def hourly_paths(points: DataFrame) -> DataFrame:
-    """Each driver's polyline and battery series for each UTC hour, in time order."""
-    steps = F.sort_array(F.collect_set(F.struct("datetime", "uuid", "lat", "lng", "battery")))
-    return (
-        fixes(points)
-        .where(F.col("driver").isNotNull())
-        .groupBy("driver", utc_hour_start(F.col("datetime")).alias("hour_start"))
-        .agg(F.transform(steps, lambda step: step.dropFields("uuid")).alias("path"))
-        .select("driver", "hour_start", F.size("path").cast("bigint").alias("point_count"), "path")
-    )
+def hourly_paths(points: DataFrame, points_per_part: int = 1000) -> DataFrame:
+    """Each driver's polyline and battery series per UTC hour, in parts of bounded size numbered from 1."""
+    time, key = F.col("datetime"), ["driver", "hour_start"]
+    own = distinct_points(_by_hour(points), *key, time, "lat", "lng", "battery")
+    counted = with_earlier(own, key, [time, "uuid"], floor_to(F.unix_micros(time), MINUTE), before=(F.sum, F.lit(1)))
+    part_no = F.floor(F.coalesce("before", F.lit(0)) / points_per_part) + 1
+    return _paths(counted, *key, part_no.alias("part_no"))
 
 
 def daily_paths(points: DataFrame) -> DataFrame:
@@ -98,12 +95,24 @@ def daily_paths(points: DataFrame) -> DataFrame:
     """
     hours = F.sort_array(F.collect_list(F.struct("hour_start", "path")))
     return (
-        hourly_paths(points)
+        _paths(_by_hour(points), "driver", "hour_start")
         .groupBy("driver", utc_date(F.col("hour_start")).alias("track_date"))
         .agg(F.sum("point_count").alias("point_count"), F.flatten(hours["path"]).alias("path"))
     )
 
 
+def _by_hour(points: DataFrame) -> DataFrame:
+    return fixes(points).where(F.col("driver").isNotNull()).withColumn("hour_start", utc_hour_start(F.col("datetime")))
+
+
+def _paths(points: DataFrame, *groups: Column | str) -> DataFrame:
+    steps = F.collect_set(F.struct("datetime", "uuid", "lat", "lng", "battery"))
+    return points.groupBy(*groups).agg(
+        F.size(steps).cast("bigint").alias("point_count"),
+        F.transform(F.sort_array(steps), lambda step: step.dropFields("uuid")).alias("path"),
+    )
+
+
 def driver_day_map(points: DataFrame, deliveries: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Markers for the map of each tracked driver and date: track centre, pickups and drop-offs."""
     day = ["driver_uuid", "track_date"]

@@ -75,13 +75,17 @@ TRACK_PATH_SQL = f"""
 
 
 def track_path_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's polyline and battery series in pieces of one hour."""
-    return tracks.hourly_paths(*read_tables(spark, data_dir, "tracking_points"))
+    """Every driver's polyline and battery series by hour, in parts of at most a hundred points for a map."""
+    return tracks.hourly_paths(*read_tables(spark, data_dir, "tracking_points"), points_per_part=100)
 
 
 TRACK_PATH_HOURLY_SQL = f"""
-    SELECT driver, time_bucket(INTERVAL 1 HOUR, datetime) AS hour_start, count(*) AS point_count, {_PATH} AS path
-    FROM {FIXES} WHERE driver IS NOT NULL GROUP BY ALL"""
+    SELECT driver, hour_start, (place - 1) // 100 + 1 AS part_no, count(*) AS point_count, {_PATH} AS path
+    FROM (
+        SELECT *, time_bucket(INTERVAL 1 HOUR, datetime) AS hour_start,
+               row_number() OVER (PARTITION BY driver, hour_start ORDER BY datetime, uuid) AS place
+        FROM {FIXES} WHERE driver IS NOT NULL)
+    GROUP BY ALL"""
 
 
 def driver_day_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import SECOND, utc_date, utc_hour_start
 from fleetlens.jobs.layout import by_utc_date
 from fleetlens.jobs.run import Outcome, Run
-from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.columns import no_rows, union_by_name
 from fleetlens.operators.joins import lookup
 from fleetlens.plans import events
 from fleetlens.rules import ASSIGN_DELIVERY, ASSIGN_TO_DRIVER
@@ -59,7 +59,9 @@ def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seco
 
     def placed(batch: DataFrame) -> DataFrame:
         clicks = events.controller_clicks(batch.where(F.col("event_timestamp").isNotNull()))
-        return clicks.join(run.deliveries(), "delivery_uuid", "left").select(
+        # Narrowing the deliveries first lets a small batch be broadcast instead of shuffling them all.
+        named = batch.select(events.subject("delivery").alias("delivery_uuid")).distinct()
+        return clicks.join(run.deliveries().join(named, "delivery_uuid", "left_semi"), "delivery_uuid", "left").select(
             "event_uuid", utc_hour_start(F.col("event_timestamp")).alias("hour_start"), "fleet", "event"
         )
 
@@ -75,8 +77,9 @@ def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seco
             recount = partial(counts.replace_groups, counted(known), ["hour_start"])
             concurrently(run.spark, lambda: seen.append(new), recount)
 
-    seen.create(placed(feed).schema)
-    counts.create(counted(placed(feed)).schema)
+    nothing = placed(no_rows(run.spark, feed.schema))
+    seen.create(nothing.schema)
+    counts.create(counted(nothing).schema)
     consume(run, "event_counts", feed, apply, every_seconds)
     return run.outcome(counts.spec.name, counts.read())
 

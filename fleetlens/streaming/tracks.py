@@ -13,6 +13,7 @@ from fleetlens.jobs.feeds import append_batch
 from fleetlens.jobs.layout import by_utc_date
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.joins import join_groups
+from fleetlens.periods import instant_of
 from fleetlens.plans import tracks
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
@@ -98,7 +99,10 @@ def _spans_to_recut(arrived: DataFrame, sessions: DataFrame, gap_seconds: int) -
     apart = F.greatest(
         F.unix_micros("since") - F.unix_micros("session_end"), F.unix_micros("session_start") - F.unix_micros("until")
     )
-    touched = join_groups(sessions, points, _PHONE, apart <= gap_seconds * SECOND)
+    # As a literal, the earliest time lets the scan skip the files of sessions that ended long before.
+    earliest = arrived.agg(F.unix_micros(F.min("datetime")) - gap_seconds * SECOND).first()[0]
+    recent = sessions.where(F.col("session_end") >= F.lit(instant_of(earliest)))
+    touched = join_groups(recent, points, _PHONE, apart <= gap_seconds * SECOND)
     return hull(points.union(touched.select(*_PHONE, "session_start", "session_end")))
 
 
