@@ -13,8 +13,8 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
-from fleetlens.jobs import directories, erp, feeds, loads, nightly, people, predictions, rollups, statements
-from fleetlens.jobs.run import Outcome, Run
+from fleetlens.jobs import database, directories, erp, feeds, loads, nightly, people, predictions, rollups, statements
+from fleetlens.jobs.run import BadInput, Outcome, Run
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans.statements import BLUEPRINTS, Blueprint
 from fleetlens.session import build_session
@@ -50,6 +50,8 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     directories.export_drivers,
     directories.export_restaurants,
     statements.produce_statements,
+    database.extract_table,
+    database.publish_table,
     predictions.forecast_demand,
     predictions.train_delivery_time,
     predictions.train_sla_risk,
@@ -112,6 +114,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "restaurant": {"help": "the exact name of one restaurant"},
     "document_format": {"choices": ("html", "csv")},
     "folder": {"help": "where the documents go"},
+    "table": {"help": "name of the table to read"},
+    "url": {"help": "JDBC address of the database"},
+    "split_by": {"help": "a numeric, date or timestamp column"},
     "first_day": {"type": date.fromisoformat},
     "score_from": {"type": date.fromisoformat},
     "within_seconds": {"type": int},
@@ -157,7 +162,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.landed_since:
         sources = sources.landed_since(args.landed_since)
     run = Run(sources, Warehouse(spark, args.warehouse), args.at or datetime.now(UTC))
-    outcome = args.job(run, **{name: value for name, value in vars(args).items() if name in OPTIONS})
+    try:
+        outcome = args.job(run, **{name: value for name, value in vars(args).items() if name in OPTIONS})
+    except BadInput as error:
+        raise SystemExit(f"Stopped: {error}") from error
     if args.show:
         outcome.rows.show(args.show)
     print(json.dumps(outcome.figures, default=str))

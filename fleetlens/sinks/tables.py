@@ -43,6 +43,10 @@ class TableSpec:
     derive: Callable[[], Column] | None = None
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if any(not part or part.startswith(_HIDDEN) for part in self.name.split("/")):
+            raise ValueError(f"{self.name!r} does not name a folder inside the warehouse")
+
 
 class Table:
     """The table ``<root>/<name>``. Its schema, notes and staged rows lie under ``<root>/_state/<name>``.

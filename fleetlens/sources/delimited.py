@@ -24,16 +24,17 @@ CSV_DIALECT = {
 def read_delimited(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str] | StructType | str,
+    columns: Sequence[str] | StructType | str | None = None,
     separator: str = ",",
     header: bool = True,
     line_end: str = "\n",
 ) -> DataFrame:
-    """Read delimited text under the given column names (all text) or schema. A malformed record is an error.
+    """Read delimited text under a schema, or as text under the given names or those of its header.
 
-    Quoted fields may hold line breaks, so each file is read by one task; split a large export into files.
+    A malformed record is an error. Quoted fields may hold line breaks, so each file is read by one task; split a
+    large export into files.
     """
-    if not isinstance(columns, (str, StructType)):
+    if not isinstance(columns, str | StructType | None):
         columns = ", ".join(f"`{name}` string" for name in columns)
     options = {**CSV_DIALECT, "sep": separator, "header": header, "lineSep": line_end}
     return spark.read.options(**options).csv(path, schema=columns)

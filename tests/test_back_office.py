@@ -4,10 +4,11 @@ import csv
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from fleetlens.jobs import directories, erp, people
+from fleetlens.jobs import database, directories, erp, people
 from fleetlens.jobs.run import BadInput
 from fleetlens.sources.catalog import Sources
 from tests.comparing import tuples
@@ -148,3 +149,16 @@ def test_directories_export_under_display_headers_and_quarantine_the_rest(make_r
         directories.export_restaurants(run, strict=True)
     [row] = exported(directories.export_restaurants(run).figures["export"])
     assert (row["Raw Address"], row["Phone number"]) == (address["raw_address"], "+9912")
+
+
+def test_a_database_extract_can_be_published_again(make_run, monkeypatch):
+    run, write = make_run(), Mock()
+    monkeypatch.setattr(database, "read_database", lambda *_: run.sources["fleets"])
+    monkeypatch.setattr(database, "write_database", write)
+    with pytest.raises(FileNotFoundError):
+        database.publish_table(run, "extracts/fleets", "jdbc:example")
+    assert database.extract_table(run, "fleets", "jdbc:example").figures == {"row_count": len(FLEETS)}
+    database.publish_table(run, "extracts/fleets", "jdbc:example", target="fleet")
+    rows, *destination = write.call_args.args
+    assert tuples(rows) == tuples(run.sources["fleets"])
+    assert destination == ["jdbc:example", "fleet", "replace"]

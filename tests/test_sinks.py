@@ -83,6 +83,12 @@ def test_a_foreign_folder_is_never_written_over(warehouse, facts):
     assert keepsake.read_text() == "mine"
 
 
+@pytest.mark.parametrize("name", ["", "/etc", "../sibling", "a/../..", "_state"])
+def test_a_table_name_cannot_point_elsewhere(name):
+    with pytest.raises(ValueError, match="inside the warehouse"):
+        TableSpec(name)
+
+
 def test_a_repeated_run_replaces_only_its_own_snapshot(warehouse, facts):
     tomorrow = RUN_AT + timedelta(days=1)
     warehouse.append_snapshot("history", facts((1, "a", "first")), RUN_AT)

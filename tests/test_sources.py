@@ -11,9 +11,11 @@ from pyspark.errors import PySparkException
 
 from fleetlens.periods import DayRange
 from fleetlens.plans import feeds
+from fleetlens.plans.people import roster_drivers
 from fleetlens.sources import erp, pages, reports, slices
 from fleetlens.sources.database import read_database
 from fleetlens.sources.delimited import read_delimited
+from fleetlens.sources.roster import read_roster_export
 from fleetlens.sources.stored_query import run_stored_query
 from tests.comparing import tuples
 from tests.samples import FLEETS, RUN_AT, delivery, erp_record, frame, local, response, shift, shift_report, source
@@ -190,6 +192,20 @@ def test_delimited_text_with_header_and_windows_line_ends(spark, tmp_path):
     assert tuples(rows) == [(None, None), (" Ada ", 'O;"Hara"')]
 
 
+def test_roster_exports_are_read_under_the_planners_headers(spark, tmp_path):
+    employees, planned = tmp_path / "employees.csv", tmp_path / "shifts.csv"
+    employees.write_bytes(
+        b"First name;Last name;Username;Salary identifier;Employee group: Managers;"
+        b"Employee group: Zuvo Drivers St. Ebb\r\nAda;Ash;ada;007;;7.5\r\nBo;Birch;bo;8;0;\r\n"
+    )
+    assert tuples(roster_drivers(read_roster_export(spark, str(employees)))) == [("007", "ada", "Ash, Ada", "st ebb")]
+
+    planned.write_bytes(b"start date;End date;Employee Group (role);Salary type\r\n2016-03-01 10:00;;Cooks;1201\r\n")
+    shifts = read_roster_export(spark, str(planned))
+    assert shifts.columns == ["start_date", "end_date", "employee_group", "salary_type"]
+    assert tuples(shifts) == [(local("2016-03-01 10:00"), None, "Cooks", "1201")]
+
+
 def test_a_failing_slice_becomes_a_row(spark):
     def fetch(endpoint, fleet_uuid, slice_start):
         if slice_start.hour == 9:
