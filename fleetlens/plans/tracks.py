@@ -225,14 +225,16 @@ def signals(points: DataFrame) -> DataFrame:
 
 
 def signal_sessions(heard: DataFrame, gap: timedelta) -> DataFrame:
-    """Cut each phone's :func:`signals` into sessions wherever it was silent for longer than ``gap``."""
-    instants = heard.select(
-        "driver",
-        "device",
-        F.col("datetime").alias("start"),
-        F.col("datetime").alias("end"),
-        F.lit(1).alias("point_count"),
-        F.col("battery").alias("min_battery"),
+    """Cut each phone's :func:`signals` into sessions wherever it was silent for longer than ``gap``.
+
+    Points in one cell of time as long as the gap always share a session, so they are summed up before any sort.
+    """
+    cell = floor_to(F.unix_micros("datetime"), max(gap // timedelta(microseconds=1), 1))
+    bursts = heard.groupBy("driver", "device", cell.alias("cell")).agg(
+        F.min("datetime").alias("start"),
+        F.max("datetime").alias("end"),
+        F.count("*").alias("point_count"),
+        F.min("battery").alias("min_battery"),
     )
-    sessions = merge_intervals(instants, ["driver", "device"], gap, point_count=F.sum, min_battery=F.min)
+    sessions = merge_intervals(bursts, ["driver", "device"], gap, point_count=F.sum, min_battery=F.min)
     return sessions.withColumnsRenamed({"start": "session_start", "end": "session_end"})
