@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from fleetlens.jobs import predictions
 from fleetlens.jobs.run import Run
 from fleetlens.models.forecast import forecast_week
+from fleetlens.models.zones import delivery_zones
 from fleetlens.plans.anomalies import track_anomalies
+from fleetlens.plans.demand import distinct_customers
+from fleetlens.plans.feeds import upload_lag
+from fleetlens.plans.reconciliation import name_matches
 from fleetlens.queries import demand, feeds, models, people, tracks
 from fleetlens.sources.catalog import Sources
 from tests.comparing import assert_same_rows, records, run_sql, tuples
-from tests.samples import delivery, local, point, source, utc
+from tests.samples import delivery, frame, local, point, source, utc
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +43,34 @@ def test_customer_estimates_are_within_five_percent(spark, folder):
     assert tuples(estimates, "fleet", "week_start", "deliveries", "customers", "level") == expected
 
 
+def test_a_customer_counts_once_however_the_number_is_written(spark):
+    orders = [
+        ("north_side", "2016-01-04", "+99 1-2"),
+        ("north_side", "2016-01-11", "+99.1,2"),
+        ("south", "2016-01-04", "+9912"),
+        ("south", "2016-01-04", "(99)12"),
+        ("south", "2016-01-04", " - "),
+        ("south", "2016-01-04", None),
+        (None, "2016-01-04", "7"),
+    ]
+    rows = [delivery("d", f"{day} 12:00", fleet=fleet, customer_phone_number=phone) for fleet, day, phone in orders]
+    assert tuples(distinct_customers(source(spark, "deliveries", rows)).drop("week_start")) == [
+        ("all", None, 4, 2),
+        ("fleet", "north_side", 2, 1),
+        ("fleet", "south", 2, 2),
+        ("week", "north_side", 1, 1),
+        ("week", "north_side", 1, 1),
+        ("week", "south", 2, 2),
+    ]
+
+
+def test_negative_and_repeated_lags_count_but_rows_without_a_time_do_not(spark):
+    arrival = utc("2016-01-01 00:00:01")
+    lagging = [point("p", arrival - timedelta(seconds=lag), created_at=arrival) for lag in (-2.5, -2.5, 90)]
+    lags = upload_lag(source(spark, "tracking_points", [*lagging, point("q", None)]), source(spark, "audit_events", []))
+    assert tuples(lags) == [("tracking_points", arrival.date(), 3, -2.5, 90, 90)]
+
+
 def test_lag_percentiles_are_within_half_a_percent_in_rank(spark, folder):
     exact = """
         SELECT feed, created_at::DATE, list_sort(list((epoch_us(created_at) - epoch_us(own)) / 1e6)) AS lags
@@ -75,6 +107,20 @@ def test_name_matches_equal_a_comparison_of_all_pairs(spark, folder):
     assert tuples(people.driver_name_matches(spark, folder), "erp_id", "driver_uuid", "edit_distance") == expected
 
 
+def test_only_unpaired_drivers_with_a_name_are_matched_by_it(spark):
+    def side(key, suffix, *rows):
+        names = ", ".join(f"{name}_in_{suffix} string" for name in (key, "backend_username", "fullname", "fleetname"))
+        return frame(spark, names, rows)
+
+    nameless, paired = ("n", None, "1 2", None), ("p", "bo", "Birch, Bo", None)
+    erp = side("erp_id", "erp", ("1", None, "Müller, Zoë", None), ("2", "z", "ZOE MUELLERS", "north"), nameless, paired)
+    backend = side(
+        "driver_uuid", "backend", ("a", None, "zoe muller", "north"), ("b", "Z", None, None), nameless, paired
+    )
+    matches = tuples(name_matches(erp, backend), "erp_id", "driver_uuid", "edit_distance", "same_fleet")
+    assert matches == [("1", "a", 0, False), ("2", "a", 2, True)]
+
+
 def test_the_forecast_beats_last_week_and_ignores_the_future(spark, folder):
     forecast = models.hourly_demand_forecast(spark, folder)
     week = forecast.toPandas()
@@ -151,6 +197,20 @@ def test_zones_are_compact_and_stable(spark, folder):
         assert to_own.sum() <= 0.5 * ((places - places.mean()) ** 2).to_numpy().sum()
 
 
+def test_zones_cope_with_a_flooded_address_an_outlier_and_a_fleet_of_one(spark):
+    street = [("north_side", 52 + number / 1000, 13.0) for number in range(60)]
+    unusable = [("north_side", 0.0, 0.0), ("north_side", math.nan, 13.0), ("south", None, 13.0), (None, 52.0, 13.0)]
+    places = [*street, *street[:1] * 200, ("north_side", -30.0, 150.0), ("south", 50.0, 8.0), *unusable]
+    rows = [
+        delivery(str(number), "2016-01-01", fleet=fleet, customer_lat=lat, customer_lng=lng)
+        for number, (fleet, lat, lng) in enumerate(places)
+    ]
+    zoned = delivery_zones(source(spark, "deliveries", rows))
+    zones = tuples(zoned.groupBy("fleet", "zone_lat", "zone_lng", "zone").count().drop("zone"))
+    assert (zones[0], zones[-1]) == (("north_side", -30, 150, 1), ("south", 50, 8, 1))
+    assert (len(zones), sum(size for *_, size in zones)) == (6, len(places) - len(unusable))
+
+
 def test_anomalous_tracks_get_the_fitting_verdict(spark):
     def track(name, change=lambda step: {}, device="phone"):
         for step in range(40):

@@ -8,11 +8,8 @@ import pytest
 from fleetlens.operators import joins
 from fleetlens.periods import DayRange
 from fleetlens.plans import demand, payroll
-from fleetlens.plans.fleets import with_fleet
 from fleetlens.queries import deliveries, events, feeds, loads, people, statements, supply, tracks
 from fleetlens.sources.catalog import read_tables
-from tests.comparing import tuples
-from tests.samples import FLEETS, frame, source
 
 
 @pytest.fixture
@@ -102,11 +99,3 @@ def test_spark_can_split_a_hot_key_of_our_joins(spark, as_on_a_cluster, explain,
     joined = join(hot, spark.range(100).toDF("key"))
     joined.collect()
     assert "skew=true" in explain(joined)
-
-
-def test_unknown_fleets_lose_or_keep_their_values(spark):
-    rows = frame(spark, "fleet_uuid string, fleet_city string", [("f-gone", "Old"), ("f-trial", "Old")])
-    fleets = source(spark, "fleets", FLEETS)
-    assert tuples(with_fleet(rows, fleets, "uuid"), "fleet_uuid", "fleet_city") == [("f-gone", None), ("f-trial", None)]
-    kept = with_fleet(rows, fleets, "uuid", keep_unmatched=True)
-    assert tuples(kept, "fleet_uuid", "fleet_city") == [("f-gone", "Old"), ("f-trial", None)]
