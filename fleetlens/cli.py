@@ -10,7 +10,9 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 from typing import Any
 
 from fleetlens.jobs import database, directories, erp, feeds, loads, nightly, people, predictions, rollups, statements
@@ -66,11 +68,13 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
 
 
 def instant(text: str) -> datetime:
+    """An ISO time, taken as UTC unless it has an offset."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def day_range(text: str) -> DayRange:
+    """``FIRST..LAST``, a single day, or ``all``."""
     if text == "all":
         return ALL_DAYS
     first, _, last = text.partition("..")
@@ -78,13 +82,20 @@ def day_range(text: str) -> DayRange:
 
 
 def month(text: str) -> date:
+    """The first day of ``YYYY-MM``."""
     return date.fromisoformat(f"{text}-01")
 
 
-def blueprint(name: str) -> Blueprint:
-    if name not in BLUEPRINTS:
+def blueprint(text: str) -> Blueprint:
+    """A built-in blueprint or an SQL file, with settings such as ``,split_by=driver_username,order_by=a+b``."""
+    name, *settings = text.split(",")
+    chosen = BLUEPRINTS.get(name)
+    if chosen is None and Path(name).is_file():
+        chosen = Blueprint.from_sql(Path(name).stem, Path(name).read_text(encoding="utf-8"))
+    if chosen is None:
         raise ValueError(name)
-    return BLUEPRINTS[name]
+    changes = dict(setting.split("=") for setting in settings)
+    return replace(chosen, **{key: value.split("+") if key == "order_by" else value for key, value in changes.items()})
 
 
 # How each parameter is read. A parameter without an entry can be set from Python only.
@@ -110,7 +121,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "company": {"type": int, "help": "the ERP's id of the company"},
     "month": {"type": month, "help": "YYYY-MM"},
     "per_city": {"action": "store_true", "help": "keep a line for every city a driver worked in"},
-    "blueprint": {"type": blueprint, "help": " or ".join(BLUEPRINTS)},
+    "blueprint": {
+        "type": blueprint,
+        "help": f"{', '.join(BLUEPRINTS)} or an SQL file; may go on with ,split_by=A ,group_by=B ,order_by=C+D",
+    },
     "restaurant": {"help": "the exact name of one restaurant"},
     "document_format": {"choices": ("html", "csv")},
     "folder": {"help": "where the documents go"},
@@ -127,6 +141,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--sources", required=True, help="folder of the source tables")
     common.add_argument("--warehouse", required=True, help="folder that the jobs maintain")

@@ -44,6 +44,7 @@ def without_prefix(text: Column, prefix: str) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and leave all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -91,7 +92,7 @@ def fold(text: Column) -> Column:
     def decompose(texts: pa.Array) -> pa.Array:
         return pc.utf8_lower(pc.utf8_normalize(texts, form="NFKD"))
 
-    return F.regexp_replace(decompose(text), r"\p{M}", "")
+    return F.regexp_replace(decompose(text.cast("string")), r"\p{M}", "")
 
 
 def slug(text: Column) -> Column:

@@ -37,6 +37,7 @@ def business_day_close(local_time: Column) -> Column:
 
 
 def clock_hour_start(local_time: Column) -> Column:
+    """A local time cut down to the hour. ``date_trunc`` would go through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(local_time), local_time.cast("date").cast("timestamp_ntz"))
 
 
@@ -47,6 +48,7 @@ def local_micros(local_time: Column) -> Column:
 
 
 def local_seconds_between(start: Column, end: Column) -> Column:
+    """Seconds on the wall clock from one local time to another, with fractions."""
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
@@ -75,6 +77,7 @@ def week_start(day: Column) -> Column:
 
 
 def iso_year(day: Column) -> Column:
+    """The year that a day's ISO week belongs to."""
     return F.extract(F.lit("YEAROFWEEK"), day)
 
 

@@ -34,6 +34,7 @@ def json_integer(value: Column) -> Column:
 
 
 def json_number(value: Column) -> Column:
+    """Any JSON number as a decimal."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(DECIMAL))
 
 

@@ -13,10 +13,12 @@ from fleetlens.sinks.tables import TableSpec
 
 
 def by_month(name: str, keys: tuple[str, ...], day: str) -> TableSpec:
+    """A table partitioned by the month of a date column."""
     return TableSpec(name, keys, "month", lambda: F.trunc(day, "month"))
 
 
 def by_utc_date(name: str, keys: tuple[str, ...], instant: str, file_format: str = "parquet") -> TableSpec:
+    """A table partitioned by the UTC date of a timestamp column."""
     return TableSpec(name, keys, "day", lambda: utc_date(F.col(instant)), file_format)
 
 

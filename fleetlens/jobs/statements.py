@@ -34,6 +34,7 @@ def produce_statements(
     folder = folder or f"{run.warehouse.root}/documents"
 
     queried = blueprint.query(run.current_sources())
+    blueprint = blueprint.fitted_to(queried)
     rows = statements.assign_periods(queried, blueprint, days, half_monthly=days == ALL_DAYS)
     # Clashes are found among all restaurants, so that a single statement cannot overwrite another's either.
     index = statements.statement_index(rows, blueprint, document_format)

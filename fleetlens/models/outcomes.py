@@ -62,11 +62,13 @@ def timed_examples(deliveries: DataFrame) -> DataFrame:
 
 
 def fit_delivery_time(examples: DataFrame) -> LinearRegressionModel:
+    """Ridge regression on :func:`timed_examples`, solved from a single pass."""
     regression = LinearRegression(labelCol="actual_minutes", regParam=0.1, solver="normal")
     return regression.fit(_or_guesses(examples, "actual_minutes", [_USUAL_MINUTES]))
 
 
 def predict_delivery_time(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+    """``predicted_minutes`` for every example, kept within the plausible range."""
     minutes = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(float(LONGEST_DELIVERY_MINUTES)))
     return model.transform(examples).select("delivery_uuid", "actual_minutes", minutes.alias("predicted_minutes"))
 
@@ -86,11 +88,13 @@ def judged_examples(deliveries: DataFrame) -> DataFrame:
 
 
 def fit_miss_risk(examples: DataFrame) -> LogisticRegressionModel:
+    """Logistic regression on :func:`judged_examples`."""
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
     return regression.fit(_or_guesses(examples, "label", [0.0, 1.0]))
 
 
 def predict_miss_risk(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    """``miss_probability`` for every example, beside whether it was ``missed``."""
     return model.transform(examples).select(
         "delivery_uuid",
         (F.col("label") == 1).alias("missed"),
@@ -99,6 +103,7 @@ def predict_miss_risk(model: LogisticRegressionModel, examples: DataFrame) -> Da
 
 
 def area_under_roc(predictions: DataFrame) -> float:
+    """The chance that a missed delivery was scored higher than a punctual one."""
     labelled = predictions.withColumn("label", F.col("missed").cast("double"))
     return BinaryClassificationEvaluator(rawPredictionCol="miss_probability").evaluate(labelled)
 

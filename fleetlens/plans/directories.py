@@ -19,6 +19,7 @@ UNKNOWN_FLEET = "Not found"
 
 
 def fleet_records(responses: DataFrame) -> DataFrame:
+    """Every good record of a fleet. It belongs to the fleet that was asked for, whatever its body says."""
     return good_documents(responses, "fleet_record", FLEET_RECORD).where(F.col("fleet_uuid").isNotNull())
 
 

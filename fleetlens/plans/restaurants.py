@@ -38,6 +38,7 @@ def distinct_restaurants(deliveries: DataFrame) -> DataFrame:
 
 
 def restaurant_coordinates(restaurants: DataFrame) -> DataFrame:
+    """Each restaurant's name and the position of its address, null if it has none."""
     return restaurants.select(
         F.col("uuid").alias("restaurant_uuid"),
         "name",

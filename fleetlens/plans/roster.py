@@ -27,6 +27,7 @@ def group_labels(employees: DataFrame) -> dict[str, str]:
 
 
 def driver_group_labels(employees: DataFrame) -> dict[str, str]:
+    """The :func:`group_labels` of real driver groups, which stand for fleets."""
     labels = group_labels(employees).items()
     return {name: label for name, label in labels if "driver" in label.lower() and "test" not in label.lower()}
 

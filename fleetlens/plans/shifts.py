@@ -18,6 +18,7 @@ from fleetlens.sources.erp import read_records, text_field
 
 
 def closed_shifts(shifts: DataFrame) -> DataFrame:
+    """The shifts that are neither still open nor recorded backwards."""
     return shifts.where(F.col("off_shift_timestamp") > F.col("on_shift_timestamp"))
 
 

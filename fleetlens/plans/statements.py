@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import html
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from fleetlens.operators.ordered import nulls_last, with_row_number
 from fleetlens.periods import DayRange
 from fleetlens.plans.deliveries import delivery_facts
 from fleetlens.sources.catalog import Sources
+from fleetlens.sources.stored_query import run_stored_query
 from fleetlens.storage import materialize
 
 DocumentFormat = Literal["html", "csv"]
@@ -31,27 +32,46 @@ LINES_PER_PART = 500
 class Blueprint:
     """A kind of statement.
 
-    ``query`` gives the rows, ``split_by`` names whose statement a row is on, and ``group_by`` the folder it is
-    filed in. ``order_by`` must tell all rows apart. ``columns`` gives the printed columns in order; a column
+    ``query`` gives the rows, each identified by ``line_id`` and dated by ``day``. ``split_by`` names whose statement
+    a row is on, and ``group_by`` the folder it is filed in. ``columns`` gives the printed columns in order; one
     without an entry in ``titles`` is titled after its name.
     """
 
     name: str
     query: Callable[[Sources], DataFrame]
-    columns: Callable[[], Mapping[str, Column]]
+    columns: Callable[[], Mapping[str, Column]] | None = None
     titles: Mapping[str, str] = field(default_factory=dict)
+    line_id: str = "delivery_uuid"
     day: str = "gastronomic_day"
     split_by: str = "restaurant_name"
     group_by: str = "fleet_city"
-    order_by: tuple[str, ...] = ("gastronomic_day", "start_route_timestamp", "delivery_uuid")
+    order_by: Sequence[str] = ("gastronomic_day", "start_route_timestamp")
+
+    @classmethod
+    def from_sql(cls, name: str, text: str) -> Blueprint:
+        """A statement that prints the columns of a stored query."""
+        return cls(name, lambda sources: run_stored_query(sources, text), order_by=(cls.day,))
 
     @property
     def statement_key(self) -> list[str]:
         return [self.split_by, "period_start", "period_stop"]
 
+    @property
+    def line_order(self) -> list[str]:
+        return [name for name in self.order_by if name not in (self.split_by, self.line_id)] + [self.line_id]
+
     def title(self, column: str) -> str:
         return self.titles.get(column, column.replace("_", " ").capitalize())
 
+    def fitted_to(self, rows: DataFrame) -> Blueprint:
+        """Check the blueprint against its query's rows. Without ``columns``, it prints all of their other ones."""
+        if absent := sorted({self.day, self.split_by, self.group_by, *self.line_order} - set(rows.columns)):
+            raise ValueError(f"The query of {self.name} lacks the columns {', '.join(absent)}")
+        if self.split_by == self.group_by:
+            raise ValueError(f"Statements cannot be both split and grouped by {self.split_by}")
+        others = rows.drop(self.line_id, self.split_by, self.group_by).columns
+        return replace(self, columns=self.columns or (lambda: {name: F.col(name) for name in others}))
+
 
 def _all_deliveries(sources: Sources) -> DataFrame:
     return delivery_facts(sources["deliveries"], sources["fleets"])
@@ -92,12 +112,9 @@ BLUEPRINTS = {blueprint.name: blueprint for blueprint in (RESTAURANT_DELIVERIES,
 
 def assign_periods(rows: DataFrame, blueprint: Blueprint, days: DayRange, half_monthly: bool) -> DataFrame:
     """The named rows within ``days``, with the bounds of their period: ``days`` itself, or its half-months."""
-    needed = {blueprint.day, blueprint.split_by, blueprint.group_by, *blueprint.order_by}
-    if absent := sorted(needed - set(rows.columns)):
-        raise ValueError(f"The query of {blueprint.name} lacks the columns {', '.join(absent)}")
     day = F.col(blueprint.day)
     start, stop = days.clip(*half_month(day)) if half_monthly else (F.lit(days.first), F.lit(days.last))
-    named = rows.where(days.holds(day) & (F.col(blueprint.split_by) != ""))
+    named = rows.where(days.holds(day) & (F.col(blueprint.split_by).cast("string") != ""))
     return named.withColumns({"period_start": start, "period_stop": stop})
 
 
@@ -107,7 +124,7 @@ def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFo
     Different names can have the same slug. ``clash`` marks statements that would overwrite each other.
     """
     statements = rows.groupBy(blueprint.statement_key).agg(
-        F.min_by(blueprint.group_by, nulls_last(blueprint.order_by)).alias(blueprint.group_by),
+        F.min_by(blueprint.group_by, nulls_last(blueprint.line_order)).alias(blueprint.group_by),
         F.count("*").alias("line_count"),
     )
     name = F.col("name_slug")
@@ -121,13 +138,14 @@ def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFo
 
 def statement_lines(rows: DataFrame, index: DataFrame, blueprint: Blueprint) -> DataFrame:
     """The numbered, formatted lines of the statements in ``index``."""
-    key = blueprint.statement_key
-    printed = F.struct(*(value.alias(name) for name, value in blueprint.columns().items()))
-    narrow = rows.select(*key, *blueprint.order_by, printed.alias("printed"))
+    key, columns = blueprint.statement_key, blueprint.columns()
+    printed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    narrow = rows.select(*key, *blueprint.line_order, printed.alias("printed"))
+    leading = [*key, "line_no", blueprint.line_id, blueprint.group_by]
     return (
-        with_row_number(narrow, key, blueprint.order_by, "line_no")
+        with_row_number(narrow, key, blueprint.line_order, "line_no")
         .join(index.select(*key, blueprint.group_by), key)
-        .select(*key, "line_no", blueprint.order_by[-1], blueprint.group_by, "printed.*")
+        .select(*leading, *(f"printed.{name}" for name in columns if name not in leading))
     )
 
 

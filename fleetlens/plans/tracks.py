@@ -43,6 +43,7 @@ def track_date() -> Column:
 
 
 def sensor_stats(points: DataFrame) -> DataFrame:
+    """Statistics of each sensor and coordinate. Markers for unknown, such as -1, count, so that they show."""
     columns = [*SENSORS, "lat", "lng"]
     return column_stats(distinct_points(points, *columns), columns)
 
@@ -215,6 +216,7 @@ def last_positions(points: DataFrame) -> DataFrame:
 
 
 def newest_positions(positions: DataFrame) -> DataFrame:
+    """Each driver's newest position; of two at one time, that with the greater id."""
     return last_per_key(positions, ["driver"], ["datetime", "point_uuid"])
 
 

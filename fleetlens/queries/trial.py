@@ -17,4 +17,5 @@ LANDED_AT = datetime(2016, 3, 14, 9, tzinfo=UTC)
 
 
 def trial_run(spark: SparkSession, data_dir: str, at: datetime = LANDED_AT) -> Run:
+    """A run that reads ``data_dir`` and writes to a warehouse of its own in the shared folder."""
     return Run(Sources(spark, data_dir), Warehouse(spark, new_shared_path(spark)), at)

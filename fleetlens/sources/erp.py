@@ -50,6 +50,7 @@ def read_records(dump: DataFrame, model: str, filters: Sequence[Filter] = ()) ->
 
 
 def field(name: str) -> Column:
+    """A parsed record's field as a JSON value; null if it is absent."""
     return F.col("fields")[name]
 
 

@@ -45,6 +45,7 @@ def read_documents(responses: DataFrame, endpoint: str, schema: str) -> DataFram
 
 
 def good_documents(responses: DataFrame, endpoint: str, schema: str) -> DataFrame:
+    """The responses of an endpoint whose ``document`` can be used."""
     return read_documents(responses, endpoint, schema).where(F.col("state") == "ok")
 
 

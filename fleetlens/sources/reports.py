@@ -21,8 +21,12 @@ FETCH_ORDER = ("fetched_at", "response_id", "position")
 
 # RFC 4180 text, in which a quote counts only at the start of a field. The patterns never backtrack more than
 # one character, so text of any length takes linear time.
+
+# Quoted text; a doubled quote reads as one quoted piece ending and the next beginning.
 _QUOTED = r'(?>"[^"]*"?)++'
+# Everything up to a line break outside quotes.
 _RECORD = rf'(?>[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
+# Unquoted fields with the commas between them, up to the next quoted field.
 _PLAIN_FIELDS = r'(?>(?>[^"]+)(?<!,)"+)*+[^"]*(?=,"|\z)'
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from fleetlens import cli
 from fleetlens.jobs.statements import produce_statements
 from fleetlens.periods import DayRange
 from fleetlens.plans.statements import LINES_PER_PART, RESTAURANT_DELIVERIES, RESTAURANT_PICKUPS
@@ -81,6 +82,16 @@ def test_one_restaurants_statement_as_csv(make_run):
     assert line == ["2016-03-12", "", "02:30", "", "Delivered", '"Yard", 2']
 
 
+def test_an_analysts_sql_file_can_be_a_blueprint(make_run, tmp_path):
+    query = tmp_path / "rides.sql"
+    query.write_text("SELECT delivery_uuid, driver_username, fleet, gastronomic_day, total FROM {deliveries}")
+    blueprint = cli.blueprint(f"{query},split_by=driver_username,group_by=fleet,order_by=total+gastronomic_day")
+    orders = [delivery(str(n), "2016-02-20 10:00", total=total) for n, total in enumerate([None, 12.5, 3.0])]
+    [(path, document)] = written(produce_statements(make_run(deliveries=orders), blueprint)).items()
+    assert path == "rides/north-side/ada/ada_from_2016-02-16_to_2016-02-29.html"
+    assert table_cells(document) == [["2016-02-20", total] for total in ("3.0", "12.5", "")]
+
+
 def test_future_periods_and_unknown_columns_are_refused(make_run):
     with pytest.raises(ValueError, match="future"):
         produce_statements(make_run(), days=DayRange(date(2016, 3, 1), date(2016, 3, 15)))
