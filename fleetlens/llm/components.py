@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     directed = links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
     edges = keep(directed.where("high != low").distinct())
     while not _are_stars(edges):
-        edges = keep(_small_star(_large_star(edges)).distinct())
+        edges = keep(_large_star(_small_star(edges)).distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
