@@ -138,15 +138,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     with steps(docs.sparkSession) as keep:
         signed = keep(map_texts(rows, similarity.sign, _SIGNED, MEGABYTE // 2))
         linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        originals = keep(linkable.groupBy("digest").agg(F.min("key").alias("original")))
-        distinct = signed.join(originals.select(F.col("original").alias("key")), "key", "left_semi")
+        originals = keep(first_per_key(linkable, ["digest"], ["key"]).withColumn("node", F.xxhash64("key")))
 
-        neighbours = _neighbourhoods(distinct, similarity, keep, block_size)
+        neighbours = _neighbourhoods(originals, similarity, keep, block_size)
         sets = keep(_full_sets(rows, neighbours, similarity))
         components = connected_components(spanning_links(sets, similarity.compare_sets, keep, block_size), keep)
 
-        of_set = originals.join(components, F.col("original.id") == F.col("node"), "left")
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "original.id", "doc_id"))
+        of_set = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
         return materialize(
             signed.join(of_set, "digest", "left").select(
                 "doc_id",
@@ -164,9 +163,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return first_per_key(enveloped(docs), ["key"], ["key"]).join(copies, "key", "left_anti").select("document.*")
 
 
-def _neighbourhoods(signed: DataFrame, similarity: Similarity, keep: Keep, block_size: int) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, similarity: Similarity, keep: Keep, block_size: int) -> DataFrame:
     """``(node, group)`` for the sets that have a verified candidate, a node being the hash of a key."""
-    nodes = keep(first_per_key(signed, ["key"], ["key"]).select(F.xxhash64("key").alias("node"), "signature", "buckets"))
     entries = nodes.select("node", F.explode("buckets").alias("group"))
     buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("node").alias("members"))
     # Near copies meet in most bands. One bucket is enough of those that have the same members.
@@ -183,6 +181,6 @@ def _full_sets(rows: DataFrame, neighbours: DataFrame, similarity: Similarity) -
     def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.drop_columns("text").append_column("payload", to_binary(*similarity.shingle_sets(batch["text"])))
 
-    wanted = first_per_key(rows.withColumn("node", F.xxhash64("key")).join(neighbours, "node"), ["key"], ["key"])
+    wanted = first_per_key(rows.withColumn("node", F.xxhash64("key")), ["node"], ["key"]).join(neighbours, "node")
     named = wanted.select("group", F.col("key.id").alias("node"), "text")
     return map_texts(named, with_sets, "group bigint, node bigint, payload binary")

@@ -152,7 +152,8 @@ def _significant_features(labelled: DataFrame, max_features: int) -> np.ndarray:
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     """Of a coin that is as biased as the outcome suggests."""
-    return sum(F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0) for count in (hits, trials - hits))
+    sides = (hits, trials - hits)
+    return sum(F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0) for count in sides)
 
 
 def _occurrences(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
