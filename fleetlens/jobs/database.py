@@ -6,7 +6,6 @@ from typing import Literal
 
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.sinks.database import write_database
-from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources.database import read_database
 
 
@@ -20,7 +19,7 @@ def publish_table(
     run: Run, table: str, url: str, target: str | None = None, mode: Literal["replace", "append"] = "replace"
 ) -> Outcome:
     """Copy a warehouse table into the database that the dashboards read."""
-    rows = run.warehouse.read(TableSpec(table))
+    rows = run.warehouse.read_named(table)
     if rows is None:
         raise FileNotFoundError(f"The warehouse has no rows in a table named {table!r}")
     write_database(rows, url, target or table, mode)

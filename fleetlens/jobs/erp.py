@@ -23,10 +23,10 @@ _DESCRIPTION = """
 _PLACEHOLDERS = {"bigint": ERP_MISSING_INT, "string": ""}
 
 
-def table_name(model: str) -> str:
+def table_name(model: str, folder: str = "erp") -> str:
     """The default table of a model. Odd characters are spelled out, so no two models share a folder."""
     spelled = re.sub(r"\A[._]|[^a-z0-9._]", lambda odd: f"-{ord(odd[0]):x}-", model)
-    return f"erp/{spelled or '-'}"
+    return f"{folder}/{spelled or '-'}"
 
 
 def mirror_model(
@@ -39,10 +39,10 @@ def mirror_model(
 ) -> Outcome:
     """Copy a model's records that pass the filters into a table typed by the model's field metadata.
 
-    ``append`` adds a dated snapshot instead of replacing the table. The model is extracted whole, so an
-    ``offline`` replay may use other filters.
+    ``append`` adds a dated snapshot to ``erp_history/<model>`` instead of replacing ``erp/<model>``. The model is
+    extracted whole, so an ``offline`` replay may use other filters.
     """
-    target = target or table_name(model)
+    target = target or table_name(model, "erp" if mode == "replace" else "erp_history")
     dump = run.warehouse.extract(
         table_name(model), lambda: run.sources["erp_records"].where(F.col("model") == model), offline
     )

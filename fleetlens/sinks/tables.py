@@ -47,6 +47,11 @@ class TableSpec:
         if any(not part or part.startswith(_HIDDEN) for part in self.name.split("/")):
             raise ValueError(f"{self.name!r} does not name a folder inside the warehouse")
 
+    @property
+    def layout(self) -> dict[str, Any]:
+        """What all readers and writers of a table must agree on."""
+        return {"partition_by": self.partition_by, "derived": self.derive is not None, "file_format": self.file_format}
+
 
 class Table:
     """The table ``<root>/<name>``. Its schema, notes and staged rows lie under ``<root>/_state/<name>``.
@@ -67,6 +72,8 @@ class Table:
         """Complete a swap of partitions that a stop interrupted. Only the table's writer may do this."""
         if interrupted := self.note("swapping"):
             self._swap(interrupted)
+        if staged_schema := self.note("replacing"):
+            self._swap_whole(StructType.fromJson(staged_schema))
 
     def note(self, name: str) -> Any:
         """A small JSON value kept with the table; None if it was never written."""
@@ -90,13 +97,6 @@ class Table:
         """The partitions in which the rows belong. The calendar, not the number of rows, bounds how many."""
         return {value for (value,) in self._laid_out(rows).select(self._partition()).distinct().collect()}
 
-    def partitions_holding(self, batch: DataFrame) -> set[str]:
-        """The partitions in which the batch's keys are stored now. This scans the table's key columns."""
-        if not self.has_files():
-            return set()
-        keys = list(self.spec.keys)
-        return self.partitions_of(self.read().join(batch.select(keys), keys, "left_semi"))
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions, as of now: rows appended later do not show.
 
@@ -122,10 +122,15 @@ class Table:
             self._declare(self._laid_out(no_rows(self.spark, schema)).schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content and schema."""
+        """Make ``rows`` the table's whole content and schema. If they cannot be computed, the old ones stay."""
         laid_out = self._laid_out(rows)
-        self._declare(laid_out.schema, keep_columns=False)
-        self._writer(laid_out, "overwrite").save(self.path)
+        if not self.has_files():
+            self._overwrite(laid_out)
+            return
+        self._check_ownership()
+        laid_out.write.parquet(self._staged_path, mode="overwrite")
+        self.set_note("replacing", laid_out.schema.jsonValue())
+        self._swap_whole(laid_out.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if needed. New columns are null in the older rows."""
@@ -204,6 +209,14 @@ class Table:
                 nothing.save(self._partition_path(emptied), self.spec.file_format, "overwrite")
         self.set_note("swapping", None)
 
+    def _swap_whole(self, schema: StructType) -> None:
+        self._overwrite(self.spark.read.schema(schema).parquet(self._staged_path))
+        self.set_note("replacing", None)
+
+    def _overwrite(self, laid_out: DataFrame) -> None:
+        self._declare(laid_out.schema, keep_columns=False)
+        self._writer(laid_out, "overwrite").save(self.path)
+
     def _writer(self, laid_out: DataFrame, mode: str) -> DataFrameWriter:
         columns = [self.spec.partition_by] if self.spec.partition_by else []
         options = {
@@ -217,15 +230,21 @@ class Table:
         return arranged.write.format(self.spec.file_format).mode(mode).options(**options).partitionBy(*columns)
 
     def _declare(self, schema: StructType, keep_columns: bool = True) -> None:
+        self._check_ownership()
         declared = self.note("schema")
-        if declared is None and any(self._folder.names()):
-            raise FileExistsError(f"{self.path} holds files but is no warehouse table; not writing over them")
         if declared is not None and keep_columns:
             schema = _widened(StructType.fromJson(declared), schema)
         if schema.jsonValue() != declared:
             self._folder.create()
+            self.set_note("layout", self.spec.layout)
             self.set_note("schema", schema.jsonValue())
 
+    def _check_ownership(self) -> None:
+        if not self.exists() and any(self._folder.names()):
+            raise FileExistsError(f"{self.path} holds files but is no warehouse table; not writing over them")
+        if (stored := self.note("layout")) not in (None, self.spec.layout):
+            raise FileExistsError(f"{self.path} holds a table with the layout {stored}; not writing over it")
+
     def _schema(self) -> StructType:
         declared = self.note("schema")
         if declared is None:

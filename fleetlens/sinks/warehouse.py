@@ -31,6 +31,12 @@ class Warehouse:
         table = Table(self.spark, self.root, spec)
         return table.read() if table.has_files() else None
 
+    def read_named(self, name: str) -> DataFrame | None:
+        """:meth:`read` for a table of which only the name is known."""
+        layout = Table(self.spark, self.root, TableSpec(name)).note("layout") or TableSpec(name).layout
+        rows = self.read(TableSpec(name, file_format=layout["file_format"]))
+        return rows.drop(layout["partition_by"]) if rows is not None and layout["derived"] else rows
+
     def history(self, name: str) -> Table:
         """A table of dated snapshots, one partition per run."""
         return self.table(TableSpec(name, partition_by="snapshot", derive=lambda: F.unix_micros("etl_timestamp")))
@@ -52,9 +58,7 @@ class Warehouse:
         """
         table = self.table(TableSpec(f"extracts/{name}"))
         if not offline:
-            rows = read_source()
-            table.set_note("complete", False)
-            table.replace(rows)
+            table.replace(read_source())
             table.set_note("complete", True)
         elif not table.note("complete"):
             raise FileNotFoundError(f"There is no saved extract at {table.path}")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import concurrently
@@ -19,9 +20,13 @@ class Folder:
     """A folder on any file system that Spark can reach, for small notes and shallow listings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._files.getUri().getScheme() == "file":
+            # A local file and its checksum file cannot be renamed in one step.
+            self._files = self._files.getRawFileSystem()
 
     @property
     def uri(self) -> str:
@@ -51,11 +56,23 @@ class Folder:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        stream = self._files.create(self._hadoop_path(self._root, name), True)
+        """Write a file under another name and rename it, so that a stop leaves either its old or its new content."""
+        file, unfinished = (self._hadoop_path(self._root, each) for each in (name, f".{name}.unfinished"))
+        stream = self._files.create(unfinished, True)
         try:
             stream.write(content)
         finally:
             stream.close()
+        self._rename(unfinished, file)
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if self._files.rename(source, target):
+            return
+        # HDFS and object stores rename onto an existing file only through this newer interface.
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf()).rename(source, target, options)
 
 
 def new_shared_path(spark: SparkSession) -> str:

@@ -2,13 +2,14 @@ import random
 import shutil
 from datetime import timedelta
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetlens import storage
+from fleetlens.sinks import keyed
 from fleetlens.sinks.database import write_database
 from fleetlens.sinks.documents import write_documents
 from fleetlens.sinks.tables import Table, TableSpec
@@ -61,6 +62,32 @@ def test_opening_a_table_completes_an_interrupted_swap(warehouse, table, facts,
     assert tuples(warehouse.table(SPEC).read(["2"]), "key", "value") == [("b", "new"), ("c", "old")]
 
 
+def test_a_replace_that_fails_or_stops_loses_no_rows(warehouse, table, facts, monkeypatch):
+    with pytest.raises(PySparkException, match="broken"):
+        table.replace(facts((1, "a", "new")).withColumn("value", F.raise_error(F.lit("broken")).cast("int")))
+    assert tuples(table.read(), "value") == [("old",)] * 5
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_overwrite", Mock(side_effect=ConnectionError))
+        table.replace(table.read().where("day = 1").withColumn("value", F.lit(7)))
+    assert tuples(warehouse.table(SPEC).read()) == [(1, "a", 7)]
+
+
+def test_a_stop_while_writing_a_note_leaves_the_old_one(warehouse, monkeypatch):
+    table = warehouse.table(SPEC)
+    table.set_note("mood", "old")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage.Folder, "_rename", Mock(side_effect=ConnectionError))
+        table.set_note("mood", "new")
+    assert table.note("mood") == "old"
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(warehouse, facts):
+    table = warehouse.table(keyed.by_key("by_key", "key"))
+    table.append(facts(*((n, f"k{n}", "x") for n in range(200))))
+    found = keyed.look_up(table, facts((0, "k7", None), (0, "k7", None)))
+    assert (tuples(found, "day", "key", "value"), len(found.inputFiles())) == ([(7, "k7", "x")], 1)
+
+
 def test_an_append_ignores_the_task_files_of_a_killed_write(table, facts):
     shutil.copytree(Path(table.path, "day=1"), Path(table.path, "_temporary/0/task_1_0001_m_000000/day=9"))
     table.append_unseen(facts((1, "a", "again"), (1, "z", "new")))
