@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Mapping
+from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlens.functions.predicates import is_driver_event
+from fleetlens.functions.times import utc_date
 from fleetlens.jobs import layout
 from fleetlens.jobs.run import Outcome, Run, log
-from fleetlens.operators.columns import union_by_name
-from fleetlens.operators.merge import first_per_key, not_stored, without_copies
+from fleetlens.operators.merge import first_per_key, without_copies
 from fleetlens.operators.ordered import with_row_number
-from fleetlens.periods import instant_of
+from fleetlens.periods import epoch_micros, instant_of, within_utc_dates
 from fleetlens.plans.events import subject
 from fleetlens.session import concurrently
-from fleetlens.sinks.tables import Table, TableSpec
+from fleetlens.sinks.keyed import look_up
+from fleetlens.sinks.tables import Table
 from fleetlens.sources.pages import read_event_items
 from fleetlens.sources.reports import FETCH_ORDER
-from fleetlens.storage import scratch_tables
+from fleetlens.storage import Keep, scratch_tables
+
+Figures = dict[str, Any]
 
 # The feeds are not trusted before this time.
 FEED_START = datetime(2016, 1, 1, tzinfo=UTC)
@@ -87,85 +93,129 @@ def load_events(
 ) -> Outcome:
     """Append the controller or driver events after ``start`` that the target does not hold yet.
 
-    Events come from the landed pages or from the stored feed. The load resumes by uuid, not by the newest
-    time, so late and tied events arrive too. Only an event's first copy counts; those it passed over are
-    remembered in ``<target>_skipped``. With ``batch_size``, events are committed that many at a time.
+    Events come from the stored feed or from the landed pages that this load has not read before. It resumes by
+    uuid, not by the newest time, so late and tied events arrive too. Only an event's first copy counts: the first
+    loaded, and within a run the first by ``landed_on``, if responses have that column, and then by fetch order.
+    The new events are written at once, and reported in batches of ``batch_size``.
     """
-    event_kind = _EVENT_KINDS[kind]
     name = target or f"{kind}_events"
-    table = run.table(layout.by_utc_date(name, ("uuid",), event_kind.time))
-    columns = [*EVENT_COLUMNS, subject(event_kind.subject).alias(f"{event_kind.subject}_uuid")]
+    batches = _load_events(run, name, {kind: name}, source, start, batch_size)
+    return run.outcome(name, event_table(run, kind, name).read(), batches=batches[kind])
 
-    def append(events: DataFrame) -> list[dict[str, Any]]:
-        return _append_new_events(run, table, events, event_kind, start, batch_size)
 
-    if source == "stored":
-        batches = append(run.sources["audit_events"].select(columns).distinct())
-    else:
-        with run.newly_landed(table) as narrowed, scratch_tables(run.spark) as keep:
-            items = keep(read_event_items(narrowed.sources["backend_responses"]))
-            refused = items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")
-            first_copies = first_per_key(items.where(F.col("problem").isNull()), ["uuid"], FETCH_ORDER)
-            batches = run.with_quarantine(name, refused, lambda: append(first_copies.select(columns)))
-    return run.outcome(name, table.read(), batches=batches)
+def catch_up_events(run: Run) -> Outcome:
+    """Load both kinds of events from the new pages, parsed once for the two; the first time, the stored feed too."""
+    targets = {kind: f"{kind}_events" for kind in _EVENT_KINDS}
+    seen = run.table(layout.SEEN_EVENTS)
+    if not seen.note("opened"):
+        _load_events(run, "events", targets, "stored")
+        seen.set_note("opened", True)
+    batches = _load_events(run, "events", targets, "pages")
+    return run.outcome("events", seen.read(), **batches)
+
+
+def event_table(run: Run, kind: str, name: str | None = None) -> Table:
+    return run.table(layout.by_utc_date(name or f"{kind}_events", ("uuid",), _EVENT_KINDS[kind].time))
 
 
 def export_tracking_points(run: Run, since: datetime | None = None, until: datetime | None = None) -> Outcome:
     """Extend the CSV export of the GPS feed with the points that arrived from ``since`` up to before ``until``.
 
-    Without ``since`` it goes on from the newest arrival exported so far. Points that the export already holds
-    are left out, so runs may overlap.
+    Without ``since`` it goes over every day whose arrivals differ from those it has on record, so a point is
+    exported however late it lands. Points that the export already holds are left out, so runs may overlap.
     """
-    table = run.table(layout.GPS_EXPORT)
-    position = table.note("position")
-    since = since or (position and datetime.fromisoformat(position))
+    table, arrival = run.table(layout.GPS_EXPORT), F.col("created_at")
     points = run.sources["tracking_points"].select(*GPS_EXPORT_COLUMNS)
-    if since:
-        points = points.where(F.col("created_at") >= since)
+    recorded, changed = table.note("arrivals") or {}, {}
     if until:
-        points = points.where(F.col("created_at") < until)
-    batch = append_batch(table, table.unseen(points), F.col("created_at"), has_copies=True)
-    if batch["rows"]:
-        table.set_note("position", max(position or "", batch["last_time"].isoformat(timespec="microseconds")))
+        points = points.where(arrival < until)
+    if since:
+        points = points.where(arrival >= since)
+    else:
+        checksum = F.sum(F.xxhash64("uuid").cast("decimal(20)")).cast("string")
+        daily = points.groupBy(utc_date(arrival).cast("string")).agg(F.count("*"), checksum).collect()
+        changed = {day: arrivals for day, *arrivals in daily if recorded.get(day) != arrivals}
+        points = points.where(within_utc_dates(arrival, map(date.fromisoformat, changed)))
+    batch = append_batch(table, without_copies(table.unseen(points)), arrival)
+    table.set_note("arrivals", recorded | changed)
     return run.outcome(table.spec.name, table.read(), batches=[batch])
 
 
-def append_batch(table: Table, batch: DataFrame, time: Column, has_copies: bool = False) -> dict[str, Any]:
-    """Append a batch, each record once, and report the number of records and their first and last time."""
-    # The summary is cut down to its columns first, as Catalyst cannot prune what rows are grouped by.
-    timed = batch.select(*table.spec.keys, time)
-    if has_copies:
-        batch, timed = without_copies(batch), without_copies(timed)
-    summary = timed.agg(F.count("*"), F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
-    _, (rows, first, last) = concurrently(table.spark, lambda: table.append(batch), summary.first)
-    figures = {"rows": rows, "first_time": instant_of(first), "last_time": instant_of(last)}
+def append_batch(table: Table, batch: DataFrame, time: Column) -> Figures:
+    """Append a batch and report, from the same pass, its number of records and their first and last time."""
+    summary = Observation()
+    table.append(batch.observe(summary, *_measures(time)))
+    try:
+        figures = _figures(summary.get)
+    except Py4JJavaError:
+        # Spark drops the measures along with a plan that it finds to be empty, and PySpark cannot read their absence.
+        figures = _figures({})
     log.info("Appended to %s: %s", table.spec.name, figures)
     return figures
 
 
-def _append_new_events(
-    run: Run, table: Table, events: DataFrame, kind: _EventKind, start: datetime, batch_size: int | None
-) -> list[dict[str, Any]]:
-    skipped = run.table(TableSpec(f"{table.spec.name}_skipped"))
-    wanted = (is_driver_event() == kind.by_driver) & (F.col(kind.time) > start).eqNullSafe(True)
-    decided = [table.read()] if table.exists() else []
-    decided += [skipped.read().where(~wanted)] if skipped.exists() else []
+def _measures(time: Column) -> list[Column]:
+    micros = F.unix_micros(time)
+    return [F.count("*").alias("rows"), F.min(micros).alias("first_time"), F.max(micros).alias("last_time")]
+
+
+def _figures(measures: Mapping[str, int | None]) -> Figures:
+    times = {name: instant_of(measures.get(name)) for name in ("first_time", "last_time")}
+    return {"rows": measures.get("rows", 0), **times}
+
+
+def _load_events(
+    run: Run, job: str, targets: Mapping[str, str], source: str, start: datetime = FEED_START, size: int | None = None
+) -> dict[str, list[Figures]]:
+    """Append each kind of events to its target, and return the figures of its batches."""
+    columns = [*EVENT_COLUMNS, *(subject(kind.subject).alias(f"{kind.subject}_uuid") for kind in _EVENT_KINDS.values())]
+
+    def append(copies: DataFrame, order: list[str], keep: Keep) -> dict[str, list[Figures]]:
+        events = _first_copies(run.table(layout.SEEN_EVENTS), copies, order, columns, keep)
+        appends = (partial(_append_events, run, events, *target, start, size, keep) for target in targets.items())
+        return dict(zip(targets, concurrently(run.spark, *appends)))
+
     with scratch_tables(run.spark) as keep:
-        new = keep(not_stored(events, union_by_name(decided), ["uuid"]) if decided else events)
-        stamped = new.where(wanted).withColumn("etl_timestamp", F.lit(run.at))
-        batches, _ = concurrently(
-            run.spark,
-            lambda: _append_in_batches(table, stamped, kind.time, batch_size),
-            lambda: skipped.append(new.where(~wanted).select("uuid", "event", kind.time)),
-        )
-    return batches
+        if source == "stored":
+            return append(run.sources["audit_events"], ["uuid"], keep)
+        # Pages that were read for one start may hold events for an earlier one.
+        with run.newly_landed(f"{job}/{epoch_micros(start)}", "event_page") as pages:
+            items, order = keep(read_event_items(pages)), list(FETCH_ORDER)
+            refused = items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")
+            copies = items.where(F.col("problem").isNull())
+            if "landed_on" in pages.columns:
+                copies = copies.join(pages.select("response_id", "landed_on"), "response_id")
+                order.insert(0, "landed_on")
+            return run.with_quarantine(job, refused, lambda: append(copies, order, keep))
 
 
-def _append_in_batches(table: Table, events: DataFrame, time: str, size: int | None) -> list[dict[str, Any]]:
+def _first_copies(seen: Table, copies: DataFrame, order: list[str], columns: list, keep: Keep) -> DataFrame:
+    """One copy of each event, unless it differs from the copy that some load met first.
+
+    All loads share the table ``seen``: each uuid with a hash of the values that decide where the event goes.
+    """
+    deciding = F.struct("event", *(F.unix_micros(kind.time).alias(kind.time) for kind in _EVENT_KINDS.values()))
+    marked = copies.withColumn("version", F.xxhash64(F.to_json(deciding)))
+    seen.create(marked.select("uuid", "version").schema)
+    known = look_up(seen, copies).withColumnRenamed("version", "first_version")
+    is_new = F.col("first_version").isNull()
+    eligible = marked.join(known, "uuid", "left").where(is_new | (F.col("first_version") == F.col("version")))
+    events = keep(first_per_key(eligible, ["uuid"], order).select(*columns, "version", "first_version"))
+    seen.append(events.where(is_new).select("uuid", "version"))
+    return events
+
+
+def _append_events(
+    run: Run, events: DataFrame, kind_name: str, name: str, start: datetime, size: int | None, keep: Keep
+) -> list[Figures]:
+    kind, table = _EVENT_KINDS[kind_name], event_table(run, kind_name, name)
+    time = F.col(kind.time)
+    wanted = events.where((is_driver_event() == kind.by_driver) & (time > start))
+    new = table.unseen(wanted.select(*EVENT_COLUMNS, f"{kind.subject}_uuid", F.lit(run.at).alias("etl_timestamp")))
     if size is None:
-        return [append_batch(table, events, F.col(time))]
-    with scratch_tables(table.spark) as keep:
-        # Sorted files let each batch skip the others' row groups.
-        numbered = keep(with_row_number(events, [], [time, "uuid"], "number").orderBy("number"))
-        spans = (F.col("number").between(low + 1, low + size) for low in range(0, max(numbered.count(), 1), size))
-        return [append_batch(table, numbered.where(span).drop("number"), F.col(time)) for span in spans]
+        return [append_batch(table, new, time)]
+    new = keep(new)
+    table.append(new)
+    numbered = with_row_number(new.select("uuid", time), [], [kind.time, "uuid"], "number")
+    batches = numbered.groupBy(F.ceil(F.col("number") / size).alias("batch")).agg(*_measures(time))
+    return [_figures(batch.asDict()) for batch in sorted(batches.collect())] or [_figures({})]

@@ -6,9 +6,12 @@ per fleet and day whatever the traffic, and are partitioned by month to avoid ti
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import business_day, utc_date
+from fleetlens.sinks.keyed import by_key
 from fleetlens.sinks.tables import TableSpec
 
 
@@ -26,6 +29,11 @@ DELIVERIES = TableSpec("deliveries", ("delivery_uuid",), "gastronomic_day")
 SHIFTS = TableSpec(
     "shifts", ("driver_username", "on_shift_timestamp"), "day", lambda: business_day(F.col("on_shift_timestamp"))
 )
+REPORTED_SHIFTS = replace(SHIFTS, name="reported_shifts")
+
+WHEREABOUTS = by_key("keys/deliveries", "delivery_uuid")
+SEEN_EVENTS = by_key("keys/events", "uuid")
+FLEET_DAYS = TableSpec("keys/fleet_days")
 
 HOURLY_DELIVERIES = by_month("hourly_deliveries", ("fleet_backend_name", "gastronomic_day", "hour"), "gastronomic_day")
 ACTIVE_DRIVERS = by_month("hourly_active_drivers", ("gastronomic_day", "hour", "fleet_uuid"), "gastronomic_day")

@@ -4,54 +4,62 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.jobs import layout
+from fleetlens.jobs import layout, whereabouts
 from fleetlens.jobs.run import BadInput, Outcome, Run
-from fleetlens.operators.merge import last_per_key, require_unique, upsert
-from fleetlens.periods import ALL_DAYS, DayRange
+from fleetlens.operators.columns import with_null_columns
+from fleetlens.operators.merge import last_per_key, not_superseded, require_unique, upsert
+from fleetlens.periods import DayRange
 from fleetlens.plans import feeds
-from fleetlens.plans.deliveries import delivery_facts, delivery_records
+from fleetlens.plans.deliveries import delivery_facts, delivery_records, legacy_view, wide_view
 from fleetlens.plans.fleets import with_fleet
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources import reports, slices
+from fleetlens.sources.reports import FETCH_ORDER, with_fetch_order
 from fleetlens.storage import Keep, scratch_tables
 
 # Reports of a day keep changing for a while, so each night fetches this many days again.
 LOOKBACK_DAYS = 2
 
+_RUN_STAMPS = {"inserted_at": "timestamp", "loaded_at": "timestamp"}
+
 
 @dataclass(frozen=True)
 class _FactLoad:
     """How one fact table is loaded.
 
     ``records`` reads the ``columns`` from responses, and ``complete`` adds the derived ones; both also take the
-    fleets. ``keys_can_move`` says that a corrected time can put a row into another day. ``rollups`` are the
+    fleets. ``whereabouts`` is needed where a corrected time can put a row into another day. ``rollups`` are the
     tables to be told which days changed.
     """
 
     spec: TableSpec
+    report: reports.ReportLayout
     columns: Sequence[str]
     records: Callable[[DataFrame, DataFrame], DataFrame]
     complete: Callable[[DataFrame, DataFrame], DataFrame]
-    keys_can_move: bool = False
+    whereabouts: TableSpec | None = None
     rollups: Sequence[TableSpec] = ()
 
 
 _DELIVERIES = _FactLoad(
     layout.DELIVERIES,
+    reports.DELIVERY_REPORT,
     list(DELIVERY_COLUMNS),
     delivery_records,
     delivery_facts,
-    keys_can_move=True,
+    whereabouts=layout.WHEREABOUTS,
     rollups=(layout.HOURLY_DELIVERIES, layout.RESTAURANT_WEEKLY),
 )
 _SHIFTS = _FactLoad(
     layout.SHIFTS,
+    reports.SHIFT_REPORT,
     [*SHIFT_COLUMNS, "fleet_uuid"],
     lambda responses, fleets: reports.read_reports(responses, reports.SHIFT_REPORT),
     lambda shifts, fleets: with_fleet(shifts, fleets, "uuid"),
@@ -60,24 +68,29 @@ _SHIFTS = _FactLoad(
 
 def load_deliveries(run: Run, days: DayRange | None = None, strict: bool = False) -> Outcome:
     """Upsert the delivery reports of some days (default: the last two), flag test orders and add fleet data."""
-    return _load(run, _DELIVERIES, days, strict)
+    return _load_days(run, _DELIVERIES, days, strict)
 
 
 def load_shifts(run: Run, days: DayRange | None = None, strict: bool = False) -> Outcome:
     """Upsert the shift reports of some days (default: the last two) and add fleet data."""
-    return _load(run, _SHIFTS, days, strict)
+    return _load_days(run, _SHIFTS, days, strict)
 
 
 def catch_up_deliveries(run: Run) -> Outcome:
-    """Load the delivery reports that landed since the last such run, whichever days they are about."""
-    with run.newly_landed(run.table(layout.DELIVERIES)) as narrowed:
-        return load_deliveries(narrowed, ALL_DAYS)
+    """Load the delivery reports that no such run has loaded yet, whichever days they are about."""
+    return _catch_up(run, _DELIVERIES)
 
 
 def catch_up_shifts(run: Run) -> Outcome:
-    """Load the shift reports that landed since the last such run, whichever days they are about."""
-    with run.newly_landed(run.table(layout.SHIFTS)) as narrowed:
-        return load_shifts(narrowed, ALL_DAYS)
+    """Load the shift reports that no such run has loaded yet, whichever days they are about."""
+    return _catch_up(run, _SHIFTS)
+
+
+def view_deliveries(run: Run, shape: Literal["legacy", "wide"] = "wide", target: str | None = None) -> Outcome:
+    """Show the loaded deliveries in the 57 or 62 columns of older dashboards; ``target`` exports them as CSV."""
+    view = {"legacy": legacy_view, "wide": wide_view}[shape]
+    rows = view(delivery_facts(run.deliveries(), run.sources["fleets"]))
+    return run.outcome(f"{shape} deliveries", rows, export=target and run.warehouse.export_csv(target, rows))
 
 
 def validate_reports(run: Run, strict: bool = False) -> Outcome:
@@ -109,17 +122,25 @@ def _with_action(run: Run, load: _FactLoad) -> DataFrame:
     if not table.note("opened"):
         return load.complete(run.sources[load.spec.name], run.sources["fleets"]).withColumn("action", F.lit("kept"))
     action = F.when(F.col("inserted_at") == run.at, "inserted").when(F.col("loaded_at") == run.at, "updated")
-    return table.read().withColumn("action", action.otherwise("kept")).drop("inserted_at", "loaded_at")
+    return table.read().withColumn("action", action.otherwise("kept")).drop(*_RUN_STAMPS, *FETCH_ORDER)
+
+
+def _load_days(run: Run, load: _FactLoad, days: DayRange | None, strict: bool) -> Outcome:
+    is_due = slices.is_slice_of(load.report, days or DayRange.before(run.today, LOOKBACK_DAYS))
+    return _load(run, load, run.sources["backend_responses"].where(is_due), strict)
+
+
+def _catch_up(run: Run, load: _FactLoad) -> Outcome:
+    with run.newly_landed(load.spec.name, load.report.endpoint) as responses:
+        return _load(run, load, responses, strict=False)
 
 
-def _load(run: Run, load: _FactLoad, days: DayRange | None, strict: bool) -> Outcome:
-    """Parse the days' reports once, quarantine what is refused, and merge the last record of each key."""
-    days = days or DayRange.before(run.today, LOOKBACK_DAYS)
-    responses = run.sources["backend_responses"].where(days.holds(slices.slice_day()))
+def _load(run: Run, load: _FactLoad, responses: DataFrame, strict: bool) -> Outcome:
+    """Parse the reports once, quarantine what is refused, and merge the last record of each key."""
     with scratch_tables(run.spark) as keep:
         records = keep(load.records(responses, run.sources["fleets"]))
-        latest = last_per_key(reports.accepted(records), load.spec.keys, reports.FETCH_ORDER)
-        batch = latest.select(*load.columns, F.lit(run.at).alias("loaded_at"))
+        latest = last_per_key(reports.accepted(records), load.spec.keys, FETCH_ORDER)
+        batch = latest.select(*load.columns, *FETCH_ORDER, F.lit(run.at).alias("loaded_at"))
         touched = run.with_quarantine(
             load.spec.name, reports.refused(records), lambda: _merge(run, load, batch, keep), strict
         )
@@ -132,7 +153,8 @@ def _load(run: Run, load: _FactLoad, days: DayRange | None, strict: bool) -> Out
 def _merge(run: Run, load: _FactLoad, batch: DataFrame, keep: Keep) -> set[str] | None:
     """Upsert the batch and return the days rewritten for it, or None for all.
 
-    The first load starts from the source table of the same name.
+    Stored rows keep their place in fetch order, so an older report changes nothing whenever it is loaded. The
+    first load starts from the source table of the same name.
     """
     table, fleets = run.table(load.spec), run.sources["fleets"]
     fleets_version, _ = concurrently(
@@ -145,20 +167,20 @@ def _merge(run: Run, load: _FactLoad, batch: DataFrame, keep: Keep) -> set[str]
         return load.complete(rows, fleets)
 
     if not table.note("opened"):
-        touched, never = None, F.lit(None).cast("timestamp")
-        opening_rows = run.sources[load.spec.name].withColumns({"inserted_at": never, "loaded_at": never})
+        touched = None
         _mark_stale(run, load, touched)
-        table.replace(merged(opening_rows, batch))
+        table.replace(merged(with_fetch_order(with_null_columns(run.sources[load.spec.name], _RUN_STAMPS)), batch))
         table.set_note("opened", True)
     else:
         batch = keep(load.complete(batch, fleets))
         touched = table.partitions_of(batch)
+        if touched and load.whereabouts:
+            touched |= whereabouts.enter(run.table(load.whereabouts), table, batch)
         if fleets_version != table.note("fleets_version"):
             touched |= table.stored_partitions()
-        elif load.keys_can_move:
-            touched |= table.partitions_holding(batch)
         _mark_stale(run, load, touched)
-        table.replace_partitions(merged(table.read(touched), batch), touched)
+        stored = with_fetch_order(table.read(touched))
+        table.replace_partitions(merged(stored, not_superseded(batch, stored, load.spec.keys, FETCH_ORDER)), touched)
     table.set_note("fleets_version", fleets_version)
     return touched
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
-from fleetlens.jobs import layout, loads, rollups
+from pyspark.sql import functions as F
+
+from fleetlens.jobs import feeds, layout, loads, rollups
 from fleetlens.jobs.run import Outcome, Run
-from fleetlens.plans.totals import control_totals
+from fleetlens.plans.totals import adjustments, control_totals, daily_totals
 from fleetlens.session import concurrently
 
 # The jobs of one phase are independent of each other and need the phase before.
@@ -21,7 +24,7 @@ NIGHTLY_JOBS = tuple(name for phase in PHASES for name in phase)
 def run_nightly(run: Run, jobs: Sequence[str] = NIGHTLY_JOBS) -> Outcome:
     """Run the nightly loads and rollups, or the named ones, in order; return control totals per fleet and day.
 
-    The loads take what landed since their last run, so late reports for old days arrive too, and the rollups
+    The loads take what they have not loaded yet, so late reports for old days arrive too, and the rollups
     redo the days that changed. After a stop, run again; the same run time also gives the same totals.
     """
     if unknown := sorted(set(jobs) - set(NIGHTLY_JOBS)):
@@ -34,3 +37,26 @@ def run_nightly(run: Run, jobs: Sequence[str] = NIGHTLY_JOBS) -> Outcome:
         outcomes = concurrently(run.spark, *(partial(phase[name], run) for name in names))
         figures |= {name: outcome.figures for name, outcome in zip(names, outcomes)}
     return run.outcome("nightly run", control_totals(*loads.loaded_facts(run)), **figures)
+
+
+def update_warehouse(run: Run) -> Outcome:
+    """Bring deliveries, shifts, events and rollups up to date, and record the stored tables' totals per day.
+
+    Nights may be missed and responses may land late: a run loads whatever no run has loaded before. The totals
+    of all runs are kept in the history table ``daily_totals``.
+    """
+    facts, events = concurrently(run.spark, partial(run_nightly, run), partial(feeds.catch_up_events, run))
+    tables = [run.table(spec) for spec in (layout.DELIVERIES, layout.HOURLY_DELIVERIES, layout.SHIFTS)]
+    tables += [feeds.event_table(run, kind) for kind in ("controller", "driver")]
+    totals = daily_totals(*(table.read() for table in tables)).select(F.lit(run.today).alias("run_date"), "*")
+    run.snapshot("daily_totals", totals)
+    history = run.warehouse.history("daily_totals").read().drop("etl_timestamp")
+    return run.outcome("warehouse update", history, **facts.figures, events=events.figures)
+
+
+def list_adjustments(run: Run, closing_date: date) -> Outcome:
+    """List the drivers and restaurants whose months before the closing date were changed by the loaded reports.
+
+    What was paid and invoiced is taken to be the sources' delivery table.
+    """
+    return run.outcome("adjustments", adjustments(run.sources["deliveries"], run.deliveries(), closing_date))

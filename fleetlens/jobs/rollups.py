@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.jobs import layout
 from fleetlens.jobs.run import Outcome, Run
-from fleetlens.operators.merge import last_per_key, require_unique
+from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.merge import last_per_key, replace_where, require_unique
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import demand, supply
+from fleetlens.rules import LONGEST_SHIFT_HOURS
+from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table
 from fleetlens.sources import reports
 from fleetlens.storage import scratch_tables
@@ -56,11 +59,11 @@ def build_active_drivers(run: Run, days: DayRange | None = None, exact: bool = F
     """Upsert the worked driver-hours of some days (default: the last six) from the landed shift reports."""
     table = run.table(layout.ACTIVE_DRIVERS)
     days = days or DayRange.before(run.today, SUPPLY_LOOKBACK_DAYS)
-    with scratch_tables(run.spark) as keep:
-        records = keep(reports.read_reports(run.sources["backend_responses"], reports.SHIFT_REPORT))
-        shifts = last_per_key(reports.accepted(records), layout.SHIFTS.keys, reports.FETCH_ORDER)
-        hours = supply.hourly_active_drivers(shifts, run.sources["fleets"], days, exact)
-        run.with_quarantine(table.spec.name, reports.refused(records), lambda: table.upsert(hours), strict)
+    reported = _catch_up_reported_shifts(run, table.spec.name, strict)
+    # A long shift reaches into the days from before them.
+    started = DayRange(days.first - timedelta(hours=LONGEST_SHIFT_HOURS), days.last)
+    shifts = reported.read(set(map(str, started)))
+    table.upsert(supply.hourly_active_drivers(shifts, run.sources["fleets"], days, exact))
     return run.outcome(table.spec.name, table.read())
 
 
@@ -77,15 +80,16 @@ def catch_up_hourly(run: Run) -> Outcome:
     """Bring the hourly demand table in line with the warehouse's deliveries, redoing only changed days."""
     table, fleets = run.table(layout.HOURLY_DELIVERIES), run.sources["fleets"]
     deliveries = run.deliveries()
-    stale = _stale_days(table)
-    if stale is None:
-        table.replace(demand.hourly_deliveries(deliveries, fleets))
+    stale, fleet_days, day = _stale_days(table), run.table(layout.FLEET_DAYS), F.col("gastronomic_day")
+    active = deliveries.select("fleet", day).distinct()
+    if stale is None or not fleet_days.exists():
+        rebuilt = demand.hourly_deliveries(deliveries, fleets)
+        concurrently(run.spark, lambda: table.replace(rebuilt), lambda: fleet_days.replace(active))
     elif stale:
-        with scratch_tables(run.spark) as keep:
-            lifespans = keep(demand.fleet_lifespans(deliveries))
-            redo = F.col("gastronomic_day").isin(stale | _days_off_grid(table.read(), lifespans))
-            fresh = demand.fill_hours(deliveries.where(redo), lifespans, fleets, ALL_DAYS)
-            table.replace_where(fresh.where(redo), redo)
+        fleet_days.replace(replace_where(fleet_days.read(), active.where(day.isin(stale)), day.isin(stale)))
+        lifespans = demand.fleet_lifespans(fleet_days.read())
+        redo = day.isin(stale | _days_off_grid(table.read(), lifespans))
+        table.replace_where(demand.fill_hours(deliveries.where(redo), lifespans, fleets, ALL_DAYS).where(redo), redo)
     table.set_note("stale_days", [])
     return run.outcome(table.spec.name, table.read())
 
@@ -98,6 +102,20 @@ def catch_up_weekly(run: Run) -> Outcome:
     return run.outcome(table.spec.name, table.read())
 
 
+def _catch_up_reported_shifts(run: Run, job: str, strict: bool) -> Table:
+    """The table of each shift's last report, after parsing the responses that it has not seen."""
+    table = run.table(layout.REPORTED_SHIFTS)
+
+    def latest(*records: DataFrame) -> DataFrame:
+        return last_per_key(union_by_name(records), table.spec.keys, reports.FETCH_ORDER)
+
+    with run.newly_landed(table.spec.name, reports.SHIFT_REPORT.endpoint) as new, scratch_tables(run.spark) as keep:
+        records = keep(reports.read_reports(new, reports.SHIFT_REPORT))
+        fresh = latest(reports.accepted(records))
+        run.with_quarantine(job, reports.refused(records), lambda: table.revise(fresh, latest), strict)
+    return table
+
+
 def _stale_days(table: Table) -> set[date] | None:
     """The days that loads changed since the table last caught up; None if it must be rebuilt."""
     noted = table.note("stale_days")

@@ -5,26 +5,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import utc_date
 from fleetlens.jobs.layout import DELIVERIES
-from fleetlens.periods import epoch_micros, instant_of
+from fleetlens.periods import within_utc_dates
 from fleetlens.plans.deliveries import wide_view
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.sinks.warehouse import Warehouse
 from fleetlens.sources.catalog import Sources
+from fleetlens.storage import scratch_tables
 
 log = logging.getLogger("fleetlens")
 
-# The longest time between fetching a response and its showing up in the sources.
-LANDING_DELAY = timedelta(hours=12)
-
 
 class BadInput(ValueError):
     """Input that a job would quarantine, met while running strictly."""
@@ -70,18 +69,24 @@ class Run:
         return self.warehouse.table(spec)
 
     @contextmanager
-    def newly_landed(self, table: Table) -> Iterator[Run]:
-        """This run without the responses that an earlier run has completely loaded into the table.
+    def newly_landed(self, reader: str, endpoint: str) -> Iterator[DataFrame]:
+        """The endpoint's responses that no other run has handed to this reader, however late they landed.
 
-        Leaving the block without an error marks this run as complete. Repeating it sees the same responses.
+        Leaving the block without an error enters their ids in the history table ``ledgers/<reader>``. Repeating a
+        run sees its responses again. Of the others only ids and times are read, and bodies only from the days on
+        which something new was fetched.
         """
-        now = epoch_micros(self.at)
-        previous = max((each for each in table.note("completed_runs") or [] if each < now), default=None)
-        if previous is None:
-            yield self
-        else:
-            yield replace(self, sources=self.sources.landed_since(instant_of(previous) - LANDING_DELAY))
-        table.set_note("completed_runs", [now] if previous is None else [previous, now])
+        responses = self.sources["backend_responses"].where(F.col("endpoint") == endpoint)
+        ledger, fetched_at = self.warehouse.history(f"ledgers/{reader}"), F.col("fetched_at")
+        with scratch_tables(self.spark) as keep:
+            new = responses.select("response_id", utc_date(fetched_at).alias("day"))
+            if ledger.has_files():
+                loaded = ledger.read().where(F.col("etl_timestamp") != self.at)
+                new = keep(new.join(loaded, "response_id", "left_anti"))
+                days = [day for (day,) in new.select("day").distinct().collect()]
+                responses = responses.where(within_utc_dates(fetched_at, days)).join(new, "response_id", "left_semi")
+            yield responses
+            self.snapshot(ledger.spec.name, new.select("response_id"))
 
     def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         return self.warehouse.append_snapshot(name, rows, self.at)

@@ -89,6 +89,11 @@ def drop_sparse_rows(rows: DataFrame, least_filled: int) -> DataFrame:
     return cleaned.withColumn("filled_cells", filled).where(F.col("filled_cells") >= least_filled)
 
 
+def with_null_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add, filled with nulls, those of the columns that the rows lack."""
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in rows.columns})
+
+
 def detect_timestamps(rows: DataFrame) -> DataFrame:
     """Read every text column whose name contains ``timestamp`` as a local time."""
     return rows.withColumns(

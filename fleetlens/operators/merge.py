@@ -70,6 +70,13 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return lookup(batch, known, *keys, how="left_anti")
 
 
+def not_superseded(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of the batch for whose key no row is stored that comes later in ``order``."""
+    versions = stored.select(*keys, F.struct(*order).alias("_stored"))
+    outdated = versions.join(batch.select(*keys, *order), list(keys)).where(F.col("_stored") > F.struct(*order))
+    return batch.join(outdated.select(*keys), list(keys), "left_anti")
+
+
 def replace_where(target: DataFrame, fresh: DataFrame, condition: Column) -> DataFrame:
     """The target with the rows that meet ``condition`` exchanged for ``fresh``."""
     return target.where(~condition.eqNullSafe(True)).unionByName(fresh)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +53,17 @@ class DayRange:
         """Filter condition for a date column. ``ALL_DAYS`` also holds rows that have no date."""
         return F.lit(True) if self == ALL_DAYS else day.between(*self._bounds())
 
+    def holds_local(self, local_time: Column, from_hour: int = 0, lead: timedelta = timedelta(0)) -> Column:
+        """Filter condition for a local time, if days begin at ``from_hour``, and for ``lead`` before the first.
+
+        It compares the column itself, so Spark can skip files by it.
+        """
+        if self == ALL_DAYS:
+            return F.lit(True)
+        start, stop = (datetime.combine(day, time(from_hour)) for day in (self.first, self.last + ONE_DAY))
+        earliest, end = (F.lit(each.isoformat()).cast("timestamp_ntz") for each in (start - lead, stop))
+        return (local_time >= earliest) & (local_time < end)
+
     def clip(self, first: Column, last: Column) -> tuple[Column, Column]:
         """Narrow a span of days to this range. The ends cross if nothing is left of it."""
         earliest, latest = self._bounds()
@@ -65,6 +77,24 @@ class DayRange:
 ALL_DAYS = DayRange(date.min, date.max)
 
 
+def on_utc_dates(days: Iterable[date], condition: Callable[[datetime, datetime], Column]) -> Column:
+    """Whether ``condition(start, stop)`` holds for any stretch of consecutive UTC dates among ``days``."""
+
+    def any_of(conditions: list[Column]) -> Column:
+        # Halving keeps the expression shallow.
+        half = len(conditions) // 2
+        return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
+
+    midnights = sorted({datetime.combine(day, time(), UTC) for day in days})
+    stretches = (list(own) for _, own in groupby(enumerate(midnights), lambda each: each[1].toordinal() - each[0]))
+    return any_of([condition(own[0][1], own[-1][1] + ONE_DAY) for own in stretches] or [F.lit(False)])
+
+
+def within_utc_dates(instant: Column, days: Iterable[date]) -> Column:
+    """Filter condition for a timestamp column, by which Spark can skip the files of other days."""
+    return on_utc_dates(days, lambda start, stop: (instant >= start) & (instant < stop))
+
+
 def instant_of(micros: int | None) -> datetime | None:
     """A UTC time. Collecting a timestamp directly would give it in the machine's zone, unmarked."""
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)

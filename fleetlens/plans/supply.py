@@ -6,6 +6,7 @@ Minutes are summed as whole numbers and divided last, so results do not depend o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fleetlens.functions import times
 from fleetlens.functions.predicates import is_delivered
 from fleetlens.functions.text import without_prefix
 from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.joins import lookup
 from fleetlens.periods import DayRange
 from fleetlens.plans.fleets import hour_grid, with_fleet
 
@@ -89,8 +91,30 @@ def classify_roster(roster: DataFrame) -> DataFrame:
 
     Monthly salaries and placeholders are left out. ``problem`` says why another row cannot be used.
     """
+    return _classified(roster.where(~_is_unplanned()))
+
+
+def account_for_shifts(roster: DataFrame, comparison: DataFrame) -> DataFrame:
+    """Each planned shift's ``outcome``, and whom the comparison of ERP and roster has under its salary id.
+
+    The outcome is ``accepted``, ``rejected`` or, for monthly staff and placeholders, ``skipped``. Where several
+    people share a salary id, each column shows its smallest value.
+    """
+    outcome = F.when(_is_unplanned(), "skipped").when(F.col("problem").isNull(), "accepted").otherwise("rejected")
+    person = ("erp_id_in_erp", "fullname_in_roster", "fleetname_in_roster")
+    by_salary_id = comparison.groupBy(F.col("salary_id").alias("salary_identifier"))
+    people = by_salary_id.agg(*(F.min(name).alias(name) for name in person))
+    judged = _classified(roster).select(*roster.columns, outcome.alias("outcome"))
+    return lookup(judged, people, "salary_identifier", how="left")
+
+
+def _is_unplanned() -> Column:
+    is_monthly = F.col("salary_type") == rules.SALARY_MONTHLY
+    return (F.col("employee_group").isin(*rules.UNPLANNED_GROUPS) | is_monthly).eqNullSafe(True)
+
+
+def _classified(roster: DataFrame) -> DataFrame:
     group, salary = F.col("employee_group"), F.col("salary_type")
-    skipped = group.isin(*rules.UNPLANNED_GROUPS) | (salary == rules.SALARY_MONTHLY)
     leaders_fleet = without_prefix(group, rules.LEADER_GROUP_PREFIX)
     fleet = F.coalesce(without_prefix(group, rules.DRIVER_GROUP_PREFIX), leaders_fleet)
     driver_class = (
@@ -103,8 +127,7 @@ def classify_roster(roster: DataFrame) -> DataFrame:
         .when(driver_class.isNull(), "unknown_salary_type")
         .when(F.col("start_date").isNull() | F.col("end_date").isNull(), "missing_time")
     )
-    classes = {"fleet": fleet, "driver_class": driver_class, "problem": problem}
-    return roster.where(~skipped.eqNullSafe(True)).withColumns(classes)
+    return roster.withColumns({"fleet": fleet, "driver_class": driver_class, "problem": problem})
 
 
 def hourly_planned_drivers(roster: DataFrame, days: DayRange, exact: bool = False) -> DataFrame:
@@ -115,11 +138,13 @@ def hourly_planned_drivers(roster: DataFrame, days: DayRange, exact: bool = Fals
     """
     planned = classify_roster(roster).where(F.col("problem").isNull())
     start, end = F.col("start_date"), F.col("end_date")
+    lead = timedelta(hours=rules.LONGEST_SHIFT_HOURS)
+    near = planned.where(days.holds_local(start, rules.DAY_START_HOUR, lead))
     if exact:
-        pieces = overlap_minutes(planned, start, end, "fleet", "driver_class")
+        pieces = overlap_minutes(near, start, end, "fleet", "driver_class")
     else:
         day = start.cast("date").alias("gastronomic_day")
-        pieces = planned.select("fleet", "driver_class", day, F.inline(times.shift_hours(start, end)))
+        pieces = near.select("fleet", "driver_class", day, F.inline(times.shift_hours(start, end)))
     key = ["gastronomic_day", "hour", "fleet"]
     minutes = pieces.groupBy(key).agg(
         *(F.sum(F.when(F.col("driver_class") == name, F.col("minutes"))).alias(name) for name in DRIVER_CLASSES)

@@ -1,13 +1,16 @@
-"""Control totals by which operators check a night's loads."""
+"""Control totals by which operators check a night's loads, and what the loads changed in closed months."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.predicates import is_delivered
-from fleetlens.functions.times import business_day
+from fleetlens.functions.predicates import is_delivered, is_test_order
+from fleetlens.functions.times import business_day, utc_date
 from fleetlens.operators.columns import union_by_name
+from fleetlens.plans.restaurants import MONEY
 from fleetlens.rules import REASON_TEST
 
 
@@ -26,6 +29,56 @@ def control_totals(deliveries: DataFrame, shifts: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.count("*").alias("shifts"), F.count_if(F.isnull("off_shift_timestamp")).alias("open_shifts"))
     )
-    both = union_by_name([of_deliveries, of_shifts])
-    counts = both.drop(*key).columns
-    return both.groupBy(key).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    return _side_by_side([of_deliveries, of_shifts], key)
+
+
+def daily_totals(
+    deliveries: DataFrame, hourly: DataFrame, shifts: DataFrame, controller_events: DataFrame, driver_events: DataFrame
+) -> DataFrame:
+    """What each table holds for every day with a delivery, a shift or an event. Events are dated in UTC."""
+
+    def per_day(rows: DataFrame, day: Column, **measures: Column) -> DataFrame:
+        return rows.groupBy(day.alias("day")).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+    day, rows, is_open = F.col("gastronomic_day"), F.count("*"), F.isnull("off_shift_timestamp")
+    parts = [
+        per_day(deliveries, day, deliveries=rows),
+        per_day(hourly, day, hourly_created=F.sum("deliveries_created"), hourly_done=F.sum("total_deliveries_done")),
+        per_day(shifts, business_day(F.col("on_shift_timestamp")), shifts=rows, open_shifts=F.count_if(is_open)),
+        per_day(controller_events, utc_date(F.col("event_timestamp")), controller_events=rows),
+        per_day(driver_events, utc_date(F.col("created_at")), driver_events=rows),
+    ]
+    return _side_by_side(parts, ["day"]).where("deliveries + shifts + controller_events + driver_events > 0")
+
+
+def adjustments(before: DataFrame, after: DataFrame, closing_date: date) -> DataFrame:
+    """The drivers and restaurants whose months up to before ``closing_date`` differ between two states of deliveries.
+
+    A restaurant is invoiced for the totals of all its orders, and a driver paid for the metres of the real ones
+    delivered. Amounts are summed exactly, in hundredths. A delivery that moved shows on both sides.
+    """
+    day, key = F.col("gastronomic_day"), ["party_kind", "party", "month_start"]
+
+    def claim(kind: str, party: str, value: str, counts: Column) -> Column:
+        values = (F.lit(kind), F.col(party), F.col(value).try_cast(MONEY), counts)
+        return F.struct(*(value.alias(name) for value, name in zip(values, ("party_kind", "party", "value", "counts"))))
+
+    claims = F.array(
+        claim("restaurant", "restaurant_uuid", "total", F.lit(True)),
+        claim("driver", "driver_username", "distance_to_customer", is_delivered() & ~is_test_order()),
+    )
+
+    def monthly(deliveries: DataFrame, side: str) -> DataFrame:
+        closed = deliveries.where(day < closing_date).select(F.trunc(day, "month").alias(key[2]), F.inline(claims))
+        measures = F.count("*").alias(f"deliveries_{side}"), F.sum("value").alias(f"amount_{side}")
+        return closed.where("counts").groupBy(key).agg(*measures)
+
+    both = _side_by_side([monthly(before, "before"), monthly(after, "after")], key)
+    changed = both.where("deliveries_before != deliveries_after OR amount_before != amount_after")
+    return changed.select(*key, "deliveries_before", "deliveries_after", "amount_before", "amount_after")
+
+
+def _side_by_side(parts: list[DataFrame], key: list[str]) -> DataFrame:
+    """The measures of all parts for every key that any has, zero where a part has none."""
+    stacked = union_by_name(parts)
+    return stacked.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in stacked.drop(*key).columns))

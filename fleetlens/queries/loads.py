@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.jobs import loads, nightly
+from fleetlens.jobs.run import Run
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import deliveries, feeds
 from fleetlens.queries import sql_terms as sql
@@ -35,13 +36,44 @@ DELIVERY_LOAD_SQL = f"""
 
 
 def delivery_legacy_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored deliveries, test orders flagged, in the 57 columns that the oldest dashboards read."""
-    return deliveries.legacy_view(deliveries.delivery_facts(*read_tables(spark, data_dir, "deliveries", "fleets")))
+    """The deliveries after all landed reports are loaded, in the 57 columns that the oldest dashboards read."""
+    return loads.view_deliveries(_after_delivery_load(spark, data_dir), "legacy").rows
 
 
-DELIVERY_LEGACY_VIEW_SQL = f"""
-    SELECT * REPLACE ({sql.FLAGGED_STATUS})
-    FROM (SELECT {", ".join(list(DELIVERY_COLUMNS)[:57])} FROM deliveries)"""
+_LOADED_DELIVERIES = f"(SELECT * RENAME (fleet_backend_name AS fleet) FROM ({DELIVERY_LOAD_SQL}))"
+
+DELIVERY_LEGACY_VIEW_SQL = f"SELECT {', '.join(list(DELIVERY_COLUMNS)[:57])} FROM {_LOADED_DELIVERIES}"
+
+
+def closed_month_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drivers and restaurants whose months before March the landed reports changed, with both figures."""
+    return nightly.list_adjustments(_after_delivery_load(spark, data_dir), closing_date=date(2016, 3, 1)).rows
+
+
+CLOSED_MONTH_ADJUSTMENTS_SQL = f"""
+    WITH closed AS (
+        SELECT *, date_trunc('month', gastronomic_day)::DATE AS month_start
+        FROM (SELECT *, false AS loaded FROM deliveries
+              UNION ALL BY NAME SELECT *, true AS loaded FROM {_LOADED_DELIVERIES})
+        WHERE gastronomic_day < '2016-03-01'),
+    claims AS (
+        SELECT *, {sql.finite("figure")}::VARCHAR::DECIMAL(38, 2) AS amount FROM (
+            SELECT 'restaurant' AS party_kind, restaurant_uuid AS party, month_start, loaded, total AS figure
+            FROM closed
+            UNION ALL
+            SELECT 'driver', driver_username, month_start, loaded, distance_to_customer
+            FROM closed WHERE {sql.DELIVERED} AND NOT {sql.TEST_ORDER}))
+    SELECT party_kind, party, month_start,
+           count(*) FILTER (NOT loaded) AS deliveries_before, count(*) FILTER (loaded) AS deliveries_after,
+           coalesce(sum(amount) FILTER (NOT loaded), 0) AS amount_before,
+           coalesce(sum(amount) FILTER (loaded), 0) AS amount_after
+    FROM claims GROUP BY ALL HAVING deliveries_before <> deliveries_after OR amount_before <> amount_after"""
+
+
+def _after_delivery_load(spark: SparkSession, data_dir: str) -> Run:
+    run = trial_run(spark, data_dir)
+    loads.load_deliveries(run, ALL_DAYS)
+    return run
 
 
 def shift_load(spark: SparkSession, data_dir: str) -> DataFrame:

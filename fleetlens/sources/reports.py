@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.parsing import parse
 from fleetlens.functions.text import null_if_empty, strip
+from fleetlens.operators.columns import with_null_columns
 from fleetlens.operators.costly import spread, with_computed_once
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
 
@@ -103,6 +104,11 @@ def refused(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNotNull()).select(*place, "problem", "content")
 
 
+def with_fetch_order(rows: DataFrame) -> DataFrame:
+    """Give rows that came from no report a place in fetch order: null, which is before all others."""
+    return with_null_columns(rows, dict(zip(FETCH_ORDER, ("timestamp", "bigint", "int"))))
+
+
 def read_response_files(spark: SparkSession, path: str, endpoint: str, fleet_uuid: str | None = None) -> DataFrame:
     """Present downloaded CSV or JSON files as landed responses, fetched when they were last modified."""
     return spark.read.text(path, wholetext=True).select(

@@ -9,23 +9,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import business_day, business_hour_start
+from fleetlens.functions.times import business_hour_start
 from fleetlens.periods import DayRange
-from fleetlens.rules import TRIAL_FLEETS
-from fleetlens.sources.reports import DELIVERY_REPORT, SHIFT_REPORT
+from fleetlens.rules import DAY_START_HOUR, TRIAL_FLEETS
+from fleetlens.sources.reports import DELIVERY_REPORT, SHIFT_REPORT, ReportLayout
 from fleetlens.storage import materialize
 
 SLICE_KEY = ["endpoint", "fleet_uuid", "slice_start"]
 
-# Takes the due slices and returns responses in the shape of the landed ones.
+# Takes the due slices and returns responses in the shape of the landed ones, any number for each.
 SliceSource = Callable[[DataFrame], DataFrame]
 
 
-def slice_day() -> Column:
-    """The day that a response's slice was requested for."""
-    start = F.col("slice_start")
-    hourly = F.col("endpoint") == DELIVERY_REPORT.endpoint
-    return F.when(hourly, business_day(start)).otherwise(start.cast("date"))
+def is_slice_of(layout: ReportLayout, days: DayRange) -> Column:
+    """Whether a response of the layout's endpoint was requested for one of the days."""
+    return days.holds_local(F.col("slice_start"), DAY_START_HOUR if layout == DELIVERY_REPORT else 0)
 
 
 def due_slices(fleets: DataFrame, days: DayRange, skipped_fleets: Sequence[str] = TRIAL_FLEETS) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from fleetlens.jobs import feeds
+from fleetlens.sinks.tables import Table
 from tests.comparing import tuples
 from tests.samples import RUN_AT, event, event_page, point, response, utc
 
@@ -43,15 +45,38 @@ def test_an_earlier_start_loads_the_events_passed_over_before(make_run):
     assert tuples(reloaded, "uuid", "route_uuid") == [("old", "r1")]
 
 
-def test_a_load_stopped_between_batches_goes_on_where_it_was(make_run, monkeypatch):
+def test_a_page_that_lands_a_week_late_is_loaded_once_and_bad_pages_are_quarantined_once(make_run):
+    landed = [event_page(5, event("prompt", "openDetails", "2016-03-01")), response(6, "event_page", {"error": "no"})]
+    feeds.load_events(make_run(backend_responses=landed), "controller")
+    other_copy = event("prompt", "acceptRoute", "2016-03-01")
+    landed.append(event_page(1, event("late", "openDetails", "2016-02-20"), other_copy))
+    for days, added in ((7, 1), (8, 0)):
+        run = make_run(RUN_AT + timedelta(days), backend_responses=landed)
+        outcome = feeds.load_events(run, "controller")
+        assert outcome.figures["batches"][0]["rows"] == added
+    assert tuples(outcome.rows, "uuid") == [("late",), ("prompt",)]
+    assert run.warehouse.history("quarantine/controller_events").read().count() == 1
+    assert feeds.load_events(run, "driver").rows.isEmpty()
+
+
+def test_a_stopped_load_goes_on_and_writes_all_its_batches_at_once(make_run, monkeypatch):
     run = make_run(audit_events=[event(f"e{day}", "openDetails", f"2016-02-0{day}") for day in range(1, 6)])
-    appends = iter([feeds.append_batch])
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(feeds, "append_batch", lambda *arguments: next(appends)(*arguments))
-        feeds.load_events(run, "controller", "stored", target="clicks", batch_size=2)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(feeds, "append_batch", Mock(side_effect=ConnectionError))
+        feeds.load_events(run, "controller", "stored", target="clicks")
+    written, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda table, rows: written.append(table.spec.name) or append(table, rows))
     outcome = feeds.load_events(run, "controller", "stored", target="clicks", batch_size=2)
-    assert [batch["rows"] for batch in outcome.figures["batches"]] == [2, 1]
+    assert [(batch["rows"], batch["last_time"].day) for batch in outcome.figures["batches"]] == [(2, 2), (2, 4), (1, 5)]
     assert tuples(outcome.rows, "uuid") == [(f"e{day}",) for day in range(1, 6)]
+    assert written.count("clicks") == 1
+
+
+def test_the_gps_export_takes_in_a_point_that_lands_late(make_run):
+    points = [point("early", utc("2016-01-01 10:00")), point("newest", utc("2016-01-08 10:00"))]
+    feeds.export_tracking_points(make_run(tracking_points=points))
+    run = make_run(tracking_points=[*points, point("late", utc("2016-01-01 09:59:59"))])
+    assert [feeds.export_tracking_points(run).figures["batches"][0]["rows"] for _ in range(2)] == [1, 0]
 
 
 def test_the_gps_export_resumes_without_repeating_points(make_run):

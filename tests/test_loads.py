@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import cli
-from fleetlens.jobs import layout, loads, nightly, rollups
+from fleetlens.jobs import fetching, layout, loads, nightly, rollups
 from fleetlens.jobs.run import BadInput
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import demand, supply
-from fleetlens.plans.deliveries import legacy_view, wide_view
+from fleetlens.plans.deliveries import wide_view
 from fleetlens.sinks.tables import Table
+from fleetlens.sources import slices
 from tests.comparing import assert_same_rows, tuples
-from tests.samples import FLEETS, RUN_AT, delivery, delivery_report, local, response, shift, shift_report
+from tests.samples import FLEETS, RUN_AT, delivery, delivery_report, event, local, response, shift, shift_report
 
 NEXT_NIGHT = RUN_AT + timedelta(days=1)
 MARCH_1 = DayRange(date(2016, 3, 1), date(2016, 3, 1))
@@ -50,7 +52,8 @@ def test_delivery_load_merges_flags_and_quarantines(make_run):
         ]
         assert quarantined(run, "deliveries") == ["failed", "missing_delivery_uuid"]
     assert run.deliveries().count() == 3
-    assert (len(wide_view(outcome.rows).columns), len(legacy_view(outcome.rows).columns)) == (62, 57)
+    views = [loads.view_deliveries(run, shape).rows for shape in ("wide", "legacy")]
+    assert [(len(view.columns), view.count()) for view in views] == [(62, 3), (57, 3)]
 
 
 def test_shift_load_defaults_to_two_days_and_follows_the_fleet_dimension(make_run):
@@ -94,7 +97,7 @@ def test_rollups_follow_late_reports_across_stops(make_run, monkeypatch):
         delivery("moves", "2016-01-12 10:00"),
         delivery("revised", "2016-02-02 10:00", fleet="south", last_delivery_status="cancelled"),
         delivery("after_a_pause", "2016-03-05 10:00", fleet="south"),
-        fetched_at=NEXT_NIGHT - timedelta(hours=1),
+        fetched_at=RUN_AT - timedelta(weeks=1),
     )
     run = make_run(NEXT_NIGHT, backend_responses=[loaded_before, late])
     untouched_day = Path(run.table(layout.DELIVERIES).path, "gastronomic_day=2016-01-20")
@@ -114,6 +117,70 @@ def test_rollups_follow_late_reports_across_stops(make_run, monkeypatch):
     assert set(untouched_day.iterdir()) == untouched_files
 
 
+def test_an_older_report_never_undoes_a_newer_one(make_run):
+    closed = shift_report(2, shift("ada", "2016-03-01 10:00", "2016-03-01 12:00"))
+    still_open = shift_report(1, shift("ada", "2016-03-01 10:00", None), shift("bo", "2016-03-01 10:00", None))
+    loads.catch_up_shifts(make_run(backend_responses=[closed]))
+    outcome = loads.catch_up_shifts(make_run(NEXT_NIGHT, backend_responses=[closed, still_open]))
+    assert tuples(outcome.rows, "driver_username", "off_shift_timestamp", "action") == [
+        ("ada", local("2016-03-01 12:00"), "kept"),
+        ("bo", None, "inserted"),
+    ]
+
+
+def test_an_update_with_nothing_new_changes_nothing(make_run):
+    tables = {
+        "deliveries": [delivery("a", "2016-03-01 10:00"), delivery("b", "2016-03-01 10:00", fleet=None)],
+        "audit_events": [event("e", "acceptRoute", "2016-03-03 12:00")],
+        "backend_responses": [shift_report(1, shift("ada", "2016-03-02 07:00", None)), response(2, "shift_report", "")],
+    }
+    nightly.update_warehouse(make_run(**tables))
+    run = make_run(NEXT_NIGHT, **tables)
+    before = set(Path(run.warehouse.root).rglob("*.parquet"))
+    totals = nightly.update_warehouse(run).rows
+    assert {path.parts[-3] for path in before ^ set(Path(run.warehouse.root).rglob("*.parquet"))} == {"daily_totals"}
+    daily = [(date(2016, 3, 1), 2, 1, 1, 1, 1, 0, 0), (date(2016, 3, 3), 0, 0, 0, 0, 0, 0, 1)]
+    assert tuples(totals) == [(at.date(), *day) for at in (RUN_AT, NEXT_NIGHT) for day in daily]
+
+
+def test_fetched_reports_land_once_are_retried_and_can_be_loaded(make_run, tmp_path):
+    def fetch(endpoint, fleet_uuid, slice_start):
+        return 200, (tmp_path / f"{endpoint}-{fleet_uuid}.csv").read_text()
+
+    def publish(fleet_uuid, driver):
+        body = shift_report(0, shift(driver, "2016-03-01 10:00", None))["body"]
+        (tmp_path / f"shift_report-{fleet_uuid}.csv").write_text(body)
+
+    publish("f-north", "ada")
+    for source in (slices.fetched_by(fetch, RUN_AT, connections=2), pytest.fail):
+        assert fetching.fetch_reports(make_run(), source, MARCH_1).figures == {"fetched": 1, "failed": 50}
+    publish("f-south", "bo")
+    run = make_run(NEXT_NIGHT)
+    retried = fetching.fetch_reports(run, slices.fetched_by(fetch, NEXT_NIGHT, connections=2), MARCH_1, retry=True)
+    assert retried.figures == {"fetched": 1, "failed": 49}
+    run = fetching.with_landed_responses(run)
+    assert run.sources["backend_responses"].count() == 51 + 50
+    assert tuples(loads.load_shifts(run, MARCH_1).rows, "driver_username") == [("ada",), ("bo",)]
+
+
+def test_only_changes_to_closed_months_are_adjustments(make_run):
+    def order(uuid, created, **fields):
+        return delivery(uuid, f"2016-{created} 10:00", **{"total": 1.005, "distance_to_customer": 900.0, **fields})
+
+    unchanged = order("same", "01-10", restaurant_uuid="r")
+    reported = [unchanged, order("moved", "02-10", driver_username=""), order("open", "03-01")]
+    run = make_run(
+        deliveries=[unchanged, order("moved", "02-10", total=float("nan"), restaurant_uuid="")],
+        backend_responses=[delivery_report(1, *reported)],
+    )
+    loads.load_deliveries(run, ALL_DAYS)
+    assert tuples(nightly.list_adjustments(run, date(2016, 3, 1)).rows) == [
+        ("driver", "", date(2016, 2, 1), 0, 1, 0, 900),
+        ("driver", "ada", date(2016, 2, 1), 1, 0, 900, 0),
+        ("restaurant", "", date(2016, 2, 1), 1, 1, 0, Decimal("1.01")),
+    ]
+
+
 def test_unknown_nightly_jobs_are_refused(make_run):
     with pytest.raises(ValueError, match="payroll"):
         nightly.run_nightly(make_run(), ["payroll"])
@@ -158,6 +225,7 @@ def test_active_drivers_are_upserted_for_six_days_by_default(make_run):
     table = rollups.build_active_drivers(make_run(NEXT_NIGHT, backend_responses=[open_shift, closed])).rows
     assert table.count() == 2 * 7 * 24
     assert tuples(table.where("total_active_drivers > 0"), "hour", "total_active_drivers") == [(6, 0.5), (7, 0.25)]
+    assert quarantined(run, "hourly_active_drivers") == ["missing_driver_username"]
 
 
 @pytest.mark.parametrize(("exact", "day_of_hour_8"), [(False, 1), (True, 2)])
