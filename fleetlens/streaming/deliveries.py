@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.jobs import whereabouts
 from fleetlens.jobs.layout import by_month
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.columns import no_rows
@@ -12,12 +13,14 @@ from fleetlens.operators.merge import last_per_key
 from fleetlens.plans.deliveries import delivery_records
 from fleetlens.plans.demand import busy_hours
 from fleetlens.schemas import DELIVERY_COLUMNS, SOURCE_SCHEMAS
+from fleetlens.sinks.keyed import by_key
 from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources.reports import FETCH_ORDER, accepted
 from fleetlens.storage import scratch_tables
 from fleetlens.streaming.runner import consume
 
 LIVE_DELIVERIES = TableSpec("live/deliveries", ("delivery_uuid",), "gastronomic_day")
+LIVE_WHEREABOUTS = by_key("live/keys/deliveries", "delivery_uuid")
 LIVE_HOURS = by_month("live/hourly_deliveries", ("fleet_backend_name", "actual_datetime"), "gastronomic_day")
 
 
@@ -26,7 +29,7 @@ def stream_hourly_deliveries(run: Run, files_per_batch: int | None = None, every
 
     Stored rows remember their place in fetch order, so an older report that arrives late changes nothing.
     """
-    deliveries, hours = run.table(LIVE_DELIVERIES), run.table(LIVE_HOURS)
+    deliveries, places, hours = map(run.table, (LIVE_DELIVERIES, LIVE_WHEREABOUTS, LIVE_HOURS))
 
     def latest(records: DataFrame) -> DataFrame:
         return last_per_key(records, ["delivery_uuid"], FETCH_ORDER).select(*DELIVERY_COLUMNS, *FETCH_ORDER)
@@ -35,12 +38,12 @@ def stream_hourly_deliveries(run: Run, files_per_batch: int | None = None, every
         with scratch_tables(run.spark) as keep:
             current = keep(latest(accepted(delivery_records(responses, run.sources["fleets"]))))
             # A corrected creation time moves a delivery, so the day it leaves is touched too.
-            days = deliveries.partitions_of(current) | deliveries.partitions_holding(current)
+            days = deliveries.partitions_of(current) | whereabouts.enter(places, deliveries, current)
             if deliveries.exists():
                 stored, ids = deliveries.read(days), current.select("delivery_uuid")
                 revised = latest(current.unionByName(stored.join(ids, "delivery_uuid", "left_semi")))
                 current = revised.unionByName(stored.join(ids, "delivery_uuid", "left_anti"))
-            # The counts go first: once the deliveries are swapped, a replay no longer sees the day one left.
+            # The counts go first, as they read the files that the swap replaces.
             hours.replace_where(busy_hours(current), F.col("gastronomic_day").cast("string").isin(days))
             deliveries.replace_partitions(current, days)
 

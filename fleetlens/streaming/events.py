@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import SECOND, utc_date, utc_hour_start
-from fleetlens.jobs.layout import by_utc_date
+from fleetlens.jobs import whereabouts
+from fleetlens.jobs.layout import WHEREABOUTS, by_utc_date
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.columns import no_rows, union_by_name
 from fleetlens.operators.joins import lookup
 from fleetlens.plans import events
 from fleetlens.rules import ASSIGN_DELIVERY, ASSIGN_TO_DRIVER
 from fleetlens.session import concurrently
+from fleetlens.sinks.keyed import by_key
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.storage import scratch_tables
-from fleetlens.streaming.runner import consume, read_spans
+from fleetlens.streaming.runner import consume, read_spans, stretches
 
 ROUTED_EVENTS = {
     "controller_events": by_utc_date("live/controller_events", ("uuid",), "created_at"),
     "driver_events": by_utc_date("live/driver_events", ("uuid",), "created_at"),
     "rejected": TableSpec("quarantine/live_events", ("uuid",)),
 }
+COPIED_WHEREABOUTS = by_key("live/keys/stored_deliveries", "delivery_uuid")
 COUNTED_EVENTS = by_utc_date("live/counted_events", ("event_uuid",), "hour_start")
 EVENT_COUNTS = TableSpec(
     "live/event_counts", partition_by="month", derive=lambda: F.trunc(utc_date(F.col("hour_start")), "month")
@@ -52,16 +55,20 @@ def stream_event_split(run: Run, files_per_batch: int | None = None, every_secon
 def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seconds: int | None = None) -> Outcome:
     """Keep the number of controller events per UTC hour, fleet and event name.
 
-    Every hour that a batch touches is counted again from the events seen so far.
+    Every hour that a batch touches is counted again from the events seen so far. Fleets are looked up in the
+    whereabouts that the loads maintain or, while there are none, in a narrow copy made when the stream starts.
     """
     feed = run.sources.stream("audit_events", files_per_batch)
     seen, counts = run.table(COUNTED_EVENTS), run.table(EVENT_COUNTS)
+    maintained, copied = Table(run.spark, run.warehouse.root, WHEREABOUTS), run.table(COPIED_WHEREABOUTS)
+    if not maintained.note("opened"):
+        copied.replace(whereabouts.sightings(run.deliveries()))
 
     def placed(batch: DataFrame) -> DataFrame:
         clicks = events.controller_clicks(batch.where(F.col("event_timestamp").isNotNull()))
-        # Narrowing the deliveries first lets a small batch be broadcast instead of shuffling them all.
-        named = batch.select(events.subject("delivery").alias("delivery_uuid")).distinct()
-        return clicks.join(run.deliveries().join(named, "delivery_uuid", "left_semi"), "delivery_uuid", "left").select(
+        named = batch.select(events.subject("delivery").alias("delivery_uuid"))
+        fleets = whereabouts.fleets_of(maintained if maintained.note("opened") else copied, named)
+        return clicks.join(fleets, "delivery_uuid", "left").select(
             "event_uuid", utc_hour_start(F.col("event_timestamp")).alias("hour_start"), "fleet", "event"
         )
 
@@ -95,7 +102,6 @@ def stream_assignment_matches(
     feed = run.sources.stream("audit_events", files_per_batch)
     seen, matches = run.table(ASSIGNMENT_CLICKS), run.table(ASSIGNMENT_MATCHES)
     window = within_seconds * SECOND
-    clicked = F.unix_micros("event_timestamp")
 
     def assignments(batch: DataFrame) -> DataFrame:
         relevant = batch.where(F.col("event").isin(ASSIGN_DELIVERY, ASSIGN_TO_DRIVER))
@@ -107,10 +113,12 @@ def stream_assignment_matches(
             arrived = keep(assignments(batch))
             new = seen.unseen(arrived)
             # A click affects requests up to one window before it, whose answers come up to one window later.
-            spans = arrived.groupBy("delivery_uuid").agg(
-                F.timestamp_micros(F.min(clicked) - window).alias("since"),
-                F.max("event_timestamp").alias("last_request"),
-                F.timestamp_micros(F.max(clicked) + window).alias("until"),
+            clicked = stretches(arrived, ["delivery_uuid"], "event_timestamp", "event_timestamp", 2 * within_seconds)
+            spans = keep(clicked).select(
+                "delivery_uuid",
+                F.timestamp_micros(F.unix_micros("since") - window).alias("since"),
+                F.col("until").alias("last_request"),
+                F.timestamp_micros(F.unix_micros("until") + window).alias("until"),
             )
             last_needed = F.when(F.col("event") == ASSIGN_DELIVERY, F.col("last_request")).otherwise(F.col("until"))
             needed = F.col("event_timestamp").between(F.col("since"), last_needed)

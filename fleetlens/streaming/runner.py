@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import utc_date
 from fleetlens.jobs.run import Run
+from fleetlens.operators.intervals import merge_intervals
 from fleetlens.sinks.tables import Table
 
 
@@ -29,6 +31,17 @@ def consume(
         query.stop()
 
 
+def stretches(rows: DataFrame, keys: Sequence[str], start: str, end: str, reach_seconds: int) -> DataFrame:
+    """Per key, spans from ``since`` to ``until`` around the rows' times, further apart than the reach.
+
+    Times within hours of each other share a span, so a key has few. A wrong clock gets one of its own, and
+    the days between are left alone.
+    """
+    intervals = rows.select(*keys, F.col(start).alias("start"), F.col(end).alias("end"))
+    merged = merge_intervals(intervals, keys, timedelta(hours=12, seconds=reach_seconds))
+    return merged.withColumnsRenamed({"start": "since", "end": "until"})
+
+
 def days_of_spans(spans: DataFrame) -> set[str]:
     """The UTC dates that some span from ``since`` to ``until`` touches."""
     ends = spans.select(utc_date(F.col("since")).alias("since"), utc_date(F.col("until")).alias("until")).distinct()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections import deque
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,13 @@ from fleetlens.jobs.feeds import append_batch
 from fleetlens.jobs.layout import by_utc_date
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.joins import join_groups
-from fleetlens.periods import instant_of
+from fleetlens.operators.merge import without_copies
+from fleetlens.periods import on_utc_dates
 from fleetlens.plans import tracks
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
-from fleetlens.storage import scratch_tables
-from fleetlens.streaming.runner import consume, days_of_spans, read_spans
+from fleetlens.storage import Keep, scratch_tables
+from fleetlens.streaming.runner import consume, days_of_spans, read_spans, stretches
 
 TRACKING_POINTS = by_utc_date("tracking_points", ("uuid",), "datetime")
 LAST_POSITIONS = TableSpec("live/last_positions", ("driver",))
@@ -26,6 +28,8 @@ SIGNALS = by_utc_date("live/signals", ("uuid",), "datetime")
 SESSIONS = by_utc_date("live/tracking_sessions", ("driver", "device", "session_start"), "session_start")
 
 _PHONE = ["driver", "device"]
+# The log has the figures of every batch. A stream that runs for months returns only the last ones.
+_REPORTED_BATCHES = 1000
 
 
 def load_tracking_points(
@@ -35,15 +39,15 @@ def load_tracking_points(
     table = run.table(TRACKING_POINTS)
     feed = run.sources.stream("tracking_points", files_per_batch)
     points = feed.where(F.col("datetime").between(start, stop)).drop("location")
-    batches = []
+    batches = deque(maxlen=_REPORTED_BATCHES)
 
     def apply(batch: DataFrame) -> None:
-        batches.append(append_batch(table, table.unseen(batch), F.col("datetime"), has_copies=True))
+        batches.append(append_batch(table, without_copies(table.unseen(batch)), F.col("datetime")))
 
     table.create(points.schema)
     # Each span has a checkpoint of its own: files already read for one may hold points of another.
     consume(run, f"tracking_points/{start.timestamp()}-{stop.timestamp()}", points, apply, every_seconds)
-    return run.outcome(table.spec.name, table.read(), batches=batches)
+    return run.outcome(table.spec.name, table.read(), batches=list(batches))
 
 
 def stream_last_position(run: Run, files_per_batch: int | None = None, every_seconds: int | None = None) -> Outcome:
@@ -64,7 +68,7 @@ def stream_tracking_sessions(
 ) -> Outcome:
     """Keep each phone's sessions, which end where it was silent for more than ``gap_seconds``.
 
-    A batch cuts anew, for each of its phones, the stretch of time that its points and the sessions they
+    A batch cuts anew, for each of its phones, the stretches of time that its points and the sessions they
     touch cover. A late point thus extends a session or joins two.
     """
     feed = run.sources.stream("tracking_points", files_per_batch)
@@ -78,7 +82,7 @@ def stream_tracking_sessions(
             if not sessions.has_files():
                 recut = partial(sessions.append, tracks.signal_sessions(arrived, gap))
             else:
-                spans = keep(_spans_to_recut(arrived, sessions.read(), gap_seconds))
+                spans = _spans_to_recut(arrived, sessions.read(), gap_seconds, keep)
                 known = _within(read_spans(heard, spans), spans, "datetime").unionByName(new)
                 recut = partial(_exchange_sessions, sessions, spans, tracks.signal_sessions(known, gap))
             concurrently(run.spark, lambda: heard.append(new), recut)
@@ -89,21 +93,16 @@ def stream_tracking_sessions(
     return run.outcome(sessions.spec.name, sessions.read())
 
 
-def _spans_to_recut(arrived: DataFrame, sessions: DataFrame, gap_seconds: int) -> DataFrame:
-    """Per phone, ``since`` and ``until`` around its new points and all stored sessions within a gap of them."""
-
-    def hull(spans: DataFrame) -> DataFrame:
-        return spans.groupBy(_PHONE).agg(F.min("since").alias("since"), F.max("until").alias("until"))
-
-    points = hull(arrived.withColumns({"since": F.col("datetime"), "until": F.col("datetime")}))
-    apart = F.greatest(
-        F.unix_micros("since") - F.unix_micros("session_end"), F.unix_micros("session_start") - F.unix_micros("until")
-    )
-    # As a literal, the earliest time lets the scan skip the files of sessions that ended long before.
-    earliest = arrived.agg(F.unix_micros(F.min("datetime")) - gap_seconds * SECOND).first()[0]
-    recent = sessions.where(F.col("session_end") >= F.lit(instant_of(earliest)))
-    touched = join_groups(recent, points, _PHONE, apart <= gap_seconds * SECOND)
-    return hull(points.union(touched.select(*_PHONE, "session_start", "session_end")))
+def _spans_to_recut(arrived: DataFrame, sessions: DataFrame, gap_seconds: int, keep: Keep) -> DataFrame:
+    """Per phone, spans around its new points and all stored sessions within a gap of them."""
+    points = keep(stretches(arrived, _PHONE, "datetime", "datetime", gap_seconds))
+    start, end, gap = F.col("session_start"), F.col("session_end"), timedelta(seconds=gap_seconds)
+    # As literals, the days let the scan skip the files of all other sessions.
+    days = map(date.fromisoformat, days_of_spans(points))
+    near = sessions.where(on_utc_dates(days, lambda first, stop: (end >= first - gap) & (start <= stop + gap)))
+    apart = F.greatest(F.unix_micros("since") - F.unix_micros(end), F.unix_micros(start) - F.unix_micros("until"))
+    touched = join_groups(near, points, _PHONE, apart <= gap_seconds * SECOND, how="left_semi")
+    return keep(stretches(points.union(touched.select(*_PHONE, start, end)), _PHONE, "since", "until", gap_seconds))
 
 
 def _within(rows: DataFrame, spans: DataFrame, time: str, how: str = "left_semi") -> DataFrame:

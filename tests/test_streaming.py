@@ -164,3 +164,18 @@ def test_a_late_answer_joins_the_earlier_answers_of_a_request_on_the_day_before(
     landing.add("audit_events", [event("late", "assignToDriver", "2016-01-31 00:03")])
     matches = tuples(events.stream_assignment_matches(run).rows, "request_uuid", "answer_uuid")
     assert matches == [("long_before", None), ("request", "late"), ("request", "prompt")]
+
+
+@pytest.mark.parametrize("name", ["sessions", "matches"])
+def test_a_wrong_clock_leaves_the_days_between_untouched(run, landing, name):
+    job, feed, sql = STREAMS[name]
+
+    def record(time):
+        return point(time, utc(time)) if name == "sessions" else event(time, "assignDelivery", time)
+
+    landing.add(feed, [record("2016-01-10 12:00")])
+    job(run)
+    between = set(Path(run.warehouse.root).glob("live/*/day=2016-01-10/*.parquet"))
+    landing.add(feed, [record("1970-01-01 12:00"), record("2016-01-20 12:00")])
+    assert_same_rows(job(run).rows, run_sql(landing.folder, sql))
+    assert between and all(file.exists() for file in between)
