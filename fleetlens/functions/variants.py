@@ -6,19 +6,27 @@ A variant cast converts between JSON types, turning ``false`` into ``0`` or ``'f
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DECIMAL = "decimal(38,9)"
 
+_END_MARK = "nothing follows the first value"
+
 
 def json_object(text: Column, data_type: str) -> Column:
     """Parse text that is exactly one JSON object into a struct or map; anything else gives null.
 
-    The parser stops after the first value. Wrapping the text in a list makes it notice what follows.
+    The parser stops after the first value, so the text is put in a list whose next element must be a mark. Of a
+    repeated key the last value counts; Spark allows that only by a setting of the session, which this turns on.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.try_variant_get(wrapped, "$[0]", data_type)
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def unwrap(wrapped: Column) -> Column:
+        is_alone = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
+        return F.when(is_alone, F.try_variant_get(wrapped, "$[0]", data_type))
+
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))), unwrap)[0]
 
 
 def json_text(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from string import Formatter
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from fleetlens.operators.columns import detect_timestamps
 from fleetlens.sources.catalog import Sources
 
+# Literals, quoted names and comments are matched whole, so that braces inside them name no table.
+_TOKEN = re.compile(
+    r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\{(?P<table>\w+)\}""", re.DOTALL
+)
+
 
 def run_stored_query(sources: Sources, text: str, **parameters: Any) -> DataFrame:
     """Run SQL over the sources and type the result's time columns by their names.
@@ -18,5 +23,7 @@ def run_stored_query(sources: Sources, text: str, **parameters: Any) -> DataFram
     ``IDENTIFIER(:name)``. Spark binds the parameters, so a value can never change the query, and a
     missing one is an error.
     """
-    tables = {name: sources[name] for _, name, _, _ in Formatter().parse(text) if name}
+    tables = {name: sources[name] for token in _TOKEN.finditer(text) if (name := token["table"])}
+    if tables:
+        text = _TOKEN.sub(lambda token: token[0] if token["table"] else re.sub("[{}]", r"\g<0>\g<0>", token[0]), text)
     return detect_timestamps(sources.spark.sql(text, args=parameters, **tables))
