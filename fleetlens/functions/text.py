@@ -101,6 +101,12 @@ def slug(text: Column) -> Column:
     return F.coalesce(null_if_empty(hyphenated), F.lit("unnamed"))
 
 
+def shortened(text: Column, most: int) -> Column:
+    """Text of at most ``most`` characters. A longer one is cut and ends in a hash, so different ones stay so."""
+    suffix = F.concat(F.lit("-"), F.sha2(text, 256).substr(1, 16))
+    return F.when(F.length(text) > most, F.concat(text.substr(1, most - 17), suffix)).otherwise(text)
+
+
 def name_key(name: Column) -> Column:
     """A person's name without case, accents, punctuation or word order; null if no word is left."""
     words = F.regexp_extract_all(fold(name), F.lit("[a-z]+"), 0)

@@ -10,8 +10,8 @@ from fleetlens.jobs.run import Outcome, Run
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import statements
 from fleetlens.plans.statements import Blueprint, DocumentFormat
-from fleetlens.sinks.documents import LONGEST_FILE_NAME, write_documents
-from fleetlens.storage import materialize
+from fleetlens.sinks.documents import write_documents
+from fleetlens.storage import materialize, scratch_tables
 
 
 def produce_statements(
@@ -21,32 +21,36 @@ def produce_statements(
     restaurant: str | None = None,
     document_format: DocumentFormat = "html",
     folder: str | None = None,
-    returning: Literal["lines", "documents"] = "lines",
+    returning: Literal["lines", "filed_lines", "documents"] = "lines",
 ) -> Outcome:
     """Write a period's statements (default: the last half-month), for all restaurants or for one.
 
     ``ALL_DAYS`` gives a statement for every half-month there is. A rerun overwrites its documents. Statements
-    whose paths clash or are too long are not written, but listed in the quarantine.
+    whose paths clash are not written, but listed in the quarantine. ``filed_lines`` have their statement's path.
     """
     days = days or DayRange.last_half_month(run.today)
     if days != ALL_DAYS and days.last > run.today:
         raise ValueError(f"The period ends in the future, on {days.last}")
     folder = folder or f"{run.warehouse.root}/documents"
 
-    queried = blueprint.query(run.current_sources())
+    queried = blueprint.query(run.current_sources(), days)
     blueprint = blueprint.fitted_to(queried)
-    rows = statements.assign_periods(queried, blueprint, days, half_monthly=days == ALL_DAYS)
-    # Clashes are found among all restaurants, so that a single statement cannot overwrite another's either.
-    index = statements.statement_index(rows, blueprint, document_format)
-    if restaurant is not None:
-        rows, index = (each.where(F.col(blueprint.split_by) == restaurant) for each in (rows, index))
-    lines = materialize(statements.statement_lines(rows, index, blueprint))
+    dated = statements.assign_periods(queried, blueprint, days, half_monthly=days == ALL_DAYS)
+    with scratch_tables(run.spark) as keep:
+        rows = keep(statements.printed_rows(dated, blueprint))
+        # Clashes are found among all restaurants, so that a single statement cannot overwrite another's either.
+        index = materialize(statements.statement_index(rows, blueprint, document_format))
+        if restaurant is not None:
+            rows, index = (each.where(F.col(blueprint.split_by) == restaurant) for each in (rows, index))
+        lines = materialize(statements.statement_lines(rows, index, blueprint))
     parts = statements.document_parts(lines, index, blueprint, document_format)
 
-    too_long = F.length(F.substring_index("path", "/", -1)) > LONGEST_FILE_NAME
-    problem = F.when(F.col("clash"), "path_clash").when(too_long, "name_too_long")
-    unwritten = index.withColumn("problem", problem).where(problem.isNotNull())
-    writable = parts.where(problem.isNull())
-    written = run.with_quarantine(blueprint.name, unwritten, lambda: write_documents(writable, folder))
-    result = lines if returning == "lines" else statements.whole_documents(parts)
+    clashing = index.where("clash").withColumn("problem", F.lit("path_clash"))
+    written = run.with_quarantine(blueprint.name, clashing, lambda: write_documents(parts.where("NOT clash"), folder))
+    if returning == "documents":
+        result = statements.whole_documents(parts)
+    elif returning == "filed_lines":
+        result = lines.join(index.select(*blueprint.statement_key, "path", "clash"), blueprint.statement_key)
+    else:
+        result = lines
     return run.outcome(blueprint.name, result, folder=folder, documents=written)

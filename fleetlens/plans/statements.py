@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import format_km
 from fleetlens.functions.predicates import is_delivered
-from fleetlens.functions.text import escape_html, slug
+from fleetlens.functions.text import escape_html, shortened, slug
 from fleetlens.functions.times import format_day, format_time, half_month
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import nulls_last, with_row_number
@@ -20,37 +21,44 @@ from fleetlens.periods import DayRange
 from fleetlens.plans.deliveries import delivery_facts
 from fleetlens.sources.catalog import Sources
 from fleetlens.sources.stored_query import run_stored_query
-from fleetlens.storage import materialize
 
 DocumentFormat = Literal["html", "csv"]
 
 # Lines are rendered in parts of this size, so that many tasks share a very long statement.
 LINES_PER_PART = 500
+# The longest name of a file or folder that common file systems accept.
+LONGEST_FILE_NAME = 255
 
 
 @dataclass(frozen=True)
 class Blueprint:
     """A kind of statement.
 
-    ``query`` gives the rows, each identified by ``line_id`` and dated by ``day``. ``split_by`` names whose statement
-    a row is on, and ``group_by`` the folder it is filed in. ``columns`` gives the printed columns in order; one
-    without an entry in ``titles`` is titled after its name.
+    ``query`` gives the rows of a period, each identified by ``line_id`` and dated by ``day``. ``split_by`` names whose
+    statement a row is on, and ``group_by`` the folder it is filed in. ``columns`` gives the printed columns in order;
+    one without an entry in ``titles`` is titled after its name.
     """
 
     name: str
-    query: Callable[[Sources], DataFrame]
+    query: Callable[[Sources, DayRange], DataFrame]
     columns: Callable[[], Mapping[str, Column]] | None = None
     titles: Mapping[str, str] = field(default_factory=dict)
-    line_id: str = "delivery_uuid"
-    day: str = "gastronomic_day"
+    line_id: str | None = "delivery_uuid"
+    day: str | None = "gastronomic_day"
     split_by: str = "restaurant_name"
     group_by: str = "fleet_city"
     order_by: Sequence[str] = ("gastronomic_day", "start_route_timestamp")
 
     @classmethod
-    def from_sql(cls, name: str, text: str) -> Blueprint:
-        """A statement that prints the columns of a stored query."""
-        return cls(name, lambda sources: run_stored_query(sources, text), order_by=(cls.day,))
+    def from_sql(cls, name: str, text: str, **options: str | Sequence[str]) -> Blueprint:
+        """Print the columns of a stored query, which may use ``:period_start`` and ``:period_stop``."""
+
+        def query(sources: Sources, days: DayRange) -> DataFrame:
+            # PySpark cannot bind a date as early as ``date.min``.
+            first = max(days.first, date(1000, 1, 1))
+            return run_stored_query(sources, text, period_start=first, period_stop=days.last)
+
+        return cls(name, query, **{"order_by": (), **options})
 
     @property
     def statement_key(self) -> list[str]:
@@ -58,23 +66,33 @@ class Blueprint:
 
     @property
     def line_order(self) -> list[str]:
-        return [name for name in self.order_by if name not in (self.split_by, self.line_id)] + [self.line_id]
+        return [name for name in dict.fromkeys([*self.order_by, self.line_id]) if name not in (self.split_by, None)]
 
     def title(self, column: str) -> str:
         return self.titles.get(column, column.replace("_", " ").capitalize())
 
     def fitted_to(self, rows: DataFrame) -> Blueprint:
-        """Check the blueprint against its query's rows. Without ``columns``, it prints all of their other ones."""
-        if absent := sorted({self.day, self.split_by, self.group_by, *self.line_order} - set(rows.columns)):
+        """Check the blueprint against its query's rows.
+
+        Without ``columns``, it prints all of their other ones, and needs neither a day nor a line id: the query is
+        then trusted to keep to the period, and the remaining columns break ties in the order.
+        """
+        fitted = self
+        if self.columns is None:
+            day, line_id = (name if name in rows.columns else None for name in (self.day, self.line_id))
+            others = [name for name in rows.columns if name not in (line_id, self.group_by, *self.statement_key)]
+            order = [*self.order_by, day, *([] if line_id else [*others, self.group_by])]
+            printed = {name: F.col(name) for name in others}
+            fitted = replace(self, columns=printed.copy, day=day, line_id=line_id, order_by=list(filter(None, order)))
+        if absent := sorted({fitted.day, self.split_by, self.group_by, *fitted.line_order} - {None, *rows.columns}):
             raise ValueError(f"The query of {self.name} lacks the columns {', '.join(absent)}")
         if self.split_by == self.group_by:
             raise ValueError(f"Statements cannot be both split and grouped by {self.split_by}")
-        others = rows.drop(self.line_id, self.split_by, self.group_by).columns
-        return replace(self, columns=self.columns or (lambda: {name: F.col(name) for name in others}))
+        return fitted
 
 
-def _all_deliveries(sources: Sources) -> DataFrame:
-    return delivery_facts(sources["deliveries"], sources["fleets"])
+def _all_deliveries(sources: Sources, days: DayRange) -> DataFrame:
+    return delivery_facts(sources["deliveries"].where(days.holds(F.col("gastronomic_day"))), sources["fleets"])
 
 
 def _delivered_label() -> Column:
@@ -83,7 +101,7 @@ def _delivered_label() -> Column:
 
 RESTAURANT_DELIVERIES = Blueprint(
     name="restaurant_deliveries",
-    query=lambda sources: _all_deliveries(sources).where(F.col("fleet_country_code") == "UK"),
+    query=lambda sources, days: _all_deliveries(sources, days).where(F.col("fleet_country_code") == "UK"),
     columns=lambda: {
         "gastronomic_day": F.col("gastronomic_day"),
         "delivered": _delivered_label(),
@@ -112,16 +130,26 @@ BLUEPRINTS = {blueprint.name: blueprint for blueprint in (RESTAURANT_DELIVERIES,
 
 def assign_periods(rows: DataFrame, blueprint: Blueprint, days: DayRange, half_monthly: bool) -> DataFrame:
     """The named rows within ``days``, with the bounds of their period: ``days`` itself, or its half-months."""
-    day = F.col(blueprint.day)
+    if blueprint.day is None and half_monthly:
+        raise ValueError(f"The query of {blueprint.name} has no day by which to tell half-months apart")
+    day = F.col(blueprint.day) if blueprint.day else F.lit(days.first)
     start, stop = days.clip(*half_month(day)) if half_monthly else (F.lit(days.first), F.lit(days.last))
     named = rows.where(days.holds(day) & (F.col(blueprint.split_by).cast("string") != ""))
     return named.withColumns({"period_start": start, "period_stop": stop})
 
 
+def printed_rows(rows: DataFrame, blueprint: Blueprint) -> DataFrame:
+    """Just what the statements need of the rows, with the printed columns in the struct ``printed``."""
+    printed = F.struct(*(value.alias(name) for name, value in blueprint.columns().items()))
+    needed = dict.fromkeys([*blueprint.statement_key, blueprint.group_by, *blueprint.line_order])
+    return rows.select(*needed, printed.alias("printed"))
+
+
 def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFormat = "html") -> DataFrame:
     """One row per statement with the group of its first line, its ``line_count`` and its ``path``.
 
-    Different names can have the same slug. ``clash`` marks statements that would overwrite each other.
+    Different names can have the same slug. ``clash`` marks statements that would overwrite each other. A
+    slug that is too long for a file name is cut and ends in a hash.
     """
     statements = rows.groupBy(blueprint.statement_key).agg(
         F.min_by(blueprint.group_by, nulls_last(blueprint.line_order)).alias(blueprint.group_by),
@@ -130,20 +158,23 @@ def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFo
     name = F.col("name_slug")
     file_name = F.concat_ws("_", name, F.lit("from"), "period_start", F.lit("to"), "period_stop")
     path = F.concat_ws("/", F.lit(blueprint.name), "group_slug", name, F.concat(file_name, F.lit(f".{extension}")))
-    slugs = {"name_slug": slug(F.col(blueprint.split_by)), "group_slug": slug(F.col(blueprint.group_by))}
-    filed = materialize(statements.withColumns(slugs).select(*statements.columns, path.alias("path")))
+    room = LONGEST_FILE_NAME - len(f"_from_YYYY-MM-DD_to_YYYY-MM-DD.{extension}")
+    slugs = {
+        "name_slug": shortened(slug(F.col(blueprint.split_by)), room),
+        "group_slug": shortened(slug(F.col(blueprint.group_by)), LONGEST_FILE_NAME),
+    }
+    filed = statements.withColumns(slugs).select(*statements.columns, path.alias("path"))
     clashes = filed.groupBy("path").agg((F.count("*") > 1).alias("clash"))
     return lookup(filed, clashes, "path")
 
 
 def statement_lines(rows: DataFrame, index: DataFrame, blueprint: Blueprint) -> DataFrame:
-    """The numbered, formatted lines of the statements in ``index``."""
+    """The numbered, formatted lines of the statements in ``index``, from their :func:`printed_rows`."""
     key, columns = blueprint.statement_key, blueprint.columns()
-    printed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    narrow = rows.select(*key, *blueprint.line_order, printed.alias("printed"))
-    leading = [*key, "line_no", blueprint.line_id, blueprint.group_by]
+    leading = [name for name in (*key, "line_no", blueprint.line_id, blueprint.group_by) if name]
     return (
-        with_row_number(narrow, key, blueprint.line_order, "line_no")
+        with_row_number(rows, key, blueprint.line_order, "line_no")
+        .drop(blueprint.group_by)
         .join(index.select(*key, blueprint.group_by), key)
         .select(*leading, *(f"printed.{name}" for name in columns if name not in leading))
     )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime, time
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.jobs.statements import produce_statements
-from fleetlens.periods import ALL_DAYS
+from fleetlens.periods import ALL_DAYS, ONE_DAY, DayRange
 from fleetlens.plans import restaurants
-from fleetlens.plans.statements import RESTAURANT_DELIVERIES, RESTAURANT_PICKUPS
+from fleetlens.plans.statements import RESTAURANT_DELIVERIES, RESTAURANT_PICKUPS, Blueprint
 from fleetlens.queries import sql_terms as sql
 from fleetlens.queries.trial import STORED_AT, trial_run
 from fleetlens.sources.catalog import Sources, read_tables
@@ -64,6 +66,42 @@ def statement_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return produce_statements(run, RESTAURANT_DELIVERIES, ALL_DAYS, returning="documents").rows
 
 
+def sql_blueprint_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each fleet's report on its drivers, produced from an SQL file on the morning after two periods."""
+    text = resources.files(__package__).joinpath("fleet_drivers.sql").read_text(encoding="utf-8")
+    blueprint = Blueprint.from_sql("fleet_drivers", text, split_by="fleet", order_by=("deliveries", "driver_username"))
+    run = trial_run(spark, data_dir)
+
+    def produce(first: date, last: date) -> DataFrame:
+        morning = replace(run, at=datetime.combine(last + ONE_DAY, time(9), UTC))
+        return produce_statements(morning, blueprint, DayRange(first, last), None, "csv", returning="filed_lines").rows
+
+    lines = produce(date(2015, 12, 1), date(2016, 1, 15)).union(produce(date(2016, 1, 16), date(2016, 2, 29)))
+    report = ("period_start", "period_stop", "fleet", "fleet_city")
+    return lines.select(*report, *lines.drop(*report).columns)
+
+
+def _slug(text: str) -> str:
+    hyphenated = f"regexp_replace(lower(strip_accents({text})), '[^a-z0-9]+', '-', 'g')"
+    return f"coalesce(nullif(trim({hyphenated}, '-'), ''), 'unnamed')"
+
+
+FLEET_DRIVER_REPORTS_SQL = f"""
+    WITH periods(period_start, period_stop) AS (
+        VALUES (DATE '2015-12-01', DATE '2016-01-15'), (DATE '2016-01-16', DATE '2016-02-29')),
+    lines AS (
+        SELECT period_start, period_stop, fleet, city AS fleet_city, driver_username, count(*) AS deliveries,
+               count(*) FILTER ({sql.DELIVERED}) AS delivered,
+               printf('fleet_drivers/%s/%s/%s_from_%s_to_%s.csv', {_slug("city")}, {_slug("fleet")}, {_slug("fleet")},
+                      period_start, period_stop) AS path
+        FROM deliveries JOIN periods ON gastronomic_day BETWEEN period_start AND period_stop
+        LEFT JOIN fleets ON backend_name = fleet WHERE fleet <> '' GROUP BY ALL)
+    SELECT period_start, period_stop, fleet, fleet_city,
+           row_number() OVER (PARTITION BY period_start, fleet ORDER BY deliveries, driver_username) AS line_no,
+           driver_username, deliveries, delivered, path, count(DISTINCT fleet) OVER (PARTITION BY path) > 1 AS clash
+    FROM lines"""
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's order totals per month, for the header of its invoice."""
     return restaurants.invoice_totals(*read_tables(spark, data_dir, "deliveries"))

@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame
 
 from fleetlens.storage import Folder
 
-# The longest file name that common file systems accept.
-LONGEST_FILE_NAME = 255
-
 
 def write_documents(parts: DataFrame, folder: str) -> int:
     """Write text parts ``(path, part_no, text)`` to their paths under a shared folder; return the file count.

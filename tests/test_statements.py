@@ -11,10 +11,10 @@ import pytest
 from fleetlens import cli
 from fleetlens.jobs.statements import produce_statements
 from fleetlens.periods import DayRange
-from fleetlens.plans.statements import LINES_PER_PART, RESTAURANT_DELIVERIES, RESTAURANT_PICKUPS
+from fleetlens.plans.statements import LINES_PER_PART, RESTAURANT_DELIVERIES, RESTAURANT_PICKUPS, Blueprint
 from fleetlens.queries import statements as queries
 from tests.comparing import records, run_sql, tuples
-from tests.samples import delivery, local
+from tests.samples import FLEETS, delivery, local
 
 
 def written(outcome):
@@ -44,9 +44,9 @@ def test_documents_hold_exactly_the_statements_lines(spark, data_root):
         assert re.fullmatch(rf"restaurant_deliveries/[a-z0-9-]+/([a-z0-9-]+)/\1_{period}\.html", each["path"])
 
 
-def test_clashing_and_overlong_names_are_reported_and_not_written(make_run):
+def test_clashing_names_are_reported_and_not_written(make_run):
     # The markup in a name is made up for the test.
-    names = ["<b>Fish & Co</b>", "Café", "cafe", "x" * 300, "", None]
+    names = ["<b>Fish & Co</b>", "Café", "cafe", "", None]
     orders = [delivery(str(n), "2016-02-20 10:00", restaurant_name=name) for n, name in enumerate(names)]
     run = make_run(deliveries=orders)
     [(path, document)] = written(produce_statements(run)).items()
@@ -55,10 +55,19 @@ def test_clashing_and_overlong_names_are_reported_and_not_written(make_run):
     titles = ["Gastronomic day", "Delivered", "Pickup day", "Pickup time", "Customer address", "Air distance"]
     assert re.findall("<th>(.*?)</th>", document) == titles
     problems = tuples(run.warehouse.history("quarantine/restaurant_deliveries").read(), "problem")
-    assert problems == [("name_too_long",), ("path_clash",), ("path_clash",)]
+    assert problems == [("path_clash",), ("path_clash",)]
     assert produce_statements(run, restaurant="cafe").figures["documents"] == 0
 
 
+def test_overlong_names_are_shortened_and_stay_apart(make_run):
+    names = ["x" * 220, "x" * 221, "x" * 300]
+    orders = [delivery(name, "2016-02-20 10:00", restaurant_name=name) for name in names]
+    run = make_run(deliveries=orders, fleets=[{**FLEETS[0], "city": "y" * 256}])
+    outcome = produce_statements(run, returning="documents")
+    assert written(outcome) == dict(tuples(outcome.rows, "path", "content"))
+    assert [f"/{names[0]}/" in path for path in sorted(written(outcome))] == [False, False, True]
+
+
 def test_a_long_statement_keeps_its_order_and_a_rerun_overwrites_it(make_run):
     count = 2 * LINES_PER_PART
     orders = [delivery(f"{n:04}", "2016-02-20 10:00", customer_raw_address=str(n)) for n in reversed(range(count))]
@@ -92,6 +101,16 @@ def test_an_analysts_sql_file_can_be_a_blueprint(make_run, tmp_path):
     assert table_cells(document) == [["2016-02-20", total] for total in ("3.0", "12.5", "")]
 
 
+def test_an_sql_blueprint_binds_the_period_and_needs_no_day_or_id(make_run):
+    text = """SELECT fleet, 'All' AS fleet_city, driver_username, count(*) AS rides FROM {deliveries}
+        WHERE gastronomic_day BETWEEN :period_start AND :period_stop GROUP BY ALL"""
+    rides = [("02-15", "ada"), ("02-16", None), ("02-20", "bo"), ("02-29", "cy"), ("02-29", "cy")]
+    orders = [delivery(str(n), f"2016-{day} 10:00", driver_username=name) for n, (day, name) in enumerate(rides)]
+    blueprint = Blueprint.from_sql("rides", text, split_by="fleet", order_by=["rides"])
+    [document] = written(produce_statements(make_run(deliveries=orders), blueprint)).values()
+    assert table_cells(document) == [["bo", "1"], ["", "1"], ["cy", "2"]]
+
+
 def test_future_periods_and_unknown_columns_are_refused(make_run):
     with pytest.raises(ValueError, match="future"):
         produce_statements(make_run(), days=DayRange(date(2016, 3, 1), date(2016, 3, 15)))
