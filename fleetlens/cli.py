@@ -13,23 +13,42 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
+from pkgutil import resolve_name
 from typing import Any
 
-from fleetlens.jobs import database, directories, erp, feeds, loads, nightly, people, predictions, rollups, statements
+from fleetlens.jobs import (
+    database,
+    directories,
+    erp,
+    feeds,
+    fetching,
+    loads,
+    nightly,
+    people,
+    planner,
+    predictions,
+    rollups,
+    statements,
+)
 from fleetlens.jobs.run import BadInput, Outcome, Run
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans.statements import BLUEPRINTS, Blueprint
 from fleetlens.session import build_session
 from fleetlens.sinks.warehouse import Warehouse
 from fleetlens.sources.catalog import Sources
+from fleetlens.sources.slices import SliceSource, fetched_by
 from fleetlens.streaming import deliveries as delivery_streams
 from fleetlens.streaming import events as event_streams
 from fleetlens.streaming import tracks as track_streams
 
 JOBS: tuple[Callable[..., Outcome], ...] = (
+    fetching.fetch_reports,
+    nightly.update_warehouse,
     nightly.run_nightly,
+    nightly.list_adjustments,
     loads.load_deliveries,
     loads.load_shifts,
+    loads.view_deliveries,
     loads.validate_reports,
     loads.check_slices,
     rollups.build_hourly_deliveries,
@@ -43,10 +62,12 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     erp.mirror_model,
     erp.mirror_all_models,
     people.run_payroll,
+    people.sync_drivers,
     people.sync_backend,
     people.sync_roster,
     people.list_missing_in_erp,
     people.extract_drivers,
+    planner.import_planner_files,
     directories.export_fleets,
     directories.export_fleet_members,
     directories.export_drivers,
@@ -98,6 +119,16 @@ def blueprint(text: str) -> Blueprint:
     return replace(chosen, **{key: value.split("+") if key == "order_by" else value for key, value in changes.items()})
 
 
+def fetcher(text: str) -> SliceSource:
+    """The source that calls ``MODULE:FUNCTION`` for every slice, now."""
+    return fetched_by(resolve_name(text), datetime.now(UTC))
+
+
+def line_end(text: str) -> str:
+    """The characters of ``crlf`` or ``lf``."""
+    return text.replace("cr", "\r").replace("lf", "\n")
+
+
 # How each parameter is read. A parameter without an entry can be set from Python only.
 OPTIONS: dict[str, dict[str, Any]] = {
     "days": {"type": day_range, "help": "FIRST..LAST, one day, or 'all'"},
@@ -113,7 +144,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "stop": {"type": instant},
     "since": {"type": instant},
     "until": {"type": instant},
-    "batch_size": {"type": int, "help": "events per commit"},
+    "batch_size": {"type": int, "help": "events per reported batch"},
     "model": {"help": "an ERP model, such as res.partner"},
     "filters": {"type": json.loads, "help": 'JSON, such as [["active", "=", true]]'},
     "mode": {"choices": ("replace", "append")},
@@ -131,6 +162,14 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "table": {"help": "name of the table to read"},
     "url": {"help": "JDBC address of the database"},
     "split_by": {"help": "a numeric, date or timestamp column"},
+    "fetcher": {"type": fetcher, "help": "MODULE:FUNCTION that gives a status and a body for a slice"},
+    "retry": {"action": "store_true", "help": "request only the slices that failed or are missing"},
+    "shape": {"choices": ("legacy", "wide")},
+    "shifts_file": {"help": "the planner's export of shifts"},
+    "employees_file": {"help": "the planner's export of employees"},
+    "separator": {"help": "the character between fields"},
+    "line_end": {"type": line_end, "help": "crlf or lf"},
+    "closing_date": {"type": date.fromisoformat, "help": "the first day that is not paid or invoiced yet"},
     "first_day": {"type": date.fromisoformat},
     "score_from": {"type": date.fromisoformat},
     "within_seconds": {"type": int},
@@ -146,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--sources", required=True, help="folder of the source tables")
     common.add_argument("--warehouse", required=True, help="folder that the jobs maintain")
     common.add_argument("--at", type=instant, help="run time, UTC unless it has an offset (default: now)")
+    common.add_argument("--fetched", action="store_true", help="read the responses that fetch-reports has landed")
     common.add_argument("--landed-since", type=instant, help="ignore backend responses fetched earlier")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     common.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
@@ -173,10 +213,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("fleetlens").setLevel(logging.INFO)
 
     spark = build_session(args.local)
-    sources = Sources(spark, args.sources)
+    run = Run(Sources(spark, args.sources), Warehouse(spark, args.warehouse), args.at or datetime.now(UTC))
+    if args.fetched:
+        run = fetching.with_landed_responses(run)
     if args.landed_since:
-        sources = sources.landed_since(args.landed_since)
-    run = Run(sources, Warehouse(spark, args.warehouse), args.at or datetime.now(UTC))
+        run = replace(run, sources=run.sources.landed_since(args.landed_since))
     try:
         outcome = args.job(run, **{name: value for name, value in vars(args).items() if name in OPTIONS})
     except BadInput as error:

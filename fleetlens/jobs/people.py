@@ -16,6 +16,10 @@ from fleetlens.periods import DayRange
 from fleetlens.plans import payroll, people, reconciliation
 from fleetlens.rules import UK_COMPANY_ID
 from fleetlens.session import concurrently
+from fleetlens.storage import scratch_tables
+
+_BACKEND_TABLES = ("drivers", "app_users", "fleets")
+_COMPARISONS = ("driver_sync_backend", "driver_sync_roster")
 
 
 def run_payroll(run: Run, country: str, company: int, month: date, per_city: bool = False) -> Outcome:
@@ -39,24 +43,32 @@ def sync_backend(run: Run, company: int = UK_COMPANY_ID, offline: bool = False)
 
     Drivers without a fleet or login are listed in the history table ``orphan_drivers``.
     """
-    readers = {name: partial(run.sources.__getitem__, name) for name in ("drivers", "app_users", "fleets")}
-    erp, *tables = _extracts(run, _erp_reader(run, company) | readers, offline)
-    backend = people.backend_drivers(*tables)
-    paired = reconciliation.sync_with_backend(erp, backend)
-    outcome, _ = concurrently(
-        run.spark,
-        lambda: _publish(run, "driver_sync_backend", paired, {"erp": erp, "backend": backend}),
-        lambda: run.snapshot("orphan_drivers", people.orphan_drivers(*tables)),
-    )
-    return outcome
+    erp, *tables = _extracts(run, _erp_reader(run, company) | _table_readers(run, *_BACKEND_TABLES), offline)
+    with scratch_tables(run.spark) as keep:
+        sides = _compare_with_backend(run, erp, keep(people.linked_drivers(*tables)))
+        return _publish(run, "driver_sync_backend", {"erp_drivers": erp} | sides)
 
 
 def sync_roster(run: Run, company: int = UK_COMPANY_ID, offline: bool = False) -> Outcome:
     """Snapshot and export the comparison of a company's ERP drivers with the roster's, by salary id."""
-    reader = {"roster_drivers": lambda: people.roster_drivers(run.sources["roster_employees"])}
-    erp, roster = _extracts(run, _erp_reader(run, company) | reader, offline)
-    paired = reconciliation.sync_with_roster(erp, roster)
-    return _publish(run, "driver_sync_roster", paired, {"erp": erp, "roster": roster})
+    erp, roster = _extracts(run, _erp_reader(run, company) | _roster_reader(run), offline)
+    return _publish(run, "driver_sync_roster", {"erp_drivers": erp} | _compare_with_roster(run, erp, roster))
+
+
+def sync_drivers(run: Run, company: int = UK_COMPANY_ID, offline: bool = False) -> Outcome:
+    """Make both comparisons from one set of extracts, and profile every extract, orphan list and result.
+
+    A column that is suddenly empty or a table that shrank shows here before it leaves drivers unpaid.
+    """
+    readers = _erp_reader(run, company) | _roster_reader(run) | _table_readers(run, *_BACKEND_TABLES)
+    erp, roster, drivers, users, fleets = _extracts(run, readers, offline)
+    with scratch_tables(run.spark) as keep:
+        linked = keep(people.linked_drivers(drivers, users, fleets))
+        with_backend, with_roster = concurrently(
+            run.spark, partial(_compare_with_backend, run, erp, linked), partial(_compare_with_roster, run, erp, roster)
+        )
+        raw = people.raw_backend_tables(linked, users, fleets)
+        return _publish(run, "driver_sync", {"erp_drivers": erp} | raw | with_backend | with_roster)
 
 
 def list_missing_in_erp(run: Run) -> Outcome:
@@ -74,7 +86,7 @@ def list_missing_in_erp(run: Run) -> Outcome:
 
 def extract_drivers(run: Run, offline: bool = False) -> Outcome:
     """Save the backend's driver and fleet tables whole, and list drivers with their fleets from the copies."""
-    readers = {name: partial(run.sources.__getitem__, name) for name in ("drivers", "fleets")}
+    readers = _table_readers(run, "drivers", "fleets")
     return run.outcome("driver extract", people.drivers_with_fleets(*_extracts(run, readers, offline)))
 
 
@@ -83,18 +95,47 @@ def _erp_reader(run: Run, company: int) -> dict[str, Callable[[], DataFrame]]:
     return {f"erp_drivers_{company}": lambda: people.erp_drivers(run.sources["erp_records"], filters)}
 
 
+def _roster_reader(run: Run) -> dict[str, Callable[[], DataFrame]]:
+    return {"roster_drivers": lambda: people.roster_drivers(run.sources["roster_employees"])}
+
+
+def _table_readers(run: Run, *names: str) -> dict[str, Callable[[], DataFrame]]:
+    return {name: partial(run.sources.__getitem__, name) for name in names}
+
+
 def _extracts(run: Run, readers: Mapping[str, Callable[[], DataFrame]], offline: bool = False) -> list[DataFrame]:
     return concurrently(run.spark, *(partial(run.warehouse.extract, *each, offline) for each in readers.items()))
 
 
-def _publish(run: Run, name: str, paired: DataFrame, sides: Mapping[str, DataFrame]) -> Outcome:
-    """Keep the snapshot, export it, and keep the sizes and missing values of it and its sides."""
-    snapshot = run.snapshot(name, paired)
-    export, profile = concurrently(
+def _compare_with_backend(run: Run, erp: DataFrame, linked: DataFrame) -> dict[str, DataFrame]:
+    backend = people.backend_drivers(linked)
+    snapshot, _ = concurrently(
         run.spark,
-        lambda: run.warehouse.export_csv(name, snapshot),
-        lambda: run.snapshot(f"{name}_profile", missing_profile({**sides, "result": snapshot})).collect(),
+        lambda: run.snapshot("driver_sync_backend", reconciliation.sync_with_backend(erp, backend)),
+        lambda: run.snapshot("orphan_drivers", people.orphan_drivers(linked)),
+    )
+    return {"backend_drivers": backend, "driver_sync_backend": snapshot}
+
+
+def _compare_with_roster(run: Run, erp: DataFrame, roster: DataFrame) -> dict[str, DataFrame]:
+    snapshot = run.snapshot("driver_sync_roster", reconciliation.sync_with_roster(erp, roster))
+    return {"roster_drivers": roster, "driver_sync_roster": snapshot}
+
+
+def _publish(run: Run, name: str, tables: Mapping[str, DataFrame]) -> Outcome:
+    """Export the comparisons among the tables and keep the profile of all. The result is the table ``name`` or that."""
+    compared = [each for each in _COMPARISONS if each in tables]
+    profile, *exports = concurrently(
+        run.spark,
+        lambda: run.snapshot(f"{name}_profile", missing_profile(tables)),
+        *(partial(run.warehouse.export_csv, each, tables[each]) for each in compared),
+    )
+    nulls = profile.select("table_name", "column_name", "row_count", "null_count", "null_percent")
+    columns = nulls.collect()
+    return run.outcome(
+        name,
+        tables.get(name, nulls),
+        exports=dict(zip(compared, exports)),
+        row_counts={each.table_name: each.row_count for each in columns},
+        missing_values={f"{each.table_name}.{each.column_name}": each.null_count for each in columns},
     )
-    rows = {each.table_name: each.row_count for each in profile}
-    missing = {f"{each.table_name}.{each.column_name}": each.null_count for each in profile}
-    return run.outcome(name, snapshot, export=export, row_counts=rows, missing_values=missing)

@@ -58,37 +58,42 @@ def linked_drivers(drivers: DataFrame, users: DataFrame, fleets: DataFrame) -> D
     return with_login(decoded_drivers(drivers), users).join(homes, "fleet_uuid", "left")
 
 
-def backend_drivers(drivers: DataFrame, users: DataFrame, fleets: DataFrame) -> DataFrame:
-    """The backend's drivers that have a fleet and a login, under common column names and with true nulls."""
-    complete = F.col("login").isNotNull() & F.col("fleet").isNotNull()
-    known = (
-        linked_drivers(drivers, users, fleets)
-        .where(complete)
-        .select(
-            "driver_uuid",
-            "user_uuid",
-            F.col("login.username").alias("backend_username"),
-            sort_name(F.col("first_name"), F.col("last_name")).alias("fullname"),
-            spaced(F.col("fleet.backend_name")).alias("fleetname"),
-            "fleet.country_code",
-        )
+def backend_drivers(linked: DataFrame) -> DataFrame:
+    """The :func:`linked_drivers` that have a fleet and a login, under common column names and with true nulls."""
+    known = linked.where(F.col("login").isNotNull() & F.col("fleet").isNotNull()).select(
+        "driver_uuid",
+        "user_uuid",
+        F.col("login.username").alias("backend_username"),
+        sort_name(F.col("first_name"), F.col("last_name")).alias("fullname"),
+        spaced(F.col("fleet.backend_name")).alias("fleetname"),
+        "fleet.country_code",
     )
     return with_suffix(standardize_missing(known), "_in_backend")
 
 
-def orphan_drivers(drivers: DataFrame, users: DataFrame, fleets: DataFrame) -> DataFrame:
-    """One row per backend driver and broken link: ``no_fleet`` or ``no_user``."""
+def raw_backend_tables(linked: DataFrame, users: DataFrame, fleets: DataFrame) -> dict[str, DataFrame]:
+    """The backend's drivers, those with a broken link, their logins and the fleets, with all values as they are."""
+    name = sort_name(F.col("first_name"), F.col("last_name")).alias("fullname")
+    person = ["driver_uuid", "fleet_uuid", "user_uuid", name]
+    logins = users.select("uuid", "driver", "username").toDF("user_uuid", "driver_uuid", "backend_username")
+    return {
+        "drivers": linked.select(person),
+        "drivers_without_fleet": linked.where(F.isnull("fleet")).select(person),
+        "drivers_without_user": linked.where(F.isnull("login")).select(person),
+        "fleets": fleets.select("uuid", "backend_name", "country_code").toDF("fleet_uuid", "fleetname", "country_code"),
+        "users": logins.join(linked.select("user_uuid").distinct(), "user_uuid", "left_semi"),
+    }
+
+
+def orphan_drivers(linked: DataFrame) -> DataFrame:
+    """One row for each of the :func:`linked_drivers` and broken link: ``no_fleet`` or ``no_user``."""
     links = [
         F.struct(F.lit(problem).alias("problem"), F.col(key).alias("missing_uuid"), F.isnull(record).alias("broken"))
         for problem, key, record in (("no_fleet", "fleet_uuid", "fleet"), ("no_user", "user_uuid", "login"))
     ]
     name = sort_name(F.col("first_name"), F.col("last_name"))
-    return (
-        linked_drivers(drivers, users, fleets)
-        .select("driver_uuid", F.inline(F.array(*links)), name.alias("fullname"))
-        .where("broken")
-        .drop("broken")
-    )
+    both_links = linked.select("driver_uuid", F.inline(F.array(*links)), name.alias("fullname"))
+    return both_links.where("broken").drop("broken")
 
 
 def drivers_with_fleets(drivers: DataFrame, fleets: DataFrame) -> DataFrame:

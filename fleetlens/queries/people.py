@@ -19,6 +19,10 @@ DECODED_DRIVERS = f"""(
     FROM drivers d)"""
 
 
+def _linked_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.linked_drivers(*read_tables(spark, data_dir, "drivers", "app_users", "fleets"))
+
+
 def erp_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ERP's active UK drivers under common column names, with all spellings of missing made null."""
     return people.erp_drivers(*read_tables(spark, data_dir, "erp_records"))
@@ -37,7 +41,7 @@ ERP_DRIVERS_SQL = f"""
 
 def backend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backend's drivers with their fleet and login, ids decoded and names cleaned."""
-    return people.backend_drivers(*read_tables(spark, data_dir, "drivers", "app_users", "fleets"))
+    return people.backend_drivers(_linked_drivers(spark, data_dir))
 
 
 BACKEND_DRIVERS_SQL = f"""
@@ -74,7 +78,7 @@ _SAME_LOGIN = "backend_username_in_erp = backend_username_in_backend"
 
 def orphan_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backend drivers whose fleet or login does not exist."""
-    return people.orphan_drivers(*read_tables(spark, data_dir, "drivers", "app_users", "fleets"))
+    return people.orphan_drivers(_linked_drivers(spark, data_dir))
 
 
 ORPHAN_DRIVERS_SQL = f"""
@@ -108,6 +112,38 @@ DRIVER_SYNC_ROSTER_SQL = f"""
     FROM erp FULL JOIN roster ON salary_id_in_erp = salary_id_in_roster"""
 
 
+def driver_sync_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the nulls of every extract, orphan list and result of the whole driver reconciliation."""
+    return jobs.sync_drivers(trial_run(spark, data_dir)).rows
+
+
+_DRIVERS = f"SELECT driver_uuid, fleet_uuid, user_uuid, {_SORT_NAME} AS fullname FROM {DECODED_DRIVERS}"
+_SYNC_TABLES = {
+    "erp_drivers": ERP_DRIVERS_SQL,
+    "backend_drivers": BACKEND_DRIVERS_SQL,
+    "roster_drivers": ROSTER_DRIVERS_SQL,
+    "driver_sync_backend": DRIVER_SYNC_BACKEND_SQL,
+    "driver_sync_roster": DRIVER_SYNC_ROSTER_SQL,
+    "drivers": _DRIVERS,
+    "drivers_without_fleet": f"{_DRIVERS} ANTI JOIN fleets ON uuid = fleet_uuid",
+    "drivers_without_user": f"{_DRIVERS} ANTI JOIN app_users ON uuid = user_uuid",
+    "fleets": "SELECT uuid AS fleet_uuid, backend_name AS fleetname, country_code FROM fleets",
+    "users": f"""SELECT uuid AS user_uuid, driver AS driver_uuid, username AS backend_username FROM app_users
+        WHERE uuid IN (SELECT user_uuid FROM {DECODED_DRIVERS})""",
+}
+_SYNC_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, to_json(t) AS cells FROM ({query}) t" for name, query in _SYNC_TABLES.items()
+)
+
+DRIVER_SYNC_PROFILE_SQL = f"""
+    SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (cell = 'null') AS null_count,
+           (100 * null_count // row_count)::INT AS null_percent
+    FROM (
+        SELECT table_name, unnest(json_keys(cells)) AS column_name, unnest(json_extract(cells, '$.*'))::VARCHAR AS cell
+        FROM ({_SYNC_ROWS}))
+    GROUP BY table_name, column_name"""
+
+
 def reconcile_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person across ERP, backend and roster, with the ERP as the bridge."""
     sides = (side(spark, data_dir) for side in (erp_drivers, backend_drivers, roster_drivers))

@@ -28,13 +28,16 @@ def read_delimited(
     separator: str = ",",
     header: bool = True,
     line_end: str = "\n",
+    malformed: str | None = None,
 ) -> DataFrame:
     """Read delimited text under a schema, or as text under the given names or those of its header.
 
-    A malformed record is an error. Quoted fields may hold line breaks, so each file is read by one task; split a
-    large export into files.
+    A malformed record is an error, unless ``malformed`` names a further text column to hold it. Quoted fields may
+    hold line breaks, so each file is read by one task; split a large export into files.
     """
     if not isinstance(columns, str | StructType | None):
-        columns = ", ".join(f"`{name}` string" for name in columns)
+        columns = ", ".join(f"`{name}` string" for name in [*columns, malformed] if name)
     options = {**CSV_DIALECT, "sep": separator, "header": header, "lineSep": line_end}
+    if malformed:
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed}
     return spark.read.options(**options).csv(path, schema=columns)

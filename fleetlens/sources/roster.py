@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,34 @@ from pyspark.sql import functions as F
 from fleetlens.rules import GROUP_COLUMN_PREFIX
 from fleetlens.sources.delimited import read_delimited
 
+SHIFT_FILE_COLUMNS = ("salary_identifier", "start_date", "end_date", "employee_group", "salary_type")
+EMPLOYEE_FILE_COLUMNS = ("salary_identifier", "first_name", "last_name", "username", f"{GROUP_COLUMN_PREFIX}managers")
 
-def read_roster_export(spark: SparkSession, path: str, separator: str = ";", line_end: str = "\r\n") -> DataFrame:
+
+def read_roster_export(
+    spark: SparkSession, path: str, required: Collection[str] = (), separator: str = ";", line_end: str = "\r\n"
+) -> DataFrame:
     """The export of employees or of planned shifts, shaped like ``roster_employees`` or ``roster_shifts``.
 
-    ``Employee group: Managers`` becomes the wage column ``employee_group_managers``, and ``Employee Group (role)``
-    the text column ``employee_group``. A wage or a date that cannot be read is an error.
+    Columns are found by header: ``Employee group: Managers`` becomes the wage column ``employee_group_managers``,
+    and ``Employee Group (role)`` the text column ``employee_group``. Lacking a required one is an error. For a
+    record of the wrong width, or with a wage or date that cannot be read, ``problem`` says so and ``content``
+    holds it.
     """
-    export = read_delimited(spark, path, separator=separator, line_end=line_end)
-    named = export.toDF(*map(_column_name, export.columns))
-    types = {name: "double" for name in named.columns if name.startswith(GROUP_COLUMN_PREFIX)}
-    types |= {name: "timestamp_ntz" for name in named.columns if name.endswith("_date")}
-    return named.withColumns({name: F.col(name).cast(data_type) for name, data_type in types.items()})
+    dialect = {"separator": separator, "line_end": line_end}
+    names = list(map(_column_name, read_delimited(spark, path, **dialect).columns))
+    if absent := sorted(set(required) - set(names)):
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    types = {name: "double" for name in names if name.startswith(GROUP_COLUMN_PREFIX)}
+    types |= {name: "timestamp_ntz" for name in names if name.endswith("_date")}
+    typed = {name: F.col(name).try_cast(types.get(name, "string")) for name in names}
+
+    problem = F.when(F.col("_malformed").isNotNull(), "bad_width")
+    for name in types:
+        problem = problem.when(F.col(name).isNotNull() & typed[name].isNull(), f"unreadable_{name}")
+    content = F.when(problem.isNotNull(), F.coalesce("_malformed", F.to_json(F.struct(*names))))
+    records = read_delimited(spark, path, names, malformed="_malformed", **dialect)
+    return records.withColumns({**typed, "problem": problem, "content": content}).drop("_malformed")
 
 
 def _column_name(header: str) -> str:

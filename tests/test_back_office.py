@@ -8,8 +8,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from fleetlens.jobs import database, directories, erp, people
+from fleetlens.jobs import database, directories, erp, people, planner
 from fleetlens.jobs.run import BadInput
+from fleetlens.periods import DayRange
 from fleetlens.sources.catalog import Sources
 from tests.comparing import tuples
 from tests.samples import FLEETS, RUN_AT, delivery, erp_record, partner, response
@@ -50,6 +51,16 @@ def test_snapshots_of_a_model_take_in_a_new_field(make_run):
     assert tuples(history, "etl_timestamp", "a", "b") == [(RUN_AT, "x", None), (NEXT_NIGHT, "y", 2)]
 
 
+def test_a_history_survives_the_mirror_of_all_models(make_run):
+    dump = [erp_record(1, "bill", {"a": "char"}, {"a": "x"})]
+    erp.mirror_model(make_run(erp_records=dump), "bill", mode="append")
+    run = make_run(NEXT_NIGHT, erp_records=dump)
+    erp.mirror_all_models(run)
+    with pytest.raises(FileExistsError, match="layout"):
+        erp.mirror_model(run, "bill", target="erp_history/bill")
+    assert tuples(erp.mirror_model(run, "bill", mode="append").rows, "etl_timestamp") == [(RUN_AT,), (NEXT_NIGHT,)]
+
+
 def test_unknown_models_with_odd_names_are_mirrored_inside_the_warehouse(make_run, tmp_path):
     dump = [
         erp_record(1, "../../Odd", {"id": "integer", "a b.c": "many2one"}, {"id": 1}),
@@ -99,9 +110,9 @@ def test_backend_sync_keeps_snapshots_reports_and_replays(make_run):
     )
     outcome = people.sync_backend(run)
     assert tuples(outcome.rows, "erp_id_in_erp", "fleetname_in_backend") == [(None, "north side"), (1, None)]
-    assert outcome.figures["row_counts"] == {"erp": 1, "backend": 1, "result": 2}
-    assert outcome.figures["missing_values"]["result.backend_username"] == 2
-    assert len(exported(outcome.figures["export"])) == 2
+    assert outcome.figures["row_counts"] == {"erp_drivers": 1, "backend_drivers": 1, "driver_sync_backend": 2}
+    assert outcome.figures["missing_values"]["driver_sync_backend.backend_username"] == 2
+    assert len(exported(outcome.figures["exports"]["driver_sync_backend"])) == 2
     assert tuples(run.warehouse.history("orphan_drivers").read(), "problem") == [("no_user",)]
 
     people.sync_backend(without_sources(run), offline=True)
@@ -126,6 +137,46 @@ def test_roster_sync_compares_salary_ids_as_text(make_run):
     assert tuples(run.warehouse.history("roster_missing_in_erp").read(), "match_key") == [("07",)]
 
 
+def test_the_whole_sync_profiles_raw_extracts_and_orphans_offline_too(make_run):
+    run = make_run(
+        drivers=[{"uuid": RAW_ID, "user_ds_uuid": RAW_ID}, {"uuid": bytes(16), "user_ds_uuid": RAW_ID}, {"uuid": b"x"}],
+        app_users=[{"uuid": TEXT_ID, "username": "None"}, {"uuid": "a controller"}],
+        erp_records=[partner(1, "ada")],
+        roster_employees=[],
+    )
+    people.sync_drivers(run)
+    outcome = people.sync_drivers(without_sources(run), offline=True)
+    sizes = {"drivers": 3, "drivers_without_fleet": 3, "drivers_without_user": 1, "fleets": 3, "users": 1}
+    sizes |= {"erp_drivers": 1, "driver_sync_backend": 1, "driver_sync_roster": 1}
+    assert outcome.figures["row_counts"] == sizes
+    assert {("drivers", "driver_uuid", 3, 1, 33), ("users", "backend_username", 1, 0, 0)} < set(tuples(outcome.rows))
+    assert run.warehouse.history("driver_sync_roster").read().count() == 2
+
+
+def test_the_planners_files_are_imported_by_header_and_every_shift_accounted_for(make_run, tmp_path):
+    shifts, employees = tmp_path / "shifts.csv", tmp_path / "employees.csv"
+    shifts.write_bytes(
+        b"Salary type;Salary identifier;start date;End date;Employee Group (role)\r\n"
+        b"1201;7;2016-03-01 10:00;2016-03-01 12:00;Zuvo Drivers North\r\n"
+        b"1;8;;;\r\n;;;;\r\n1201;7;soon;;Cooks\r\n1201;7\r\n"
+    )
+    employees.write_bytes(b"Last name;First name;Username;Salary identifier;Employee group: Managers\r\nAsh;Ada;;7;")
+    run, day = make_run(erp_records=[partner(4, "ada", x_salary_id="7")]), DayRange(date(2016, 3, 1), date(2016, 3, 1))
+    rows = planner.import_planner_files(run, str(shifts), str(employees), day).rows
+    assert tuples(rows, "salary_identifier", "outcome", "erp_id_in_erp", "fullname_in_roster") == [
+        (None, "rejected", None, None),
+        ("7", "accepted", 4, "Ash, Ada"),
+        ("8", "skipped", None, None),
+    ]
+    problems = tuples(run.warehouse.read_named("quarantine/planner_shifts"), "problem")
+    assert problems == [("bad_width",), ("unreadable_start_date",)]
+    assert tuples(run.warehouse.read_named("hourly_planned_drivers").groupBy().sum("total_drivers")) == [(2,)]
+    with pytest.raises(BadInput):
+        planner.import_planner_files(run, str(shifts), str(employees), day, strict=True)
+    with pytest.raises(ValueError, match="lacks the columns"):
+        planner.import_planner_files(run, str(employees), str(shifts), day)
+
+
 def test_directories_export_under_display_headers_and_quarantine_the_rest(make_run):
     address = {"raw_address": 'Back door,\r\n"ring twice"', "phone_number": "+99 1-2"}
     run = make_run(
@@ -162,3 +213,10 @@ def test_a_database_extract_can_be_published_again(make_run, monkeypatch):
     rows, *destination = write.call_args.args
     assert tuples(rows) == tuples(run.sources["fleets"])
     assert destination == ["jdbc:example", "fleet", "replace"]
+
+
+def test_a_published_table_has_no_layout_column(make_run, monkeypatch):
+    run = make_run()
+    monkeypatch.setattr(database, "write_database", Mock())
+    run.snapshot("names", run.sources["fleets"].select("city"))
+    assert database.publish_table(run, "names", "jdbc:example").rows.columns == ["city", "etl_timestamp"]

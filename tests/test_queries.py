@@ -103,6 +103,9 @@ QUERIES_WITH_SQL = {
     tracks.route_gps_distance: tracks.ROUTE_GPS_DISTANCE_SQL,
     tracks.position_at_acceptance: tracks.POSITION_AT_ACCEPTANCE_SQL,
     tracks.restaurant_geofence_counts: tracks.RESTAURANT_GEOFENCE_COUNTS_SQL,
+    people.driver_sync_run: people.DRIVER_SYNC_PROFILE_SQL,
+    statements.sql_blueprint_reports: statements.FLEET_DRIVER_REPORTS_SQL,
+    loads.closed_month_adjustments: loads.CLOSED_MONTH_ADJUSTMENTS_SQL,
     streams.tracking_point_load: streams.TRACKING_POINT_LOAD_SQL,
     streams.stream_hourly_deliveries: streams.REPORTED_HOURLY_DELIVERIES_SQL,
     streams.stream_event_split: streams.EVENT_SPLIT_SQL,

@@ -111,6 +111,20 @@ def test_pages_are_summarised_whatever_their_shape(spark):
     assert problems == [None, *["missing_uuid"] * 3, "error", "unreadable", "failed"]
 
 
+def test_a_page_is_one_json_object_whose_keys_may_repeat(spark):
+    # The damaged pages are made up for the test.
+    states = {
+        '{"items":[]},{"error":"x"}': "unreadable",
+        '{"items":[]}] junk': "unreadable",
+        '[{"items":[]}]': "unreadable",
+        "": "unreadable",
+        ' {"items":[{"uuid":"a","metadata":{"delivery":"1","delivery":"2"}}]}\n': "ok",
+    }
+    responses = source(spark, "backend_responses", [response(n, "event_page", body) for n, body in enumerate(states)])
+    assert tuples(feeds.page_summary(responses), "response_id", "state") == list(enumerate(states.values()))
+    assert tuples(pages.read_event_items(responses).where("uuid = 'a'"), "metadata.delivery") == [("2",)]
+
+
 FIELD_TYPES = {
     "name": "char",
     "seats": "integer",
@@ -186,6 +200,19 @@ def test_stored_queries_bind_values_as_data(make_run):
         run_stored_query(sources, text, column="restaurant_name")
 
 
+def test_braces_in_literals_and_comments_name_no_table(make_run):
+    sources = make_run(deliveries=[delivery(code, "2016-01-02") for code in ("12345", "1234")]).sources
+    text = "SELECT '{x}' FROM {deliveries} -- it's not {here}\nWHERE delivery_uuid RLIKE '[0-9]{5}' /* {or} */"
+    assert tuples(run_stored_query(sources, text)) == tuples(run_stored_query(sources, "SELECT '{x}'")) == [("{x}",)]
+
+
+@pytest.mark.parametrize(
+    ("today", "first", "last"), [("1975-03-25", "1975-03-01", "1975-03-15"), ("2012-03-03", "2012-02-16", "2012-02-29")]
+)
+def test_the_last_half_month_long_ago_and_in_a_leap_year(today, first, last):
+    assert DayRange.last_half_month(date.fromisoformat(today)) == DayRange(*map(date.fromisoformat, (first, last)))
+
+
 def test_delimited_text_with_header_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "staff.csv").write_bytes(b'First;Last\r\n Ada ;"O;""Hara"""\r\n;\r\n')
     rows = read_delimited(spark, str(tmp_path), ["first", "last"], separator=";", line_end="\r\n")
@@ -201,7 +228,7 @@ def test_roster_exports_are_read_under_the_planners_headers(spark, tmp_path):
     assert tuples(roster_drivers(read_roster_export(spark, str(employees)))) == [("007", "ada", "Ash, Ada", "st ebb")]
 
     planned.write_bytes(b"start date;End date;Employee Group (role);Salary type\r\n2016-03-01 10:00;;Cooks;1201\r\n")
-    shifts = read_roster_export(spark, str(planned))
+    shifts = reports.accepted(read_roster_export(spark, str(planned)))
     assert shifts.columns == ["start_date", "end_date", "employee_group", "salary_type"]
     assert tuples(shifts) == [(local("2016-03-01 10:00"), None, "Cooks", "1201")]
 
