@@ -18,7 +18,8 @@ from fleetlens.storage import materialize
 ESTIMATES = ("common_pattern", "own_hours", "latest_level", "own_pattern")
 
 _LEVEL_WEEKS = 4
-_PATTERN_WEEKS = 12
+# All earlier weeks shape the weekly pattern, each half as much as the one this many weeks after it.
+_HALF_LIFE_WEEKS = 12
 _TRIAL_WEEKS = 4
 # Pull towards equal weights, relative to the estimates' mean square. They are strongly correlated.
 _RIDGE = 0.02
@@ -53,7 +54,7 @@ def _seasonal_estimates(deliveries: DataFrame, first_day: date) -> DataFrame:
     """The estimates for the forecast week (0) and the trial weeks before it, each from its own past only."""
     offset = F.datediff("gastronomic_day", F.lit(first_day))
     counts = (
-        deliveries.where(F.col("fleet").isNotNull() & offset.between(-7 * (_TRIAL_WEEKS + _PATTERN_WEEKS), 6))
+        deliveries.where(F.col("fleet").isNotNull() & (offset <= 6))
         .groupBy("fleet", offset.alias("offset"), F.hour("created_at_timestamp").alias("hour"))
         .count()
     )
@@ -71,7 +72,7 @@ def _seasonal_estimates(deliveries: DataFrame, first_day: date) -> DataFrame:
             demand(0, 0).alias("actual"),
             demand(1, 1).alias("week_before"),
             demand(1, _LEVEL_WEEKS).alias("recent"),
-            demand(1, _PATTERN_WEEKS).alias("past"),
+            F.sum(F.when(age >= 1, F.col("count") * F.pow(0.5, age / _HALF_LIFE_WEEKS))).alias("past"),
             F.max(F.when(age >= 1, F.least(age, F.lit(_LEVEL_WEEKS)))).alias("weeks_active"),
         )
     )

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.numbers import finite
 from fleetlens.functions.predicates import is_done
 from fleetlens.functions.times import local_seconds_between
 from fleetlens.schemas import DELIVERY_COLUMNS
@@ -27,7 +28,8 @@ def with_features(deliveries: DataFrame, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns and a vector ``features`` of what is known at acceptance.
 
     Nothing here is fitted, so unseen and missing values need no special care when scoring. A quantity that is
-    missing or implausible sets a flag instead.
+    missing, negative or not finite sets a flag instead. Beyond its usual range it grows only logarithmically and
+    sets another, so that one wild value cannot bend the fit.
     """
     created, stop = F.col("created_at_timestamp"), F.col("ordering_in_route")
     quantities = {
@@ -39,9 +41,10 @@ def with_features(deliveries: DataFrame, *kept: Column | str) -> DataFrame:
     }
     numbers = {}
     for name, (value, most) in quantities.items():
-        plausible = value.between(0, most)
-        numbers[name] = F.when(plausible, value).otherwise(0.0)
-        numbers[f"{name}_unknown"] = F.when(plausible, 0.0).otherwise(1.0)
+        known = F.when(value >= 0, finite(value))
+        numbers[name] = F.when(known > most, most + F.log1p(known - most)).otherwise(F.zeroifnull(known))
+        numbers[f"{name}_unknown"] = known.isNull().cast("double")
+        numbers[f"{name}_unusual"] = F.when(known > most, 1.0).otherwise(0.0)
     categories = {
         "fleet_name": F.col("fleet"),
         "order_source": F.col("source_name"),

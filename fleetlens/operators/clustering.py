@@ -22,8 +22,8 @@ def kmeans_by_group(points: DataFrame, key: str, clusters: int, tolerance: float
     """Add ``cluster``, numbered from 1 within each group, to distinct planar points ``(x, y, weight)``.
 
     Starting centres come from a grid summary of bounded size per group. Lloyd steps over all points then
-    follow until, in every group, at most ``tolerance`` of the weight would still change its cluster.
-    ``points`` is read several times, so pass a materialized frame.
+    follow until, in every group, at most ``tolerance`` of the weight would still change its cluster; if they never
+    get there, that is an error. ``points`` is read several times, so pass a materialized frame.
     """
     fitted = _grid_summary(points, key).groupBy(key).applyInPandas(
         _summary_fitter(key, clusters),
@@ -34,11 +34,11 @@ def kmeans_by_group(points: DataFrame, key: str, clusters: int, tolerance: float
     for _ in range(_MOST_STEPS):
         assigned = points.join(centres, key).withColumn("cluster", nearest).drop("centres")
         centres = materialize(_as_lists(_means(assigned, key, "cluster"), key))
-        moving = F.sum(F.when(nearest != F.col("cluster"), F.col("weight"))) / F.sum("weight")
+        moving = F.sum(F.when(nearest != F.col("cluster"), F.col("weight")).otherwise(0)) / F.sum("weight")
         unrest = lookup(assigned, centres, key).groupBy(key).agg(moving.alias("share"))
         if unrest.where(F.col("share") > tolerance).isEmpty():
-            break
-    return assigned
+            return assigned
+    raise RuntimeError(f"The clusters have not settled after {_MOST_STEPS} steps")
 
 
 def _means(points: DataFrame, *groups: Column | str) -> DataFrame:

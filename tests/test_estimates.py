@@ -3,7 +3,7 @@
 import math
 import re
 import unicodedata
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.jobs import predictions
 from fleetlens.jobs.run import Run
 from fleetlens.models.forecast import forecast_week
+from fleetlens.models.outcomes import with_features
 from fleetlens.models.zones import delivery_zones
 from fleetlens.plans.anomalies import track_anomalies
 from fleetlens.plans.demand import distinct_customers
@@ -248,3 +249,16 @@ def test_few_ordinary_shifts_are_suspected(spark, data_root):
     scored = tracks.track_anomalies(spark, str(data_root / "sf0.01")).toPandas()
     assert scored.score.between(0, 1).all()
     assert (scored.verdict == "plausible").mean() > 0.8
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    rows = [delivery("recent", "2016-02-16 12:00"), *(delivery(str(n), "2015-02-17 20:00") for n in range(50))]
+    forecast = forecast_week(source(spark, "deliveries", rows), date(2016, 2, 23))
+    assert tuples(forecast.where("forecast > 0"), "hour") == [(12,), (20,)]
+
+
+def test_long_rides_keep_their_order_among_the_features(spark):
+    rides = [delivery(str(km), "2016-02-16", distance_to_customer=1000.0 * km) for km in (29, 31, 300)]
+    described = with_features(source(spark, "deliveries", rides), "distance_to_customer").collect()
+    short, long, longest = (features[0] for _, features in sorted(described))
+    assert short == 29 < long < longest
