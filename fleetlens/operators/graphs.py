@@ -13,6 +13,8 @@ from fleetlens.storage import Keep, materialize, scratch_tables
 
 # Following three pointers before writing them down makes each pointer four times as long per step.
 _HOPS_PER_JUMP = 3
+# Bypassing a junction joins each way in to each way out. One with more such pairs is left to the search.
+_MOST_SHORTCUTS = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def shortest_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
         stretches = (
             ways_in.join(junctions, "node")
             .join(anchored.withColumnRenamed("node", "source"), "source")
-            .select("node", "anchor", (F.col("steps") + 1).alias("steps"))
+            .where(F.col("node") != F.col("anchor"))
+            .groupBy("node", "anchor")
+            .agg((F.min("steps") + 1).alias("steps"))
         )
         return materialize(_extend(_search_anchors(keep(stretches), origins, keep), anchored))
 
@@ -111,6 +115,38 @@ def _measure_from_anchors(ways_in: DataFrame, origins: DataFrame, keep: Keep) ->
 
 
 def _search_anchors(stretches: DataFrame, origins: DataFrame, keep: Keep) -> DataFrame:
+    """Distances of the anchors. Junctions with few ways are bypassed, a constant share of them in each step.
+
+    What remains is searched, and the bypassed junctions then follow from their ways in, the last ones first.
+    """
+    bypassed = []
+    while not (chosen := keep(_junctions_to_bypass(stretches, seed=len(bypassed)))).isEmpty():
+        ways_in = stretches.join(chosen, "node", "left_semi")
+        ways_out = stretches.toDF("beyond", "node", "more")
+        shortcuts = ways_in.join(ways_out, "node").select("beyond", "anchor", F.col("steps") + F.col("more"))
+        others = stretches.join(chosen, "node", "left_anti").join(chosen.toDF("anchor"), "anchor", "left_anti")
+        both = others.select(stretches.columns).union(shortcuts).where(F.col("node") != F.col("anchor"))
+        bypassed.append(ways_in)
+        stretches = keep(both.groupBy("node", "anchor").agg(F.min("steps").alias("steps")))
+
+    reached = _relax(stretches, origins, keep)
+    for ways_in in reversed(bypassed):
+        offers = _extend(reached, ways_in).groupBy("node").agg(F.min(F.struct("distance", "origin")).alias("offer"))
+        reached = reached.union(keep(offers.select("node", "offer.*")))
+    return reached
+
+
+def _junctions_to_bypass(stretches: DataFrame, seed: int) -> DataFrame:
+    """Junctions whose bypass takes few shortcuts and whose lot is lower than that of any such neighbour."""
+    ends = stretches.select(F.posexplode(F.array("anchor", "node")).alias("is_way_in", "node"))
+    ways = ends.groupBy("node").agg(F.sum("is_way_in").alias("ins"), F.sum(1 - F.col("is_way_in")).alias("outs"))
+    simple = ways.where((F.col("ins") > 0) & (F.col("ins") * F.col("outs") <= _MOST_SHORTCUTS)).select("node")
+    rivals = stretches.join(simple, "node").join(simple.toDF("anchor"), "anchor")
+    lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in ("node", "anchor"))
+    return simple.join(rivals.select(F.greatest(*lots)["node"].alias("node")), "node", "left_anti")
+
+
+def _relax(stretches: DataFrame, origins: DataFrame, keep: Keep) -> DataFrame:
     """Bellman-Ford over the stretches between anchors, following only what improved in the last step."""
     best = improved = origins
     label = F.struct("distance", "origin")

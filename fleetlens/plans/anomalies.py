@@ -17,6 +17,7 @@ from fleetlens.operators.joins import lookup
 from fleetlens.operators.similarity import radius_join
 from fleetlens.plans.tracks import distinct_points, fixes, legs
 from fleetlens.rules import FASTEST_RIDE
+from fleetlens.storage import materialize
 
 
 class Sign(NamedTuple):
@@ -44,6 +45,7 @@ SIGNS = {
 }
 
 _SHIFT = ["driver", "shift"]
+_READINGS = ("device", "route", "datetime", "created_at", "lat", "lng", "speed")
 _VISIT_RADIUS_M = 500
 _GPS_NOISE_M = 100
 _WALKING_SPEED = 1.0
@@ -57,7 +59,7 @@ def track_anomalies(points: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``score`` runs from 0 to 1 and reaches 0.5 when one sign is just alarming. From there on ``verdict`` names
     the suspicion of the strongest sign; below, it is ``plausible``.
     """
-    tracked = points.where(F.col("driver").isNotNull() & F.col("shift").isNotNull())
+    tracked = materialize(distinct_points(points.dropna(subset=_SHIFT), *_SHIFT, *_READINGS))
     shifts = _point_signs(tracked)
     for signs in (_leg_signs(tracked), _sharing_signs(tracked), _visit_signs(tracked, deliveries)):
         shifts = shifts.join(signs, _SHIFT, "left")
@@ -91,7 +93,7 @@ def _point_signs(tracked: DataFrame) -> DataFrame:
     on_time = seconds_between(F.col("created_at"), F.col("datetime")) <= _CLOCK_SLACK_SECONDS
     located = is_located(F.col("lat"), F.col("lng"))
     return (
-        distinct_points(tracked, *_SHIFT, "datetime", on_time.alias("on_time"), located.alias("located"))
+        tracked.select(*_SHIFT, "datetime", on_time.alias("on_time"), located.alias("located"))
         .groupBy(_SHIFT)
         .agg(
             F.min("datetime").alias("first_time"),

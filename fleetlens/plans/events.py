@@ -96,11 +96,15 @@ def event_lifecycle(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     clicks = materialize(controller_clicks(own_actions))
 
     histories = deliveries.select("delivery_uuid", "fleet", "last_delivery_status", "created_at_timestamp")
+    chosen, tasks = [], int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for prefix, name in CONTROLLER_ACTIONS.items():
         of_kind = clicks.where(F.col("event") == name).select(
             "delivery_uuid", F.col("event_uuid").alias(f"{prefix}_uuid"), F.col("event_timestamp").alias(f"{prefix}_at")
         )
-        histories = histories.join(of_kind, "delivery_uuid")
+        # Each join multiplies a delivery's rows, so the choices made so far are dealt out anew before it.
+        dealt = histories.repartition(tasks, *chosen) if chosen else histories
+        histories = dealt.join(of_kind, "delivery_uuid")
+        chosen.append(f"{prefix}_uuid")
     return histories
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict, deque
 from datetime import date, timedelta
 from itertools import groupby
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.geo import great_circle_m
 from fleetlens.functions.times import HOUR, MINUTE
-from fleetlens.operators import columns, graphs, intervals, joins, merge, ordered, similarity, statistics
+from fleetlens.operators import clustering, columns, graphs, intervals, joins, merge, ordered, similarity, statistics
 from fleetlens.operators.asof import asof_join
 from fleetlens.operators.clustering import kmeans_by_group
 from tests.comparing import assert_same_rows, records, tuples
@@ -244,6 +245,23 @@ def test_shortest_chains_equal_a_breadth_first_search(spark, dice):
     assert tuples(found) == sorted(expected.values())
 
 
+def test_a_thousand_junctions_take_few_steps(spark, monkeypatch):
+    edges = [edge for n in range(0, 2000, 2) for edge in ((n, n + 1), (n + 1, n + 2), (n, n + 2))]
+    choose = Mock(wraps=graphs._junctions_to_bypass)
+    monkeypatch.setattr(graphs, "_junctions_to_bypass", choose)
+    starts = frame(spark, "node int, origin int", [(0, 7)])
+    found = graphs.shortest_chains(frame(spark, "source int, target int", edges), starts)
+    assert tuples(found) == [(node, (node + 1) // 2, 7) for node in range(2001)]
+    assert choose.call_count < 25
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MOST_STEPS", 1)
+    points = frame(spark, "town string, x double, y double, weight bigint", [("a", n, n, 1) for n in range(5)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans_by_group(points, "town", 2, tolerance=-1)
+
+
 def test_edit_distance_join_misses_no_pair(spark, dice):
     def edited(text):
         for _ in range(dice.randrange(4)):

@@ -4,12 +4,19 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlens.jobs.run import Run
 from fleetlens.operators import joins
 from fleetlens.periods import DayRange
 from fleetlens.plans import demand, payroll
+from fleetlens.plans.events import event_lifecycle
+from fleetlens.plans.supply import hourly_planned_drivers
 from fleetlens.queries import deliveries, events, feeds, loads, people, statements, supply, tracks
-from fleetlens.sources.catalog import read_tables
+from fleetlens.rules import CONTROLLER_ACTIONS
+from fleetlens.sources import reports, slices
+from fleetlens.sources.catalog import Sources, read_tables
+from tests.samples import RUN_AT, delivery, event, utc
 
 
 @pytest.fixture
@@ -60,6 +67,38 @@ def test_day_ranges_reach_the_scan(spark, folder, explain):
         assert "GreaterThanOrEqual(gastronomic_day,2016-01-16)" in explain(rows)
 
 
+def test_slice_and_roster_times_reach_the_scan(spark, folder, explain):
+    responses, roster = read_tables(spark, folder, "backend_responses", "roster_shifts")
+    days = DayRange(date(2016, 3, 10), date(2016, 3, 11))
+    due = explain(responses.where(slices.is_slice_of(reports.DELIVERY_REPORT, days)))
+    assert "GreaterThanOrEqual(slice_start,2016-03-10T08:00), LessThan(slice_start,2016-03-12T08:00)" in due
+    assert "GreaterThanOrEqual(start_date,2016-03-08T08:00)" in explain(hourly_planned_drivers(roster, days))
+
+
+def test_a_later_run_reads_bodies_only_from_days_with_new_responses(spark, folder, explain, warehouse):
+    sources = Sources(spark, folder)
+    prompt = sources.landed_since(utc("2016-03-03"))
+    with Run(prompt, warehouse, RUN_AT).newly_landed("reader", "shift_report"):
+        pass
+    with Run(sources, warehouse, utc("2016-03-20")).newly_landed("reader", "shift_report") as new:
+        assert "LessThan(fetched_at,2016-03-0" in explain(new)
+        late = sources["backend_responses"].subtract(prompt["backend_responses"]).where("endpoint = 'shift_report'")
+        assert new.count() == late.count() > 0
+
+
+def test_the_anomaly_signs_do_not_scan_the_feed_again(spark, folder, explain):
+    assert "tracking_points.parquet" not in explain(tracks.track_anomalies(spark, folder))
+
+
+def test_the_histories_of_a_much_clicked_delivery_spread_over_tasks(make_run):
+    names = [name.removesuffix("-clicked") for name in CONTROLLER_ACTIONS.values()]
+    clicks = [event(f"{name}{n}", name, "2016-02-01") for name in names for n in range(4)]
+    sources = make_run(audit_events=clicks, deliveries=[delivery("d1", "2016-02-01")]).sources
+    histories = event_lifecycle(sources["audit_events"], sources["deliveries"])
+    sizes = [size for _, size in histories.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4**6 > 2 * max(sizes)
+
+
 def test_the_hourly_table_reads_only_the_columns_it_needs(spark, folder, explain):
     plan = explain(demand.hourly_deliveries(*read_tables(spark, folder, "deliveries", "fleets")))
     assert max(schema.count(":") for schema in re.findall("ReadSchema: (.*)", plan)) == 8
