@@ -15,6 +15,11 @@ from fleetlens.sources.catalog import Sources
 from tests.samples import FLEETS, RUN_AT, source
 
 
+def pytest_configure() -> None:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {

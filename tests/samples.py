@@ -27,7 +27,7 @@ FLEETS = [
     {"uuid": "f-trial", "backend_name": "trial_kitchen", "display_name": "Trial", "country_code": "UK"},
 ]
 
-_SCHEMAS = {
+SCHEMAS = {
     **SOURCE_SCHEMAS,
     "roster_employees": """
         salary_identifier string, first_name string, last_name string, username string, city string,
@@ -55,7 +55,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence])
 
 
 def source(spark: SparkSession, name: str, rows: Iterable[Row]) -> DataFrame:
-    return frame(spark, _SCHEMAS[name], rows)
+    return frame(spark, SCHEMAS[name], rows)
 
 
 def delivery(uuid: str, created: str, **fields: Any) -> Row:
