@@ -24,6 +24,11 @@ class SparseMatrix:
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
+    def with_columns(self, is_kept: np.ndarray) -> SparseMatrix:
+        cells = is_kept[self.columns]
+        columns = (np.cumsum(is_kept) - 1)[self.columns[cells]]
+        return SparseMatrix((self.shape[0], int(is_kept.sum())), self.rows[cells], columns, self.values[cells])
+
 
 @dataclass(frozen=True)
 class OrdinalModel:

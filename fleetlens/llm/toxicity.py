@@ -26,8 +26,8 @@ from fleetlens.operators.merge import first_per_key
 _STEM_BYTES = (4, 5, 6)
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-# A feature is a cue if this share of the examples that have it are toxic.
-_CUE_PRECISION = 0.9
+# What a unit of weight costs in log likelihood. Features that only happen to occur in toxic examples do not pay it.
+_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
@@ -41,16 +41,17 @@ class Examples:
     def graded_by_cues(self, levels: int = 3) -> Examples:
         """For labels that only say yes or no: split the toxic examples into grades by their amount of abusive words.
 
-        The grades 1 to ``levels`` are about equally common; examples that tie get the lower one.
+        The abusive words are the features that a yes-or-no fit gives any weight; the others are dropped. The grades
+        1 to ``levels`` are about equally common, and examples that tie get the lower one.
         """
         toxic = self.grades > 0
-        if not toxic.any():
+        if toxic.all() or not toxic.any():
             return self
-        presence = replace(self.features, values=np.ones(len(self.features.values)))
-        is_cue = presence.transposed_times(toxic) >= _CUE_PRECISION * presence.transposed_times(np.ones(len(toxic)))
+        is_cue = OrdinalModel.fit(self.features, toxic.astype(np.int64), _PENALTY).weights > 0
         amount = self.features.times(is_cue).round(6)
         cuts = np.unique(np.quantile(amount[toxic], np.arange(1, levels) / levels, method="lower"))
-        return replace(self, grades=np.where(toxic, 1 + np.searchsorted(cuts, amount), 0))
+        grades = np.where(toxic, 1 + np.searchsorted(cuts, amount), 0)
+        return Examples(self.vocabulary[is_cue], self.features.with_columns(is_cue), grades)
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class SeverityModel:
     regression: OrdinalModel
 
     @classmethod
-    def fit(cls, examples: Examples, penalty: float = 0.5) -> SeverityModel:
+    def fit(cls, examples: Examples, penalty: float = _PENALTY) -> SeverityModel:
         """Examples of one grade give a model that predicts it for everything, and no examples one that predicts 0."""
         grades, ranks = np.unique(examples.grades, return_inverse=True)
         regression = OrdinalModel.fit(examples.features, ranks, penalty)
