@@ -23,7 +23,8 @@ from fleetlens.storage import Keep
 # The first level faces the whole universe and lets one key in 4,000 through; the others one in 64.
 FIRST_PROBES = 12
 _LATER_PROBES = 6
-_MAX_LEVEL_BYTES = 64 << 20
+# Enough for fifteen million listed keys.
+_MAX_LEVEL_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,7 @@ class _Level:
         if 8 * shape.n_words > _MAX_LEVEL_BYTES:
             raise ValueError(f"{count} keys are too many for a filter that every task holds")
         bits = keys.select(F.explode(F.array(*shape._positions(F.col("key")))).alias("bit"))
-        filled = bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
-        words = dict(zip(filled[0].to_pylist(), filled[1].to_pylist()))
+        words = dict(bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).collect())
         return cls(seed, probes, shape.n_words, json.dumps([words.get(index, 0) for index in range(shape.n_words)]))
 
     def may_hold(self, key: Column) -> Column:
