@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import varbyte
 from fleetlens.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
 from fleetlens.llm.documents import whole_text
-from fleetlens.llm.runtime import MEGABYTE, Batches, bounded, map_batches, map_texts, shuffle_partitions, steps
+from fleetlens.llm.runtime import MEGABYTE, Batches, bounded, map_batches, shuffle_partitions, steps
 from fleetlens.llm.tokens import BATCH_BYTES, DocumentEncoder
 from fleetlens.storage import Folder
 
@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     """Tokenize every document, end it with ``end_id``, and write the corpus to a new or empty shared folder.
 
     A null or empty text is just the end id. Rows without an id come first, rows with the same id follow each
-    other in the order of their texts, and a repeated row is written as often as it occurs. Equally frequent
+    other by their texts' checksums, and a repeated row is written as often as it occurs. Equally frequent
     tokens are ranked by id. An empty table gives a folder without shards, and further columns are ignored.
     """
     spark = docs.sparkSession
@@ -58,15 +58,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
         raise FileExistsError(f"{folder} is not empty")
     encoder = DocumentEncoder.load(spark, tokenizer_file, end_id)
 
-    def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.drop_columns("text").append_column("ids", to_binary(*encoder.encode(batch["text"])))
-
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    in_order = rows.orderBy("doc_id", "text").withColumn("position", F.monotonically_increasing_id())
+    in_order = rows.orderBy("doc_id", F.crc32("text")).withColumn("position", F.monotonically_increasing_id())
     with steps(spark) as keep:
-        tokens = keep(map_texts(in_order, tokenize, "doc_id bigint, position bigint, ids binary", BATCH_BYTES))
-        id_of_rank = np.argsort(-_frequencies(tokens, encoder), kind="stable")
+        tokenized = keep(_tokenize_and_count(in_order, encoder))
+        totals = tokenized.where(F.col("id").isNotNull()).groupBy("id").sum("n").toArrow()
+        frequencies = np.zeros(encoder.size, np.int64)
+        frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
+        id_of_rank = np.argsort(-frequencies, kind="stable")
         target.write_bytes(_RANKS, id_of_rank.astype("<u4").tobytes())
+
+        tokens = tokenized.where(F.col("id").isNull()).drop("id", "n")
         shards = keep(_write_shards(tokens, _arrow_uri(target), np.argsort(id_of_rank).astype("<u4"), encoder.dtype))
         start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
         shards.withColumn("start", start).write.parquet(f"{folder}/manifest")
@@ -116,19 +118,22 @@ def read_blocks(shard: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.frombuffer(index, _INDEX), varbyte.decode(control, data, n_tokens)
 
 
-def _frequencies(tokens: DataFrame, encoder: DocumentEncoder) -> np.ndarray:
-    size, dtype = encoder.size, encoder.dtype
+def _tokenize_and_count(rows: DataFrame, encoder: DocumentEncoder) -> DataFrame:
+    """Each document's ``ids`` and, so that counting needs no pass of its own, rows ``(id, n)`` from each task."""
 
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(size, np.int64)
-        for batch in bounded(batches, "ids", MEGABYTE):
-            counts += np.bincount(from_binary(batch["ids"], dtype)[0], minlength=size)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+    def tokenize(batches: Batches) -> Batches:
+        counts = np.zeros(encoder.size, np.int64)
+        for batch in bounded(batches, "text", BATCH_BYTES):
+            ids, bounds = encoder.encode(batch["text"])
+            counts += np.bincount(ids, minlength=encoder.size)
+            unset = pa.nulls(len(batch), pa.int64())
+            yield pa.record_batch([batch["doc_id"], batch["position"], to_binary(ids, bounds), unset, unset], names)
+        used = np.flatnonzero(counts)
+        unset = pa.nulls(len(used), pa.int64())
+        yield pa.record_batch([unset, unset, pa.nulls(len(used), pa.binary()), used, counts[used]], names)
 
-    totals = map_batches(tokens.select("ids"), count, "id bigint, n bigint").groupBy("id").sum("n").toArrow()
-    frequencies = np.zeros(size, np.int64)
-    frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
-    return frequencies
+    names = ["doc_id", "position", "ids", "id", "n"]
+    return map_batches(rows, tokenize, "doc_id bigint, position bigint, ids binary, id bigint, n bigint")
 
 
 def _write_shards(tokens: DataFrame, uri: str, rank_of_id: np.ndarray, dtype: np.dtype) -> DataFrame:

@@ -2,17 +2,20 @@
 
 The library encodes about a megabyte a second, nearly all of it words that it has met before. Texts are therefore
 cut into chunks at places where a token always ends, and a worker has each distinct chunk encoded only once.
+A chunk that is a plain word goes straight to the tokenizer's model, which is several times faster again.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import uuid
+from array import array
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
-from itertools import batched, chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -28,8 +31,10 @@ from fleetlens.llm.words import span_hashes
 BATCH_BYTES = 4 * MEGABYTE
 
 _BLANK, _STOP = 1, 2
-_BREAKS = bytes(_BLANK if code in b" \n" else _STOP if code in b".,:;!?" else 0 for code in range(256))
-_TRIAL_TEXT = "One, two.  It's 3.14!\n\nDéjà vu?! End: (a b) \n c"
+_BREAKS = bytes(_BLANK if code in b" \n" else _STOP if chr(code) in punctuation else 0 for code in range(256))
+_TRIAL_TEXT = "One, two.  It's 3.14!\n\nDéjà vu?!\nMixedCase: (a b) \n c"
+# Latin, Greek and Cyrillic letters that are still letters when normalised and lower-cased.
+_LETTERS = [each for each in map(chr, range(0x530)) if (each + unicodedata.normalize("NFC", each).lower()).isalpha()]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -55,10 +60,14 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._memory = memory
         self._forget()
-        # Some tokenizers mark the start of a text or merge across words. They get each text as one chunk.
-        self._cuts = True
+        self._spelling = self._learn_spelling()
+        self._plain_word = re.compile(f" ?[{''.join(map(chr, self._spelling)).strip()}a]+")
+        # Some tokenizers mark the start of a text, merge across words or have added words. They get whole texts.
+        self._cuts = all(added.special for added in self._tokenizer.get_added_tokens_decoder().values())
         whole = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
-        self._cuts = self.encode(pa.array([_TRIAL_TEXT]))[0].tolist() == whole
+        if self.encode(pa.array([_TRIAL_TEXT]))[0].tolist() != whole:
+            self._cuts = False
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
@@ -71,6 +80,18 @@ class Encoder:
         places, sizes = self._recall(data, edges[:-1], edges[1:])
         return self._ids[ranges(places, sizes)], bounds_of(sizes)[np.searchsorted(edges, text_bounds)]
 
+    def _learn_spelling(self) -> dict[int, str]:
+        """What a leading space and each letter within a word have become when they reach the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pre_tokens(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [each for each, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        within = {ord(letter): pre_tokens(f"a{letter}a") for letter in _LETTERS}
+        letters = {code: found[0][1:-1] for code, found in within.items() if len(found) == 1}
+        return {ord(" "): pre_tokens(" a")[0][:-1], **letters}
+
     def _forget(self) -> None:
         # The greatest hash stands last and for nothing, so that every search ends inside the array.
         self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
@@ -96,14 +117,17 @@ class Encoder:
             self._sizes = np.insert(self._sizes, slots[new], sizes[new])
         return places[codes], sizes[codes]
 
-    def _tokenize(self, data: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    def _tokenize(self, data: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chunks = (data[start:stop].decode(errors="replace") for start, stop in zip(starts.tolist(), stops.tolist()))
-        ids, sizes = [], []
-        for some in batched(chunks, 512):
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype))
-            sizes.extend(map(len, encoded))
-        return np.concatenate(ids), sizes
+        segment, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids, bounds = array("I"), [0]
+        for chunk in chunks:
+            if self._cuts and self._plain_word.fullmatch(chunk):
+                ids.fromlist([token.id for token in segment(chunk.translate(self._spelling))])
+            else:
+                ids.fromlist(encode(chunk, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return np.array(ids, self.dtype), np.diff(bounds)
 
 
 @dataclass(frozen=True)
@@ -132,27 +156,24 @@ class DocumentEncoder:
 @lru_cache(maxsize=1)
 def _encoder_of_worker(wanted: DocumentEncoder) -> Encoder:
     """The tasks that a worker runs for one job share an encoder, and with it what it remembers."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(wanted.definition.value)
 
 
 def _token_ends(data: np.ndarray) -> np.ndarray:
-    """Positions of a blank that follows no white space, and of a punctuation mark that follows a letter."""
+    """Before a blank that follows no white space and a mark that follows a letter, and after a lone line feed."""
     kinds = np.frombuffer(data.tobytes().translate(_BREAKS), np.uint8)
-    breaks = np.flatnonzero(kinds[2:] != 0) + 2
-    return breaks[_breaks_allowed()[data[breaks - 2], data[breaks - 1]] & kinds[breaks] != 0]
+    breaks = np.flatnonzero(kinds[2:-1] != 0) + 2
+    breaks = breaks[_breaks_allowed()[data[breaks - 2], data[breaks - 1]] & kinds[breaks] != 0]
+    line_starts = breaks[data[breaks] == ord("\n")] + 1
+    return np.concatenate([breaks, line_starts[(data[line_starts] >= ord("!")) & (data[line_starts] <= ord("~"))]])
 
 
 @cache
 def _breaks_allowed() -> np.ndarray:
     """The kinds of break that are sure to end a token, by the two bytes before them."""
     allowed = np.full((256, 256), _BLANK, np.uint8)
-    last_cyrillic, last_space = chr(0x052F), chr(0x3000)
-    for character in map(chr, range(ord(last_space) + 1)):
-        ending = (slice(None), *character.encode())[-2:]
-        if character.isspace():
-            allowed[ending] = 0
-        elif character <= last_cyrillic and (character + unicodedata.normalize("NFC", character).lower()).isalpha():
-            allowed[ending] = _BLANK | _STOP
+    spaces = filter(str.isspace, map(chr, range(0x10000)))
+    for characters, kinds in ((spaces, 0), (_LETTERS, _BLANK | _STOP)):
+        for character in characters:
+            allowed[(slice(None), *character.encode())[-2:]] = kinds
     return allowed
