@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -38,11 +39,14 @@ class Post:
         return self._pack(records, self._ranges()[0])
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
-        """A partition per bucket, in which the lanes come in ascending order."""
+        """A partition per bucket, in which the lanes come in ascending order and a retry finds the same order."""
+
+        def arrived(sent: DataFrame) -> DataFrame:
+            return sent.repartitionById(self.buckets, "bucket").sortWithinPartitions("lane", "content")
+
         for width in self._ranges()[1:]:
-            arrived = parcels.repartitionById(self.buckets, "bucket").sortWithinPartitions("content")
-            parcels = map_batches(arrived, lambda batches, width=width: self._repack(batches, width), PARCELS)
-        return parcels.repartitionById(self.buckets, "bucket").sortWithinPartitions("lane")
+            parcels = map_batches(arrived(parcels), partial(self._repack, width=width), PARCELS)
+        return arrived(parcels)
 
     def open(self, batches: Batches) -> Iterator[np.ndarray]:
         """Yield the records of the parcels, in arrays of bounded size."""

@@ -29,12 +29,16 @@ from fleetlens.llm.runtime import MEGABYTE, Batches, map_batches, map_texts, shu
 from fleetlens.llm.words import VERBATIM, Words, mix, window_hashes
 from fleetlens.storage import materialize
 
+# Picks positions, in ascending order, among the words of a batch.
+Choice = Callable[[pa.RecordBatch, Words], np.ndarray]
+
 _RECORD = np.dtype(
     [("fingerprint", "u8"), ("id", "i8"), ("checksum", "u4"), ("start", "i4"), ("bucket", "u4"), ("lane", "u4")]
 )
 _ANCHOR, _PROBE, _HIT = range(3)
 # A false hit only leads to an extension that finds nothing, so probes travel with short fingerprints.
 _PROBE_BITS = 36
+_FOUND = "id bigint, checksum bigint, starts array<int>"
 _CLEANED = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, passages array<struct<start: bigint, stop: bigint>>"
 )
@@ -84,15 +88,17 @@ def _most_windows(per_hit: int) -> Column:
     return F.least(F.size("starts").cast("long") * per_hit, F.array_max("starts") + 1)
 
 
-def _matches(
-    rows: DataFrame, choose: Callable[[pa.RecordBatch, Words], np.ndarray], width: int, stride: int, bits: int, post: Post
-) -> DataFrame:
+def _matches(rows: DataFrame, choose: Choice, width: int, stride: int, bits: int, post: Post) -> DataFrame:
     """``(key, starts)`` of the chosen runs of ``width`` words that equal an anchor other than themselves.
 
     Anchors are the chosen runs that start at a multiple of ``stride``. A run that its own batch repeats matches
     at once and does not probe, so a batch sends each fingerprint once and a common passage burdens no task.
     """
 
+    def send_home(records: np.ndarray, hits: np.ndarray) -> None:
+        records["fingerprint"][hits], records["lane"][hits] = 0, _HIT
+        records["bucket"][hits] = (records["id"][hits] ^ records["checksum"][hits]) % post.buckets
+
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"], VERBATIM)
         hashes, chosen = words.hashes(), choose(batch, words)
@@ -112,9 +118,7 @@ def _matches(
         anchors["fingerprint"], anchors["bucket"] = runs["fingerprint"][aligned], runs["bucket"][aligned]
         anchors["lane"] = _ANCHOR
 
-        repeated = np.flatnonzero(pd.Index(fingerprints).duplicated(keep=False))
-        runs["fingerprint"][repeated], runs["lane"][repeated] = 0, _HIT
-        runs["bucket"][repeated] = (runs["id"][repeated] ^ runs["checksum"][repeated]) % post.buckets
+        send_home(runs, np.flatnonzero(pd.Index(fingerprints).duplicated(keep=False)))
         return post.pack(np.concatenate([anchors.view(np.uint8), runs.view(np.uint8)]).view(_RECORD))
 
     def probe(batches: Batches) -> Batches:
@@ -129,27 +133,26 @@ def _matches(
                 index, counts = pd.Index(fingerprints), np.append(counts, 0)
             probes = records[n_anchors:n_asking]
             is_anchor = probes["start"] % stride == 0
-            yield _by_document(probes[counts[index.get_indexer(probes["fingerprint"])] > is_anchor])
-            yield _by_document(records[n_asking:])
+            hits = n_anchors + np.flatnonzero(counts[index.get_indexer(probes["fingerprint"])] > is_anchor)
+            send_home(records, hits)
+            yield post.pack(records.take(np.flatnonzero(records["lane"] == _HIT)))
 
     # The order decides which rows share a batch, and a retried task must send what it sent before.
     parcels = map_texts(rows.sortWithinPartitions("key"), send, PARCELS, 4 * MEGABYTE)
-    found = map_batches(post.deliver(parcels), probe, "id bigint, checksum bigint, starts array<int>")
+    answers = post.deliver(map_batches(post.deliver(parcels), probe, PARCELS))
+    found = map_batches(answers, lambda batches: map(_by_document, post.open(batches)), _FOUND)
     gathered = found.groupBy("id", "checksum").agg(F.flatten(F.collect_set("starts")).alias("starts"))
     return gathered.select(F.struct("id", "checksum").alias("key"), F.array_distinct("starts").alias("starts"))
 
 
 def _by_document(records: np.ndarray) -> pa.RecordBatch:
-    """A row for each ascending run of positions in a document; repeated documents so give equal rows."""
-    descents = np.cumsum(np.diff(records["start"], prepend=-1) <= 0)
-    bounds = run_bounds(records["id"], records["checksum"], descents)
-    return pa.record_batch(
-        {
-            "id": records["id"][bounds[:-1]],
-            "checksum": records["checksum"][bounds[:-1]].astype(np.int64),
-            "starts": to_lists(records["start"].copy(), bounds),
-        }
-    )
+    """A row per document with its distinct starts in order."""
+    ids, distinct_ids = pd.factorize(records["id"])
+    documents, keys = pd.factorize(ids << 32 | records["checksum"])
+    cells = np.sort(documents << 32 | records["start"])
+    cells = cells[run_bounds(cells)[:-1]]
+    starts = to_lists(cells.astype(np.int32), run_bounds(cells >> 32))
+    return pa.record_batch({"id": distinct_ids[keys >> 32], "checksum": keys & 0xFFFFFFFF, "starts": starts})
 
 
 def _positions(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
