@@ -48,6 +48,7 @@ SIGNALS = (
     Signal("capitals", "n_capitals", "word_chars", 0.08),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.17),
     Signal("repetition", "n_repeat_words", "n_words", 0.1),
+    Signal("stuttering", "n_stutters", "n_words", 0.1),
 )
 
 
@@ -104,7 +105,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``n_words`` lie between ASCII white space and have ``word_chars`` code points, of which ``n_symbols`` are among
     ``#*$%&|<>`` and ``n_capitals`` upper case. Of the ``n_lines`` with a word, ``n_dup_lines`` equal an earlier one.
-    ``n_repeat_words`` lie in a sequence of eight words that the text has more than once.
+    ``n_repeat_words`` lie in a sequence of eight words that the text has more than once, and ``n_stutters`` equal
+    the word before them.
     """
     rows = with_computed_once(texts(docs, *_GROUP), "words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
     rows = with_computed_once(rows, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
@@ -116,6 +118,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
+        "n_stutters": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
     }
     return rows.select("key", "doc_id", *_GROUP, *(count.cast("long").alias(name) for name, count in counts.items()))
 

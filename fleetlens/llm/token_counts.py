@@ -29,7 +29,7 @@ _TOKEN_BITS = 32
 _TOKENS = (1 << _TOKEN_BITS) - 1
 _NO_PIECE = 1 << 61
 _BYTE_SCORE = -64.0
-# Pre-tokens that are longer share next to nothing, and a level with few nodes is not worth a round of NumPy.
+# Pre-tokens that are longer share next to nothing, and a level with few nodes is faster without NumPy.
 _TRIE_DEPTH = 64
 
 

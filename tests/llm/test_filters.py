@@ -157,9 +157,10 @@ def test_fences_follow_the_source_and_a_small_source_follows_its_language(spark)
         (-3, with_symbols(50), "en", "tiny"),
         (-4, with_symbols(50), None, "tiny"),
         (-5, " ".join(word * 3 for word in prose(51, 80).split()), "en", None),
+        (-6, " ".join(f"{word} {word}" for word in prose(52, 40).split()), "en", None),
     ]
     judged = judge_quality(corpus(spark, usual + suspects))
     assert bag(judged.where("NOT kept"), "doc_id", "outliers") == Counter(
-        [(-1, ("symbols",)), (-3, ("symbols",)), (-5, ("word_length",))]
+        [(-1, ("symbols",)), (-3, ("symbols",)), (-5, ("word_length",)), (-6, ("stuttering",))]
     )
     assert judge_quality(corpus(spark, [])).collect() == []
