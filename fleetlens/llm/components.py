@@ -10,17 +10,17 @@ from fleetlens.storage import Keep
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
-    """For links ``(node, other)``, return ``(node, component)`` for every node but the smallest of each component.
+    """For stored links ``(node, other)``, return every linked ``node`` with the smallest of its ``component``.
 
     Both steps keep the components and move links towards smaller nodes, until each component is a star around its
     smallest. That takes a logarithmic number of alternations, each stored through ``keep``. A node's neighbours
     are only ever reduced to their minimum, so a hub is never gathered in one task.
     """
     directed = links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
-    edges = keep(directed.where("high != low").distinct())
+    edges = directed.where("high != low")
     while not _are_stars(edges):
         edges = keep(_large_star(_small_star(edges)).distinct())
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,6 +39,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("has_smaller"))
-    return degrees.where("has_smaller = 1 AND degree > 1").count() == 0
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    return ends.groupBy("node").agg((F.min("low") == F.max("low")).alias("settled")).where("NOT settled").count() == 0

@@ -26,94 +26,115 @@ Comparison = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]
 
 _BLOCK_BYTES = 4 * MEGABYTE
 _PIVOTS = 12
-_CLUSTERED = pa.schema({"group": pa.int64(), "node": pa.int64(), "cluster": pa.int64(), "payload": pa.binary()})
+_PIVOT, _LEFT, _RIGHT = range(3)
+_CLUSTERED = "group bigint, node bigint, cluster bigint, stray boolean, payload binary"
+_CLUSTERED_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+
+
+def group_shape(payload_bytes: Column, block_size: int) -> list[Column]:
+    """The aggregates over a group's members that :func:`spanning_links` needs beside each of them."""
+    blocks = _blocks(payload_bytes, block_size)
+    return [F.count("*").alias("size"), F.min("node").alias("smallest"), blocks.alias("blocks")]
 
 
 def spanning_links(members: DataFrame, compare: Comparison, keep: Keep, block_size: int) -> DataFrame:
-    """For stored ``(group, node, payload)`` rows, links ``(node, other)`` that connect what the similar pairs do."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(F.lit(True), block_size).alias("blocks"))
+    """Stored links ``(node, other)`` that connect the same members as all similar pairs within their groups do.
+
+    ``members`` has ``group``, ``node``, ``payload`` and the :func:`group_shape`, and is read once.
+    """
     home = F.pmod(F.xxhash64("node"), "blocks")
-    is_pivot = F.pmod(F.xxhash64("node", "group"), "size") < _PIVOTS
+    is_pivot = (F.col("node") == F.col("smallest")) | (F.pmod(F.xxhash64("node", "group"), "size") < _PIVOTS)
     visited = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(home))
-    dealt = lookup(members, sizes, "group").withColumn("tile", F.explode(visited))
-    in_blocks = dealt.withColumns(
+    in_blocks = members.withColumn("tile", F.explode(visited)).withColumns(
         {
-            "rank": (~is_pivot).cast("int"),
-            "side": F.lit(0),
+            "side": F.when(is_pivot, _PIVOT).otherwise(_LEFT),
             "cluster": F.col("node"),
             "carried": (F.col("blocks") > 1) & (F.col("tile") == home),
         }
     )
     clustered = keep(_cluster_tiles(in_blocks, compare))
-
-    divided = clustered.where(F.col("payload").isNotNull())
-    if not divided.isEmpty():
-        clustered = clustered.union(_cluster_tiles(_strays_against_all(divided, block_size), compare))
+    if not clustered.where("stray").isEmpty():
+        divided = clustered.where(F.col("stray").isNotNull())
+        clustered = clustered.union(keep(_cluster_tiles(_strays_against_all(divided, block_size), compare)))
     return clustered.select("node", F.col("cluster").alias("other"))
 
 
-def _blocks(counted: Column, block_size: int) -> Column:
-    """The number of blocks that the counted members of a group need."""
-    share = F.greatest(F.octet_length("payload"), F.lit(_BLOCK_BYTES // block_size))
-    return F.ceil(F.sum(F.when(counted, share).otherwise(0)) / _BLOCK_BYTES)
+def _blocks(payload_bytes: Column, block_size: int) -> Column:
+    """The number of blocks for the members whose size is not null."""
+    share = F.when(payload_bytes.isNotNull(), F.greatest(payload_bytes, F.lit(_BLOCK_BYTES // block_size)))
+    return F.ceil(F.sum(share.otherwise(0)) / _BLOCK_BYTES)
 
 
 def _strays_against_all(members: DataFrame, block_size: int) -> DataFrame:
     """Deal the strays and the main cluster into new blocks, and make a tile of each stray block with any block."""
-    main = members.groupBy("group", "cluster").count().groupBy("group").agg(F.max(F.struct("count", "cluster")))
-    marked = lookup(members, main.toDF("group", "main"), "group").withColumn("stray", F.expr("cluster != main.cluster"))
-    stray = F.col("stray")
-    sizes = marked.groupBy("group").agg(
-        _blocks(stray, block_size).alias("stray_blocks"), _blocks(~stray, block_size).alias("main_blocks")
+    stray, size = F.col("stray"), F.octet_length("payload")
+    shapes = members.groupBy("group").agg(
+        _blocks(F.when(stray, size), block_size).alias("stray_blocks"),
+        _blocks(F.when(~stray, size), block_size).alias("main_blocks"),
     )
     stray_blocks, blocks = F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")
     dice = F.xxhash64("node")
     own = F.when(stray, F.pmod(dice, stray_blocks)).otherwise(stray_blocks + F.pmod(dice, "main_blocks"))
     partners = F.sequence(F.lit(0), F.when(stray, blocks).otherwise(stray_blocks) - 1)
-    dealt = lookup(marked, sizes.where(stray_blocks > 0), "group").withColumn("partner", F.explode(partners))
-    side = (own > F.col("partner")).cast("int")
+    dealt = lookup(members, shapes.where(stray_blocks > 0), "group").withColumn("partner", F.explode(partners))
+    side = F.when(own > F.col("partner"), _RIGHT).otherwise(_LEFT)
     tile = F.least(own, "partner") * blocks + F.greatest(own, "partner")
-    return dealt.withColumns({"tile": tile, "rank": side, "side": side, "carried": F.lit(False)})
+    return dealt.withColumns({"tile": tile, "side": side, "carried": F.lit(False)})
 
 
 def _cluster_tiles(dealt: DataFrame, compare: Comparison) -> DataFrame:
-    """Merge the clusters within each tile, naming them after their first member by ``rank``.
+    """Merge the clusters within each tile, naming them after their smallest node.
 
-    Returns the members whose cluster changed, and the ``carried`` ones with their payloads.
+    Returns the old and the new name of each cluster that changed, and the ``carried`` members with their payloads.
     """
     columns = ("group", "tile", "node", "cluster", "side", "carried", "payload")
 
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        arrays = list(map(pa.array, zip(*rows), _CLUSTERED_TYPES))
+        return pa.record_batch(arrays, ["group", "node", "cluster", "stray", "payload"])
+
     def cluster(batches: Batches) -> Batches:
         rows = (row for batch in bounded(batches, "payload", _BLOCK_BYTES) for row in zip(*batch.to_pydict().values()))
         results, size = [], 0
         for _, tile in groupby(rows, itemgetter(0, 1)):
             for result in _clustered(list(tile), compare):
                 results.append(result)
-                size += 256 + len(result["payload"] or b"")
+                size += 256 + len(result[-1] or b"")
             if size > _BLOCK_BYTES:
-                yield pa.RecordBatch.from_pylist(results, _CLUSTERED)
+                yield as_batch(results)
                 results, size = [], 0
-        yield pa.RecordBatch.from_pylist(results, _CLUSTERED)
+        if results:
+            yield as_batch(results)
 
-    together = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile", "rank", "node")
-    return map_batches(together.select(*columns), cluster, "group bigint, node bigint, cluster bigint, payload binary")
+    together = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile", "side", "node")
+    return map_batches(together.select(*columns), cluster, _CLUSTERED)
 
 
-def _clustered(tile: list[tuple], compare: Comparison) -> Iterator[dict]:
+def _clustered(tile: list[tuple], compare: Comparison) -> Iterator[tuple]:
     """A tile of two blocks compares only across its sides, and a tile of one block within it."""
     groups, _, nodes, clusters, sides, carried, payloads = zip(*tile)
     similar = compare(payloads)
-    _, firsts, codes = np.unique(clusters, return_index=True, return_inverse=True)
-    leaders = firsts[codes]
-    n_left = sides.count(0)
-    for member in range(min(n_left, len(tile) - 1)):
-        first = n_left if n_left < len(tile) else member + 1
-        apart = first + np.flatnonzero(leaders[first:] != leaders[member])
+    names, leaders = np.unique(clusters, return_inverse=True)
+
+    def link(member: int, start: int, stop: int) -> None:
+        apart = start + np.flatnonzero(leaders[start:stop] != leaders[member])
         if len(apart) and len(linked := apart[similar(member, apart)]):
-            is_merged = np.zeros(len(tile), dtype=bool)
+            is_merged = np.zeros(len(names), dtype=bool)
             is_merged[leaders[linked]] = is_merged[leaders[member]] = True
             leaders[is_merged[leaders]] = is_merged.argmax()
+
+    # The pivots alone decide which cluster is the main one, so all blocks agree on it.
+    n_pivots, n_right = sides.count(_PIVOT), sides.count(_RIGHT)
+    for pivot in range(n_pivots - 1):
+        link(pivot, pivot + 1, n_pivots)
+    main_pivot = np.bincount(leaders[:n_pivots])[leaders[:n_pivots]].argmax() if n_pivots else None
+    for member in range(len(tile) - n_right if n_pivots < len(tile) else 0):
+        link(member, len(tile) - n_right if n_right else max(member + 1, n_pivots), len(tile))
+
+    renamed = set()
     for node, before, leader, is_carried, payload in zip(nodes, clusters, leaders, carried, payloads):
-        if is_carried or clusters[leader] != before:
-            payload = payload if is_carried else None
-            yield {"group": groups[0], "node": node, "cluster": clusters[leader], "payload": payload}
+        if is_carried:
+            yield groups[0], node, names[leader], leader != leaders[main_pivot], payload
+        elif names[leader] != before and before not in renamed:
+            renamed.add(before)
+            yield groups[0], before, names[leader], None, None

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import bounds_of, owners, ranges, run_bounds, to_binary, to_lists
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.documents import KEY_TYPE, enveloped, texts
-from fleetlens.llm.linking import spanning_links
+from fleetlens.llm.linking import group_shape, spanning_links
 from fleetlens.llm.runtime import MEGABYTE, map_texts, steps
 from fleetlens.llm.words import LOWER_CASED, Words, mix, window_hashes
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.merge import first_per_key
-from fleetlens.storage import Keep, materialize
+from fleetlens.storage import materialize
 
 _SIGNED = f"key {KEY_TYPE}, doc_id bigint, n_shingles bigint, digest binary, signature binary, buckets array<bigint>"
 
@@ -140,8 +141,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         originals = keep(first_per_key(linkable, ["digest"], ["key"]).withColumn("node", F.xxhash64("key")))
 
-        neighbours = _neighbourhoods(originals, similarity, keep, block_size)
-        sets = keep(_full_sets(rows, neighbours, similarity))
+        candidates = _bucket_members(originals, similarity, block_size)
+        verified = spanning_links(candidates, similarity.compare_signatures, keep, block_size)
+        neighbours = connected_components(verified, keep).withColumnRenamed("component", "group")
+        sets = _full_sets(rows, originals.join(neighbours, "node"), similarity, block_size)
         components = connected_components(spanning_links(sets, similarity.compare_sets, keep, block_size), keep)
 
         of_set = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
@@ -163,24 +166,24 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return first_per_key(enveloped(docs), ["key"], ["key"]).join(copies, "key", "left_anti").select("document.*")
 
 
-def _neighbourhoods(nodes: DataFrame, similarity: Similarity, keep: Keep, block_size: int) -> DataFrame:
-    """``(node, group)`` for the sets that have a verified candidate, a node being the hash of a key."""
+def _bucket_members(nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The members of the buckets that have several, with their signatures. A node is the hash of a key."""
     entries = nodes.select("node", F.explode("buckets").alias("group"))
-    buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor("node").alias("members"))
+    shape = group_shape(F.lit(similarity.bands * similarity.band_rows), block_size)
+    buckets = entries.groupBy("group").agg(*shape, F.bit_xor("node").alias("members")).where("size > 1")
     # Near copies meet in most bands. One bucket is enough of those that have the same members.
-    shared = keep(buckets.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group")))
-    signatures = nodes.select("node", F.col("signature").alias("payload"))
-    members = keep(entries.join(shared, "group", "left_semi").join(signatures, "node"))
+    shared = buckets.groupBy(buckets.drop("group").columns).agg(F.min("group").alias("group"))
+    return entries.join(shared, "group").join(nodes.select("node", F.col("signature").alias("payload")), "node")
 
-    verified = connected_components(spanning_links(members, similarity.compare_signatures, keep, block_size), keep)
-    centres = verified.select(F.col("component").alias("node"), "component").distinct()
-    return verified.union(centres).withColumnRenamed("component", "group")
 
+def _full_sets(rows: DataFrame, neighbours: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The members of the neighbourhoods with their shingles. From here on a node is a document's id."""
 
-def _full_sets(rows: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
     def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.drop_columns("text").append_column("payload", to_binary(*similarity.shingle_sets(batch["text"])))
 
-    wanted = first_per_key(rows.withColumn("node", F.xxhash64("key")), ["node"], ["key"]).join(neighbours, "node")
-    named = wanted.select("group", F.col("key.id").alias("node"), "text")
-    return map_texts(named, with_sets, "group bigint, node bigint, payload binary")
+    members = neighbours.select("key", "group", F.col("doc_id").alias("node"), "n_shingles")
+    shaped = lookup(members, members.groupBy("group").agg(*group_shape(8 * F.col("n_shingles"), block_size)), "group")
+    numbers = ["group", "node", "size", "smallest", "blocks"]
+    wanted = first_per_key(rows, ["key"], ["key"]).join(shaped, "key").select(*numbers, "text")
+    return map_texts(wanted, with_sets, ", ".join([*(f"{name} bigint" for name in numbers), "payload binary"]))
