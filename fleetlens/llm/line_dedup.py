@@ -63,7 +63,8 @@ def _cleaned(docs: DataFrame, site: str, min_sites: int, precision: int) -> Data
 
     text = F.col("document.text")
     rest = F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), other_lines))
-    rows = enveloped(docs).join(removals, "key", "left")
+    # The removals grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    rows = enveloped(docs).join(removals.hint("merge"), "key", "left")
     return rows.select(
         F.col("document").withField("text", rest).alias("document"),
         F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0).cast("long").alias("n_lines"),
