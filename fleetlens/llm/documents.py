@@ -40,8 +40,11 @@ def enveloped(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``key`` is not in ``unwanted``."""
-    return enveloped(docs).join(unwanted, "key", "left_anti").select("document.*")
+    """The rows of ``docs``, with all their columns, whose ``key`` is not in ``unwanted``.
+
+    That list grows with the corpus, so it is never broadcast.
+    """
+    return enveloped(docs).join(unwanted.hint("merge"), "key", "left_anti").select("document.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
