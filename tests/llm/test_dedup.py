@@ -39,8 +39,7 @@ def test_stars_find_the_components_of_a_chain_and_a_hub_in_few_steps(spark):
     with steps(spark) as keep:
         graph = frame(spark, "node bigint, other bigint", links)
         found = dict(connected_components(graph, lambda rows: kept.append(rows) or keep(rows)).collect())
-    expected = smallest_reachable({node for link in links for node in link}, links)
-    assert found == {node: component for node, component in expected.items() if node != component}
+    assert found == smallest_reachable({node for link in links for node in link}, links)
     assert len(kept) < 12
 
 
