@@ -9,13 +9,14 @@ the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.documents import WORD_PATTERN, let, texts, without
+from fleetlens.llm.documents import WHITE_SPACE, WORD_PATTERN, let, texts, without
 from fleetlens.operators.costly import with_computed_once
 from fleetlens.operators.joins import join_groups
 from fleetlens.storage import materialize
@@ -108,8 +109,13 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` lie in a sequence of eight words that the text has more than once, and ``n_stutters`` equal
     the word before them.
     """
-    rows = with_computed_once(texts(docs, *_GROUP), "words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
-    rows = with_computed_once(rows, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
+    rows = with_computed_once(texts(docs, *_GROUP), "words", _words(F.col("text")))
+    rows = rows.withColumns(
+        {
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)),
+            "fingerprints": _window_fingerprints(F.col("words")),
+        }
+    )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -117,7 +123,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("fingerprints")),
         "n_stutters": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
     }
     return rows.select("key", "doc_id", *_GROUP, *(count.cast("long").alias(name) for name, count in counts.items()))
@@ -141,29 +147,61 @@ def fences(counts: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return both.select(*_GROUP, *(F.coalesce(F.col("own")[name], F.col("wider")[name]).alias(name) for name in names))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Hashes show cheaply that most texts repeat nothing. The others sort their windows, so equal ones meet."""
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WORDS)
+def _words(text: Column) -> Column:
+    """Splitting at one plain character is much faster than matching every word with a pattern."""
+    for blank in WHITE_SPACE.strip(" "):
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(_REPEAT_WORDS)]
 
-    def with_equal_neighbour(windows: Column) -> Column:
-        return F.filter(
-            windows,
-            lambda one, place: (one.words == F.get(windows, place - 1).words)
-            | (one.words == F.get(windows, place + 1).words),
-        )
+def _window_fingerprints(words: Column) -> Column:
+    """For each word, a fingerprint of the window that starts there, or null where the text ends too soon.
+
+    Each word is hashed once. Runs of two, four and eight words are then made from two runs of half the length.
+    """
+
+    def doubled(runs: Column, length: int) -> Column:
+        def with_next(known: Column) -> Column:
+            following = F.slice(known, length + 1, F.size(known))
+            return F.zip_with(known, following, lambda left, right: left.bitwiseXOR(F.shiftleft(right, 4 * length)))
+
+        return let(runs, with_next)
+
+    return reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.crc32(word)))
+
+
+def _repeated_words(words: Column, fingerprints: Column) -> Column:
+    """Most texts repeat no fingerprint. In the others, the windows that share one are compared letter by letter."""
+    n_windows = F.size(words) - _REPEAT_WORDS + 1
+    fingerprints = F.slice(fingerprints, 1, n_windows)
+
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = (F.get(words, start + step) for step in range(_REPEAT_WORDS))
+        return F.struct(F.concat_ws(" ", *window).alias("words"), start.alias("start"))
 
     def covered(places: Column) -> Column:
         reaches = F.transform(places, lambda start, i: F.least(F.get(places, i + 1) - start, F.lit(_REPEAT_WORDS)))
         return F.aggregate(reaches, F.lit(0), lambda total, reach: total + reach)
 
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start)))))
-    spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    repeated = F.sort_array(let(F.sort_array(spelled), with_equal_neighbour)["start"])
+    # A tag has a hash in its high half and the window's start in its low half; numbers sort faster than structs.
+    tags = F.transform(fingerprints, lambda each, start: F.shiftleft(F.xxhash64(each), 32) + start)
+    suspects = _with_twins(tags, lambda tag: F.shiftright(tag, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window.words)
     return (
-        F.when(F.size(words) <= _REPEAT_WORDS, 0)
-        .when(n_hashes == F.size(words) - _REPEAT_WORDS + 1, 0)
-        .otherwise(let(repeated, covered))
+        F.when(n_windows < 2, 0)
+        .when(F.size(F.array_distinct(fingerprints)) == n_windows, 0)
+        .otherwise(let(F.sort_array(repeated["start"]), covered))
     )
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. Values must sort by their keys first."""
+
+    def beside_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda one, at: (key(one) == key(F.get(ordered, at - 1))) | (key(one) == key(F.get(ordered, at + 1))),
+        )
+
+    return let(F.sort_array(values), beside_equal)
