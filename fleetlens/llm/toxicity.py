@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import from_lists, owners, run_bounds, to_lists
+from fleetlens.llm.arrays import from_binary, owners, run_bounds, to_binary
 from fleetlens.llm.documents import texts
 from fleetlens.llm.ordinal import OrdinalModel, SparseMatrix
 from fleetlens.llm.runtime import MEGABYTE, map_texts, shuffle_partitions, steps
@@ -28,6 +28,8 @@ _STEM_BYTES = (4, 5, 6)
 _SIGNIFICANT = 10.83
 # What a unit of weight costs in log likelihood. Features that only happen to occur in toxic examples do not pay it.
 _PENALTY = 0.5
+# A cell of the training matrix as it is collected. Three digits are plenty for the logarithm of a count.
+_CELL = np.dtype([("column", "<u2"), ("value", "<f2")])
 
 
 @dataclass(frozen=True)
@@ -78,9 +80,11 @@ def gather_examples(
     """Describe a sample of the documents that ``labels`` ``(doc_id, grade)`` grades, 0 being harmless.
 
     The sample is the ``max_examples`` labels with the smallest hashes, and is described by the ``max_features`` most
-    significant features; their product bounds what is collected. Labels with a null or without a document are
-    ignored. Of several grades for an id the highest counts, and of several rows one.
+    significant features; four bytes times their product bound what is collected. Labels with a null or without a
+    document are ignored. Of several grades for an id the highest counts, and of several rows one.
     """
+    if max_features > 1 << 16:
+        raise ValueError("At most 65,536 features can be told apart")
     spark = docs.sparkSession
     graded = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("grade").cast("long").alias("grade"))
     sample = graded.dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -93,13 +97,13 @@ def gather_examples(
         def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
             matrix = _matrix(batch["text"], vocabulary)
             bounds = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
-            narrow = batch.drop_columns("text").append_column("columns", to_lists(matrix.columns, bounds))
-            return narrow.append_column("values", to_lists(matrix.values, bounds))
+            cells = np.rec.fromarrays([matrix.columns, matrix.values], dtype=_CELL)
+            return batch.drop_columns("text").append_column("cells", to_binary(cells.view(np.uint32), bounds))
 
-        schema = "doc_id bigint, grade bigint, columns array<bigint>, values array<double>"
-        described = map_texts(labelled, describe, schema).toArrow().sort_by("doc_id")
-    columns, bounds = from_lists(described["columns"].combine_chunks())
-    values, _ = from_lists(described["values"].combine_chunks())
+        described = map_texts(labelled, describe, "doc_id bigint, grade bigint, cells binary").toArrow()
+    described = described.sort_by("doc_id")
+    cells, bounds = from_binary(described["cells"].combine_chunks(), _CELL)
+    columns, values = cells["column"].astype(np.intp), cells["value"].astype(np.float32)
     features = SparseMatrix((len(described), len(vocabulary)), owners(bounds), columns, values)
     return Examples(vocabulary, features, described["grade"].to_numpy())
 
