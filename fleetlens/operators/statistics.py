@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import finite
 from fleetlens.operators.columns import column, is_missing, union_by_name
 from fleetlens.operators.joins import join_groups
+from fleetlens.operators.ordered import with_earlier
 
 # Bands of values per unit of their logarithm; each band is about 0.006 percent wide.
 _BANDS_PER_UNIT = 2**14
+_SEGMENTS_PER_BAND = 2**16
 
 
 def exact_quantiles(
@@ -24,12 +26,13 @@ def exact_quantiles(
 
     Spark's ``percentile`` gathers all values of a group in one task. Here a first pass counts the values
     in narrow bands, which shows the bands that hold the wanted ranks, and a second pass sorts the
-    distinct values of those bands only. Set ``few_groups`` if the number of groups is fixed by the
-    caller's code; the wanted bands, at most two per group and share, are then broadcast.
+    distinct values of those bands only, in segments, so that a crowded band spreads over many tasks.
+    Set ``few_groups`` if the number of groups is fixed by the caller's code; the wanted bands, at most
+    two per group and share, are then broadcast.
     """
     number = F.col(value)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_UNIT)
-    banded = rows.select(*keys, number, band.alias("_band"))
+    in_bands = F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_UNIT
+    banded = rows.select(*keys, number, F.floor(in_bands).alias("_band"))
     positions = {name: share * (F.col("_total") - 1) for name, share in shares.items()}
 
     def holds(rank: Column) -> Column:
@@ -44,13 +47,14 @@ def exact_quantiles(
         .where(reduce(or_, (holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values())))
         .drop("count")
     )
-    in_band = Window.partitionBy(*keys, "_band").orderBy(number)
-    ranked = (
+    distinct = (
         join_groups(banded, F.broadcast(wanted) if few_groups else wanted, [*keys, "_band"])
         .groupBy(*keys, "_band", "_total", "_below", number)
         .count()
-        .withColumn("_below", F.col("_below") + F.sum("count").over(in_band) - F.col("count"))
     )
+    segment = F.floor(in_bands * _SEGMENTS_PER_BAND)
+    counted = with_earlier(distinct, [*keys, "_band"], [number], segment, _earlier=(F.sum, F.col("count")))
+    ranked = counted.withColumn("_below", F.col("_below") + F.coalesce("_earlier", F.lit(0)))
 
     def interpolated(position: Column) -> Column:
         lower = F.max(F.when(holds(F.floor(position)), number))
