@@ -46,6 +46,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     nightly.update_warehouse,
     nightly.run_nightly,
     nightly.list_adjustments,
+    nightly.compact_keys,
     loads.load_deliveries,
     loads.load_shifts,
     loads.view_deliveries,
@@ -175,6 +176,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "within_seconds": {"type": int},
     "gap_seconds": {"type": int},
     "files_per_batch": {"type": int},
+    "max_small_files": {"type": int, "help": "leave a bucket alone if it has no more small files than this"},
     "every_seconds": {"type": int, "help": "keep running and look for new files at this interval"},
 }
 

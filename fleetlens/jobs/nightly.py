@@ -12,6 +12,7 @@ from fleetlens.jobs import feeds, layout, loads, rollups
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.plans.totals import adjustments, control_totals, daily_totals
 from fleetlens.session import concurrently
+from fleetlens.sinks.keyed import compact
 
 # The jobs of one phase are independent of each other and need the phase before.
 PHASES = (
@@ -60,3 +61,14 @@ def list_adjustments(run: Run, closing_date: date) -> Outcome:
     What was paid and invoiced is taken to be the sources' delivery table.
     """
     return run.outcome("adjustments", adjustments(run.sources["deliveries"], run.deliveries(), closing_date))
+
+
+def compact_keys(run: Run, max_small_files: int = 8) -> Outcome:
+    """Merge the small files that each load adds to the key tables, so that lookups open few files.
+
+    No row changes. Like a load, this must be the tables' only writer. Returns the buckets that were rewritten.
+    """
+    specs = (layout.WHEREABOUTS, layout.SEEN_EVENTS)
+    rewritten = [(spec.name, bucket) for spec in specs for bucket in compact(run.table(spec), max_small_files)]
+    rows = run.spark.createDataFrame(rewritten, "table string, bucket string")
+    return run.outcome("key compaction", rows, buckets_rewritten=len(rewritten))

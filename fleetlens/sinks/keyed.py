@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.sinks.tables import Table, TableSpec
+from fleetlens.storage import Folder
+
+_SMALL_FILE_BYTES = 8 << 20
 
 
 def by_key(name: str, key: str, buckets: int = 16) -> TableSpec:
@@ -17,3 +20,16 @@ def look_up(table: Table, wanted: DataFrame) -> DataFrame:
     """The rows of a :func:`by_key` table that have a key of ``wanted``. Buckets without one are not read."""
     keys = wanted.select(*table.spec.keys)
     return table.read_around(keys).join(keys.distinct(), list(table.spec.keys), "left_semi")
+
+
+def compact(table: Table, max_small_files: int) -> list[str]:
+    """Rewrite the buckets in which appends have left too many small files, and return which those were."""
+
+    def small_files(bucket: str) -> int:
+        sizes = Folder(table.spark, f"{table.path}/{table.spec.partition_by}={bucket}").file_sizes()
+        return sum(size < _SMALL_FILE_BYTES for size in sizes)
+
+    cluttered = [bucket for bucket in sorted(table.stored_partitions()) if small_files(bucket) > max_small_files]
+    if cluttered:
+        table.replace_partitions(table.read(cluttered), cluttered)
+    return cluttered

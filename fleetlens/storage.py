@@ -22,8 +22,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._root = _locate(spark, path)
         if self._files.getUri().getScheme() == "file":
             # A local file and its checksum file cannot be renamed in one step.
             self._files = self._files.getRawFileSystem()
@@ -42,6 +41,10 @@ class Folder:
             for entry in self._files.listStatus(self._root):
                 yield entry.getPath().getName()
 
+    def file_sizes(self) -> list[int]:
+        """The bytes in each data file directly inside."""
+        return [entry.getLen() for entry in self._files.globStatus(self._hadoop_path(self._root, "part-*")) or []]
+
     def read_text(self, name: str) -> str | None:
         file = self._hadoop_path(self._root, name)
         if not self._files.exists(file):
@@ -92,9 +95,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     The copy has no lineage, survives lost executors and has a known size, by which Spark decides
-    whether it may be broadcast. It stays in place because the returned frame is lazy.
+    whether it may be broadcast. The returned frame is lazy, so the copy stays until the application exits.
     """
-    return _copy(rows.sparkSession, rows, new_shared_path(rows.sparkSession))
+    spark = rows.sparkSession
+    own_path = new_shared_path(spark)
+    copy = _copy(spark, rows, own_path)
+    files, own_folder = _locate(spark, own_path)
+    files.deleteOnExit(own_folder)
+    return copy
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -109,8 +117,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     try:
         yield lambda rows: _copy(spark, rows, f"{own_path}/{uuid.uuid4().hex}")
     finally:
-        own_folder = spark._jvm.org.apache.hadoop.fs.Path(own_path)
-        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        files, own_folder = _locate(spark, own_path)
+        files.delete(own_folder, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds a path, and the path in Hadoop's form."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 import shutil
+import subprocess
+import sys
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import MagicMock, Mock
@@ -9,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fleetlens import storage
+from fleetlens.jobs import layout, nightly
 from fleetlens.sinks import keyed
 from fleetlens.sinks.database import write_database
 from fleetlens.sinks.documents import write_documents
@@ -171,6 +174,39 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark, fac
     assert file.parents[2] == Path(storage.new_shared_path(spark).removeprefix("file:")).parent
 
 
+SHORT_APPLICATION = """
+import sys
+from fleetlens.session import build_session
+from fleetlens.storage import materialize
+
+copy = materialize(build_session(1, {"spark.checkpoint.dir": sys.argv[1]}).range(3))
+print(copy.count(), *copy.inputFiles())
+"""
+
+
+def test_an_application_takes_its_copies_with_it_and_nothing_else(tmp_path):
+    (others := tmp_path / "fleetlens-of-another-run").mkdir()
+    command, top = [sys.executable, "-c", SHORT_APPLICATION, str(tmp_path)], Path(storage.__file__).parents[1]
+    # The JVM holds the same pipes, so this waits for its end too.
+    count, uri = subprocess.run(command, cwd=top, capture_output=True, text=True, timeout=300).stdout.split()[-2:]
+    folder = Path(uri.removeprefix("file://")).parent
+    assert (count, folder.parent) == ("3", tmp_path)
+    assert others.exists() and not folder.exists()
+
+
+def test_compaction_merges_cluttered_buckets_and_keeps_every_row(spark, make_run):
+    run = make_run()
+    table = run.table(layout.SEEN_EVENTS)
+    for uuids in ([None, *"abcdefgh"], ["a"], ["a"]):
+        table.append(frame(spark, "uuid string", [(each,) for each in uuids]))
+    before = set(table.read().inputFiles())
+    assert nightly.compact_keys(run, max_small_files=2).figures == {"buckets_rewritten": 1}
+    after = set(table.read().inputFiles())
+    assert (len(before - after), len(after - before)) == (3, 1)
+    assert sorted(row.uuid or "" for row in table.read().collect()) == ["", *"aaabcdefgh"]
+    assert nightly.compact_keys(run, max_small_files=2).rows.collect() == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
