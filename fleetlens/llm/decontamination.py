@@ -12,17 +12,18 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import covered, owner_of, ranges, to_lists
-from fleetlens.llm.documents import KEY_TYPE, texts, whole_text, without
-from fleetlens.llm.runtime import MEGABYTE, map_texts
+from fleetlens.llm.documents import texts, whole_text
+from fleetlens.llm.runtime import MEGABYTE, text_function
 from fleetlens.llm.words import ALPHANUMERIC, Words
 from fleetlens.llm.wu_manber import WuManber
+from fleetlens.operators.costly import with_computed_once
 from fleetlens.storage import materialize
 
-_FINDINGS = f"key {KEY_TYPE}, doc_id bigint, n_words bigint, hit_words array<int>, item_ids array<string>"
+_FINDINGS = "n_words bigint, hit_words array<int>, item_ids array<string>"
 
 
 def find_contamination(
@@ -41,38 +42,51 @@ def find_contamination(
     and those without an id are judged like any other. An empty corpus gives no rows and an empty benchmark no
     hits. Further columns are ignored.
     """
+    return _with_findings(texts(docs), benchmark, window, part_bytes).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        "hit_words",
+        F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
+        _is_contaminated(percent).alias("contaminated"),
+        "key",
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 13, percent: int = 5, part_bytes: int = 4 * MEGABYTE
+) -> DataFrame:
+    """The rows, with all their columns, that :func:`find_contamination` calls clean.
+
+    They are filtered as they are searched, so a benchmark of one part needs no join and no second read.
+    """
+    found = _with_findings(texts(docs, F.struct("*").alias("document")), benchmark, window, part_bytes)
+    return found.where(~_is_contaminated(percent)).select("document.*")
+
+
+def _is_contaminated(percent: int) -> Column:
+    n_hit = F.size("hit_words").cast("long")
+    return (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))
+
+
+def _with_findings(rows: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window must hold at least one word")
-    rows = texts(docs)
+    spark = rows.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text")).distinct()
     parts = (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // part_bytes + 1
 
     def search(part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        patterns = docs.sparkSession.sparkContext.broadcast(_Patterns(own, window))
-        return map_texts(rows, lambda batch: patterns.value.search(batch), _FINDINGS, 4 * MEGABYTE)
-
-    found = search(0)
-    if parts > 1:
-        hits = (materialize(search(part).where(F.size("hit_words") > 0)) for part in range(1, parts))
-        found = _with_further_hits(found, reduce(DataFrame.union, hits))
-    n_hit = F.size("hit_words").cast("long")
-    contaminated = (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))
-    return found.select(
-        "doc_id",
-        "n_words",
-        n_hit.alias("n_hit"),
-        "hit_words",
-        F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
-        contaminated.alias("contaminated"),
-        "key",
-    )
+        patterns = spark.sparkContext.broadcast(_Patterns(own, window))
+        find = text_function(spark, lambda text: patterns.value.search(text), _FINDINGS, 4 * MEGABYTE)
+        return with_computed_once(rows, "found", find(F.col("text"))).select(*rows.columns, "found.*")
 
+    def hits(part: int) -> DataFrame:
+        return materialize(search(part).where(F.size("hit_words") > 0).select("key", "hit_words", "item_ids"))
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows, with all their columns, that :func:`find_contamination` calls clean."""
-    found = find_contamination(docs, benchmark, **options)
-    return without(docs, materialize(found.where("contaminated").select("key")))
+    further = [hits(part) for part in range(1, parts)]
+    return _with_further_hits(search(0), reduce(DataFrame.union, further)) if further else search(0)
 
 
 def _with_further_hits(found: DataFrame, further: DataFrame) -> DataFrame:
@@ -101,8 +115,8 @@ class _Patterns:
             pattern, item = _distinct_pairs(pattern_of.ravel(), np.repeat(own, n_windows))
             self._tables.append((WuManber(patterns), item, np.searchsorted(pattern, np.arange(len(patterns) + 1))))
 
-    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.of(batch["text"], ALPHANUMERIC)
+    def search(self, text: pa.Array) -> pa.StructArray:
+        words = Words.of(text, ALPHANUMERIC)
         symbols = self._symbols(words)
         spans, sources = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
         for table, items, item_bounds in self._tables:
@@ -117,15 +131,9 @@ class _Patterns:
         hits = np.flatnonzero(covered(len(words), *np.concatenate(spans, axis=1)))
         positions = (hits - words.bounds[owner_of(words.bounds, hits)]).astype(np.int32)
         rows, items = _distinct_pairs(*np.concatenate(sources, axis=1))
-        return pa.record_batch(
-            {
-                "key": batch["key"],
-                "doc_id": batch["doc_id"],
-                "n_words": words.counts,
-                "hit_words": to_lists(positions, np.searchsorted(hits, words.bounds)),
-                "item_ids": to_lists(self._item_ids.take(items), np.searchsorted(rows, np.arange(len(batch) + 1))),
-            }
-        )
+        hit_words = to_lists(positions, np.searchsorted(hits, words.bounds))
+        item_ids = to_lists(self._item_ids.take(items), np.searchsorted(rows, np.arange(len(text) + 1)))
+        return pa.StructArray.from_arrays([words.counts, hit_words, item_ids], ["n_words", "hit_words", "item_ids"])
 
     def _symbols(self, words: Words) -> np.ndarray:
         """Number the words; all that no item has get the same number."""

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.storage import Folder, Keep, new_shared_path, scratch_tables
 
@@ -39,6 +40,22 @@ def map_texts(
     return map_batches(rows, lambda batches: map(work, bounded(batches, "text", batch_bytes)), schema)
 
 
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], pa.Array], result_type: str, batch_bytes: int = MEGABYTE
+) -> Callable[[Column], Column]:
+    """A column function that applies ``work`` to about ``batch_bytes`` of texts at a time.
+
+    Unlike with :func:`map_texts`, the other columns stay in the JVM, whatever their types.
+    """
+
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in bounded((pa.record_batch({"text": column}) for column in columns), "text", batch_bytes):
+            yield work(batch["text"])
+
+    _supply_package(spark)
+    return F.arrow_udf(apply, result_type)
+
+
 def bounded(batches: Batches, column: str, limit: int) -> Batches:
     """Cut batches so that ``column`` holds at most ``limit`` bytes in each, besides the last row's."""
     for batch in batches:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlens.llm.bloom import Cascade
-from fleetlens.llm.decontamination import find_contamination
+from fleetlens.llm.decontamination import drop_contaminated, find_contamination
 from fleetlens.llm.quality import judge_quality, measure
 from fleetlens.llm.runtime import steps
 from fleetlens.llm.url_filter import judge_urls
@@ -80,6 +81,20 @@ def test_empty_tables_contaminate_nothing(spark):
     assert bag(found, "n_words", "contaminated") == {(1, False): 1}
 
 
+@pytest.mark.parametrize("part_bytes", [10**6, 100])
+def test_contaminated_rows_go_where_they_lie_and_the_others_keep_every_column(spark, capsys, part_bytes):
+    items = [(1, prose(1, 13)), (2, prose(2, 13))]
+    # Each item alone is under a twentieth of the text.
+    rows = [(1, f"{items[0][1]} {prose(3, 400)} {items[1][1]}"), (1, f"{items[0][1]} {prose(3, 400)}")]
+    docs = corpus(spark, rows + ODD_DOCUMENTS)
+    clean = drop_contaminated(docs, frame(spark, ITEMS, items), part_bytes=part_bytes)
+    plan = plan_of(clean, capsys)
+    assert clean.dtypes == docs.dtypes
+    assert bag(clean) == bag(corpus(spark, rows[1:] + ODD_DOCUMENTS))
+    assert plan.count("ArrowEvalPython") == 1
+    assert ("Join" in plan) == (part_bytes == 100)
+
+
 def test_a_cascade_of_poor_filters_is_still_exact(spark):
     universe = spark.range(3000).select("id", F.col("id").cast("string").alias("key"))
     with steps(spark) as keep:
@@ -144,6 +159,13 @@ def test_quality_counts_equal_brute_force_and_stay_in_the_jvm(spark, capsys):
     assert not re.search("Python|Arrow", plan_of(measure(corpus(spark, rows)), capsys))
 
 
+def test_windows_that_only_share_a_fingerprint_are_no_repeats(spark):
+    one, other, rest = "plumless", "buckeroo", prose(1, 7)
+    assert crc32(one.encode()) == crc32(other.encode())
+    docs = corpus(spark, [(1, f"{one} {rest} {other} {rest}"), (2, f"{one} {rest} {other} {rest} x {one} {rest}")])
+    assert bag(measure(docs), "doc_id", "n_repeat_words") == {(1, 0): 1, (2, 16): 1}
+
+
 def test_fences_follow_the_source_and_a_small_source_follows_its_language(spark):
     def with_symbols(seed):
         dice = random.Random(seed)
