@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores over all cores, by a nearly unique key.
+    """Spread rows over all cores, by a nearly unique key, if their sources are too small for a split per core.
 
-    Spark sizes tasks by compressed bytes, which underrates the work in text. A table of many files keeps the
-    cluster busy as it is, and is not shuffled.
+    Spark makes no split smaller than the cost of opening a file, which underrates the work in text. So at most a few
+    megabytes per core are ever shuffled here; the scan's own splits spread anything larger.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Counting on the JVM's side avoids fetching every file name.
-    return rows.repartition(cores, key) if len(rows._jdf.inputFiles()) < cores else rows
+    spark = rows.sparkSession
+    if rows.isStreaming:
+        return rows
+    cores, sources = spark.sparkContext.defaultParallelism, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(place).computeStats().sizeInBytes())) for place in range(sources.size()))
+    is_small = size < cores * spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
