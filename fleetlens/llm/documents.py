@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.costly import spread
 
-KEY_TYPE = "struct<id: bigint, checksum: bigint>"
+KEY_TYPE = "struct<id: bigint, high: bigint, low: bigint>"
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _NO_ID = -(1 << 63)
@@ -20,16 +20,17 @@ def whole_text() -> Column:
 
 
 def row_key() -> Column:
-    """What findings are filed under: the id, and a checksum that tells apart texts with one id or none.
+    """What findings are filed under: the id, and a digest of 128 bits that tells apart texts with one id or none.
 
     Keys sort by id, null first. Rows with equal keys are repeats of each other and share their findings.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return F.struct(doc_id.alias("id"), F.crc32(whole_text()).alias("checksum"))
+    halves = (F.xxhash64(F.lit(half), doc_id, whole_text()).alias(half) for half in ("high", "low"))
+    return F.struct(doc_id.alias("id"), *halves)
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """``key``, ``doc_id``, a ``text`` that is never null and ``more``, spread over the cluster's cores."""
+    """``key``, ``doc_id``, a ``text`` that is never null and ``more``. A tiny table is spread over the cores."""
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
     return spread(narrow.withColumn("key", row_key()), "key")
 

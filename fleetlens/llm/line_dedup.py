@@ -30,7 +30,7 @@ def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int
     Lines end at line feeds and are compared, without the ASCII white space around them, by a 64-bit hash. Blank
     lines always stay. A null text stays null and, like an empty one, has no lines; a text of nothing but
     boilerplate becomes empty. A null site is one site. Repeated rows add no site, and rows without an id are
-    treated like any other. An empty table gives no rows.
+    treated like any other. A very long text only has more or longer lines. An empty table gives no rows.
     """
     cleaned = _cleaned(docs, site, min_sites, precision)
     added = ["n_lines", "n_removed_lines"]

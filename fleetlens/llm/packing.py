@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import bounds_of, owners, to_binary
 from fleetlens.llm.documents import texts
-from fleetlens.llm.runtime import map_texts, shuffle_partitions
+from fleetlens.llm.runtime import map_texts
 from fleetlens.llm.tokens import BATCH_BYTES, DocumentEncoder
 from fleetlens.storage import materialize
+from fleetlens.workers import shuffle_partitions
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
@@ -36,8 +37,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048
     bytes each if the vocabulary allows and else four).
 
     A null or empty text is one piece of just the end id. Repeated rows and rows without an id are packed like
-    any other. Pieces of equal length are placed in an order that their own values decide. An empty table gives
-    no pieces, and further columns are ignored.
+    any other. Pieces of equal length are placed in an order that their own values decide. A very long text is
+    tokenized whole by one task. An empty table gives no pieces, and further columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

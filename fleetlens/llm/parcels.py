@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetlens.llm.arrays import run_bounds
-from fleetlens.llm.runtime import Batches, map_batches
+from fleetlens.workers import Batches, map_batches
 
 PARCELS = "bucket int, lane int, count int, content binary"
 _REPACKED_RECORDS = 1 << 20
@@ -30,7 +30,7 @@ class Post:
     buckets, and are gathered and split again on the way.
     """
 
-    dtype: np.dtype
+    layout: np.dtype
     buckets: int
     fan_out: int = 1024
 
@@ -53,7 +53,7 @@ class Post:
         held, count = [], 0
         for batch in batches:
             for size, content in zip(batch["count"].to_pylist(), batch["content"]):
-                planes = pa.decompress(content.as_buffer(), size * self.dtype.itemsize, codec="zstd")
+                planes = pa.decompress(content.as_buffer(), size * self.layout.itemsize, codec="zstd")
                 held.append(np.frombuffer(planes, np.uint8).reshape(-1, size).T)
                 count += size
                 if count >= _REPACKED_RECORDS:
@@ -63,7 +63,7 @@ class Post:
             yield self._joined(held, count)
 
     def _joined(self, parts: list[np.ndarray], count: int) -> np.ndarray:
-        return np.concatenate(parts, out=np.empty((count, self.dtype.itemsize), np.uint8)).view(self.dtype).ravel()
+        return np.concatenate(parts, out=np.empty((count, self.layout.itemsize), np.uint8)).view(self.layout).ravel()
 
     def _ranges(self) -> list[int]:
         """For how many buckets a parcel holds records, on each leg of its way."""
@@ -79,17 +79,48 @@ class Post:
         addresses = (records["bucket"] // width % self.fan_out * 4 + records["lane"]).astype(np.uint16)
         order = np.argsort(addresses, kind="stable")
         bounds = run_bounds(addresses[order])
-        as_bytes = records.view(np.uint8).reshape(-1, self.dtype.itemsize)
+        as_bytes = records.view(np.uint8).reshape(-1, self.layout.itemsize)
         contents = [
             pa.compress(as_bytes.take(order[start:stop], axis=0).T.copy(), codec="zstd", asbytes=True)
             for start, stop in pairwise(bounds)
         ]
         firsts = records[order[bounds[:-1]]]
-        return pa.record_batch(
-            {
-                "bucket": firsts["bucket"].astype(np.int32),
-                "lane": firsts["lane"].astype(np.int32),
-                "count": np.diff(bounds).astype(np.int32),
-                "content": pa.array(contents, pa.binary()),
-            }
-        )
+        return _parcels(firsts["bucket"], firsts["lane"], np.diff(bounds), contents)
+
+
+@dataclass(frozen=True)
+class TablePost(Post):
+    """Delivers the rows of Arrow batches, which may hold text, by their column ``bucket`` and in one lane."""
+
+    layout: pa.Schema
+
+    def open(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            for content in batch["content"]:
+                held.append(pa.ipc.open_stream(content.as_buffer()).read_next_batch())
+                count += len(held[-1])
+                if count >= _REPACKED_RECORDS:
+                    yield pa.concat_batches(held)
+                    held, count = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+    def _pack(self, records: pa.RecordBatch, width: int) -> pa.RecordBatch:
+        def compressed(rows: pa.RecordBatch) -> bytes:
+            content, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(content, self.layout, options=options) as writer:
+                writer.write_batch(rows)
+            return content.getvalue().to_pybytes()
+
+        buckets = records["bucket"].to_numpy()
+        addresses = (buckets // width % self.fan_out).astype(np.uint16)
+        order = np.argsort(addresses, kind="stable")
+        bounds = run_bounds(addresses[order])
+        contents = [compressed(records.take(order[start:stop])) for start, stop in pairwise(bounds)]
+        return _parcels(buckets[order[bounds[:-1]]], np.zeros(len(contents)), np.diff(bounds), contents)
+
+
+def _parcels(buckets: np.ndarray, lanes: np.ndarray, counts: np.ndarray, contents: list[bytes]) -> pa.RecordBatch:
+    numbers = [column.astype(np.int32) for column in (buckets, lanes, counts)]
+    return pa.record_batch([*numbers, pa.array(contents, pa.binary())], ["bucket", "lane", "count", "content"])

@@ -1,36 +1,27 @@
-"""Running the operators on a cluster: Python work on bounded batches, and jobs of several steps."""
+"""What the corpus operators share: texts handed to Python in portions, and stored steps of a job."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
-from weakref import WeakSet
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.storage import Folder, Keep, new_shared_path, scratch_tables
-
-Batches = Iterator[pa.RecordBatch]
+from fleetlens.storage import Keep, scratch_tables
+from fleetlens.workers import Batches, map_batches, supply_package
 
 MEGABYTE = 1 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this package, which need not be installed on the executors."""
-    _supply_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+_open_jobs: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+_counting = Lock()
 
 
 def map_texts(
@@ -52,7 +43,7 @@ def text_function(
         for batch in bounded((pa.record_batch({"text": column}) for column in columns), "text", batch_bytes):
             yield work(batch["text"])
 
-    _supply_package(spark)
+    supply_package(spark)
     return F.arrow_udf(apply, result_type)
 
 
@@ -70,38 +61,20 @@ def steps(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that computes one step of a job into the shared folder, as ``scratch_tables`` does.
 
     A step's shuffle files are released as soon as its table is written, so a job needs local disk for its
-    largest step and not for all of them.
+    largest step and not for all of them. That takes a setting of the session, which the last of any overlapping
+    jobs puts back.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _counting:
+        if not _open_jobs[spark]:
+            _setting_before[spark] = spark.conf.get(_RELEASE_SHUFFLES)
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _open_jobs[spark] += 1
     try:
         with scratch_tables(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _supply_package(spark: SparkSession) -> None:
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, module in _modules(resources.files("fleetlens"), "fleetlens"):
-            archive.writestr(name, module.read_bytes())
-    path = new_shared_path(spark)
-    name = f"{path.rpartition('/')[2]}.zip"
-    Folder(spark, path).write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{path}/{name}")
-    _supplied.add(spark.sparkContext)
-
-
-def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry
+        with _counting:
+            _open_jobs[spark] -= 1
+            if not _open_jobs[spark]:
+                del _open_jobs[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _setting_before.pop(spark))

@@ -25,20 +25,21 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import bounds_of, covered, from_lists, owner_of, owners, ranges, run_bounds, to_lists
 from fleetlens.llm.documents import texts
 from fleetlens.llm.parcels import PARCELS, Post
-from fleetlens.llm.runtime import MEGABYTE, Batches, map_batches, map_texts, shuffle_partitions, steps
+from fleetlens.llm.runtime import MEGABYTE, map_texts, steps
 from fleetlens.llm.words import VERBATIM, Words, mix, window_hashes
 from fleetlens.storage import materialize
+from fleetlens.workers import Batches, map_batches, shuffle_partitions
 
 # Picks positions, in ascending order, among the words of a batch.
 Choice = Callable[[pa.RecordBatch, Words], np.ndarray]
 
 _RECORD = np.dtype(
-    [("fingerprint", "u8"), ("id", "i8"), ("checksum", "u4"), ("start", "i4"), ("bucket", "u4"), ("lane", "u4")]
+    [("fingerprint", "u8"), ("high", "i8"), ("low", "i8"), ("start", "i4"), ("bucket", "u4"), ("lane", "u4")]
 )
 _ANCHOR, _PROBE, _HIT = range(3)
-# A false hit only leads to an extension that finds nothing, so probes travel with short fingerprints.
+# A false hit only leads to an extension that finds nothing, so probes travel with short fingerprints and half a key.
 _PROBE_BITS = 36
-_FOUND = "id bigint, checksum bigint, starts array<int>"
+_FOUND = "high bigint, low bigint, starts array<int>"
 _CLEANED = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, passages array<struct<start: bigint, stop: bigint>>"
 )
@@ -56,12 +57,13 @@ def remove_repeated_passages(
     A task holds about ``anchors_per_task`` entries of the index, and sends to at most ``fan_out`` others at once.
 
     A null text becomes empty, and one shorter than a window stays. A repeated row is another occurrence of its
-    text. Rows without an id are treated like any other, an empty table gives no rows, and further columns are
-    ignored.
+    text. A very long text is searched whole, by one task that holds a few records for each of its words. Rows
+    without an id are treated like any other, an empty table gives no rows, and further columns are ignored.
     """
     if window < 1:
         raise ValueError("A window must hold at least one word")
-    spark, rows, block = docs.sparkSession, texts(docs), (window + 1) // 2
+    spark, block = docs.sparkSession, (window + 1) // 2
+    rows = texts(docs).select("doc_id", "text", "key.high", "key.low")
 
     def post(anchors: int | None) -> Post:
         return Post(_RECORD, max(shuffle_partitions(spark), (anchors or 0) // anchors_per_task + 1), fan_out)
@@ -78,10 +80,11 @@ def remove_repeated_passages(
     with steps(spark) as keep:
         # A word and its separator take two bytes or more.
         most_anchors = docs.agg(F.sum(F.floor((F.octet_length("text") + 1) / (2 * block)))).first()[0]
-        hits = keep(_matches(rows, everywhere, block, block, _PROBE_BITS, post(most_anchors)))
+        probing = rows.withColumn("low", F.lit(0))
+        hits = keep(_matches(probing, everywhere, block, block, _PROBE_BITS, post(most_anchors)).drop("low"))
         most_windows = hits.agg(F.sum(_most_windows(window - block + 1))).first()[0]
-        repeats = materialize(_matches(rows.join(hits, "key"), around_hits, window, 1, 64, post(most_windows)))
-    return map_texts(rows.join(repeats, "key", "left").drop("key"), lambda batch: _cut(batch, window), _CLEANED)
+        repeats = materialize(_matches(rows.join(hits, "high"), around_hits, window, 1, 64, post(most_windows)))
+    return map_texts(rows.join(repeats, ["high", "low"], "left"), lambda batch: _cut(batch, window), _CLEANED)
 
 
 def _most_windows(per_hit: int) -> Column:
@@ -89,7 +92,7 @@ def _most_windows(per_hit: int) -> Column:
 
 
 def _matches(rows: DataFrame, choose: Choice, width: int, stride: int, bits: int, post: Post) -> DataFrame:
-    """``(key, starts)`` of the chosen runs of ``width`` words that equal an anchor other than themselves.
+    """``(high, low, starts)`` of the chosen runs of ``width`` words that equal an anchor other than themselves.
 
     Anchors are the chosen runs that start at a multiple of ``stride``. A run that its own batch repeats matches
     at once and does not probe, so a batch sends each fingerprint once and a common passage burdens no task.
@@ -97,7 +100,7 @@ def _matches(rows: DataFrame, choose: Choice, width: int, stride: int, bits: int
 
     def send_home(records: np.ndarray, hits: np.ndarray) -> None:
         records["fingerprint"][hits], records["lane"][hits] = 0, _HIT
-        records["bucket"][hits] = (records["id"][hits] ^ records["checksum"][hits]) % post.buckets
+        records["bucket"][hits] = records["high"][hits] % post.buckets
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"], VERBATIM)
@@ -107,8 +110,8 @@ def _matches(rows: DataFrame, choose: Choice, width: int, stride: int, bits: int
         runs = np.empty(len(chosen), _RECORD)
         runs["fingerprint"] = fingerprints >> (64 - bits)
         runs["bucket"] = window_hashes(mix(hashes), width)[chosen] % post.buckets
-        runs["id"] = np.repeat(batch["key"].field("id").to_numpy(), sizes)
-        runs["checksum"] = np.repeat(batch["key"].field("checksum").to_numpy(), sizes)
+        for half in ("high", "low"):
+            runs[half] = np.repeat(batch[half].to_numpy(), sizes)
         runs["start"] = starts = chosen - np.repeat(words.bounds[:-1], sizes)
         runs["lane"] = _PROBE
 
@@ -138,21 +141,20 @@ def _matches(rows: DataFrame, choose: Choice, width: int, stride: int, bits: int
             yield post.pack(records.take(np.flatnonzero(records["lane"] == _HIT)))
 
     # The order decides which rows share a batch, and a retried task must send what it sent before.
-    parcels = map_texts(rows.sortWithinPartitions("key"), send, PARCELS, 4 * MEGABYTE)
+    parcels = map_texts(rows.sortWithinPartitions("high", "text"), send, PARCELS, 4 * MEGABYTE)
     answers = post.deliver(map_batches(post.deliver(parcels), probe, PARCELS))
     found = map_batches(answers, lambda batches: map(_by_document, post.open(batches)), _FOUND)
-    gathered = found.groupBy("id", "checksum").agg(F.flatten(F.collect_set("starts")).alias("starts"))
-    return gathered.select(F.struct("id", "checksum").alias("key"), F.array_distinct("starts").alias("starts"))
+    return found.groupBy("high", "low").agg(F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts"))
 
 
 def _by_document(records: np.ndarray) -> pa.RecordBatch:
     """A row per document with its distinct starts in order."""
-    ids, distinct_ids = pd.factorize(records["id"])
-    documents, keys = pd.factorize(ids << 32 | records["checksum"])
+    (high_codes, highs), (low_codes, lows) = pd.factorize(records["high"]), pd.factorize(records["low"])
+    documents, keys = pd.factorize(high_codes << 32 | low_codes)
     cells = np.sort(documents << 32 | records["start"])
     cells = cells[run_bounds(cells)[:-1]]
     starts = to_lists(cells.astype(np.int32), run_bounds(cells >> 32))
-    return pa.record_batch({"id": distinct_ids[keys >> 32], "checksum": keys & 0xFFFFFFFF, "starts": starts})
+    return pa.record_batch({"high": highs[keys >> 32], "low": lows[keys & 0xFFFFFFFF], "starts": starts})
 
 
 def _positions(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:

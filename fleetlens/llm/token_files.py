@@ -34,9 +34,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm import varbyte
 from fleetlens.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
 from fleetlens.llm.documents import whole_text
-from fleetlens.llm.runtime import MEGABYTE, Batches, bounded, map_batches, shuffle_partitions, steps
+from fleetlens.llm.runtime import MEGABYTE, bounded, steps
 from fleetlens.llm.tokens import BATCH_BYTES, DocumentEncoder
 from fleetlens.storage import Folder
+from fleetlens.workers import Batches, map_batches, shuffle_partitions
 
 _RANKS = "ranks.u32"
 _MAGIC = b"TOK1"
@@ -50,7 +51,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
 
     A null or empty text is just the end id. Rows without an id come first, rows with the same id follow each
     other by their texts' checksums, and a repeated row is written as often as it occurs. Equally frequent
-    tokens are ranked by id. An empty table gives a folder without shards, and further columns are ignored.
+    tokens are ranked by id. A very long text is tokenized whole by one task. An empty table gives a folder without
+    shards, and further columns are ignored.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)

@@ -34,7 +34,8 @@ def judge_urls(
     Of equally long rules the one with the longer host wins, and a rule that is both allowed and blocked blocks. A
     rule without a path fits every path; one without a host or a known action is an error. A null URL or one without
     ``://`` has an empty host and path, which no rule fits. Repeated rows and rows without an id are judged like any
-    other. No pages give no rows, no rules give the default, and further columns are ignored.
+    other, and so is a very long URL. No pages give no rows, no rules give the default, and further columns are
+    ignored.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default must be {ALLOW!r} or {BLOCK!r}")

@@ -44,6 +44,11 @@ ODD_DOCUMENTS: list[Document] = [
 ]
 
 
+def checksum_twins(rest: str) -> list[Document]:
+    """Two texts without ids that have the same CRC-32."""
+    return [(None, f"plumless{rest}"), (None, f"buckeroo{rest}")]
+
+
 def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents ``(doc_id, text[, lang, source])`` with further columns that must not get in the way."""
     return with_clashing_columns(frame(spark, SCHEMA, rows))
