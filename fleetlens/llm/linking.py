@@ -3,7 +3,8 @@
 A large group is dealt into blocks of bounded size, and a few of its members, the pivots, join every block. Each
 block works out its own clusters, never comparing members that are already connected. In a group of near copies
 nearly everyone ends up with the same pivot, after linear work. Only the strays outside that main cluster are
-then set against the other blocks, so no link that would change the clusters is missed.
+then set against the other blocks, so no link that would change the clusters is missed. A group with many blocks of
+strays is a crowd, for which that would be quadratic; it is handed back to be broken up first.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.runtime import MEGABYTE, Batches, bounded, map_batches
+from fleetlens.llm.runtime import MEGABYTE, bounded
 from fleetlens.operators.joins import lookup
 from fleetlens.storage import Keep
+from fleetlens.workers import Batches, map_batches
 
 # Given the payloads of a block, a function that tells which of some members are similar to one member.
 Comparison = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 _BLOCK_BYTES = 4 * MEGABYTE
 _PIVOTS = 12
+# Up to this many blocks of strays, a member is copied to so few tiles that breaking the group up would cost more.
+_CROWD_BLOCKS = 4
 _PIVOT, _LEFT, _RIGHT = range(3)
 _CLUSTERED = "group bigint, node bigint, cluster bigint, stray boolean, payload binary"
 _CLUSTERED_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
@@ -37,10 +41,13 @@ def group_shape(payload_bytes: Column, block_size: int) -> list[Column]:
     return [F.count("*").alias("size"), F.min("node").alias("smallest"), blocks.alias("blocks")]
 
 
-def spanning_links(members: DataFrame, compare: Comparison, keep: Keep, block_size: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, compare: Comparison, link_crowds: Callable[[DataFrame], DataFrame], keep: Keep, block_size: int
+) -> DataFrame:
     """Stored links ``(node, other)`` that connect the same members as all similar pairs within their groups do.
 
-    ``members`` has ``group``, ``node``, ``payload`` and the :func:`group_shape`, and is read once.
+    ``members`` has ``group``, ``node``, ``payload`` and the :func:`group_shape`, and is read once. ``link_crowds``
+    gives the remaining links for the members of crowds, which it gets as :func:`stray_links` takes them.
     """
     home = F.pmod(F.xxhash64("node"), "blocks")
     is_pivot = (F.col("node") == F.col("smallest")) | (F.pmod(F.xxhash64("node", "group"), "size") < _PIVOTS)
@@ -53,10 +60,20 @@ def spanning_links(members: DataFrame, compare: Comparison, keep: Keep, block_si
         }
     )
     clustered = keep(_cluster_tiles(in_blocks, compare))
-    if not clustered.where("stray").isEmpty():
-        divided = clustered.where(F.col("stray").isNotNull())
-        clustered = clustered.union(keep(_cluster_tiles(_strays_against_all(divided, block_size), compare)))
-    return clustered.select("node", F.col("cluster").alias("other"))
+    links = clustered.select("node", F.col("cluster").alias("other"))
+    blocks = _blocks(F.octet_length("payload"), block_size)
+    straying = keep(clustered.where("stray").groupBy("group").agg((blocks > _CROWD_BLOCKS).alias("is_crowd")))
+    for (is_crowd,) in straying.select("is_crowd").distinct().collect():
+        groups = straying.where(F.col("is_crowd") == is_crowd)
+        divided = clustered.where(F.col("stray").isNotNull()).join(groups, "group", "left_semi")
+        links = links.union(link_crowds(divided) if is_crowd else stray_links(divided, compare, keep, block_size))
+    return links
+
+
+def stray_links(members: DataFrame, compare: Comparison, keep: Keep, block_size: int) -> DataFrame:
+    """Stored links between the values of ``cluster``, from comparing each ``stray`` with all of its ``group``."""
+    merged = keep(_cluster_tiles(_strays_against_all(members, block_size), compare))
+    return merged.select("node", F.col("cluster").alias("other"))
 
 
 def _blocks(payload_bytes: Column, block_size: int) -> Column:

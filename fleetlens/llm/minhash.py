@@ -4,7 +4,8 @@
    go on as one.
 2. Sets that agree in a whole band of minima share a bucket. Within buckets, signatures are verified against each
    other, and the components of the verified pairs are neighbourhoods. No text has moved so far.
-3. Only the members of a neighbourhood fetch their full sets, once each, and are compared exactly.
+3. Only the members of a neighbourhood fetch their full sets, once each, and are compared exactly. A crowd of
+   pages that are only alike is first broken up by their rarest shingles.
 4. The components of the confirmed links are the groups of near duplicates.
 """
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import bounds_of, owners, ranges, run_bounds, to_binary, to_lists
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.documents import KEY_TYPE, enveloped, texts
-from fleetlens.llm.linking import group_shape, spanning_links
+from fleetlens.llm.linking import group_shape, spanning_links, stray_links
+from fleetlens.llm.prefix_filter import regrouped
 from fleetlens.llm.runtime import MEGABYTE, map_texts, steps
 from fleetlens.llm.words import LOWER_CASED, Words, mix, window_hashes
 from fleetlens.operators.joins import lookup
@@ -33,6 +35,10 @@ from fleetlens.operators.merge import first_per_key
 from fleetlens.storage import materialize
 
 _SIGNED = f"key {KEY_TYPE}, doc_id bigint, n_shingles bigint, digest binary, signature binary, buckets array<bigint>"
+_DIGEST = ["high", "low"]
+# A text is shuffled for confirmation only if a candidate's digest falls in the same of these slots, which bound what
+# is broadcast.
+_FILTER_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -133,19 +139,29 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked with
     nothing. Nor is a row without an id, which is kept and has no component. Links join ids, so repeated rows get
-    the same result. An empty table gives no rows, and further columns are ignored.
+    the same result. A very long text is shingled whole and makes its block hold fewer others. An empty table gives
+    no rows, and further columns are ignored.
     """
     rows = texts(docs)
+
+    def pass_unverified(crowd: DataFrame) -> DataFrame:
+        return crowd.select("node", F.col("group").alias("other"))
+
+    def confirm_in_parts(crowd: DataFrame) -> DataFrame:
+        return stray_links(regrouped(crowd, similarity.percent, keep), similarity.compare_sets, keep, block_size)
+
     with steps(docs.sparkSession) as keep:
         signed = keep(map_texts(rows, similarity.sign, _SIGNED, MEGABYTE // 2))
         linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         originals = keep(first_per_key(linkable, ["digest"], ["key"]).withColumn("node", F.xxhash64("key")))
 
         candidates = _bucket_members(originals, similarity, block_size)
-        verified = spanning_links(candidates, similarity.compare_signatures, keep, block_size)
+        verified = spanning_links(candidates, similarity.compare_signatures, pass_unverified, keep, block_size)
         neighbours = connected_components(verified, keep).withColumnRenamed("component", "group")
-        sets = _full_sets(rows, originals.join(neighbours, "node"), similarity, block_size)
-        components = connected_components(spanning_links(sets, similarity.compare_sets, keep, block_size), keep)
+        members = keep(originals.join(neighbours, "node").select("key.*", "group", "n_shingles"))
+        sets = _full_sets(rows, members, similarity, block_size)
+        confirmed = spanning_links(sets, similarity.compare_sets, confirm_in_parts, keep, block_size)
+        components = connected_components(confirmed, keep)
 
         of_set = originals.select("digest", F.col("doc_id").alias("node")).join(components, "node", "left")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
@@ -162,8 +178,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, that :func:`find_near_duplicates` keeps; of repeated rows, one."""
-    copies = find_near_duplicates(docs, similarity).where(~F.col("kept"))
-    return first_per_key(enveloped(docs), ["key"], ["key"]).join(copies, "key", "left_anti").select("document.*")
+    copies = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("key.*")
+    distinct = first_per_key(enveloped(docs).select("key.*", "document"), _DIGEST, _DIGEST)
+    return distinct.join(copies.hint("merge"), _DIGEST, "left_anti").select("document.*")
 
 
 def _bucket_members(nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -182,8 +199,11 @@ def _full_sets(rows: DataFrame, neighbours: DataFrame, similarity: Similarity, b
     def with_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.drop_columns("text").append_column("payload", to_binary(*similarity.shingle_sets(batch["text"])))
 
-    members = neighbours.select("key", "group", F.col("doc_id").alias("node"), "n_shingles")
+    members = neighbours.withColumnRenamed("id", "node")
     shaped = lookup(members, members.groupBy("group").agg(*group_shape(8 * F.col("n_shingles"), block_size)), "group")
     numbers = ["group", "node", "size", "smallest", "blocks"]
-    wanted = first_per_key(rows, ["key"], ["key"]).join(shaped, "key").select(*numbers, "text")
+    slot = F.pmod("high", _FILTER_SLOTS).cast("int").alias("slot")
+    taken = F.broadcast(members.select(slot).distinct())
+    likely = rows.select("key.*", "text").select("*", slot).join(taken, "slot", "left_semi")
+    wanted = first_per_key(likely.join(shaped.hint("merge"), _DIGEST), _DIGEST, _DIGEST).select(*numbers, "text")
     return map_texts(wanted, with_sets, ", ".join([*(f"{name} bigint" for name in numbers), "payload binary"]))

@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetlens.llm import linking
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.line_dedup import remove_boilerplate
-from fleetlens.llm.minhash import Similarity, find_near_duplicates
+from fleetlens.llm.minhash import Similarity, drop_near_duplicates, find_near_duplicates
 from fleetlens.llm.runtime import steps
 from fleetlens.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import ODD_DOCUMENTS, bag, corpus, lower, prose, windows, words_of
+from tests.llm.corpora import ODD_DOCUMENTS, bag, checksum_twins, corpus, lower, prose, windows, words_of
 from tests.samples import frame
 
 
@@ -71,6 +72,31 @@ def test_near_duplicates_equal_all_pairs_even_in_groups_of_many_blocks(spark):
     )
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template, tiled, tile = prose(1, 200), [], linking._strays_against_all
+    pages = [f"{template} {prose(100 + n, 37)}" for n in range(400)]
+    rows = [*enumerate(pages), *((1000 + n, f"{page} and more") for n, page in enumerate(pages[:100]))]
+
+    def counted(*given):
+        tiles = tile(*given)
+        tiled.append(tiles.where("octet_length(payload) > 200").count())
+        return tiles
+
+    monkeypatch.setattr(linking, "_strays_against_all", counted)
+    found = find_near_duplicates(corpus(spark, rows), Similarity(shingle_words=4), block_size=16)
+    assert bag(found, "doc_id", "component_id") == Counter((doc_id, doc_id % 1000) for doc_id, _ in rows)
+    assert sum(tiled) <= 300
+
+
+def test_texts_without_ids_that_share_a_checksum_do_not_share_their_fate(spark):
+    twins = checksum_twins("")
+    assert bag(drop_near_duplicates(corpus(spark, twins)), "doc_id", "text") == Counter(twins)
+    docs = corpus(spark, [*twins, (1, "plumless", "en", "another site")])
+    expected = Counter([(None, ""), (None, "buckeroo"), (1, "")])
+    assert bag(remove_boilerplate(docs, min_sites=2), "doc_id", "text") == expected
+    assert bag(remove_repeated_passages(docs, window=1), "doc_id", "text") == expected
+
+
 def test_pairs_at_the_threshold_share_a_bucket_and_pass_verification():
     similarity, texts = Similarity(shingle_words=1), []
     for seed in range(2000):
