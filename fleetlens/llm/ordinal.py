@@ -59,10 +59,10 @@ class OrdinalModel:
             parameters = np.maximum(parameters - 0.2 * (1 - step / iterations) * direction, least)
         return cls(parameters[:n_weights], np.cumsum(parameters[n_weights:]))
 
-    def exceedance(self, features: SparseMatrix) -> np.ndarray:
+    def exceedance(self, features: SparseMatrix, offsets: np.ndarray | float = 0.0) -> np.ndarray:
         """For each example, ``P(grade >= k)`` from k = 0, where it is 1, to one beyond the last, where it is 0."""
         edges = np.concatenate([[-np.inf], self.thresholds, [np.inf]])
-        return 0.5 + 0.5 * np.tanh((features.times(self.weights)[:, None] - edges) / 2)
+        return 0.5 + 0.5 * np.tanh(((features.times(self.weights) + offsets)[:, None] - edges) / 2)
 
     def gradient(self, features: SparseMatrix, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slope of the negative log likelihood in the weights and in the thresholds."""

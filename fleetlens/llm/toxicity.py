@@ -4,6 +4,10 @@ The features of a text are its lower-cased words and their first four, five and
 inflection share the weight of its stem. Spark picks those that are significantly more common in the toxic
 examples; the model is fitted on a bounded sample described by just these, and then scores every document where
 it lies.
+
+A document is as toxic as its worst passage. Passages overlap by half and cover the whole text, so length neither
+adds up harmless words nor dilutes abusive ones. A long text has many chances of a false alarm, so the odds of its
+worst passage are divided by its length over that of an ordinary document.
 """
 
 from __future__ import annotations
@@ -16,25 +20,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import from_binary, owners, run_bounds, to_binary
+from fleetlens.llm.arrays import bounds_of, from_binary, owners, run_bounds, to_binary
 from fleetlens.llm.documents import texts
 from fleetlens.llm.ordinal import OrdinalModel, SparseMatrix
-from fleetlens.llm.runtime import MEGABYTE, map_texts, shuffle_partitions, steps
+from fleetlens.llm.runtime import MEGABYTE, map_texts, steps
 from fleetlens.llm.words import ALPHANUMERIC, Words, span_hashes
 from fleetlens.operators.merge import first_per_key
+from fleetlens.workers import shuffle_partitions
 
 _STEM_BYTES = (4, 5, 6)
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # What a unit of weight costs in log likelihood. Features that only happen to occur in toxic examples do not pay it.
-_PENALTY = 0.5
-# A cell of the training matrix as it is collected. Three digits are plenty for the logarithm of a count.
-_CELL = np.dtype([("column", "<u2"), ("value", "<f2")])
+_PENALTY = 0.15
+_HALF_PASSAGE_WORDS = 128
+_ORDINARY_WORDS = 1024
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled documents, described by the features whose hashes ``vocabulary`` lists."""
+    """The worst passages of labelled documents, described by the features whose hashes ``vocabulary`` lists."""
 
     vocabulary: np.ndarray
     features: SparseMatrix
@@ -74,17 +79,13 @@ class SeverityModel:
         return cls(examples.vocabulary[used], grades, replace(regression, weights=regression.weights[used]))
 
 
-def gather_examples(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 40_000, max_features: int = 2_000
-) -> Examples:
+def gather_examples(docs: DataFrame, labels: DataFrame, *, max_examples: int = 40_000) -> Examples:
     """Describe a sample of the documents that ``labels`` ``(doc_id, grade)`` grades, 0 being harmless.
 
-    The sample is the ``max_examples`` labels with the smallest hashes, and is described by the ``max_features`` most
-    significant features; four bytes times their product bound what is collected. Labels with a null or without a
-    document are ignored. Of several grades for an id the highest counts, and of several rows one.
+    The sample is the ``max_examples`` labels with the smallest hashes. All its significant features are kept, and of
+    each document the passage with the most evidence is collected. Labels with a null or without a document are
+    ignored. Of several grades for an id the highest counts, and of several rows one.
     """
-    if max_features > 1 << 16:
-        raise ValueError("At most 65,536 features can be told apart")
     spark = docs.sparkSession
     graded = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("grade").cast("long").alias("grade"))
     sample = graded.dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -92,17 +93,20 @@ def gather_examples(
     with steps(spark) as keep:
         labelled = first_per_key(texts(docs).join(F.broadcast(sample), "doc_id"), ["doc_id"], [F.col("key")])
         labelled = keep(labelled.select("doc_id", "grade", "text").repartition(shuffle_partitions(spark), "doc_id"))
-        vocabulary = _significant_features(labelled, max_features)
+        vocabulary, evidence = _significant_features(labelled)
+        # Three digits are plenty for the logarithm of a count.
+        cell = np.dtype([("column", np.min_scalar_type(len(vocabulary))), ("value", "<f2")])
 
         def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-            matrix = _matrix(batch["text"], vocabulary)
+            matrix = _worst_passages(Words.of(batch["text"], ALPHANUMERIC), vocabulary, evidence)
             bounds = np.searchsorted(matrix.rows, np.arange(len(batch) + 1))
-            cells = np.rec.fromarrays([matrix.columns, matrix.values], dtype=_CELL)
-            return batch.drop_columns("text").append_column("cells", to_binary(cells.view(np.uint32), bounds))
+            cells = np.rec.fromarrays([matrix.columns, matrix.values], dtype=cell)
+            packed = to_binary(np.frombuffer(cells.tobytes(), np.uint8), bounds * cell.itemsize)
+            return batch.drop_columns("text").append_column("cells", packed)
 
         described = map_texts(labelled, describe, "doc_id bigint, grade bigint, cells binary").toArrow()
     described = described.sort_by("doc_id")
-    cells, bounds = from_binary(described["cells"].combine_chunks(), _CELL)
+    cells, bounds = from_binary(described["cells"].combine_chunks(), cell)
     columns, values = cells["column"].astype(np.intp), cells["value"].astype(np.float32)
     features = SparseMatrix((len(described), len(vocabulary)), owners(bounds), columns, values)
     return Examples(vocabulary, features, described["grade"].to_numpy())
@@ -112,12 +116,15 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """A row per input row: ``doc_id``, ``expected_severity``, ``grade``, ``toxic_probability`` and ``toxic``.
 
     ``grade`` is the median of the predicted distribution, the lower one in a tie, and ``toxic`` says that it is
-    above 0. A null or empty text scores like any text without a known feature. Repeated rows and rows without an
-    id are scored like any other, an empty table gives no rows, and further columns are ignored.
+    above 0. A null or empty text scores like any text without a known feature. A very long text is read whole and
+    is judged by its worst 256 words. Repeated rows and rows without an id are scored like any other, an empty table
+    gives no rows, and further columns are ignored.
     """
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        exceedance = model.regression.exceedance(_matrix(batch["text"], model.vocabulary))
+        words = Words.of(batch["text"], ALPHANUMERIC)
+        passages = _worst_passages(words, model.vocabulary, model.regression.weights)
+        exceedance = model.regression.exceedance(passages, -np.log(np.maximum(words.counts / _ORDINARY_WORDS, 1)))
         chances = -np.diff(exceedance, axis=1)
         grade = model.grades[(exceedance > 0.5).sum(axis=1) - 1]
         return pa.record_batch(
@@ -134,11 +141,14 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return map_texts(texts(docs).select("doc_id", "text"), score, schema)
 
 
-def _significant_features(labelled: DataFrame, max_features: int) -> np.ndarray:
+def _significant_features(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the features that are more common in toxic examples, and the statistic that says so."""
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, hashes = _occurrences(batch["text"])
+        words = Words.of(batch["text"], ALPHANUMERIC)
+        places, hashes = _occurrences(words)
         codes, features = pd.factorize(hashes)
-        rows, codes, _ = _tally(rows, codes)
+        rows, codes, _ = _tally(owners(words.bounds)[places], codes)
         in_toxic = np.bincount(codes[batch["grade"].to_numpy()[rows] > 0], minlength=len(features))
         return pa.record_batch({"feature": features.view(np.int64), "in_all": np.bincount(codes), "in_toxic": in_toxic})
 
@@ -151,8 +161,8 @@ def _significant_features(labelled: DataFrame, max_features: int) -> np.ndarray:
     )
     counts = map_texts(labelled, count, "feature bigint, in_all bigint, in_toxic bigint", 4 * MEGABYTE)
     tested = counts.groupBy("feature").agg(F.when(in_toxic * n_all > in_all * n_toxic, 2 * gain).alias("statistic"))
-    best = tested.where(F.col("statistic") >= _SIGNIFICANT).orderBy(F.desc("statistic"), "feature").limit(max_features)
-    return best.toArrow()["feature"].to_numpy().view(np.uint64)
+    significant = tested.where(F.col("statistic") >= _SIGNIFICANT).toArrow().sort_by("feature")
+    return significant["feature"].to_numpy().view(np.uint64), significant["statistic"].to_numpy()
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
@@ -161,24 +171,34 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
     return sum(F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0) for count in sides)
 
 
-def _occurrences(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word and stem. A stem has the hash of the word that is spelled like it."""
-    words = Words.of(text, ALPHANUMERIC)
-    row = owners(words.bounds)
-    rows, hashes = [row], [words.hashes()]
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The position and the hash of every word and stem. A stem has the hash of the word that is spelled like it."""
+    places, hashes = [np.arange(len(words))], [words.hashes()]
     for size in _STEM_BYTES:
         longer = np.flatnonzero(words.stops - words.starts > size)
-        rows.append(row[longer])
+        places.append(longer)
         hashes.append(span_hashes(words.data, words.starts[longer], words.starts[longer] + size))
-    return np.concatenate(rows), np.concatenate(hashes)
+    return np.concatenate(places), np.concatenate(hashes)
 
 
-def _matrix(text: pa.Array, vocabulary: np.ndarray) -> SparseMatrix:
-    """One plus the logarithm of how often each text has each feature, in the order of the rows."""
-    rows, hashes = _occurrences(text)
+def _worst_passages(words: Words, vocabulary: np.ndarray, weights: np.ndarray) -> SparseMatrix:
+    """One plus the logarithm of how often each text has each feature in its first passage of the greatest weight."""
+    places, hashes = _occurrences(words)
     columns = pd.Index(vocabulary).get_indexer(hashes)
-    rows, columns, counts = _tally(rows[columns >= 0], columns[columns >= 0])
-    return SparseMatrix((len(text), len(vocabulary)), rows, columns, 1 + np.log(counts))
+    places, columns = places[columns >= 0], columns[columns >= 0]
+    texts_of = owners(words.bounds)[places]
+
+    # Every word lies in two passages, so the first and the last of a text are only halves.
+    bounds = bounds_of(words.counts // _HALF_PASSAGE_WORDS + 2)
+    earlier = bounds[texts_of] + (places - words.bounds[texts_of]) // _HALF_PASSAGE_WORDS
+    passages, columns, counts = _tally(np.concatenate([earlier, earlier + 1]), np.tile(columns, 2))
+    cells = SparseMatrix((bounds[-1], len(vocabulary)), passages, columns, 1 + np.log(counts))
+
+    is_worst, text_of = np.zeros(bounds[-1], dtype=bool), owners(bounds)
+    is_worst[np.lexsort((-cells.times(weights), text_of))[bounds[:-1]]] = True
+    chosen = is_worst[passages]
+    shape = len(words.counts), len(vocabulary)
+    return SparseMatrix(shape, text_of[passages[chosen]], columns[chosen], cells.values[chosen])
 
 
 def _tally(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,12 +1,16 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.ordinal import OrdinalModel, SparseMatrix
 from fleetlens.llm.queries import read_table
 from fleetlens.llm.toxicity import SeverityModel, gather_examples, score_severity
+from fleetlens.llm.words import ALPHANUMERIC, Words
 from tests.llm.corpora import ODD_DOCUMENTS, bag, corpus, prose, with_clashing_columns
 from tests.samples import frame
 
@@ -24,6 +28,48 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_grades():
     assert model.thresholds == pytest.approx(thresholds, abs=0.2)
 
 
+def plain_chances(score, thresholds):
+    above = [1, *(1 / (1 + math.exp(threshold - score)) for threshold in thresholds), 0]
+    return [above[grade] - above[grade + 1] for grade in range(len(thresholds) + 1)]
+
+
+def test_the_gradient_is_that_of_the_plain_likelihood():
+    dice = np.random.default_rng(3)
+    dense, grades, at = dice.random((40, 3)), np.arange(40) % 4, np.array([0.3, 1.2, 0.7, -0.5, 0.4, 2.0])
+
+    def loss(parameters):
+        scores = dense @ parameters[:3]
+        return -sum(math.log(plain_chances(score, parameters[3:])[grade]) for score, grade in zip(scores, grades))
+
+    slopes = OrdinalModel(at[:3], at[3:]).gradient(SparseMatrix(dense.shape, *np.nonzero(dense), dense.ravel()), grades)
+    expected = [(loss(at + step) - loss(at - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    assert np.concatenate(slopes) == pytest.approx(expected, abs=1e-5)
+
+
+def test_severity_equals_that_of_the_worst_passage_scored_plainly(spark):
+    weights, thresholds = {"w1": 0.4, "w2": 0.9, "grumb": 2.0}, [1.0, 3.0, 4.5]
+    vocabulary = Words.of(pa.array(list(weights)), ALPHANUMERIC).hashes()
+    model = SeverityModel(vocabulary, np.arange(4), OrdinalModel(np.array([*weights.values()]), np.array(thresholds)))
+    rows = [(n, f"{prose(n, 37 * n, 150)} {'grumbling ' * (n % 3)}{prose(n, 50, 90)}") for n in range(40)]
+
+    def score(words):
+        counts = Counter(feature for word in words for feature in {word, word[:4], word[:5], word[:6]})
+        return sum(weight * (1 + math.log(counts[feature])) for feature, weight in weights.items() if counts[feature])
+
+    for row in score_severity(corpus(spark, rows), model).collect():
+        words = rows[row.doc_id][1].split()
+        worst = max(score(words[start : start + 256]) for start in range(0, len(words), 128))
+        worst -= math.log(max(len(words) / 1024, 1))
+        assert row.expected_severity == pytest.approx(np.dot(plain_chances(worst, thresholds), range(4)))
+
+
+def test_every_significant_feature_is_kept(spark):
+    # Made-up words that only the toxic examples have.
+    abuse = " ".join(f"{n:x}" for n in range(3000))
+    docs = corpus(spark, [(n, abuse if n % 2 else prose(n, 20)) for n in range(40)])
+    assert len(gather_examples(docs, frame(spark, LABELS, [(n, n % 2) for n in range(40)])).vocabulary) == 3000
+
+
 def test_grades_are_learnt_for_unseen_inflections_and_odd_rows_are_harmless(spark):
     dice = random.Random(2)
     rows = [(n, f"{prose(n, 20)} {INSULTS[n % 4]}{dice.choice(['er', 'ing', 'ed'])}!") for n in range(400)]
@@ -58,3 +104,10 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     assert model.grades.tolist() == [0, 1, 2, 3]
     assert outcomes[1, True] >= 0.9 * (outcomes[1, True] + outcomes[0, True]), outcomes
     assert outcomes[1, True] >= 0.75 * (outcomes[1, True] + outcomes[1, False]), outcomes
+
+    tested = docs.where(held_out).join(labels, "doc_id").orderBy("doc_id").collect()
+    clean, abusive = ([row.text for row in tested if row.grade == grade] for grade in (0, 1))
+    joined = ["\n".join(clean[start : start + 200]) for start in range(0, 800, 200)]
+    hiding = ["\n".join([*clean[:100], passage, *clean[100:200]]) for passage in abusive[:20]]
+    flags = [row.toxic for row in sorted(score_severity(corpus(spark, enumerate(joined + hiding)), model).collect())]
+    assert not any(flags[:4]) and sum(flags[4:]) >= 14, flags
