@@ -2,35 +2,32 @@
 
 A text has as many tokens as its most probable segmentation (Kudo, 2018). The forward score of a prefix does not
 depend on what follows, so the distinct pre-tokens of a batch go into a trie and each node is scored once, from
-its ancestors. The node at which a pre-token ends holds its count. The trie grows one whole level at a time.
+its ancestors. The node at which a pre-token ends holds its count. One whole level is scored at a time.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fleetlens.llm.arrays import bounds_of, from_binary, to_binary
 from fleetlens.llm.documents import texts
-from fleetlens.llm.runtime import MEGABYTE, map_texts
+from fleetlens.llm.runtime import MEGABYTE, bounded, map_texts
 
 _SPACE_MARK = "▁"
-# A cost is an integer: 65,536ths of a nat in the upper half and the number of tokens in the lower. The least
-# cost is so that of the most probable segmentation, and of the shortest among equally probable ones.
+# A cost is a complex number: whole 65,536ths of a nat, and the number of tokens as its imaginary part. NumPy orders
+# by the real part first, so the least cost is that of the shortest among the most probable segmentations.
 _NAT = 1 << 16
-_TOKEN_BITS = 32
-_TOKENS = (1 << _TOKEN_BITS) - 1
-_NO_PIECE = 1 << 61
 _BYTE_SCORE = -64.0
-# Pre-tokens that are longer share next to nothing, and a level with few nodes is faster without NumPy.
-_TRIE_DEPTH = 64
+_TRIE_BYTES = MEGABYTE
 
 
 class UnigramModel:
@@ -41,12 +38,11 @@ class UnigramModel:
         pieces |= {piece.replace(_SPACE_MARK, " ").encode(): score for piece, score in scores.items()}
         if any(b" " in piece.lstrip(b" ") for piece in pieces):
             raise ValueError("A piece may hold spaces only at its start")
-        # The vocabulary is an automaton, with a state for each prefix of a piece and -1 for all else.
-        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)})
-        state_of = {prefix: state for state, prefix in enumerate(prefixes)}
-        self._cost_of = {prefix: _cost(pieces[prefix]) if prefix in pieces else None for prefix in prefixes}
-        self._costs = np.array([cost or _NO_PIECE for cost in self._cost_of.values()] + [_NO_PIECE])
-        self._steps = pd.Index([_NO_PIECE] + [state_of[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
+        # The vocabulary is an automaton that reads backwards, with a state for each ending of a piece.
+        endings = sorted({piece[start:] for piece in pieces for start in range(len(piece) + 1)})
+        state_of = {ending: state for state, ending in enumerate(endings)}
+        self._costs = np.array([_cost(pieces[ending]) if ending in pieces else 0 for ending in endings])
+        self._steps = pd.Index([-1] + [state_of[ending[1:]] * 256 + ending[0] for ending in endings[1:]])
 
     @classmethod
     def from_sentencepiece(cls, model_file: str) -> UnigramModel:
@@ -66,51 +62,65 @@ class UnigramModel:
 
     def count(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens in each pre-token."""
-        data, bounds = from_binary(pre_tokens)
-        sizes = np.diff(bounds)
-        counts = self._count_in_trie(data, bounds[:-1], np.where(sizes > _TRIE_DEPTH, 0, sizes))
-        for long in np.flatnonzero(sizes > _TRIE_DEPTH):
-            counts[long] = self._count_alone(data[bounds[long] : bounds[long + 1]].tobytes())
+        order, counts = pc.sort_indices(pre_tokens).to_numpy(), np.zeros(len(pre_tokens), np.int64)
+        ascending = pa.record_batch({"pre_token": pre_tokens.take(order), "place": order})
+        for neighbours in bounded(iter([ascending]), "pre_token", _TRIE_BYTES):
+            trie = _Trie(neighbours["pre_token"])
+            counts[neighbours["place"].to_numpy()] = self._forward_costs(trie)[trie.terminals].imag
         return counts
 
-    def _count_in_trie(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(starts), np.int64)
-        growing = np.flatnonzero(sizes)
-        nodes, forward = np.zeros(len(growing), np.int64), np.zeros(1, np.int64)
-        # For each ancestor from which a piece may still be under way: every node's state, and the ancestor's cost.
-        open_pieces: list[tuple[np.ndarray, np.ndarray]] = []
-        for depth in range(sizes.max(initial=0)):
-            nodes, edges = pd.factorize(nodes * 256 + data[starts[growing] + depth])
-            parents, labels = edges >> 8, edges & 255
-            advanced = (
-                (self._steps.get_indexer(states[parents] * 256 + labels), before[parents])
-                for states, before in [*open_pieces, (np.zeros_like(forward), forward)]
-            )
-            open_pieces = [(states, before) for states, before in advanced if states.max() >= 0]
-            forward = np.min([before + self._costs[states] for states, before in open_pieces], axis=0)
-            ends = sizes[growing] == depth + 1
-            counts[growing[ends]] = forward[nodes[ends]] & _TOKENS
-            growing, nodes = growing[~ends], nodes[~ends]
-        return counts
-
-    def _count_alone(self, pre_token: bytes) -> int:
-        forward = [0] + [math.inf] * len(pre_token)
-        for start in range(len(pre_token)):
-            stop = start + 1
-            while stop <= len(pre_token) and (prefix := pre_token[start:stop]) in self._cost_of:
-                if cost := self._cost_of[prefix]:
-                    forward[stop] = min(forward[stop], forward[start] + cost)
-                stop += 1
-        return forward[-1] & _TOKENS
+    def _forward_costs(self, trie: _Trie) -> np.ndarray:
+        nodes, origins, costs = self._pieces_in(trie)
+        firsts = np.searchsorted(nodes, np.arange(len(trie.labels) + 1))
+        forward = np.zeros(len(trie.labels), complex)
+        for (low, high), (start, stop) in zip(pairwise(trie.levels.tolist()), pairwise(firsts[trie.levels].tolist())):
+            ways = forward[origins[start:stop]] + costs[start:stop]
+            forward[low:high] = np.minimum.reduceat(ways, firsts[low:high] - start)
+        return forward
+
+    def _pieces_in(self, trie: _Trie) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece that leads to a node, by node: that node, the ancestor where the piece starts, and its cost."""
+        nodes = origins = np.arange(1, len(trie.labels))
+        states, found = np.zeros_like(nodes), [np.zeros((3, 0), np.int64)]
+        while len(nodes):
+            states, origins = self._steps.get_indexer(states * 256 + trie.labels[origins]), trie.parents[origins]
+            walks = np.stack([nodes, origins, states]).compress(states >= 0, axis=1)
+            found.append(walks.compress(self._costs[walks[2]] != 0, axis=1))
+            nodes, origins, states = walks.compress(walks[1] > 0, axis=1)
+        pieces = np.concatenate(found, axis=1)
+        nodes, origins, states = pieces.take(np.argsort(pieces[0], kind="stable"), axis=1)
+        return nodes, origins, self._costs[states]
+
+
+class _Trie:
+    """The trie of some sorted strings. Node 0 is the root, and the others are numbered level by level."""
+
+    def __init__(self, strings: pa.Array) -> None:
+        data, bounds = from_binary(strings)
+        sizes, places = np.diff(bounds), np.arange(len(data))
+        starts, size_before = np.repeat(bounds[:-1], sizes), np.repeat(np.append(0, sizes[:-1]), sizes)
+        depths = places - starts
+        # A byte makes a node from where its string leaves the one before it.
+        differs = (depths >= size_before) | (data != data[places - size_before])
+        is_new = np.maximum.accumulate(np.where(differs, places, -1)) >= starts
+
+        by_level = np.argsort(depths.astype(np.min_scalar_type(sizes.max())), kind="stable")
+        node_of = np.zeros(len(data) + 1, np.int64)
+        node_of[by_level] = np.cumsum(is_new[by_level])
+        makers = by_level[is_new[by_level]]
+        self.labels = np.append(0, data[makers])
+        self.parents = np.append(0, np.where(depths[makers] > 0, node_of[makers - 1], 0))
+        self.levels = 1 + bounds_of(np.bincount(depths[makers]))
+        self.terminals = np.where(sizes > 0, node_of[bounds[1:] - 1], 0)
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
-    """A row per input row: ``doc_id``, ``n_pre_tokens`` and ``n_tokens``. Nothing is shuffled.
+    """A row per input row: ``doc_id``, ``n_pre_tokens`` and ``n_tokens``. Texts are counted where they lie.
 
     As in SentencePiece, a text gets a leading space, and a pre-token is a run of spaces with what follows up to
-    the next. A null or empty text has no tokens. Of equally probable segmentations the shortest counts. Repeated
-    rows and rows without an id are counted like any other, an empty table gives no rows, and further columns
-    are ignored.
+    the next. A null or empty text has no tokens. Of equally probable segmentations the shortest counts. A very long
+    text is counted whole, and one without spaces only makes the trie deeper. Repeated rows and rows without an id
+    are counted like any other, an empty table gives no rows, and further columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -133,5 +143,5 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     return map_texts(rows, count, "doc_id bigint, n_pre_tokens bigint, n_tokens bigint", 8 * MEGABYTE)
 
 
-def _cost(log_probability: float) -> int:
-    return (round(-max(log_probability, _BYTE_SCORE) * _NAT) << _TOKEN_BITS) + 1
+def _cost(log_probability: float) -> complex:
+    return complex(round(-max(log_probability, _BYTE_SCORE) * _NAT), 1)

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 from zlib import crc32
 
@@ -19,7 +19,7 @@ from pyspark.errors import PySparkException
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from fleetlens.llm import varbyte
+from fleetlens.llm import token_counts, varbyte
 from fleetlens.llm.packing import assemble_sequences, best_two_fit, pack_documents
 from fleetlens.llm.token_counts import UnigramModel, count_tokens
 from fleetlens.llm.token_files import read_blocks, read_token_files, write_token_files
@@ -79,6 +79,31 @@ def test_the_plan_uses_every_piece_and_overfills_no_bin(histogram):
     assert len(plan) <= 5 * len(histogram)
 
 
+def packed_piece_by_piece(lengths, capacity):
+    unpacked, bins = sorted(lengths), []
+    while unpacked:
+        content = []
+        while fitting := [length for length in unpacked if length <= capacity - sum(content)]:
+            content.append(fitting[-1])
+            unpacked.remove(fitting[-1])
+        room = capacity - sum(content[:-1])
+        pairs = [pair for pair in combinations(unpacked, 2) if content[-1] < sum(pair) <= room]
+        if pairs and len(content) > 1:
+            unpacked = sorted([*unpacked, content.pop()])
+            for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):
+                content.append(length)
+                unpacked.remove(length)
+        bins.append(sorted(content))
+    return bins
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=10))
+def test_the_plan_has_the_bins_of_packing_piece_by_piece(histogram):
+    planned = [sorted(content.elements()) for content, repeats in best_two_fit(histogram, 30) for _ in range(repeats)]
+    assert planned == packed_piece_by_piece(Counter(histogram).elements(), 30)
+
+
 def test_packed_sequences_hold_every_document_once(spark):
     rows = ODD_DOCUMENTS + [(n, prose(n, n % 23)) for n in range(300)]
     pieces = pack_documents(corpus(spark, rows), vocabulary_file(BYTE_BPE), capacity=64)
@@ -165,6 +190,14 @@ def test_shared_scores_equal_those_of_each_pre_token_alone(scores, pre_tokens):
     assert counts.tolist() == [best_segmentation_size(scores, each) for each in pre_tokens]
 
 
+def test_long_pre_tokens_share_the_trie_too():
+    scores, stem = {"漢字": -3, "字": -2, "字漢": -4}, "".join(random.Random(4).choices("漢字文", k=4000))
+    pre_tokens = pa.array([stem, f"{stem}a", f"{stem}字"])
+    assert len(token_counts._Trie(pre_tokens).labels) == 1 + len(stem.encode()) + 4
+    counts = UnigramModel(scores).count(pre_tokens)
+    assert counts.tolist() == [best_segmentation_size(scores, each) for each in pre_tokens.to_pylist()]
+
+
 def test_token_counts_equal_the_best_segmentation_of_whole_texts(spark):
     dice = random.Random(3)
     pieces = ["  ", " w", " w1", "xx", "xxx", *(f"{n:x}" for n in range(600))]
