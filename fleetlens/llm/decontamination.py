@@ -7,7 +7,7 @@ where it lies, by the Wu-Manber method with words as symbols.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from fleetlens.llm.runtime import MEGABYTE, text_function
 from fleetlens.llm.words import ALPHANUMERIC, Words
 from fleetlens.llm.wu_manber import WuManber
 from fleetlens.operators.costly import with_computed_once
-from fleetlens.storage import materialize
 
 _FINDINGS = "n_words bigint, hit_words array<int>, item_ids array<string>"
+# Every Python worker holds the whole compiled benchmark, which takes about five times its text.
+_MOST_BENCHMARK_BYTES = 512 * MEGABYTE
 
 
 def find_contamination(
@@ -34,13 +35,13 @@ def find_contamination(
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``hit_words`` (their positions), ``item_ids`` (as sorted strings),
     ``contaminated`` (some words are hit, and at least ``percent`` of all) and ``key``.
 
-    About ``part_bytes`` of benchmark text are compiled and broadcast at a time. A larger benchmark takes a pass
-    over the corpus for each part, with the same result.
+    About ``part_bytes`` of benchmark text are compiled and broadcast at a time, and one read of the corpus searches
+    for all parts. A benchmark of over 512 MB is an error.
 
     A null or empty text has no words and is clean; such an item matches nothing. An item without an id hits words
     but is not listed. A window of several items lists them all, and a repeated item once. Repeated documents
-    and those without an id are judged like any other. An empty corpus gives no rows and an empty benchmark no
-    hits. Further columns are ignored.
+    and those without an id are judged like any other, and a very long one is searched whole by one task. An empty
+    corpus gives no rows and an empty benchmark no hits. Further columns are ignored.
     """
     return _with_findings(texts(docs), benchmark, window, part_bytes).select(
         "doc_id",
@@ -58,7 +59,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` calls clean.
 
-    They are filtered as they are searched, so a benchmark of one part needs no join and no second read.
+    They are filtered as they are searched, with no join and no second read.
     """
     found = _with_findings(texts(docs, F.struct("*").alias("document")), benchmark, window, part_bytes)
     return found.where(~_is_contaminated(percent)).select("document.*")
@@ -74,28 +75,29 @@ def _with_findings(rows: DataFrame, benchmark: DataFrame, window: int, part_byte
         raise ValueError("A window must hold at least one word")
     spark = rows.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text")).distinct()
-    parts = (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // part_bytes + 1
-
-    def search(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        patterns = spark.sparkContext.broadcast(_Patterns(own, window))
-        find = text_function(spark, lambda text: patterns.value.search(text), _FINDINGS, 4 * MEGABYTE)
-        return with_computed_once(rows, "found", find(F.col("text"))).select(*rows.columns, "found.*")
-
-    def hits(part: int) -> DataFrame:
-        return materialize(search(part).where(F.size("hit_words") > 0).select("key", "hit_words", "item_ids"))
-
-    further = [hits(part) for part in range(1, parts)]
-    return _with_further_hits(search(0), reduce(DataFrame.union, further)) if further else search(0)
-
-
-def _with_further_hits(found: DataFrame, further: DataFrame) -> DataFrame:
-    lists = ("hit_words", "item_ids")
-    gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in lists)
-    both = found.join(further.groupBy("key").agg(*gathered), "key", "left")
-    return both.withColumns(
-        {name: F.coalesce(F.sort_array(F.array_union(name, f"more_{name}")), name) for name in lists}
-    )
+    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    if size > _MOST_BENCHMARK_BYTES:
+        raise ValueError(f"A benchmark of {size} bytes is too large to broadcast")
+    n_parts = size // part_bytes + 1
+    shares = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part) for part in range(n_parts))
+    parts = [spark.sparkContext.broadcast(_Patterns(share.toArrow(), window)) for share in shares]
+    find = text_function(spark, lambda text: _findings(text, (part.value for part in parts)), _FINDINGS, 4 * MEGABYTE)
+    return with_computed_once(rows, "found", find(F.col("text"))).select(*rows.columns, "found.*")
+
+
+def _findings(text: pa.Array, parts: Iterable[_Patterns]) -> pa.StructArray:
+    words = Words.of(text, ALPHANUMERIC)
+    spellings = words.to_arrow().dictionary_encode()
+    nothing = (*np.zeros((3, 0), np.int64), pa.array([], pa.string()))
+    *numbers, item_ids = zip(nothing, *(found for part in parts for found in part.search(spellings, words.bounds)))
+    starts, stops, rows = map(np.concatenate, numbers)
+
+    hits = np.flatnonzero(covered(len(words), starts, stops))
+    positions = (hits - words.bounds[owner_of(words.bounds, hits)]).astype(np.int32)
+    hit_words = to_lists(positions, np.searchsorted(hits, words.bounds))
+    by_row = np.argsort(rows)
+    sources = to_lists(pa.concat_arrays(item_ids).take(by_row), np.searchsorted(rows[by_row], np.arange(len(text) + 1)))
+    return pa.StructArray.from_arrays([words.counts, hit_words, sources], ["n_words", "hit_words", "item_ids"])
 
 
 class _Patterns:
@@ -104,41 +106,37 @@ class _Patterns:
     def __init__(self, items: pa.Table, window: int) -> None:
         self._item_ids = items["item_id"].combine_chunks().cast(pa.string())
         words = Words.of(items["text"].combine_chunks(), ALPHANUMERIC)
-        self._vocabulary = words.to_arrow().unique()
-        symbols, widths = self._symbols(words), np.minimum(words.counts, window)
+        spellings = words.to_arrow().dictionary_encode()
+        self._vocabulary = spellings.dictionary
+        symbols, widths = self._symbols(spellings), np.minimum(words.counts, window)
         self._tables = []
-        for width in np.unique(widths[widths > 0]):
+        for width in np.unique(widths[widths > 0]).tolist():
             own = np.flatnonzero(widths == width)
             n_windows = words.counts[own] - width + 1
-            windows = np.lib.stride_tricks.sliding_window_view(symbols, width)[ranges(words.bounds[own], n_windows)]
-            patterns, pattern_of = np.unique(windows, axis=0, return_inverse=True)
+            starts = ranges(words.bounds[own], n_windows)
+            windows = np.lib.stride_tricks.sliding_window_view(symbols, width)[starts]
+            _, firsts, pattern_of = np.unique(windows, axis=0, return_index=True, return_inverse=True)
             pattern, item = _distinct_pairs(pattern_of.ravel(), np.repeat(own, n_windows))
-            self._tables.append((WuManber(patterns), item, np.searchsorted(pattern, np.arange(len(patterns) + 1))))
+            item_bounds = np.searchsorted(pattern, np.arange(len(firsts) + 1))
+            table = WuManber(symbols, starts[firsts], width)
+            self._tables.append((table, item.astype(np.int32), item_bounds.astype(np.int32)))
 
-    def search(self, text: pa.Array) -> pa.StructArray:
-        words = Words.of(text, ALPHANUMERIC)
-        symbols = self._symbols(words)
-        spans, sources = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)]
+    def search(self, spellings: pa.DictionaryArray, bounds: np.ndarray) -> Iterator[tuple]:
+        """For each length: where the occurrences start and stop, and the texts with the ids of their items."""
+        symbols = self._symbols(spellings)
         for table, items, item_bounds in self._tables:
             starts, patterns = table.search(symbols)
-            rows = owner_of(words.bounds, starts)
-            inside = starts + table.width <= words.bounds[rows + 1]
-            spans.append(np.stack([starts[inside], starts[inside] + table.width]))
+            rows = owner_of(bounds, starts)
+            inside = starts + table.width <= bounds[rows + 1]
             rows, patterns = _distinct_pairs(rows[inside], patterns[inside])
             n_items = item_bounds[patterns + 1] - item_bounds[patterns]
-            sources.append(np.stack([np.repeat(rows, n_items), items[ranges(item_bounds[patterns], n_items)]]))
-
-        hits = np.flatnonzero(covered(len(words), *np.concatenate(spans, axis=1)))
-        positions = (hits - words.bounds[owner_of(words.bounds, hits)]).astype(np.int32)
-        rows, items = _distinct_pairs(*np.concatenate(sources, axis=1))
-        hit_words = to_lists(positions, np.searchsorted(hits, words.bounds))
-        item_ids = to_lists(self._item_ids.take(items), np.searchsorted(rows, np.arange(len(text) + 1)))
-        return pa.StructArray.from_arrays([words.counts, hit_words, item_ids], ["n_words", "hit_words", "item_ids"])
+            rows, sources = _distinct_pairs(np.repeat(rows, n_items), items[ranges(item_bounds[patterns], n_items)])
+            yield starts[inside], starts[inside] + table.width, rows, self._item_ids.take(sources)
 
-    def _symbols(self, words: Words) -> np.ndarray:
+    def _symbols(self, spellings: pa.DictionaryArray) -> np.ndarray:
         """Number the words; all that no item has get the same number."""
-        known = pc.index_in(words.to_arrow(), value_set=self._vocabulary)
-        return known.fill_null(len(self._vocabulary)).to_numpy().astype(np.uint32)
+        known = pc.index_in(spellings.dictionary, value_set=self._vocabulary).fill_null(len(self._vocabulary))
+        return known.to_numpy().astype(np.uint32)[spellings.indices.to_numpy()]
 
 
 def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

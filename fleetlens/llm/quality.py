@@ -3,8 +3,11 @@
 What is normal differs: German words are longer than English ones, and a programming forum has more symbols than
 a newspaper. So instead of fixed cut-offs, each signal gets fences around the quartiles of its own group (Tukey,
 1977). The quartiles come from Greenwald-Khanna sketches, which every task builds over its rows and Spark merges.
-Unlike cutting at a percentile, fences reject nothing from a group that has no outliers. Everything here runs in
-the JVM.
+Unlike cutting at a percentile, fences reject nothing from a group that has no outliers.
+
+No width is set by hand. It is the distance of the quartiles, plus what one more occurrence does to a short document
+of the group, which a sketch of the sizes tells; so it is not zero where most documents have no symbol at all. The
+ratios of short documents vary more, and their fences widen by the square root. Everything here runs in the JVM.
 """
 
 from __future__ import annotations
@@ -29,33 +32,37 @@ _REPEAT_WORDS = 8
 class Signal:
     """A ratio of two counts of :func:`measure`, of which too much is bad, and too little if ``two_sided``.
 
-    Most documents have no symbols or repeats at all, so the quartiles are taken to be ``least_spread`` apart or more.
+    One occurrence adds ``step`` to the count ``part``.
     """
 
     name: str
     part: str
     whole: str
-    least_spread: float
+    step: int = 1
     two_sided: bool = False
 
     @property
     def value(self) -> Column:
         return F.try_divide(self.part, self.whole)
 
+    def is_beyond(self, fence: Column) -> Column:
+        width = fence.width * F.sqrt(F.greatest(F.try_divide(fence.size, self.whole), F.lit(1)))
+        return ~self.value.between(fence.low - width, fence.high + width)
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.75, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.04),
-    Signal("capitals", "n_capitals", "word_chars", 0.08),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.17),
-    Signal("repetition", "n_repeat_words", "n_words", 0.1),
-    Signal("stuttering", "n_stutters", "n_words", 0.1),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    Signal("repetition", "n_repeat_words", "n_words", step=2 * _REPEAT_WORDS),
+    Signal("stuttering", "n_stutters", "n_words"),
 )
 
 
 @dataclass(frozen=True)
 class Rules:
-    """Two base rules that hold everywhere, and fences ``reach`` times the quartiles' distance beyond them.
+    """Two base rules that hold everywhere, and fences ``reach`` times a group's spread beyond its quartiles.
 
     A source with fewer than ``min_group`` documents that pass the base rules takes the fences of its whole
     language. A language with fewer has none.
@@ -79,15 +86,12 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Adds ``base_failed``, ``outliers`` (the signals beyond their fences) and ``kept`` (neither). A null or empty
     text has no words and fails. A null language or source is a group of its own. A value on a fence is inside.
-    Repeated rows and rows without an id count and are judged like any other. An empty table gives no rows, and
-    further columns are ignored.
+    Repeated rows and rows without an id count and are judged like any other. A very long text is counted whole,
+    in one row. An empty table gives no rows, and further columns are ignored.
     """
     counts = materialize(measure(docs))
     fenced = join_groups(counts, materialize(fences(counts, rules)), _GROUP, how="left")
-    beyond = (
-        F.when(~signal.value.between(F.col(signal.name).low, F.col(signal.name).high), signal.name)
-        for signal in rules.signals
-    )
+    beyond = (F.when(signal.is_beyond(F.col(signal.name)), signal.name) for signal in rules.signals)
     judged = fenced.select(
         *counts.columns,
         rules.base_failed.alias("base_failed"),
@@ -102,7 +106,7 @@ def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Count, per document, in one pass and without a shuffle.
+    """Count, per document, in one pass over the texts where they lie.
 
     ``n_words`` lie between ASCII white space and have ``word_chars`` code points, of which ``n_symbols`` are among
     ``#*$%&|<>`` and ``n_capitals`` upper case. Of the ``n_lines`` with a word, ``n_dup_lines`` equal an earlier one.
@@ -130,13 +134,21 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fences(counts: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per language and source, a struct ``(low, high)`` for each signal, from all rows that pass the base rules."""
+    """Per language and source, a struct for each signal, from all rows that pass the base rules.
+
+    The fences of a document of at least ``size`` lie ``width`` beyond the quartiles ``low`` and ``high``.
+    """
 
     def around(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.value, [0.25, 0.75], rules.sketch_accuracy)
-        reach = rules.reach * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-        low = quartiles[0] - reach if signal.two_sided else F.lit(float("-inf"))
-        fence = F.struct(low.alias("low"), (quartiles[1] + reach).alias("high"))
+        ratios, sizes = (
+            F.percentile_approx(value, [0.25, 0.75], rules.sketch_accuracy) for value in (signal.value, signal.whole)
+        )
+        fence = F.struct(
+            (ratios[0] if signal.two_sided else F.lit(float("-inf"))).alias("low"),
+            ratios[1].alias("high"),
+            (rules.reach * (ratios[1] - ratios[0] + signal.step / F.greatest(sizes[0], F.lit(1)))).alias("width"),
+            sizes[1].alias("size"),
+        )
         return F.when(F.count("*") >= rules.min_group, fence).alias(signal.name)
 
     sound = counts.where(~rules.base_failed)

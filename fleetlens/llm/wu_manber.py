@@ -11,15 +11,17 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class WuManber:
-    """The tables for distinct ``patterns``, a matrix of unsigned 32-bit symbols with a pattern in each row."""
+    """The tables for distinct patterns: the ``width`` unsigned 32-bit ``symbols`` from each of ``starts`` on.
 
-    def __init__(self, patterns: np.ndarray) -> None:
-        self._patterns = patterns
-        count, self.width = patterns.shape
-        self._block = min(_BLOCK, self.width)
-        self._bits = min(max(16, (32 * count).bit_length()), 24)
+    Patterns may overlap, so the windows of a text take little more room than the text.
+    """
 
-        symbols, last = patterns.ravel(), np.arange(1, count + 1) * self.width - 1
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, width: int) -> None:
+        self._symbols, self._starts, self.width = symbols, starts.astype(np.uint32), width
+        self._block = min(_BLOCK, width)
+        self._bits = min(max(16, (4 * len(starts)).bit_length()), 24)
+
+        last = starts + width - 1
         longest_shift = self.width - self._block + 1
         # How far a pattern's end is at least from a block with this hash. Nearer ends overwrite further ones.
         self._shifts = np.full(1 << self._bits, longest_shift, np.min_scalar_type(longest_shift))
@@ -27,7 +29,7 @@ class WuManber:
             self._shifts[self._block_hash(symbols, last - shift)] = shift
 
         keys = self._bucket_key(symbols, last)
-        self._members = np.argsort(keys)
+        self._members = np.argsort(keys).astype(np.uint32)
         self._buckets = keys[self._members]
 
     def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +41,8 @@ class WuManber:
         found = [np.zeros((2, 0), np.int64)]
         while (untried := slots < stops).any():
             starts, slots, stops = starts[untried], slots[untried], stops[untried]
-            patterns = self._members[slots]
-            equal = (text[starts[:, None] + np.arange(self.width)] == self._patterns[patterns]).all(axis=1)
+            patterns, steps = self._members[slots], np.arange(self.width)
+            equal = (text[starts[:, None] + steps] == self._symbols[self._starts[patterns, None] + steps]).all(axis=1)
             found.append(np.stack([starts[equal], patterns[equal]]))
             slots = np.where(equal, stops, slots + 1)
         starts, patterns = np.concatenate(found, axis=1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.bloom import Cascade
 from fleetlens.llm.decontamination import drop_contaminated, find_contamination
-from fleetlens.llm.quality import judge_quality, measure
+from fleetlens.llm.quality import drop_low_quality, judge_quality, measure
 from fleetlens.llm.runtime import steps
 from fleetlens.llm.url_filter import judge_urls
 from fleetlens.llm.wu_manber import WuManber
@@ -37,7 +37,8 @@ def test_skipping_misses_no_occurrence(width, symbols, size, seed):
     text = dice.integers(symbols, size=size, dtype=np.uint32)
     runs = windows(text.tolist(), width)
     patterns = sorted({*runs[::97], *runs[-1:], *map(tuple, dice.integers(symbols, size=(9, width)).tolist())})
-    found = zip(*WuManber(np.array(patterns, np.uint32)).search(text))
+    tables = WuManber(np.array(patterns, np.uint32).ravel(), width * np.arange(len(patterns)), width)
+    found = zip(*tables.search(text))
     assert sorted(found) == [(start, patterns.index(run)) for start, run in enumerate(runs) if run in patterns]
 
 
@@ -92,7 +93,7 @@ def test_contaminated_rows_go_where_they_lie_and_the_others_keep_every_column(sp
     assert clean.dtypes == docs.dtypes
     assert bag(clean) == bag(corpus(spark, rows[1:] + ODD_DOCUMENTS))
     assert plan.count("ArrowEvalPython") == 1
-    assert ("Join" in plan) == (part_bytes == 100)
+    assert "Join" not in plan
 
 
 def test_a_cascade_of_poor_filters_is_still_exact(spark):
@@ -134,6 +135,27 @@ def test_the_longest_fitting_rule_decides_without_a_join(spark, capsys):
     assert not re.search("Join|Exchange|Python|Arrow", plan_of(judged, capsys))
 
 
+def test_random_rules_through_a_deep_cascade_equal_a_plain_matcher(spark, monkeypatch):
+    dice, cascades, build = random.Random(8), [], Cascade.build
+
+    def place(most_labels, most_steps):
+        host = ".".join(dice.choices("abcdef", k=dice.randint(1, most_labels)))
+        return host, "/" + "".join(dice.choices("xyz/", k=dice.randint(0, most_steps)))
+
+    rules = {place(3, 3): dice.choice(["allow", "block"]) for _ in range(300)}
+    pages, expected = [place(4, 5) for _ in range(1500)], Counter()
+    for page_id, (host, path) in enumerate(pages):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        expected[page_id, host, path, best and "".join(best), rules.get(best, "allow")] += 1
+
+    monkeypatch.setattr(Cascade, "build", lambda *given: cascades.append(build(*given)) or cascades[-1])
+    urls = frame(spark, PAGES, [(page_id, f"http://{host}{path}") for page_id, (host, path) in enumerate(pages)])
+    listed = frame(spark, RULES, [(action, *rule) for rule, action in rules.items()])
+    assert bag(judge_urls(urls, listed, first_probes=3)) == expected
+    assert len(cascades[0].levels) > 2
+
+
 def test_no_rules_no_pages_and_broken_rules(spark):
     pages, rules = frame(spark, PAGES, [(1, "http://a.test/")]), frame(spark, RULES, [("allow", "test", "/")])
     assert bag(judge_urls(pages, rules.limit(0), default="block"), "rule", "verdict") == {(None, "block"): 1}
@@ -182,7 +204,24 @@ def test_fences_follow_the_source_and_a_small_source_follows_its_language(spark)
         (-6, " ".join(f"{word} {word}" for word in prose(52, 40).split()), "en", None),
     ]
     judged = judge_quality(corpus(spark, usual + suspects))
+    # The symbols also lengthen the words, which vary little in these sources.
+    both = ("word_length", "symbols")
     assert bag(judged.where("NOT kept"), "doc_id", "outliers") == Counter(
-        [(-1, ("symbols",)), (-3, ("symbols",)), (-5, ("word_length",)), (-6, ("stuttering",))]
+        [(-1, both), (-3, both), (-5, ("word_length",)), (-6, ("stuttering",))]
     )
     assert judge_quality(corpus(spark, [])).collect() == []
+
+
+def test_sources_of_equal_median_get_the_widths_of_their_own_spreads(spark):
+    def with_word_length(length):
+        return " ".join(f"{n:x}".ljust(length, "z") for n in range(100))
+
+    even = [(n, with_word_length(12), "en", "even") for n in range(40)]
+    varied = [(100 + n, with_word_length(8 + n % 9), "en", "varied") for n in range(45)]
+    suspects = [
+        (-1, with_word_length(13), "en", "even"),
+        (-2, with_word_length(24), "en", "varied"),
+        (-3, with_word_length(40), "en", "varied"),
+    ]
+    kept = drop_low_quality(corpus(spark, even + varied + suspects))
+    assert {row.doc_id for row in kept.collect()} == {row[0] for row in even + varied} | {-2}
