@@ -7,6 +7,9 @@ through every stage, and texts are processed whole, whatever their length.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from fleetlens.llm.quality import drop_low_quality
 from fleetlens.llm.queries import read_table
 from fleetlens.llm.runtime import steps
 from fleetlens.llm.tokens import vocabulary_file
-from fleetlens.storage import materialize
+from fleetlens.storage import Folder, materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +59,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as empty, and return its pieces with their places in sequences of 2,048."""
+    """Tokenize every row, a null text as empty, and return its pieces with their places in sequences of 2,048.
+
+    Repeated rows and rows without an id are packed like any other, and the values of equally long pieces decide
+    their order.
+    """
     return pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), capacity=2048, end_id=0)
 
 
@@ -69,11 +76,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each reading its predecessor's Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, each reading its predecessor's Parquet.
+
+    That lies in the shared folder and is freed when the next stage is written. With a ``work_dir`` it stays there
+    instead, and a run that was stopped goes on after its last finished stage.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    if work_dir:
+        return _resume(spark, docs, sf_dir, work_dir)
     *filters, (_, last) = STAGES
-    with steps(spark) as keep:
+    with ExitStack() as held:
         for _, stage in filters:
-            docs = keep(stage(spark, docs, sf_dir))
+            with held.pop_all():
+                docs = held.enter_context(steps(spark))(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def _resume(spark: SparkSession, docs: DataFrame, sf_dir: str, work_dir: str) -> DataFrame:
+    """Each attempt at a stage writes a folder of its own, and a note names the one that was finished."""
+    notes = Folder(spark, work_dir)
+    if notes.read_text("source") not in (None, sf_dir):
+        raise FileExistsError(f"{work_dir} holds the stages of another corpus")
+    notes.write_text("source", sf_dir)
+    for name, stage in STAGES:
+        if not notes.read_text(f"{name}.done"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with steps(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{attempt}")
+            notes.write_text(f"{name}.done", attempt)
+        docs = spark.read.parquet(f"{work_dir}/{notes.read_text(f'{name}.done')}")
+    return docs
