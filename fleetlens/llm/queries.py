@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.collocations import mine_collocations
 from fleetlens.llm.decontamination import find_contamination
 from fleetlens.llm.documents import WORD_PATTERN
 from fleetlens.llm.line_dedup import remove_boilerplate
 from fleetlens.llm.minhash import Similarity, find_near_duplicates
+from fleetlens.llm.neighbours import Search, nearest_neighbours
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import judge_quality
 from fleetlens.llm.substring_dedup import remove_repeated_passages
@@ -207,3 +209,48 @@ kept AS (
 SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed, sha256(coalesce(rest, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc_id)
 """
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found for every vector whose id is a multiple of 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), Search(k=5))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times."""
+    docs = read_table(spark, data_dir, "documents")
+    return mine_collocations(docs, max_words=4, min_count=30, covered_percent=80, top=2000)
+
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex({_LOWER_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+starts AS (SELECT lang, unnest([w[i:i + 3] FOR i IN range(1, len(w) + 1)]) AS w FROM pieces),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([w[:size] FOR size IN range(1, len(w) + 1)]) AS words FROM starts)
+    GROUP BY ALL HAVING f >= 30),
+inner_phrases AS (
+    SELECT lang, len(words) AS outer_size, f AS outer_f,
+        unnest([words[:2], words[2:3], words[3:4], words[:3], words[2:4]]) AS words
+    FROM counts),
+cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (
+        FROM inner_phrases i
+        WHERE i.lang = c.lang AND i.words = c.words AND outer_size > len(c.words) AND 100 * outer_f >= 80 * c.f)),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r,
+        (2000000::HUGEINT * a // (x.f + y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

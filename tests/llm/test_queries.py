@@ -1,12 +1,21 @@
 """The ready-made queries against their SQL, and the pipeline stage by stage."""
 
+import math
 from collections import Counter
+from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
+from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetlens.llm import queries
+from fleetlens.llm.tokens import vocabulary_file
 from fleetlens.storage import materialize
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_DOCUMENTS, SCHEMA, bag, corpus, prose
@@ -19,6 +28,7 @@ QUERIES_WITH_SQL = {
     queries.url_filter: queries.URL_VERDICTS_SQL,
     queries.quality_rules: queries.QUALITY_COUNTS_SQL,
     queries.substring_dedup: queries.WITHOUT_REPEATED_PASSAGES_SQL,
+    queries.phrase_collocations: queries.COLLOCATIONS_SQL,
 }
 ITEM = prose(77, 30)
 
@@ -35,6 +45,75 @@ def test_query_equals_its_sql(spark, data_root, query):
     assert_same_rows(query(spark, str(data_root / "sf0.01")).select(expected.column_names), expected)
 
 
+@pytest.fixture(scope="module")
+def sample(data_root):
+    """The folder of the smallest sample, and its texts by ascending id."""
+    stored = pq.read_table(data_root / "sf0.001" / "documents.parquet").sort_by("doc_id")
+    return str(data_root / "sf0.001"), dict(zip(stored["doc_id"].to_pylist(), stored["text"].to_pylist()))
+
+
+def tokenized(texts, name, end_id):
+    tokenizer = Tokenizer.from_file(vocabulary_file(name))
+    ids = (np.array([*each.ids, end_id], "<u4") for each in tokenizer.encode_batch([*texts.values()], False, False))
+    return dict(zip(texts, ids))
+
+
+def test_the_packing_query_places_all_ids_in_few_sequences(spark, sample):
+    ids, pieces = tokenized(sample[1], "byte_bpe_50k.json", 0), queries.best_fit_packing(spark, sample[0]).collect()
+    total = sum(map(len, ids.values()))
+    assert sum(row.length for row in pieces) == total
+    assert all(crc32(ids[row.doc_id][row.start : row.start + row.length]) == row.ids_crc32 for row in pieces)
+    assert len({row.sequence_id for row in pieces}) <= math.ceil(total / 2048) + 1
+
+
+def test_the_token_file_query_reads_back_the_tokenizers_ids(spark, sample):
+    ids = tokenized(sample[1], "word_bpe_49k.json", 1)
+    starts = accumulate(map(len, ids.values()), initial=0)
+    expected = Counter((doc_id, start, len(own), crc32(own)) for (doc_id, own), start in zip(ids.items(), starts))
+    assert bag(queries.token_files(spark, sample[0])) == expected
+
+
+def test_the_token_count_query_is_near_the_tokenizer_it_takes_its_pieces_from(spark, sample):
+    counts = {row.doc_id: row.n_tokens for row in queries.token_counts(spark, sample[0]).collect()}
+    encoded = SentencePieceProcessor(model_file=vocabulary_file("piece_bpe_32k.model")).encode([*sample[1].values()])
+    assert counts.keys() == sample[1].keys()
+    assert sum(counts.values()) == pytest.approx(sum(map(len, encoded)), rel=0.03)
+
+
+def test_the_toxicity_query_grades_every_document_and_agrees_with_its_labels(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    grades = {row.doc_id: row.grade for row in queries.toxicity_severity(spark, folder).collect()}
+    labels = queries.read_table(spark, folder, "labels").collect()
+    assert len(grades) == queries.read_table(spark, folder, "documents").count()
+    assert np.mean([(grades[row.doc_id] > 0) == bool(row.toxic) for row in labels]) > 0.98
+
+
+def test_stages_are_freed_one_by_one_or_kept_for_a_restart(spark, sample, tmp_path, monkeypatch):
+    inputs, stops = [], [ConnectionError()]
+
+    def passing(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs.where(f"doc_id >= {len(inputs)}")
+
+    def checking(spark, docs, folder):
+        assert [file.exists() for file in inputs] == [True, False, False]
+        return docs
+
+    def stopping(spark, docs, folder):
+        if stops:
+            raise stops.pop()
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", passing), ("b", passing), ("c", passing), ("d", checking)])
+    assert corpus_pipeline.run(spark, sample[0]).count() == len(sample[1]) - 3
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", passing), ("b", stopping), ("c", passing)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, sample[0], str(tmp_path))
+    assert corpus_pipeline.run(spark, sample[0], str(tmp_path)).count() == len(sample[1]) - 5
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{sample[0]}/../sf0.01", str(tmp_path))
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     banner = prose(50, 25)
     clean = [(n, f"{prose(n, 100)}\n{banner}", "en", f"site{n}") for n in range(12)]
@@ -71,3 +150,10 @@ def test_filtering_stages_keep_all_columns_of_odd_rows_and_empty_tables(spark, f
     assert bag(kept) <= bag(docs)
     assert Counter(row[0] for row in (bag(docs) - bag(kept)).elements()) == Counter(dropped)
     assert stage(spark, docs.limit(0), str(folder)).collect() == []
+
+
+def test_the_packing_stage_takes_odd_rows_and_empty_tables(spark, folder):
+    docs = corpus(spark, ODD_DOCUMENTS)
+    pieces = corpus_pipeline.best_fit_packing(spark, docs, str(folder))
+    assert bag(pieces.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+    assert corpus_pipeline.best_fit_packing(spark, docs.limit(0), str(folder)).collect() == []
