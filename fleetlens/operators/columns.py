@@ -14,9 +14,14 @@ from fleetlens.functions.parsing import parse
 from fleetlens.rules import MISSING_SPELLINGS
 
 
+def quoted(name: str) -> str:
+    """A column's name as it must be written where Spark would take a dot for a field of a struct."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it contains dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:

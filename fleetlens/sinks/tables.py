@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from fleetlens.operators import merge
 from fleetlens.operators.columns import column, no_rows
 from fleetlens.sources.delimited import CSV_DIALECT
-from fleetlens.storage import Folder, scratch_tables
+from fleetlens.storage import Folder, observed, scratch_tables
 
 # Spark's name for the partition of null values. An unpartitioned table is treated as this one partition.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -34,7 +34,8 @@ class TableSpec:
     """A table's name, key and layout.
 
     ``partition_by`` names a column with few values, such as a date. If the rows do not carry it,
-    ``derive`` computes it on writing, and it is hidden on reading.
+    ``derive`` computes it on writing, and it is hidden on reading. A narrow table that is written one partition at a
+    time need not be ``rebalanced`` on writing.
     """
 
     name: str
@@ -42,6 +43,7 @@ class TableSpec:
     partition_by: str | None = None
     derive: Callable[[], Column] | None = None
     file_format: str = "parquet"
+    rebalanced: bool = True
 
     def __post_init__(self) -> None:
         if any(not part or part.startswith(_HIDDEN) for part in self.name.split("/")):
@@ -82,6 +84,24 @@ class Table:
     def set_note(self, name: str, value: Any) -> None:
         self._state.write_text(f"{name}.json", json.dumps(value))
 
+    def mark_changed(self, days: Collection[str] | None) -> None:
+        """Note days (None: all) before they change, so that a stop cannot hide them from whoever counts the table."""
+        noted = self.note("changed_days")
+        if noted is not None:
+            self.set_note("changed_days", None if days is None else sorted({*noted, *days}))
+
+    def identity(self) -> str | None:
+        """A token that lies with the rows, and so changes when the folder is removed or replaced as a whole."""
+        if self.exists() and self._folder.read_text("_identity") is None:
+            self._folder.write_text("_identity", secrets.token_hex())
+        return self._folder.read_text("_identity")
+
+    def size(self) -> int:
+        return self._folder.size()
+
+    def file_sizes(self, partition: str) -> list[int]:
+        return Folder(self.spark, self._partition_path(partition)).file_sizes()
+
     def exists(self) -> bool:
         return self.note("schema") is not None
 
@@ -93,9 +113,14 @@ class Table:
             return {_NO_VALUE} if self.has_files() else set()
         return {name.partition("=")[2] for name in self._folder.names() if not name.startswith(_HIDDEN)}
 
+    def partition(self) -> Column:
+        """The partition in which a row belongs."""
+        value = self.spec.derive() if self.spec.derive else F.expr(self.spec.partition_by or "NULL")
+        return F.coalesce(value.cast("string"), F.lit(_NO_VALUE))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which the rows belong. The calendar, not the number of rows, bounds how many."""
-        return {value for (value,) in self._laid_out(rows).select(self._partition()).distinct().collect()}
+        return {value for (value,) in rows.select(self.partition()).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions, as of now: rows appended later do not show.
@@ -120,6 +145,14 @@ class Table:
         """Make the table readable, as an empty one if it is new."""
         if not self.exists():
             self._declare(self._laid_out(no_rows(self.spark, schema)).schema)
+        self._folder.create()
+
+    def stage(self, rows: DataFrame) -> None:
+        """Set rows aside, where they outlast a stop until the table's next change."""
+        rows.write.parquet(self._staged_path, mode="overwrite")
+
+    def staged(self) -> DataFrame:
+        return self.spark.read.schema(self.read([]).schema).parquet(self._staged_path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content and schema. If they cannot be computed, the old ones stay."""
@@ -128,7 +161,7 @@ class Table:
             self._overwrite(laid_out)
             return
         self._check_ownership()
-        laid_out.write.parquet(self._staged_path, mode="overwrite")
+        self.stage(laid_out)
         self.set_note("replacing", laid_out.schema.jsonValue())
         self._swap_whole(laid_out.schema)
 
@@ -138,25 +171,35 @@ class Table:
         self._declare(laid_out.schema)
         self._writer(laid_out, "append").save(self.path)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored yet, given that a key always falls in the same partition."""
-        return merge.not_stored(rows, self.read_around(rows), self.spec.keys) if self.has_files() else rows
+    def unseen(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows whose key is not stored yet, given that a key always falls in the same partition.
+
+        A caller that knows the rows' ``partitions`` saves a pass over them.
+        """
+        if not self.has_files():
+            return rows
+        stored = self.read_around(rows) if partitions is None else self.read(partitions)
+        return merge.not_stored(rows, stored, self.spec.keys)
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Append the :meth:`unseen` ones of distinct rows. Doing so again adds nothing."""
         self.append(self.unseen(rows))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Make ``rows``, which may be read from this table, the content of the partitions they all lie in.
 
-        A partition that gets no rows ends up empty.
+        A partition that gets no rows ends up empty. The next writer finds either both the rows and the ``notes``
+        or neither.
         """
         laid_out = self._laid_out(rows)
         self._declare(laid_out.schema)
-        if self.stored_partitions().isdisjoint(partitions):
+        if not notes and self.stored_partitions().isdisjoint(partitions):
             self._writer(laid_out, "append").save(self.path)
             return
-        laid_out.write.parquet(self._staged_path, mode="overwrite")
+        self.stage(laid_out)
+        self.set_note("after_swap", notes)
         self.set_note("swapping", sorted(partitions))
         self._swap(partitions)
 
@@ -201,12 +244,18 @@ class Table:
 
     def _swap(self, partitions: Collection[str]) -> None:
         staged = self.spark.read.schema(self._schema()).parquet(self._staged_path)
-        self._writer(staged, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+        def overwrite(rows: DataFrame) -> None:
+            self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+        _, found = observed(staged, overwrite, filled=F.collect_set(self.partition()))
         if name := self.spec.partition_by:
             # A dynamic overwrite leaves alone the partitions for which it has no rows.
-            for emptied in self.stored_partitions().intersection(partitions) - self.partitions_of(staged):
+            for emptied in self.stored_partitions().intersection(partitions).difference(found.get("filled", ())):
                 nothing = staged.drop(name).limit(0).write.options(**self._options)
                 nothing.save(self._partition_path(emptied), self.spec.file_format, "overwrite")
+        for note, value in (self.note("after_swap") or {}).items():
+            self.set_note(note, value)
         self.set_note("swapping", None)
 
     def _swap_whole(self, schema: StructType) -> None:
@@ -226,7 +275,7 @@ class Table:
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
         }
         # Rebalancing gives each partition few, well-sized files and spreads a huge one over many tasks.
-        arranged = laid_out.hint("rebalance", *columns) if columns else laid_out
+        arranged = laid_out.hint("rebalance", *columns) if columns and self.spec.rebalanced else laid_out
         return arranged.write.format(self.spec.file_format).mode(mode).options(**options).partitionBy(*columns)
 
     def _declare(self, schema: StructType, keep_columns: bool = True) -> None:
@@ -257,10 +306,6 @@ class Table:
     def _partition_path(self, value: str) -> str:
         return f"{self.path}/{self.spec.partition_by}={value}" if self.spec.partition_by else self.path
 
-    def _partition(self) -> Column:
-        value = F.col(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
-        return F.coalesce(value.cast("string"), F.lit(_NO_VALUE))
-
 
 def _widened(known: StructType, incoming: StructType) -> StructType:
     """The known columns followed by the new ones. Files of one table cannot disagree about a type."""

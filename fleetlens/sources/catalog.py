@@ -16,27 +16,41 @@ from fleetlens.schemas import SOURCE_SCHEMAS
 class Sources:
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
 
-    ``overrides`` supplies tables from elsewhere, such as :func:`fleetlens.sources.database.read_database`.
+    ``overrides`` supplies tables from elsewhere: by the path of their Parquet files, or as DataFrames such as those of
+    :func:`fleetlens.sources.database.read_database`.
     """
 
     spark: SparkSession
     folder: str | None = None
-    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    overrides: Mapping[str, DataFrame | str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.overrides:
-            return self.overrides[name]
-        return self.spark.read.load(f"{self._folder(name)}/{name}.parquet", "parquet", SOURCE_SCHEMAS.get(name))
+        path = self.path(name)
+        return self.spark.read.load(path, "parquet", SOURCE_SCHEMAS.get(name)) if path else self.overrides[name]
+
+    def path(self, name: str) -> str | None:
+        """Where a table lies; None for one that is given as a DataFrame."""
+        given = self.overrides[name] if name in self.overrides else f"{self._folder(name)}/{name}.parquet"
+        return given.rstrip("/") if isinstance(given, str) else None
+
+    def files(self, name: str) -> DataFrame | None:
+        """Path, size and time of each of a table's files, of which none is opened; None without a :meth:`path`."""
+        if not (path := self.path(name)):
+            return None
+        listed = self.spark.read.load(path, "binaryFile").select("_metadata.*")
+        described = listed.select("file_path", "file_size", "file_modification_time")
+        return described.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, those that exist and those that arrive later."""
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
+        """The table as a stream of its files, those that exist and those that arrive later, however old."""
+        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        parent, slash, last = (self.path(name) or f"{self._folder(name)}/{name}.parquet").rpartition("/")
         # The file source refuses the path of a single file, but accepts a pattern that matches one.
-        return reader.parquet(f"{self._folder(name)}/{{{name}.parquet}}")
+        return reader.parquet(f"{parent}{slash}{{{last}}}")
 
-    def with_tables(self, **tables: DataFrame) -> Sources:
+    def with_tables(self, **tables: DataFrame | str) -> Sources:
         return replace(self, overrides={**self.overrides, **tables})
 
     def landed_since(self, instant: datetime) -> Sources:

@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetlens.session import concurrently
 
@@ -45,6 +47,10 @@ class Folder:
         """The bytes in each data file directly inside."""
         return [entry.getLen() for entry in self._files.globStatus(self._hadoop_path(self._root, "part-*")) or []]
 
+    def size(self) -> int:
+        """The bytes in all files inside, at any depth."""
+        return self._files.getContentSummary(self._root).getLength() if self._files.exists(self._root) else 0
+
     def read_text(self, name: str) -> str | None:
         file = self._hadoop_path(self._root, name)
         if not self._files.exists(file):
@@ -110,6 +116,35 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
 
 
+def observed(rows: DataFrame, action: Callable[[DataFrame], Any], /, **measures: Column) -> tuple[Any, dict[str, Any]]:
+    """The result of an action that computes ``rows`` once, and aggregates of bounded size from the same pass.
+
+    If there are no rows, there may be no aggregates either.
+    """
+    observation = Observation()
+    result = action(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    try:
+        return result, observation.get
+    except Py4JJavaError:
+        # Spark drops the measures along with a plan that it finds to be empty, and PySpark cannot read their absence.
+        if observation._jo.getRow().size():
+            raise
+        return result, {}
+
+
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first bytes of a file, which may be compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    file = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    stream = file.getFileSystem(settings).open(file)
+    try:
+        if codec := hadoop.io.compress.CompressionCodecFactory(settings).getCodec(file):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like :func:`materialize` whose copies are removed when the block ends."""
