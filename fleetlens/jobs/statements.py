@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import functions as F
 
 from fleetlens.jobs.run import Outcome, Run
+from fleetlens.operators.columns import column
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import statements
 from fleetlens.plans.statements import Blueprint, DocumentFormat
@@ -41,7 +42,7 @@ def produce_statements(
         # Clashes are found among all restaurants, so that a single statement cannot overwrite another's either.
         index = materialize(statements.statement_index(rows, blueprint, document_format))
         if restaurant is not None:
-            rows, index = (each.where(F.col(blueprint.split_by) == restaurant) for each in (rows, index))
+            rows, index = (each.where(column(blueprint.split_by) == restaurant) for each in (rows, index))
         lines = materialize(statements.statement_lines(rows, index, blueprint))
     parts = statements.document_parts(lines, index, blueprint, document_format)
 
@@ -50,7 +51,8 @@ def produce_statements(
     if returning == "documents":
         result = statements.whole_documents(parts)
     elif returning == "filed_lines":
-        result = lines.join(index.select(*blueprint.statement_key, "path", "clash"), blueprint.statement_key)
+        key = blueprint.statement_key
+        result = lines.join(index.select(*map(column, key), "path", "clash"), key)
     else:
         result = lines
     return run.outcome(blueprint.name, result, folder=folder, documents=written)

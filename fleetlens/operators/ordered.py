@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import clock_hour_start, utc_hour_start
+from fleetlens.operators.columns import column
 from fleetlens.operators.joins import join_groups
 
 Combine = Callable[[str], Column]
@@ -82,7 +83,7 @@ def _coarse_order(rows: DataFrame, order_by: Sequence[str]) -> Column:
     """
     parts, exact_so_far = [], F.lit(True)
     for name, data_type in rows.select(*order_by).dtypes:
-        value = F.col(name)
+        value = column(name)
         rounded = _ROUNDINGS.get(data_type, F.isnull)(value)
         parts += [F.when(exact_so_far, value.isNull()), F.when(exact_so_far, rounded)]
         if data_type != "date":

@@ -15,6 +15,7 @@ from fleetlens.functions.numbers import format_km
 from fleetlens.functions.predicates import is_delivered
 from fleetlens.functions.text import escape_html, shortened, slug
 from fleetlens.functions.times import format_day, format_time, half_month
+from fleetlens.operators.columns import column, quoted
 from fleetlens.operators.joins import lookup
 from fleetlens.operators.ordered import nulls_last, with_row_number
 from fleetlens.periods import DayRange
@@ -68,8 +69,8 @@ class Blueprint:
     def line_order(self) -> list[str]:
         return [name for name in dict.fromkeys([*self.order_by, self.line_id]) if name not in (self.split_by, None)]
 
-    def title(self, column: str) -> str:
-        return self.titles.get(column, column.replace("_", " ").capitalize())
+    def title(self, name: str) -> str:
+        return self.titles.get(name, name.replace("_", " ").capitalize())
 
     def fitted_to(self, rows: DataFrame) -> Blueprint:
         """Check the blueprint against its query's rows.
@@ -82,7 +83,7 @@ class Blueprint:
             day, line_id = (name if name in rows.columns else None for name in (self.day, self.line_id))
             others = [name for name in rows.columns if name not in (line_id, self.group_by, *self.statement_key)]
             order = [*self.order_by, day, *([] if line_id else [*others, self.group_by])]
-            printed = {name: F.col(name) for name in others}
+            printed = {name: column(name) for name in others}
             fitted = replace(self, columns=printed.copy, day=day, line_id=line_id, order_by=list(filter(None, order)))
         if absent := sorted({fitted.day, self.split_by, self.group_by, *fitted.line_order} - {None, *rows.columns}):
             raise ValueError(f"The query of {self.name} lacks the columns {', '.join(absent)}")
@@ -132,9 +133,9 @@ def assign_periods(rows: DataFrame, blueprint: Blueprint, days: DayRange, half_m
     """The named rows within ``days``, with the bounds of their period: ``days`` itself, or its half-months."""
     if blueprint.day is None and half_monthly:
         raise ValueError(f"The query of {blueprint.name} has no day by which to tell half-months apart")
-    day = F.col(blueprint.day) if blueprint.day else F.lit(days.first)
+    day = column(blueprint.day) if blueprint.day else F.lit(days.first)
     start, stop = days.clip(*half_month(day)) if half_monthly else (F.lit(days.first), F.lit(days.last))
-    named = rows.where(days.holds(day) & (F.col(blueprint.split_by).cast("string") != ""))
+    named = rows.where(days.holds(day) & (column(blueprint.split_by).cast("string") != ""))
     return named.withColumns({"period_start": start, "period_stop": stop})
 
 
@@ -142,7 +143,7 @@ def printed_rows(rows: DataFrame, blueprint: Blueprint) -> DataFrame:
     """Just what the statements need of the rows, with the printed columns in the struct ``printed``."""
     printed = F.struct(*(value.alias(name) for name, value in blueprint.columns().items()))
     needed = dict.fromkeys([*blueprint.statement_key, blueprint.group_by, *blueprint.line_order])
-    return rows.select(*needed, printed.alias("printed"))
+    return rows.select(*map(column, needed), printed.alias("printed"))
 
 
 def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFormat = "html") -> DataFrame:
@@ -151,8 +152,9 @@ def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFo
     Different names can have the same slug. ``clash`` marks statements that would overwrite each other. A
     slug that is too long for a file name is cut and ends in a hash.
     """
-    statements = rows.groupBy(blueprint.statement_key).agg(
-        F.min_by(blueprint.group_by, nulls_last(blueprint.line_order)).alias(blueprint.group_by),
+    order = nulls_last([*map(quoted, blueprint.line_order)])
+    statements = rows.groupBy(*map(column, blueprint.statement_key)).agg(
+        F.min_by(column(blueprint.group_by), order).alias(blueprint.group_by),
         F.count("*").alias("line_count"),
     )
     name = F.col("name_slug")
@@ -160,10 +162,10 @@ def statement_index(rows: DataFrame, blueprint: Blueprint, extension: DocumentFo
     path = F.concat_ws("/", F.lit(blueprint.name), "group_slug", name, F.concat(file_name, F.lit(f".{extension}")))
     room = LONGEST_FILE_NAME - len(f"_from_YYYY-MM-DD_to_YYYY-MM-DD.{extension}")
     slugs = {
-        "name_slug": shortened(slug(F.col(blueprint.split_by)), room),
-        "group_slug": shortened(slug(F.col(blueprint.group_by)), LONGEST_FILE_NAME),
+        "name_slug": shortened(slug(column(blueprint.split_by)), room),
+        "group_slug": shortened(slug(column(blueprint.group_by)), LONGEST_FILE_NAME),
     }
-    filed = statements.withColumns(slugs).select(*statements.columns, path.alias("path"))
+    filed = statements.withColumns(slugs).select(*map(column, statements.columns), path.alias("path"))
     clashes = filed.groupBy("path").agg((F.count("*") > 1).alias("clash"))
     return lookup(filed, clashes, "path")
 
@@ -173,10 +175,10 @@ def statement_lines(rows: DataFrame, index: DataFrame, blueprint: Blueprint) ->
     key, columns = blueprint.statement_key, blueprint.columns()
     leading = [name for name in (*key, "line_no", blueprint.line_id, blueprint.group_by) if name]
     return (
-        with_row_number(rows, key, blueprint.line_order, "line_no")
+        with_row_number(rows, [*map(quoted, key)], [*map(quoted, blueprint.line_order)], "line_no")
         .drop(blueprint.group_by)
-        .join(index.select(*key, blueprint.group_by), key)
-        .select(*leading, *(f"printed.{name}" for name in columns if name not in leading))
+        .join(index.select(*map(column, [*key, blueprint.group_by])), key)
+        .select(*map(column, leading), *(f"printed.{quoted(name)}" for name in columns if name not in leading))
     )
 
 
@@ -186,28 +188,31 @@ def document_parts(
     """The index with ``part_no`` and ``text``: a statement's parts, in order, are its document."""
     names = list(blueprint.columns())
     layout = {"html": _html_layout, "csv": _csv_layout}[document_format]
-    cells = [F.col(name).cast("string") for name in names]
+    cells = [column(name).cast("string") for name in names]
     head, line, tail = layout(blueprint, cells, [blueprint.title(name) for name in names])
     part_no = F.floor((F.col("line_no") - 1) / LINES_PER_PART).alias("part_no")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", line.alias("text"))))
-    bodies = lines.groupBy(*blueprint.statement_key, part_no).agg(F.array_join(in_order["text"], "").alias("body"))
+    parts = lines.groupBy(*map(column, blueprint.statement_key), part_no)
+    bodies = parts.agg(F.array_join(in_order["text"], "").alias("body"))
     is_last = (F.col("part_no") + 1) * LINES_PER_PART >= F.col("line_count")
     text = F.concat_ws("", F.when(F.col("part_no") == 0, head), "body", F.when(is_last, tail))
-    return index.join(bodies, blueprint.statement_key).select(*index.columns, "part_no", text.alias("text"))
+    indexed = index.join(bodies, blueprint.statement_key)
+    return indexed.select(*map(column, index.columns), "part_no", text.alias("text"))
 
 
 def whole_documents(parts: DataFrame) -> DataFrame:
     """The index with each document as one cell, ``content``. Writing files does not need this."""
     in_order = F.sort_array(F.collect_list(F.struct("part_no", "text")))
-    return parts.groupBy(parts.drop("part_no", "text").columns).agg(F.array_join(in_order["text"], "").alias("content"))
+    documents = parts.groupBy(*map(column, parts.drop("part_no", "text").columns))
+    return documents.agg(F.array_join(in_order["text"], "").alias("content"))
 
 
 def _html_layout(blueprint: Blueprint, cells: list[Column], titles: list[str]) -> tuple[Column, Column, Column]:
     head = F.format_string(
         '<!DOCTYPE html>\n<html>\n<head><meta charset="utf-8"><title>%1$s</title></head>\n<body>\n'
         "<h1>%1$s</h1>\n<p>%2$s</p>\n<p>From %3$s to %4$s</p>\n<table>\n<tr>%5$s</tr>\n",
-        escape_html(F.col(blueprint.split_by)),
-        escape_html(F.col(blueprint.group_by)),
+        escape_html(column(blueprint.split_by)),
+        escape_html(column(blueprint.group_by)),
         F.col("period_start").cast("string"),
         F.col("period_stop").cast("string"),
         F.lit("".join(f"<th>{html.escape(title)}</th>" for title in titles)),
@@ -222,5 +227,5 @@ def _csv_layout(blueprint: Blueprint, cells: list[Column], titles: list[str]) ->
         return F.concat(F.lit('"'), F.concat_ws('","', *quoted), F.lit('"\r\n'))
 
     heading = [blueprint.split_by, blueprint.group_by, "period_start", "period_stop"]
-    head = F.concat(record([F.col(name).cast("string") for name in heading]), record(list(map(F.lit, titles))))
+    head = F.concat(record([column(name).cast("string") for name in heading]), record(list(map(F.lit, titles))))
     return head, record(cells), F.lit("")

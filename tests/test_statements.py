@@ -111,6 +111,18 @@ def test_an_sql_blueprint_binds_the_period_and_needs_no_day_or_id(make_run):
     assert table_cells(document) == [["bo", "1"], ["", "1"], ["cy", "2"]]
 
 
+def test_any_column_name_works_in_a_blueprint(make_run):
+    text = """SELECT fleet AS `Fleet no.`, 'All' AS `St. ``x```, count(*) AS `No. of orders`, round(sum(total) * 1.5)
+        FROM {deliveries} GROUP BY ALL"""
+    blueprint = Blueprint.from_sql("rides", text, split_by="Fleet no.", group_by="St. `x`", order_by=["No. of orders"])
+    run = make_run(deliveries=[delivery("a", "2016-02-20 10:00", total=2.0)])
+    for returning in ("filed_lines", "documents"):
+        outcome = produce_statements(run, blueprint, restaurant="north_side", returning=returning)
+        assert outcome.rows.count() == 1
+    [document] = written(outcome).values()
+    assert table_cells(document) == [["1", "3.0"]] and "<th>No. of orders</th>" in document
+
+
 def test_future_periods_and_unknown_columns_are_refused(make_run):
     with pytest.raises(ValueError, match="future"):
         produce_statements(make_run(), days=DayRange(date(2016, 3, 1), date(2016, 3, 15)))
