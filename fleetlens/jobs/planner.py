@@ -26,7 +26,7 @@ def import_planner_files(
     days: DayRange,
     strict: bool = False,
     separator: str = ";",
-    line_end: str = "\r\n",
+    line_end: str | None = None,
 ) -> Outcome:
     """Update a period's planned hours and the roster comparison from the planner's two files.
 

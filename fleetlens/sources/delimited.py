@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.operators.columns import quoted
+from fleetlens.operators.costly import with_computed_once
+from fleetlens.sources.records import read_records
+from fleetlens.storage import read_start
+
+_LONGEST_HEADER_BYTES = 1 << 17
+
 # RFC 4180 quoting under which every value survives a round trip, except that empty text comes back null.
 CSV_DIALECT = {
     "escape": '"',
@@ -27,17 +37,42 @@ def read_delimited(
     columns: Sequence[str] | StructType | str | None = None,
     separator: str = ",",
     header: bool = True,
-    line_end: str = "\n",
+    line_end: str | None = None,
     malformed: str | None = None,
 ) -> DataFrame:
     """Read delimited text under a schema, or as text under the given names or those of its header.
 
-    A malformed record is an error, unless ``malformed`` names a further text column to hold it. Quoted fields may
-    hold line breaks, so each file is read by one task; split a large export into files.
+    A malformed record is an error, unless ``malformed`` names a further text column to hold it. So are files with
+    different headers. Without a ``line_end``, the first record shows it. Quoted fields may hold line breaks, and a
+    large file is still read by many tasks.
     """
-    if not isinstance(columns, str | StructType | None):
-        columns = ", ".join(f"`{name}` string" for name in [*columns, malformed] if name)
-    options = {**CSV_DIALECT, "sep": separator, "header": header, "lineSep": line_end}
+    names, found_end = read_header(spark, path, separator)
+    if not isinstance(columns, str | StructType):
+        columns = ", ".join(f"{quoted(name)} string" for name in [*(columns or names), malformed] if name)
+    records = read_records(spark, path, separator, (line_end or found_end).replace("\r\n", "\n"))
+    if header:
+        if records.where("is_first").select(F.translate("record", '"', "")).distinct().count() > 1:
+            raise ValueError(f"The files of {path} have different headers")
+        records = records.where(~F.col("is_first"))
+    options = {name: value for name, value in CSV_DIALECT.items() if name not in ("multiLine", "lineSep")}
     if malformed:
         options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed}
-    return spark.read.options(**options).csv(path, schema=columns)
+    schema = columns if isinstance(columns, str) else columns.toDDL()
+    fields = F.from_csv("record", schema, options | {"sep": separator})
+    return with_computed_once(records, "fields", fields).select("fields.*")
+
+
+def read_header(spark: SparkSession, path: str, separator: str = ",") -> tuple[list[str], str]:
+    """The fields of the first record, an empty one named after its place, and the characters that end it."""
+
+    def noted(text: str) -> Iterator[str]:
+        for line in io.StringIO(text, newline=""):
+            ends.append(line[len(line.rstrip("\r\n")) :])
+            yield line
+
+    ends = []
+    for file in spark.read.text(path).inputFiles():
+        start = read_start(spark, file, _LONGEST_HEADER_BYTES).decode("utf-8-sig", "replace")
+        for fields in filter(None, csv.reader(noted(start), delimiter=separator)):
+            return [field or f"_c{place}" for place, field in enumerate(fields)], ends[-1] or "\n"
+    return [], "\n"

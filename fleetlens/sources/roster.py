@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.rules import GROUP_COLUMN_PREFIX
-from fleetlens.sources.delimited import read_delimited
+from fleetlens.sources.delimited import read_delimited, read_header
 
 SHIFT_FILE_COLUMNS = ("salary_identifier", "start_date", "end_date", "employee_group", "salary_type")
 EMPLOYEE_FILE_COLUMNS = ("salary_identifier", "first_name", "last_name", "username", f"{GROUP_COLUMN_PREFIX}managers")
 
 
 def read_roster_export(
-    spark: SparkSession, path: str, required: Collection[str] = (), separator: str = ";", line_end: str = "\r\n"
+    spark: SparkSession, path: str, required: Collection[str] = (), separator: str = ";", line_end: str | None = None
 ) -> DataFrame:
     """The export of employees or of planned shifts, shaped like ``roster_employees`` or ``roster_shifts``.
 
@@ -25,8 +25,7 @@ def read_roster_export(
     record of the wrong width, or with a wage or date that cannot be read, ``problem`` says so and ``content``
     holds it.
     """
-    dialect = {"separator": separator, "line_end": line_end}
-    names = list(map(_column_name, read_delimited(spark, path, **dialect).columns))
+    names = list(map(_column_name, read_header(spark, path, separator)[0]))
     if absent := sorted(set(required) - set(names)):
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     types = {name: "double" for name in names if name.startswith(GROUP_COLUMN_PREFIX)}
@@ -37,7 +36,7 @@ def read_roster_export(
     for name in types:
         problem = problem.when(F.col(name).isNotNull() & typed[name].isNull(), f"unreadable_{name}")
     content = F.when(problem.isNotNull(), F.coalesce("_malformed", F.to_json(F.struct(*names))))
-    records = read_delimited(spark, path, names, malformed="_malformed", **dialect)
+    records = read_delimited(spark, path, names, separator, line_end=line_end, malformed="_malformed")
     return records.withColumns({**typed, "problem": problem, "content": content}).drop("_malformed")
 
 

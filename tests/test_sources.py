@@ -1,5 +1,7 @@
 import csv
+import gzip
 import io
+import random
 from datetime import date
 from decimal import Decimal
 from unittest.mock import MagicMock
@@ -219,6 +221,34 @@ def test_delimited_text_with_header_and_windows_line_ends(spark, tmp_path):
     assert tuples(rows) == [(None, None), (" Ada ", 'O;"Hara"')]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    dice = random.Random(3)
+    quoted = ("".join(dice.choices(["a", "é", ";", '""', "\n", "\r\n", " "], k=dice.randrange(9))) for _ in range(1500))
+    fields = [dice.choice([f'"{text}"', f'"{text}"', '5" nail', "#", ""]) for text in quoted]
+    fields[700] = '"' + "a long note;\n\n" * 500 + '"'
+    records = ['a;"b\nb";c.c', *(";".join(fields[start : start + 3]) for start in range(0, 1500, 3))]
+    text = line_end.join(record + line_end * (dice.random() < 0.1) for record in records)
+    (tmp_path / "staff.csv").write_text(text, encoding="utf-8-sig", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        rows = read_delimited(spark, str(tmp_path), separator=";")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    header, *expected = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
+    assert rows.columns == header and len(rows.inputFiles()) > 10
+    assert sorted([cell or "" for cell in row] for row in rows.collect()) == sorted(expected)
+
+
+def test_files_may_differ_in_line_ends_and_compression_but_not_in_headers(spark, tmp_path):
+    (tmp_path / "one.csv.gz").write_bytes(gzip.compress(b"Salary type\r\n1201\r\n"))
+    (tmp_path / "two.csv").write_bytes(b'\n"Salary type"\n1\n')
+    assert tuples(read_roster_export(spark, str(tmp_path)), "salary_type") == [("1",), ("1201",)]
+    (tmp_path / "three.csv").write_bytes(b"City\nNorby\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_delimited(spark, str(tmp_path))
+
+
 def test_roster_exports_are_read_under_the_planners_headers(spark, tmp_path):
     employees, planned = tmp_path / "employees.csv", tmp_path / "shifts.csv"
     employees.write_bytes(
