@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.geo import great_circle_m, is_located
+from fleetlens.functions.geo import EARTH_RADIUS_M, great_circle_m, is_located
 from fleetlens.functions.numbers import finite, floor_to
 from fleetlens.functions.parsing import from_epoch_millis
 from fleetlens.functions.predicates import is_driver_event
@@ -16,14 +16,16 @@ from fleetlens.functions.times import MINUTE, SECOND, seconds_between, utc_date,
 from fleetlens.operators.asof import asof_join
 from fleetlens.operators.columns import union_by_name
 from fleetlens.operators.intervals import merge_intervals
-from fleetlens.operators.joins import lookup
+from fleetlens.operators.joins import join_groups, lookup
 from fleetlens.operators.merge import last_per_key, without_copies
-from fleetlens.operators.ordered import with_earlier
+from fleetlens.operators.ordered import with_earlier, with_row_number
+from fleetlens.operators.polylines import with_significance
 from fleetlens.operators.similarity import radius_join
 from fleetlens.operators.statistics import column_stats, histograms
 from fleetlens.plans.events import subject
 from fleetlens.plans.restaurants import located_restaurants
 from fleetlens.rules import FASTEST_RIDE
+from fleetlens.storage import scratch_tables
 
 SENSORS = ("accuracy", "altitude", "battery", "bearing", "gsm_signal", "speed")
 
@@ -42,6 +44,24 @@ def track_date() -> Column:
     return utc_date(F.col("datetime")).alias("track_date")
 
 
+def track_significance(points: DataFrame, span_points: int = 50_000) -> DataFrame:
+    """Every fix of each phone's daily track, with the tolerance in metres below which a map must draw it.
+
+    One table so serves every zoom level: a map takes the points whose ``significance_m`` is null or reaches its
+    tolerance. Positions are projected on a plane that is true at the track's first latitude.
+    """
+    track = ["driver", "device", "track_date"]
+    located = fixes(points).where(F.col("driver").isNotNull())
+    with scratch_tables(points.sparkSession) as keep:
+        located = keep(distinct_points(located, "driver", "device", track_date(), "datetime", "lat", "lng"))
+        origins = located.groupBy(track).agg(F.min_by("lat", F.struct("datetime", "uuid")).alias("first_lat"))
+        numbered = join_groups(with_row_number(located, track, ["datetime", "uuid"], "point_no"), origins, track)
+        east = F.radians("lng") * EARTH_RADIUS_M * F.cos(F.radians("first_lat"))
+        planar = keep(numbered.withColumns({"x": east, "y": F.radians("lat") * EARTH_RADIUS_M}).drop("first_lat"))
+        ranked = with_significance(planar, track, span_points).withColumnRenamed("significance", "significance_m")
+    return ranked.select("uuid", *track, "point_no", "datetime", "lat", "lng", "significance_m")
+
+
 def sensor_stats(points: DataFrame) -> DataFrame:
     """Statistics of each sensor and coordinate. Markers for unknown, such as -1, count, so that they show."""
     columns = [*SENSORS, "lat", "lng"]

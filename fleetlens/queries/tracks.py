@@ -156,3 +156,38 @@ RESTAURANT_GEOFENCE_COUNTS_SQL = f"""
 def track_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tracked shift scored for a GPS track that looks faked, faulty or shared."""
     return anomalies.track_anomalies(*read_tables(spark, data_dir, "tracking_points", "deliveries"))
+
+
+def track_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of every track with the tolerance in metres below which a map must draw it."""
+    return tracks.track_significance(*read_tables(spark, data_dir, "tracking_points"))
+
+
+TRACK_SIGNIFICANCE_SQL = f"""
+    WITH RECURSIVE points AS MATERIALIZED (
+        SELECT uuid, driver, device, track_date, row_number() OVER own AS point_no, datetime, lat, lng,
+               first(uuid) OVER own AS track, radians(lng) * 6371000 * cos(radians(first(lat) OVER own)) AS x,
+               radians(lat) * 6371000 AS y
+        FROM {FIXES} WHERE driver IS NOT NULL
+        WINDOW own AS (PARTITION BY driver, device, track_date ORDER BY datetime, uuid)),
+    spans AS (
+        SELECT track, 1::BIGINT AS low, max(point_no) AS high, NULL::BIGINT AS split, 'inf'::DOUBLE AS most
+        FROM points GROUP BY track
+        UNION ALL
+        SELECT track, unnest([low, split]), unnest([split, high]), split, least(most, farthest)
+        FROM (
+            SELECT track, low, high, most, farthest, min(point_no) FILTER (distance >= farthest - 1e-6) AS split
+            FROM (
+                SELECT *, max(distance) OVER (PARTITION BY track, low) AS farthest
+                FROM (
+                    SELECT s.track, low, high, most, p.point_no, b.x - a.x AS run, b.y - a.y AS rise,
+                           least(greatest(((p.x - a.x) * run + (p.y - a.y) * rise)
+                                          / nullif(run * run + rise * rise, 0), 0), 1) AS along,
+                           sqrt((p.x - a.x - along * run) ** 2 + (p.y - a.y - along * rise) ** 2) AS distance
+                    FROM spans s
+                    JOIN points a ON a.track = s.track AND a.point_no = low
+                    JOIN points b ON b.track = s.track AND b.point_no = high
+                    JOIN points p ON p.track = s.track AND p.point_no > low AND p.point_no < high))
+            GROUP BY ALL))
+    SELECT points.* EXCLUDE (track, x, y), if(most < 0.001, 0, most) AS significance_m
+    FROM points LEFT JOIN spans ON spans.track = points.track AND split = point_no AND low = split"""

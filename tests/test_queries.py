@@ -103,6 +103,7 @@ QUERIES_WITH_SQL = {
     tracks.route_gps_distance: tracks.ROUTE_GPS_DISTANCE_SQL,
     tracks.position_at_acceptance: tracks.POSITION_AT_ACCEPTANCE_SQL,
     tracks.restaurant_geofence_counts: tracks.RESTAURANT_GEOFENCE_COUNTS_SQL,
+    tracks.track_significance: tracks.TRACK_SIGNIFICANCE_SQL,
     people.driver_sync_run: people.DRIVER_SYNC_PROFILE_SQL,
     statements.sql_blueprint_reports: statements.FLEET_DRIVER_REPORTS_SQL,
     loads.closed_month_adjustments: loads.CLOSED_MONTH_ADJUSTMENTS_SQL,
