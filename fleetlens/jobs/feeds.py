@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
-from typing import Any, Literal, NamedTuple
+from typing import Literal, NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.predicates import is_driver_event
-from fleetlens.functions.times import utc_date
 from fleetlens.jobs import layout
-from fleetlens.jobs.run import Outcome, Run, log
-from fleetlens.operators.merge import first_per_key, without_copies
-from fleetlens.operators.ordered import with_row_number
-from fleetlens.periods import epoch_micros, instant_of, within_utc_dates
+from fleetlens.jobs.intake import Ledger, from_new_files, newly_landed, screened
+from fleetlens.jobs.run import Outcome, Run
+from fleetlens.operators.columns import no_rows, union_by_name, with_null_columns
+from fleetlens.operators.merge import first_per_key
+from fleetlens.periods import epoch_micros
 from fleetlens.plans.events import subject
+from fleetlens.schemas import SOURCE_SCHEMAS
 from fleetlens.session import concurrently
-from fleetlens.sinks.keyed import look_up
-from fleetlens.sinks.tables import Table
+from fleetlens.sinks.batches import NOTHING_APPENDED, Figures, LoggedTable
+from fleetlens.sinks.keyed import KeyTable
+from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources.pages import read_event_items
 from fleetlens.sources.reports import FETCH_ORDER
-from fleetlens.storage import Keep, scratch_tables
-
-Figures = dict[str, Any]
+from fleetlens.storage import observed, scratch_tables
 
 # The feeds are not trusted before this time.
 FEED_START = datetime(2016, 1, 1, tzinfo=UTC)
@@ -44,6 +43,8 @@ EVENT_COLUMNS = (
     "fleet_controller_uuid",
 )
 
+_SEEN_COLUMNS = ("uuid", "version", "created_at")
+
 # Column order of the GPS export, on which its readers rely.
 GPS_EXPORT_COLUMNS = (
     "datetime",
@@ -96,126 +97,142 @@ def load_events(
     Events come from the stored feed or from the landed pages that this load has not read before. It resumes by
     uuid, not by the newest time, so late and tied events arrive too. Only an event's first copy counts: the first
     loaded, and within a run the first by ``landed_on``, if responses have that column, and then by fetch order.
-    The new events are written at once, and reported in batches of ``batch_size``.
+    The new events are written at once, and entered in the table ``logs/<target>`` in batches of ``batch_size``. A
+    target that was emptied or removed fills again.
     """
     name = target or f"{kind}_events"
-    batches = _load_events(run, name, {kind: name}, source, start, batch_size)
-    return run.outcome(name, event_table(run, kind, name).read(), batches=batches[kind])
+    load = EventLoad(run, name, {kind: name}, start, batch_size)
+    figures = load.take_stored_feed() if source == "stored" else load.take_new_pages()
+    return run.outcome(name, load.targets[kind].table.read().drop("response_id"), appended=figures[kind])
 
 
 def catch_up_events(run: Run) -> Outcome:
     """Load both kinds of events from the new pages, parsed once for the two; the first time, the stored feed too."""
-    targets = {kind: f"{kind}_events" for kind in _EVENT_KINDS}
-    seen = run.table(layout.SEEN_EVENTS)
-    if not seen.note("opened"):
-        _load_events(run, "events", targets, "stored")
-        seen.set_note("opened", True)
-    batches = _load_events(run, "events", targets, "pages")
-    return run.outcome("events", seen.read(), **batches)
+    load = EventLoad(run, "events", {kind: f"{kind}_events" for kind in _EVENT_KINDS})
+    if load.ledger.is_blank:
+        load.take_stored_feed()
+    figures = load.take_new_pages()
+    return run.outcome("events", load.together(), **figures)
 
 
-def event_table(run: Run, kind: str, name: str | None = None) -> Table:
-    return run.table(layout.by_utc_date(name or f"{kind}_events", ("uuid",), _EVENT_KINDS[kind].time))
+def event_layout(kind: str, name: str | None = None) -> TableSpec:
+    return layout.by_utc_date(name or f"{kind}_events", ("uuid",), _EVENT_KINDS[kind].time)
 
 
 def export_tracking_points(run: Run, since: datetime | None = None, until: datetime | None = None) -> Outcome:
     """Extend the CSV export of the GPS feed with the points that arrived from ``since`` up to before ``until``.
 
-    Without ``since`` it goes over every day whose arrivals differ from those it has on record, so a point is
-    exported however late it lands. Points that the export already holds are left out, so runs may overlap.
+    It reads only the feed's files that no run from the same ``since`` has read that far, so a point is exported
+    however late its file lands. Points that the export already holds are left out, so runs may overlap.
     """
-    table, arrival = run.table(layout.GPS_EXPORT), F.col("created_at")
-    points = run.sources["tracking_points"].select(*GPS_EXPORT_COLUMNS)
-    recorded, changed = table.note("arrivals") or {}, {}
-    if until:
-        points = points.where(arrival < until)
-    if since:
-        points = points.where(arrival >= since)
-    else:
-        checksum = F.sum(F.xxhash64("uuid").cast("decimal(20)")).cast("string")
-        daily = points.groupBy(utc_date(arrival).cast("string")).agg(F.count("*"), checksum).collect()
-        changed = {day: arrivals for day, *arrivals in daily if recorded.get(day) != arrivals}
-        points = points.where(within_utc_dates(arrival, map(date.fromisoformat, changed)))
-    batch = append_batch(table, without_copies(table.unseen(points)), arrival)
-    table.set_note("arrivals", recorded | changed)
-    return run.outcome(table.spec.name, table.read(), batches=[batch])
-
-
-def append_batch(table: Table, batch: DataFrame, time: Column) -> Figures:
-    """Append a batch and report, from the same pass, its number of records and their first and last time."""
-    summary = Observation()
-    table.append(batch.observe(summary, *_measures(time)))
-    try:
-        figures = _figures(summary.get)
-    except Py4JJavaError:
-        # Spark drops the measures along with a plan that it finds to be empty, and PySpark cannot read their absence.
-        figures = _figures({})
-    log.info("Appended to %s: %s", table.spec.name, figures)
-    return figures
-
-
-def _measures(time: Column) -> list[Column]:
-    micros = F.unix_micros(time)
-    return [F.count("*").alias("rows"), F.min(micros).alias("first_time"), F.max(micros).alias("last_time")]
-
-
-def _figures(measures: Mapping[str, int | None]) -> Figures:
-    times = {name: instant_of(measures.get(name)) for name in ("first_time", "last_time")}
-    return {"rows": measures.get("rows", 0), **times}
-
-
-def _load_events(
-    run: Run, job: str, targets: Mapping[str, str], source: str, start: datetime = FEED_START, size: int | None = None
-) -> dict[str, list[Figures]]:
-    """Append each kind of events to its target, and return the figures of its batches."""
-    columns = [*EVENT_COLUMNS, *(subject(kind.subject).alias(f"{kind.subject}_uuid") for kind in _EVENT_KINDS.values())]
-
-    def append(copies: DataFrame, order: list[str], keep: Keep) -> dict[str, list[Figures]]:
-        events = _first_copies(run.table(layout.SEEN_EVENTS), copies, order, columns, keep)
-        appends = (partial(_append_events, run, events, *target, start, size, keep) for target in targets.items())
-        return dict(zip(targets, concurrently(run.spark, *appends)))
-
-    with scratch_tables(run.spark) as keep:
-        if source == "stored":
-            return append(run.sources["audit_events"], ["uuid"], keep)
-        # Pages that were read for one start may hold events for an earlier one.
-        with run.newly_landed(f"{job}/{epoch_micros(start)}", "event_page") as pages:
-            items, order = keep(read_event_items(pages)), list(FETCH_ORDER)
-            refused = items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")
-            copies = items.where(F.col("problem").isNull())
-            if "landed_on" in pages.columns:
-                copies = copies.join(pages.select("response_id", "landed_on"), "response_id")
-                order.insert(0, "landed_on")
-            return run.with_quarantine(job, refused, lambda: append(copies, order, keep))
-
-
-def _first_copies(seen: Table, copies: DataFrame, order: list[str], columns: list, keep: Keep) -> DataFrame:
-    """One copy of each event, unless it differs from the copy that some load met first.
-
-    All loads share the table ``seen``: each uuid with a hash of the values that decide where the event goes.
+    source, arrival, figures = "tracking_points", F.col("created_at"), NOTHING_APPENDED
+    schema = no_rows(run.spark, SOURCE_SCHEMAS[source]).select(*GPS_EXPORT_COLUMNS).schema
+    export = LoggedTable(run.warehouse, layout.GPS_EXPORT, "created_at", schema)
+    ledger = Ledger(run, f"gps_export/{epoch_micros(since) if since else 'all'}", [export.table], append_only=True)
+    with from_new_files(run, ledger, source, until) as points:
+        if points is not None:
+            points = points.where(arrival >= since) if since else points
+            points = points.where(arrival < until) if until else points
+            figures = export.append(points.select(*GPS_EXPORT_COLUMNS), run.at)
+    return run.outcome(export.table.spec.name, export.table.read(), appended=figures)
+
+
+class EventLoad:
+    """Appends the first copy of each event after ``start`` to the target of its kind, in batch jobs and streams.
+
+    All loads share the key table ``keys/events``: each uuid with a hash of the values that decide where its first
+    copy goes. A copy with other such values is never loaded, even if the first one went nowhere.
     """
-    deciding = F.struct("event", *(F.unix_micros(kind.time).alias(kind.time) for kind in _EVENT_KINDS.values()))
-    marked = copies.withColumn("version", F.xxhash64(F.to_json(deciding)))
-    seen.create(marked.select("uuid", "version").schema)
-    known = look_up(seen, copies).withColumnRenamed("version", "first_version")
-    is_new = F.col("first_version").isNull()
-    eligible = marked.join(known, "uuid", "left").where(is_new | (F.col("first_version") == F.col("version")))
-    events = keep(first_per_key(eligible, ["uuid"], order).select(*columns, "version", "first_version"))
-    seen.append(events.where(is_new).select("uuid", "version"))
-    return events
-
-
-def _append_events(
-    run: Run, events: DataFrame, kind_name: str, name: str, start: datetime, size: int | None, keep: Keep
-) -> list[Figures]:
-    kind, table = _EVENT_KINDS[kind_name], event_table(run, kind_name, name)
-    time = F.col(kind.time)
-    wanted = events.where((is_driver_event() == kind.by_driver) & (time > start))
-    new = table.unseen(wanted.select(*EVENT_COLUMNS, f"{kind.subject}_uuid", F.lit(run.at).alias("etl_timestamp")))
-    if size is None:
-        return [append_batch(table, new, time)]
-    new = keep(new)
-    table.append(new)
-    numbered = with_row_number(new.select("uuid", time), [], [kind.time, "uuid"], "number")
-    batches = numbered.groupBy(F.ceil(F.col("number") / size).alias("batch")).agg(*_measures(time))
-    return [_figures(batch.asDict()) for batch in sorted(batches.collect())] or [_figures({})]
+
+    def __init__(
+        self, run: Run, job: str, targets: Mapping[str, str], start: datetime = FEED_START, size: int | None = None
+    ) -> None:
+        self._run, self._job, self._start, self._size = run, job, start, size
+        nothing = self._typed(no_rows(run.spark, SOURCE_SCHEMAS["audit_events"]))
+        self.targets = {
+            kind: LoggedTable(
+                run.warehouse, event_layout(kind, name), _EVENT_KINDS[kind].time, self._of_kind(nothing, kind).schema
+            )
+            for kind, name in targets.items()
+        }
+        self._seen = KeyTable(run.warehouse, layout.SEEN_EVENTS)
+        self._seen.rows.create(nothing.select(*_SEEN_COLUMNS).schema)
+        # Pages that were read for one start or target may hold events for another.
+        self.name = "/".join([*dict.fromkeys([job, *targets.values()]), str(epoch_micros(start))])
+        self.ledger = Ledger(run, self.name, [target.table for target in self.targets.values()], append_only=True)
+
+    def take_stored_feed(self) -> dict[str, Figures]:
+        return self._take(self._run.sources["audit_events"], ["uuid"])
+
+    def take_new_pages(self) -> dict[str, Figures]:
+        with newly_landed(self._run, self.ledger, "event_page") as pages:
+            return dict.fromkeys(self.targets, NOTHING_APPENDED) if pages is None else self.take_pages(pages)
+
+    def take_pages(
+        self, pages: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None, source: str | None = None
+    ) -> dict[str, Figures]:
+        """Load the items of some pages, or those that ``narrow`` leaves, and quarantine what is refused.
+
+        A target that has already logged a batch from this ``source`` takes nothing.
+        """
+        with scratch_tables(self._run.spark) as keep:
+            arrival = [name for name in pages.columns if name == "landed_on"]
+            items, quarantine = screened(self._run, self._job, read_event_items(pages, *arrival), _refused, keep)
+            copies = items.where(F.col("problem").isNull())
+            take = partial(self._take, narrow(copies) if narrow else copies, [*arrival, *FETCH_ORDER], source)
+            return concurrently(self._run.spark, take, quarantine)[0]
+
+    def together(self) -> DataFrame:
+        """The rows of all targets, each with its ``target`` and its delivery or route as ``subject_uuid``."""
+        return union_by_name(
+            [
+                target.table.read().select(
+                    "uuid",
+                    F.lit(target.table.spec.name).alias("target"),
+                    "response_id",
+                    *EVENT_COLUMNS[1:],
+                    F.col(f"{_EVENT_KINDS[kind].subject}_uuid").alias("subject_uuid"),
+                )
+                for kind, target in self.targets.items()
+            ]
+        )
+
+    def _take(self, copies: DataFrame, order: Sequence[str], source: str | None = None) -> dict[str, Figures]:
+        run, first_version = self._run, F.col("first_version")
+        targets = {kind: target for kind, target in self.targets.items() if not (source and target.has_taken(source))}
+        known = self._seen.look_up(copies).select("uuid", F.col("version").alias("first_version"))
+        marked = self._typed(copies).join(known, "uuid", "left")
+        eligible = marked.where(first_version.isNull() | (first_version == F.col("version")))
+        firsts = first_per_key(eligible, ["uuid"], order)
+        days = {kind: F.collect_set(F.when(self._is_of(kind), targets[kind].table.partition())) for kind in targets}
+        with scratch_tables(run.spark) as keep:
+            events, found = observed(firsts, keep, any_new=F.bool_or(first_version.isNull()), **days)
+
+            def stage(kind: str) -> Figures:
+                return targets[kind].stage(targets[kind].table.unseen(self._of_kind(events, kind), found.get(kind, [])))
+
+            def remember() -> None:
+                if found.get("any_new"):
+                    self._seen.append(events.where(first_version.isNull()).select(*_SEEN_COLUMNS))
+
+            _, *staged = concurrently(run.spark, remember, *(partial(stage, kind) for kind in targets))
+        commits = (partial(each.commit, own, run.at, source, self._size) for each, own in zip(targets.values(), staged))
+        return dict(zip(targets, concurrently(run.spark, *commits)))
+
+    def _is_of(self, kind: str) -> Column:
+        return (is_driver_event() == _EVENT_KINDS[kind].by_driver) & (F.col(_EVENT_KINDS[kind].time) > self._start)
+
+    def _of_kind(self, events: DataFrame, kind: str) -> DataFrame:
+        own = f"{_EVENT_KINDS[kind].subject}_uuid", F.lit(self._run.at).alias("etl_timestamp"), "response_id"
+        return events.where(self._is_of(kind)).select(*EVENT_COLUMNS, *own)
+
+    @staticmethod
+    def _typed(copies: DataFrame) -> DataFrame:
+        deciding = F.struct("event", *(F.unix_micros(kind.time).alias(kind.time) for kind in _EVENT_KINDS.values()))
+        derived = {f"{kind.subject}_uuid": subject(kind.subject) for kind in _EVENT_KINDS.values()}
+        derived["version"] = F.xxhash64(F.to_json(deciding))
+        return with_null_columns(copies, {"response_id": "bigint"}).withColumns(derived).drop("metadata")
+
+
+def _refused(items: DataFrame) -> DataFrame:
+    return items.where(F.col("problem").isNotNull()).select(*FETCH_ORDER, "problem", "content")

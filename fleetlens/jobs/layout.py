@@ -11,7 +11,6 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import business_day, utc_date
-from fleetlens.sinks.keyed import by_key
 from fleetlens.sinks.tables import TableSpec
 
 
@@ -31,10 +30,14 @@ SHIFTS = TableSpec(
 )
 REPORTED_SHIFTS = replace(SHIFTS, name="reported_shifts")
 
-WHEREABOUTS = by_key("keys/deliveries", "delivery_uuid")
-SEEN_EVENTS = by_key("keys/events", "uuid")
+WHEREABOUTS = replace(DELIVERIES, name="keys/deliveries")
+SEEN_EVENTS = by_utc_date("keys/events", ("uuid",), "created_at")
 FLEET_DAYS = TableSpec("keys/fleet_days")
 
+DELIVERY_CHANGES = TableSpec("changes/deliveries", partition_by="version", rebalanced=False)
+FLEET_VERSIONS = replace(DELIVERY_CHANGES, name="dimensions/fleets")
+FLEET_EDITS = replace(DELIVERY_CHANGES, name="logs/fleets")
+
 HOURLY_DELIVERIES = by_month("hourly_deliveries", ("fleet_backend_name", "gastronomic_day", "hour"), "gastronomic_day")
 ACTIVE_DRIVERS = by_month("hourly_active_drivers", ("gastronomic_day", "hour", "fleet_uuid"), "gastronomic_day")
 PLANNED_DRIVERS = by_month("hourly_planned_drivers", ("gastronomic_date", "hour", "fleet"), "gastronomic_date")

@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from functools import partial
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.jobs import layout, whereabouts
-from fleetlens.jobs.run import BadInput, Outcome, Run
+from fleetlens.jobs.changes import DeliveryChanges
+from fleetlens.jobs.fleets import follow_fleets, with_fleets_stored
+from fleetlens.jobs.intake import Ledger, newly_landed, screened
+from fleetlens.jobs.run import BadInput, Outcome, Run, stop_on_bad_input
 from fleetlens.operators.columns import with_null_columns
-from fleetlens.operators.merge import last_per_key, not_superseded, require_unique, upsert
+from fleetlens.operators.merge import apply_changes, last_per_key, signed_changes, upsert
 from fleetlens.periods import DayRange
 from fleetlens.plans import feeds
 from fleetlens.plans.deliveries import delivery_facts, delivery_records, legacy_view, wide_view
 from fleetlens.plans.fleets import with_fleet
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
 from fleetlens.session import concurrently
-from fleetlens.sinks.tables import TableSpec
+from fleetlens.sinks.keyed import KeyTable
+from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.sources import reports, slices
 from fleetlens.sources.reports import FETCH_ORDER, with_fetch_order
-from fleetlens.storage import Keep, scratch_tables
+from fleetlens.storage import Keep, observed, scratch_tables
 
 # Reports of a day keep changing for a while, so each night fetches this many days again.
 LOOKBACK_DAYS = 2
@@ -35,8 +40,8 @@ class _FactLoad:
     """How one fact table is loaded.
 
     ``records`` reads the ``columns`` from responses, and ``complete`` adds the derived ones; both also take the
-    fleets. ``whereabouts`` is needed where a corrected time can put a row into another day. ``rollups`` are the
-    tables to be told which days changed.
+    fleets. Where a corrected time can put a row into another day, the table ``is_tracked``: its rows' whereabouts
+    are kept, and its changes published for the rollups.
     """
 
     spec: TableSpec
@@ -44,8 +49,7 @@ class _FactLoad:
     columns: Sequence[str]
     records: Callable[[DataFrame, DataFrame], DataFrame]
     complete: Callable[[DataFrame, DataFrame], DataFrame]
-    whereabouts: TableSpec | None = None
-    rollups: Sequence[TableSpec] = ()
+    is_tracked: bool = False
 
 
 _DELIVERIES = _FactLoad(
@@ -54,8 +58,7 @@ _DELIVERIES = _FactLoad(
     list(DELIVERY_COLUMNS),
     delivery_records,
     delivery_facts,
-    whereabouts=layout.WHEREABOUTS,
-    rollups=(layout.HOURLY_DELIVERIES, layout.RESTAURANT_WEEKLY),
+    is_tracked=True,
 )
 _SHIFTS = _FactLoad(
     layout.SHIFTS,
@@ -131,67 +134,81 @@ def _load_days(run: Run, load: _FactLoad, days: DayRange | None, strict: bool) -
 
 
 def _catch_up(run: Run, load: _FactLoad) -> Outcome:
-    with run.newly_landed(load.spec.name, load.report.endpoint) as responses:
+    with newly_landed(run, Ledger(run, load.spec.name, [run.table(load.spec)]), load.report.endpoint) as responses:
         return _load(run, load, responses, strict=False)
 
 
-def _load(run: Run, load: _FactLoad, responses: DataFrame, strict: bool) -> Outcome:
-    """Parse the reports once, quarantine what is refused, and merge the last record of each key."""
-    with scratch_tables(run.spark) as keep:
-        records = keep(load.records(responses, run.sources["fleets"]))
-        latest = last_per_key(reports.accepted(records), load.spec.keys, FETCH_ORDER)
-        batch = latest.select(*load.columns, *FETCH_ORDER, F.lit(run.at).alias("loaded_at"))
-        touched = run.with_quarantine(
-            load.spec.name, reports.refused(records), lambda: _merge(run, load, batch, keep), strict
-        )
-    loaded = run.table(load.spec).read(touched).where(F.col("loaded_at") == run.at)
-    is_new = F.col("inserted_at").eqNullSafe(run.at)
-    inserted, updated = loaded.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-    return run.outcome(load.spec.name, _with_action(run, load), inserted=inserted, updated=updated)
-
+def _load(run: Run, load: _FactLoad, responses: DataFrame | None, strict: bool) -> Outcome:
+    """Parse the reports once, quarantine what is refused, and merge the last record of each key.
 
-def _merge(run: Run, load: _FactLoad, batch: DataFrame, keep: Keep) -> set[str] | None:
-    """Upsert the batch and return the days rewritten for it, or None for all.
-
-    Stored rows keep their place in fetch order, so an older report changes nothing whenever it is loaded. The
-    first load starts from the source table of the same name.
+    Stored rows keep their place in fetch order, so an older report changes nothing whenever it is loaded.
     """
-    table, fleets = run.table(load.spec), run.sources["fleets"]
-    fleets_version, _ = concurrently(
-        run.spark, lambda: _fingerprint(fleets), lambda: require_unique(fleets, "backend_name")
-    )
-
-    def merged(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        inserted_at = F.when(F.col("action") == "inserted", run.at).otherwise(F.col("inserted_at"))
-        rows = upsert(stored, fresh, load.spec.keys).withColumn("inserted_at", inserted_at).drop("action")
-        return load.complete(rows, fleets)
-
-    if not table.note("opened"):
-        touched = None
-        _mark_stale(run, load, touched)
-        table.replace(merged(with_fetch_order(with_null_columns(run.sources[load.spec.name], _RUN_STAMPS)), batch))
-        table.set_note("opened", True)
+    table, fleets, counts = run.table(load.spec), run.sources["fleets"], {}
+    is_open = table.exists() and table.note("opened") == table.identity()
+    if responses is None and is_open:
+        follow_fleets(with_fleets_stored(run), table)
     else:
-        batch = keep(load.complete(batch, fleets))
-        touched = table.partitions_of(batch)
-        if touched and load.whereabouts:
-            touched |= whereabouts.enter(run.table(load.whereabouts), table, batch)
-        if fleets_version != table.note("fleets_version"):
-            touched |= table.stored_partitions()
-        _mark_stale(run, load, touched)
-        stored = with_fetch_order(table.read(touched))
-        table.replace_partitions(merged(stored, not_superseded(batch, stored, load.spec.keys, FETCH_ORDER)), touched)
-    table.set_note("fleets_version", fleets_version)
-    return touched
-
-
-def _fingerprint(fleets: DataFrame) -> int:
-    """Changes with the fleet dimension, after which every stored row needs its fleet data again."""
-    return fleets.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0] or 0
-
-
-def _mark_stale(run: Run, load: _FactLoad, days: set[str] | None) -> None:
-    """Note the days before they change, so that a stop cannot hide them from the rollups. None means all."""
-    for rollup in map(run.table, load.rollups):
-        pending = rollup.note("stale_days")
-        rollup.set_note("stale_days", None if pending is None or days is None else sorted(days.union(pending)))
+        parsed = load.records(run.sources["backend_responses"].limit(0) if responses is None else responses, fleets)
+        with scratch_tables(run.spark) as keep:
+            parse = partial(screened, run, load.spec.name, parsed, reports.refused, keep)
+            (records, quarantine), run = concurrently(run.spark, parse, partial(with_fleets_stored, run))
+            latest = last_per_key(reports.accepted(records), load.spec.keys, FETCH_ORDER)
+            batch = latest.select(*load.columns, *FETCH_ORDER, F.lit(run.at).alias("loaded_at"))
+
+            def merge() -> dict[str, Any]:
+                if strict:
+                    stop_on_bad_input(load.spec.name, reports.refused(records))
+                return _revise(run, load, table, batch, keep) if is_open else _open(run, load, table, batch)
+
+            counts, _ = concurrently(run.spark, merge, quarantine)
+    figures = {action: counts.get(action, 0) for action in ("inserted", "updated")}
+    return run.outcome(load.spec.name, _with_action(run, load), **figures)
+
+
+def _open(run: Run, load: _FactLoad, table: Table, batch: DataFrame) -> dict[str, Any]:
+    """Write the whole table, starting from the source table of the same name or from rows that someone put there."""
+    if not table.has_files():
+        table.set_note("opened", None)
+    start = table.read() if table.note("opened") else run.sources[load.spec.name]
+    if load.is_tracked:
+        start = start.withColumnRenamed("fleet_backend_name", "fleet")
+        DeliveryChanges(run).start_over()
+        run.table(layout.WHEREABOUTS).set_note("opened", None)
+    table.mark_changed(None)
+    merged = upsert(with_fetch_order(with_null_columns(start, _RUN_STAMPS)), batch, load.spec.keys)
+    rows = load.complete(_stamped(merged, run), run.sources["fleets"])
+    _, counts = observed(rows, table.replace, **_actions(F.col("loaded_at") == run.at, run))
+    table.set_note("fleets_version", run.fleets_version)
+    table.set_note("opened", table.identity())
+    return counts
+
+
+def _revise(run: Run, load: _FactLoad, table: Table, batch: DataFrame, keep: Keep) -> dict[str, Any]:
+    """Work out the batch's signed changes, and rewrite the days in which they fall."""
+    follow_fleets(run, table)
+    in_days, places = F.collect_set(table.partition()), KeyTable(run.warehouse, layout.WHEREABOUTS, load.is_tracked)
+    batch, found = observed(load.complete(batch, run.sources["fleets"]), keep, days=in_days)
+    if not (days := set(found.get("days", ()))):
+        return {}
+    if load.is_tracked:
+        days |= whereabouts.possible_days(places, table, batch)
+    changes = _stamped(signed_changes(table.read(days), batch, load.spec.keys, FETCH_ORDER), run)
+    changes, found = observed(changes, keep, days=in_days, **_actions(F.col("sign") > 0, run))
+    if days := found.get("days"):
+        notes = None
+        if load.is_tracked:
+            enter = partial(places.append, whereabouts.sightings(changes.where("sign > 0")))
+            notes, _ = concurrently(run.spark, partial(DeliveryChanges(run).publish, changes, days), enter)
+        table.mark_changed(days)
+        table.replace_partitions(apply_changes(table.read(days), changes, load.spec.keys), days, notes)
+    return found
+
+
+def _stamped(merged: DataFrame, run: Run) -> DataFrame:
+    inserted_at = F.when(F.col("action") == "inserted", run.at).otherwise(F.col("inserted_at"))
+    return merged.withColumn("inserted_at", inserted_at).drop("action")
+
+
+def _actions(is_loaded: Column, run: Run) -> dict[str, Column]:
+    is_new = F.col("inserted_at").eqNullSafe(run.at)
+    return {"inserted": F.count_if(is_loaded & is_new), "updated": F.count_if(is_loaded & ~is_new)}

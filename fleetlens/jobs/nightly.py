@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.jobs import feeds, layout, loads, rollups
+from fleetlens.jobs import feeds, layout, loads, rollups, whereabouts
+from fleetlens.jobs.changes import DeliveryChanges
+from fleetlens.jobs.fleets import with_fleets_stored
 from fleetlens.jobs.run import Outcome, Run
+from fleetlens.periods import epoch_micros
 from fleetlens.plans.totals import adjustments, control_totals, daily_totals
 from fleetlens.session import concurrently
-from fleetlens.sinks.keyed import compact
+from fleetlens.sinks.keyed import KeyTable
+from fleetlens.sinks.tables import Table
 
 # The jobs of one phase are independent of each other and need the phase before.
 PHASES = (
@@ -25,18 +31,10 @@ NIGHTLY_JOBS = tuple(name for phase in PHASES for name in phase)
 def run_nightly(run: Run, jobs: Sequence[str] = NIGHTLY_JOBS) -> Outcome:
     """Run the nightly loads and rollups, or the named ones, in order; return control totals per fleet and day.
 
-    The loads take what they have not loaded yet, so late reports for old days arrive too, and the rollups
-    redo the days that changed. After a stop, run again; the same run time also gives the same totals.
+    The loads take what they have not loaded yet, so late reports for old days arrive too, and the rollups add up the
+    rows that went and came. After a stop, run again at any time. The same run time also gives the same totals.
     """
-    if unknown := sorted(set(jobs) - set(NIGHTLY_JOBS)):
-        raise ValueError(f"Unknown nightly jobs: {', '.join(unknown)}")
-    # The rollups must not read a half-swapped table, even if the load that stopped is not among the jobs.
-    run.table(layout.DELIVERIES)
-    figures = {}
-    for phase in PHASES:
-        names = [name for name in phase if name in jobs]
-        outcomes = concurrently(run.spark, *(partial(phase[name], run) for name in names))
-        figures |= {name: outcome.figures for name, outcome in zip(names, outcomes)}
+    figures = _run_jobs(run, jobs)
     return run.outcome("nightly run", control_totals(*loads.loaded_facts(run)), **figures)
 
 
@@ -44,15 +42,48 @@ def update_warehouse(run: Run) -> Outcome:
     """Bring deliveries, shifts, events and rollups up to date, and record the stored tables' totals per day.
 
     Nights may be missed and responses may land late: a run loads whatever no run has loaded before. The totals
-    of all runs are kept in the history table ``daily_totals``.
+    of all runs are kept in the history table ``daily_totals``. Only the days that changed are counted again.
     """
-    facts, events = concurrently(run.spark, partial(run_nightly, run), partial(feeds.catch_up_events, run))
+    facts, events = concurrently(run.spark, partial(_run_jobs, run, NIGHTLY_JOBS), partial(feeds.catch_up_events, run))
     tables = [run.table(spec) for spec in (layout.DELIVERIES, layout.HOURLY_DELIVERIES, layout.SHIFTS)]
-    tables += [feeds.event_table(run, kind) for kind in ("controller", "driver")]
-    totals = daily_totals(*(table.read() for table in tables)).select(F.lit(run.today).alias("run_date"), "*")
-    run.snapshot("daily_totals", totals)
-    history = run.warehouse.history("daily_totals").read().drop("etl_timestamp")
-    return run.outcome("warehouse update", history, **facts.figures, events=events.figures)
+    tables += [run.table(feeds.event_layout(kind)) for kind in ("controller", "driver")]
+    history = run.warehouse.history("daily_totals")
+    run.snapshot(history.spec.name, _current_totals(history, tables).select(F.lit(run.today).alias("run_date"), "*"))
+    history.set_note("latest", str(epoch_micros(run.at)))
+    for table in tables:
+        table.set_note("changed_days", [])
+    return run.outcome("warehouse update", history.read().drop("etl_timestamp"), **facts, events=events.figures)
+
+
+def _run_jobs(run: Run, jobs: Sequence[str]) -> dict[str, Any]:
+    if unknown := sorted(set(jobs) - set(NIGHTLY_JOBS)):
+        raise ValueError(f"Unknown nightly jobs: {', '.join(unknown)}")
+    # Opening the tables that several jobs read completes their swaps, even if the load that stopped is not to run.
+    DeliveryChanges(run)
+    run, figures = with_fleets_stored(run), {}
+    for phase in PHASES:
+        names = [name for name in phase if name in jobs]
+        actions = [partial(phase[name], run) for name in names]
+        if "deliveries" in figures:
+            # The night that writes all days also enters their keys, so that no later one has to read them.
+            places = KeyTable(run.warehouse, layout.WHEREABOUTS)
+            actions.append(partial(whereabouts.enter_stored, places, run.table(layout.DELIVERIES)))
+        outcomes = concurrently(run.spark, *actions)
+        figures |= {name: outcome.figures for name, outcome in zip(names, outcomes)}
+    return figures
+
+
+def _current_totals(history: Table, tables: Sequence[Table]) -> DataFrame:
+    """The last run's totals, with the days on which any table has changed since then read back from the tables."""
+    latest, changed = history.note("latest"), [table.note("changed_days") for table in tables]
+    if latest not in history.stored_partitions() or None in changed:
+        return daily_totals(*(table.read() for table in tables))
+    days = set().union(*changed)
+    months = {f"{day[:-2]}01" for day in days}
+    parts = (table.read(months if table.spec == layout.HOURLY_DELIVERIES else days) for table in tables)
+    is_changed = F.col("day").cast("string").isin(days)
+    recounted = daily_totals(*parts).where(is_changed)
+    return recounted.union(history.read([latest]).where(~is_changed).select(recounted.columns))
 
 
 def list_adjustments(run: Run, closing_date: date) -> Outcome:
@@ -66,9 +97,9 @@ def list_adjustments(run: Run, closing_date: date) -> Outcome:
 def compact_keys(run: Run, max_small_files: int = 8) -> Outcome:
     """Merge the small files that each load adds to the key tables, so that lookups open few files.
 
-    No row changes. Like a load, this must be the tables' only writer. Returns the buckets that were rewritten.
+    No row changes. Like a load, this must be the tables' only writer. Returns the days that were rewritten.
     """
-    specs = (layout.WHEREABOUTS, layout.SEEN_EVENTS)
-    rewritten = [(spec.name, bucket) for spec in specs for bucket in compact(run.table(spec), max_small_files)]
-    rows = run.spark.createDataFrame(rewritten, "table string, bucket string")
-    return run.outcome("key compaction", rows, buckets_rewritten=len(rewritten))
+    tables = [KeyTable(run.warehouse, spec) for spec in (layout.WHEREABOUTS, layout.SEEN_EVENTS)]
+    rewritten = [(table.rows.spec.name, day) for table in tables for day in table.compact(max_small_files)]
+    rows = run.spark.createDataFrame(rewritten, "table string, day string")
+    return run.outcome("key compaction", rows, days_rewritten=len(rewritten))

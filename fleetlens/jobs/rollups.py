@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.jobs import layout
-from fleetlens.jobs.run import Outcome, Run
+from fleetlens.jobs.changes import DeliveryChanges
+from fleetlens.jobs.fleets import follow_fleets, with_fleets_stored
+from fleetlens.jobs.intake import Ledger, newly_landed, refusals, screened
+from fleetlens.jobs.run import Outcome, Run, stop_on_bad_input
 from fleetlens.operators.columns import union_by_name
-from fleetlens.operators.merge import last_per_key, replace_where, require_unique
-from fleetlens.periods import ALL_DAYS, DayRange
+from fleetlens.operators.merge import last_per_key, require_unique
+from fleetlens.periods import ALL_DAYS, ONE_DAY, DayRange
 from fleetlens.plans import demand, supply
 from fleetlens.rules import LONGEST_SHIFT_HOURS
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table
 from fleetlens.sources import reports
-from fleetlens.storage import scratch_tables
+from fleetlens.storage import observed, scratch_tables
 
 DEMAND_LOOKBACK_DAYS = 3
 SUPPLY_LOOKBACK_DAYS = 6
@@ -26,7 +29,7 @@ SUPPLY_LOOKBACK_DAYS = 6
 
 def build_hourly_deliveries(run: Run, days: DayRange = ALL_DAYS) -> Outcome:
     """Replace some days of the hourly demand table (default: all), leaving the others as they are."""
-    table = run.table(layout.HOURLY_DELIVERIES)
+    table = _before_partial_rebuild(run, run.table(layout.HOURLY_DELIVERIES), catch_up_hourly)
     fresh = demand.hourly_deliveries(run.deliveries(), run.sources["fleets"], days)
     table.replace_where(fresh, days.holds(F.col("gastronomic_day")))
     return run.outcome(table.spec.name, table.read())
@@ -43,25 +46,35 @@ def backfill_hourly_deliveries(run: Run, days: DayRange) -> Outcome:
     """Replace the whole hourly demand table with one period, counted without demo, test and staff drivers."""
     table, fleets = run.table(layout.HOURLY_DELIVERIES), run.sources["fleets"]
     require_unique(fleets, "backend_name")
+    for note in ("version", "fleets_version"):
+        table.set_note(note, None)
     table.replace(demand.hourly_deliveries_of_real_drivers(run.deliveries(), fleets, days))
     return run.outcome(table.spec.name, table.read())
 
 
 def build_restaurant_weekly(run: Run, days: DayRange | None = None) -> Outcome:
     """Replace the weeks of the restaurant table that some days fall in (default: the last complete week)."""
-    table = run.table(layout.RESTAURANT_WEEKLY)
+    table = _before_partial_rebuild(run, run.table(layout.RESTAURANT_WEEKLY), catch_up_weekly)
     days = days or DayRange.last_week(run.today)
     _replace_weeks(table, run.deliveries(), run.sources["fleets"], None if days == ALL_DAYS else days)
     return run.outcome(table.spec.name, table.read())
 
 
 def build_active_drivers(run: Run, days: DayRange | None = None, exact: bool = False, strict: bool = False) -> Outcome:
-    """Upsert the worked driver-hours of some days (default: the last six) from the landed shift reports."""
-    table = run.table(layout.ACTIVE_DRIVERS)
+    """Upsert the worked driver-hours of some days (default: the last six) from the landed shift reports.
+
+    ``strict`` stops on a bad report, whenever it landed, only if it can affect those days.
+    """
+    table = _before_partial_rebuild(run, run.table(layout.ACTIVE_DRIVERS))
     days = days or DayRange.before(run.today, SUPPLY_LOOKBACK_DAYS)
-    reported = _catch_up_reported_shifts(run, table.spec.name, strict)
+    reported = _catch_up_reported_shifts(run, table.spec.name)
     # A long shift reaches into the days from before them.
     started = DayRange(days.first - timedelta(hours=LONGEST_SHIFT_HOURS), days.last)
+    if strict:
+        # Reports are cut at midnight, so a business day's shifts are in those of two dates.
+        asked_for, dates = F.col("slice_start"), DayRange(started.first, started.last + ONE_DAY)
+        refused = refusals(run, table.spec.name).read().where(asked_for.isNull() | dates.holds_local(asked_for))
+        stop_on_bad_input(table.spec.name, refused)
     shifts = reported.read(set(map(str, started)))
     table.upsert(supply.hourly_active_drivers(shifts, run.sources["fleets"], days, exact))
     return run.outcome(table.spec.name, table.read())
@@ -77,57 +90,67 @@ def build_planned_drivers(run: Run, days: DayRange, exact: bool = False, strict:
 
 
 def catch_up_hourly(run: Run) -> Outcome:
-    """Bring the hourly demand table in line with the warehouse's deliveries, redoing only changed days."""
-    table, fleets = run.table(layout.HOURLY_DELIVERIES), run.sources["fleets"]
-    deliveries = run.deliveries()
-    stale, fleet_days, day = _stale_days(table), run.table(layout.FLEET_DAYS), F.col("gastronomic_day")
-    active = deliveries.select("fleet", day).distinct()
-    if stale is None or not fleet_days.exists():
-        rebuilt = demand.hourly_deliveries(deliveries, fleets)
-        concurrently(run.spark, lambda: table.replace(rebuilt), lambda: fleet_days.replace(active))
-    elif stale:
-        fleet_days.replace(replace_where(fleet_days.read(), active.where(day.isin(stale)), day.isin(stale)))
-        lifespans = demand.fleet_lifespans(fleet_days.read())
-        redo = day.isin(stale | _days_off_grid(table.read(), lifespans))
-        table.replace_where(demand.fill_hours(deliveries.where(redo), lifespans, fleets, ALL_DAYS).where(redo), redo)
-    table.set_note("stale_days", [])
+    """Bring the hourly demand table in line with the warehouse's deliveries, from their signed changes alone."""
+    run, feed = with_fleets_stored(run), DeliveryChanges(run)
+    table, fleet_days, fleets = run.table(layout.HOURLY_DELIVERIES), run.table(layout.FLEET_DAYS), run.sources["fleets"]
+
+    def revised_days(changes: DataFrame, _: set[date]) -> tuple[DataFrame, set[str]]:
+        return demand.revised_fleet_days(fleet_days.read(), changes), fleet_days.stored_partitions()
+
+    def revised_hours(changes: DataFrame, days: set[date]) -> tuple[DataFrame, set[str]]:
+        lifespans = demand.revised_lifespans(fleet_days.read(), changes, days)
+        lifespans, found = observed(lifespans, keep, months=F.flatten(F.collect_set("months")))
+        months = {*found.get("months", ()), *(day.replace(day=1) for day in days)}
+        partitions = set(map(str, months))
+        return demand.revised_hours(table.read(partitions), changes, lifespans, fleets, months), partitions
+
+    follow_fleets(run, table)
+    feed.catch_up(fleet_days, lambda: demand.fleet_days(run.deliveries()), revised_days)
+    with scratch_tables(run.spark) as keep:
+        feed.catch_up(table, lambda: demand.hourly_deliveries(run.deliveries(), fleets), revised_hours)
     return run.outcome(table.spec.name, table.read())
 
 
 def catch_up_weekly(run: Run) -> Outcome:
-    """Bring the restaurant table in line with the warehouse's deliveries, redoing only changed weeks."""
-    table = run.table(layout.RESTAURANT_WEEKLY)
-    _replace_weeks(table, run.deliveries(), run.sources["fleets"], _stale_days(table))
-    table.set_note("stale_days", [])
+    """Bring the restaurant table in line with the warehouse's deliveries, from their signed changes alone."""
+    table, fleets = run.table(layout.RESTAURANT_WEEKLY), run.sources["fleets"]
+
+    def revised(changes: DataFrame, days: set[date]) -> tuple[DataFrame, set[str]]:
+        weeks = {str(_week_label(day)) for day in days}
+        return demand.revised_weeks(table.read(weeks), changes, fleets), weeks
+
+    follow_fleets(with_fleets_stored(run), table)
+    DeliveryChanges(run).catch_up(table, lambda: demand.restaurant_weekly(run.deliveries(), fleets), revised)
     return run.outcome(table.spec.name, table.read())
 
 
-def _catch_up_reported_shifts(run: Run, job: str, strict: bool) -> Table:
+def _before_partial_rebuild(run: Run, table: Table, catch_up: Callable[[Run], Outcome] | None = None) -> Table:
+    """Let a table take the changes that it lacks, which would otherwise be added to the rebuilt rows as well."""
+    if table.note("version"):
+        catch_up(run)
+    elif table.note("fleets_version"):
+        follow_fleets(with_fleets_stored(run), table)
+    return table
+
+
+def _catch_up_reported_shifts(run: Run, job: str) -> Table:
     """The table of each shift's last report, after parsing the responses that it has not seen."""
     table = run.table(layout.REPORTED_SHIFTS)
 
     def latest(*records: DataFrame) -> DataFrame:
         return last_per_key(union_by_name(records), table.spec.keys, reports.FETCH_ORDER)
 
-    with run.newly_landed(table.spec.name, reports.SHIFT_REPORT.endpoint) as new, scratch_tables(run.spark) as keep:
-        records = keep(reports.read_reports(new, reports.SHIFT_REPORT))
-        fresh = latest(reports.accepted(records))
-        run.with_quarantine(job, reports.refused(records), lambda: table.revise(fresh, latest), strict)
+    ledger, report = Ledger(run, table.spec.name, [table]), reports.SHIFT_REPORT
+    with newly_landed(run, ledger, report.endpoint) as new, scratch_tables(run.spark) as keep:
+        if new is not None or ledger.is_blank:
+            parsed = reports.read_reports(run.sources["backend_responses"].limit(0) if new is None else new, report)
+            records, quarantine = screened(run, job, parsed, reports.refused, keep)
+            concurrently(run.spark, lambda: table.revise(latest(reports.accepted(records)), latest), quarantine)
     return table
 
 
-def _stale_days(table: Table) -> set[date] | None:
-    """The days that loads changed since the table last caught up; None if it must be rebuilt."""
-    noted = table.note("stale_days")
-    return None if noted is None else set(map(date.fromisoformat, noted))
-
-
-def _days_off_grid(hourly: DataFrame, lifespans: DataFrame) -> set[date]:
-    """Days that gain or lose rows of zeros because a fleet's first or last day moved past them."""
-    due = lifespans.select("fleet_backend_name", F.explode(F.sequence("first_day", "last_day")))
-    present = hourly.where(F.col("hour") == 0).select("fleet_backend_name", "gastronomic_day")
-    lonely = present.union(due).groupBy(present.columns).count().where(F.col("count") == 1)
-    return {day for (day,) in lonely.select("gastronomic_day").distinct().collect()}
+def _week_label(day: date) -> int:
+    return day.year * 100 + day.isocalendar().week
 
 
 def _replace_weeks(table: Table, deliveries: DataFrame, fleets: DataFrame, days: Iterable[date] | None) -> None:
@@ -135,13 +158,9 @@ def _replace_weeks(table: Table, deliveries: DataFrame, fleets: DataFrame, days:
     if days is None:
         table.replace(demand.restaurant_weekly(deliveries, fleets))
         return
-
-    def label(day: date) -> int:
-        return day.year * 100 + day.isocalendar().week
-
     # Calendar year and ISO week can give the first days of January and the last of December one label.
-    labels = set(map(label, days))
+    labels = set(map(_week_label, days))
     years = (DayRange(date(year, 1, 1), date(year, 12, 31)) for year in {each // 100 for each in labels})
-    whole_weeks = [day for year in years for day in year if label(day) in labels]
+    whole_weeks = [day for year in years for day in year if _week_label(day) in labels]
     fresh = demand.restaurant_weekly(deliveries.where(F.col("gastronomic_day").isin(whole_weeks)), fleets)
     table.replace_partitions(fresh, set(map(str, labels)))

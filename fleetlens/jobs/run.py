@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
@@ -12,15 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.times import utc_date
 from fleetlens.jobs.layout import DELIVERIES
-from fleetlens.periods import within_utc_dates
 from fleetlens.plans.deliveries import wide_view
 from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.sinks.warehouse import Warehouse
 from fleetlens.sources.catalog import Sources
-from fleetlens.storage import scratch_tables
 
 log = logging.getLogger("fleetlens")
 
@@ -29,6 +25,12 @@ class BadInput(ValueError):
     """Input that a job would quarantine, met while running strictly."""
 
 
+def stop_on_bad_input(job: str, refused: DataFrame) -> None:
+    """Stop if anything was refused but failed requests, which the next night retries anyway."""
+    if example := refused.where(F.col("problem") != "failed").drop("content").first():
+        raise BadInput(f"Bad input for {job}: {example.asDict()}")
+
+
 @dataclass(frozen=True)
 class Outcome:
     """A job's result, not yet read, and the figures it reports about its work."""
@@ -39,11 +41,15 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job reads and writes, and the time it acts at. Jobs never read the clock themselves."""
+    """Where a job reads and writes, and the time it acts at. Jobs never read the clock themselves.
+
+    A job sets ``fleets_version``, the stored version of the sources' fleets, for the jobs that it calls.
+    """
 
     sources: Sources
     warehouse: Warehouse
     at: datetime
+    fleets_version: int | None = None
 
     def __post_init__(self) -> None:
         if self.at.tzinfo is None:
@@ -68,26 +74,6 @@ class Run:
     def table(self, spec: TableSpec) -> Table:
         return self.warehouse.table(spec)
 
-    @contextmanager
-    def newly_landed(self, reader: str, endpoint: str) -> Iterator[DataFrame]:
-        """The endpoint's responses that no other run has handed to this reader, however late they landed.
-
-        Leaving the block without an error enters their ids in the history table ``ledgers/<reader>``. Repeating a
-        run sees its responses again. Of the others only ids and times are read, and bodies only from the days on
-        which something new was fetched.
-        """
-        responses = self.sources["backend_responses"].where(F.col("endpoint") == endpoint)
-        ledger, fetched_at = self.warehouse.history(f"ledgers/{reader}"), F.col("fetched_at")
-        with scratch_tables(self.spark) as keep:
-            new = responses.select("response_id", utc_date(fetched_at).alias("day"))
-            if ledger.has_files():
-                loaded = ledger.read().where(F.col("etl_timestamp") != self.at)
-                new = keep(new.join(loaded, "response_id", "left_anti"))
-                days = [day for (day,) in new.select("day").distinct().collect()]
-                responses = responses.where(within_utc_dates(fetched_at, days)).join(new, "response_id", "left_semi")
-            yield responses
-            self.snapshot(ledger.spec.name, new.select("response_id"))
-
     def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         return self.warehouse.append_snapshot(name, rows, self.at)
 
@@ -98,13 +84,11 @@ class Run:
     def with_quarantine(self, name: str, refused: DataFrame, work: Callable[[], Any], strict: bool = False) -> Any:
         """Do ``work`` while the refused input is quarantined, and return its result.
 
-        ``strict`` looks at the quarantine first and stops on anything but failed requests, which the next night
-        retries anyway.
+        ``strict`` looks at the quarantine first and may stop.
         """
         if not strict:
             return concurrently(self.spark, work, lambda: self.quarantine(name, refused))[0]
-        if example := self.quarantine(name, refused).where(F.col("problem") != "failed").drop("content").first():
-            raise BadInput(f"Bad input for {name}: {example.asDict()}")
+        stop_on_bad_input(name, self.quarantine(name, refused))
         return work()
 
     def outcome(self, subject: str, rows: DataFrame, **figures: Any) -> Outcome:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetlens.operators.merge import last_per_key
-from fleetlens.sinks.keyed import look_up
+from fleetlens.sinks.keyed import KeyTable
 from fleetlens.sinks.tables import Table
 from fleetlens.sources.reports import FETCH_ORDER, with_fetch_order
 
@@ -20,20 +20,21 @@ def sightings(deliveries: DataFrame) -> DataFrame:
     return named.select("delivery_uuid", "gastronomic_day", "fleet", *FETCH_ORDER)
 
 
-def enter(whereabouts: Table, stored: Table, batch: DataFrame) -> set[str]:
-    """Enter a batch that is about to be stored, and return the days on which its deliveries may be stored now.
+def enter_stored(whereabouts: KeyTable, stored: Table) -> None:
+    """Start with the deliveries that are stored already, unless that was done before."""
+    if not whereabouts.rows.note("opened"):
+        if stored.exists():
+            whereabouts.replace(sightings(stored.read()))
+        whereabouts.rows.set_note("opened", True)
 
-    The first batch also enters what is stored already.
-    """
-    if not whereabouts.note("opened"):
-        whereabouts.replace(sightings(stored.read() if stored.exists() else batch.limit(0)))
-        whereabouts.set_note("opened", True)
-    days = look_up(whereabouts, batch).select("gastronomic_day").distinct().collect()
-    whereabouts.append(sightings(batch))
-    return {day.isoformat() for (day,) in days}
 
+def possible_days(whereabouts: KeyTable, stored: Table, batch: DataFrame) -> set[str]:
+    """The days on which the deliveries of a batch may be stored now. Only the filters are read."""
+    enter_stored(whereabouts, stored)
+    return whereabouts.days_with(batch)
 
-def fleets_of(whereabouts: Table, deliveries: DataFrame) -> DataFrame:
+
+def fleets_of(whereabouts: KeyTable, deliveries: DataFrame) -> DataFrame:
     """``delivery_uuid`` and present ``fleet`` of those deliveries that are known."""
-    latest = last_per_key(look_up(whereabouts, deliveries), ["delivery_uuid"], FETCH_ORDER)
+    latest = last_per_key(whereabouts.look_up(deliveries), ["delivery_uuid"], FETCH_ORDER)
     return latest.select("delivery_uuid", "fleet")

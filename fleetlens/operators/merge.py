@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.columns import union_by_name
 from fleetlens.operators.joins import lookup
 
 
@@ -47,12 +48,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
         .groupBy(keys)
         .agg(F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in surviving))
     )
-    complaint = F.concat(F.lit("The target holds this key more than once: "), F.to_json(F.struct(*keys)))
-    action = (
-        F.when(F.col("_copies").isNull(), "inserted")
-        .when(F.col("_copies") == 1, "updated")
-        .otherwise(F.raise_error(complaint))
-    )
+    action = _action(F.zeroifnull("_copies"), keys)
     # The filter keeps the check alive for callers that drop the column.
     changed = batch.join(replaced, keys, "left").withColumn("action", action).where(F.col("action") != "kept")
     kept = target.join(batch.select(keys), keys, "left_anti").withColumn("action", F.lit("kept"))
@@ -70,11 +66,40 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return lookup(batch, known, *keys, how="left_anti")
 
 
-def not_superseded(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows of the batch for whose key no row is stored that comes later in ``order``."""
-    versions = stored.select(*keys, F.struct(*order).alias("_stored"))
-    outdated = versions.join(batch.select(*keys, *order), list(keys)).where(F.col("_stored") > F.struct(*order))
-    return batch.join(outdated.select(*keys), list(keys), "left_anti")
+def signed_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """What :func:`upsert` would do, as the stored rows that go (``sign`` -1) and the rows that come (+1).
+
+    A row of the batch changes nothing if the stored one comes later in ``order``. ``action`` is ``inserted`` or
+    ``updated``. Only the stored rows with a key of the batch are shuffled.
+    """
+    sign, of_key = F.col("sign"), Window.partitionBy(*keys)
+    replaced = stored.join(batch.select(*keys), list(keys), "left_semi")
+    both = union_by_name([replaced.withColumn("sign", F.lit(-1)), batch.withColumn("sign", F.lit(1))])
+    surviving = {name: F.min_by(name, sign).over(of_key) for name in stored.columns if name not in batch.columns}
+    judged = {"action": _action(F.count_if(sign < 0).over(of_key), keys)}
+    judged["_latest"] = F.max_by(sign, F.struct(*order, sign)).over(of_key)
+    changes = both.withColumns(surviving | judged).where((F.col("action") != "kept") & (F.col("_latest") > 0))
+    return changes.select(*stored.columns, "sign", "action")
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows after their :func:`signed_changes`."""
+    staying = stored.join(changes.where("sign < 0").select(*keys), list(keys), "left_anti")
+    return staying.unionByName(changes.where("sign > 0").select(stored.columns))
+
+
+def add_up(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per key, the sums of stored measures and signed differences. Other columns take any part's value."""
+    stacked = union_by_name(parts)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in measures)
+    others = (F.max(name).alias(name) for name in stacked.drop(*keys, *measures).columns)
+    return stacked.groupBy(*keys).agg(*sums, *others)
+
+
+def _action(stored_copies: Column, keys: Sequence[str]) -> Column:
+    complaint = F.concat(F.lit("The target holds this key more than once: "), F.to_json(F.struct(*keys)))
+    known = F.when(stored_copies == 0, "inserted").when(stored_copies == 1, "updated")
+    return known.otherwise(F.raise_error(complaint))
 
 
 def replace_where(target: DataFrame, fresh: DataFrame, condition: Column) -> DataFrame:

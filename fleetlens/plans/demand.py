@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from fleetlens.functions.predicates import (
     is_test_order,
 )
 from fleetlens.functions.text import clean_phone
+from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.merge import add_up
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans.deliveries import flag_test_orders
 from fleetlens.plans.fleets import hour_grid, with_fleet
@@ -21,6 +26,17 @@ from fleetlens.rules import REASON_DELIVERED
 
 HOURLY_KEY = ["fleet_backend_name", "gastronomic_day", "hour"]
 STATUS_COUNTS = ["deliveries_created", "deliveries_done", "deliveries_cancelled_as_done", "total_deliveries_done"]
+_RESTAURANT = ["restaurant_city", "restaurant_name", "restaurant_uuid"]
+# What the hourly and the weekly table read of a delivery whose test flags are set.
+COUNTED_COLUMNS = [
+    "fleet",
+    "gastronomic_day",
+    "created_at_timestamp",
+    "last_delivery_status",
+    "cancellation_reason",
+    "driver_username",
+    *_RESTAURANT,
+]
 
 # Sketches with 2^15 registers have a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
@@ -28,12 +44,15 @@ _SKETCH_BITS = 15
 
 def status_counts(deliveries: DataFrame, *groups: Column | str) -> DataFrame:
     """Created, done, cancelled but delivered, and all delivered orders per fleet and ``groups``."""
-    conditions = [F.lit(True), is_done(), is_cancelled_as_done(), is_delivered()]
     return deliveries.groupBy(F.col("fleet").alias("fleet_backend_name"), *groups).agg(
-        *(F.count_if(condition).alias(name) for name, condition in zip(STATUS_COUNTS, conditions))
+        *(F.count_if(condition).alias(name) for name, condition in _status_conditions().items())
     )
 
 
+def _status_conditions() -> dict[str, Column]:
+    return dict(zip(STATUS_COUNTS, [F.lit(True), is_done(), is_cancelled_as_done(), is_delivered()]))
+
+
 def fleet_lifespans(deliveries: DataFrame) -> DataFrame:
     """Each fleet's first and last business day."""
     return (
@@ -68,6 +87,59 @@ def fill_hours(counted: DataFrame, lifespans: DataFrame, fleets: DataFrame, days
     return with_fleet(filled, fleets, "backend_name").drop("fleet_city")
 
 
+def fleet_days(deliveries: DataFrame) -> DataFrame:
+    """The number of ``deliveries`` of each fleet on each day on which it has any."""
+    return deliveries.groupBy("fleet", "gastronomic_day").agg(F.count("*").alias("deliveries"))
+
+
+def revised_fleet_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """:func:`fleet_days` after signed changes of the deliveries."""
+    key = ["fleet", "gastronomic_day"]
+    differences = changes.select(*key, F.col("sign").alias("deliveries"))
+    return add_up([stored, differences], key, ["deliveries"]).where("deliveries > 0")
+
+
+def revised_lifespans(active_days: DataFrame, changes: DataFrame, changed_days: Collection[date]) -> DataFrame:
+    """The lifespans by the revised :func:`fleet_days`, with the ``months`` in which their ends may have moved.
+
+    An end moves only between a day that changed and the fleet's outermost day that did not.
+    """
+    day = F.col("gastronomic_day")
+    is_steady = ~day.isin(list(changed_days))
+    rows = union_by_name([active_days, changes.select("fleet", day)]).where(F.col("fleet").isNotNull())
+    kinds = {"day": F.when(F.col("deliveries") > 0, day), "steady": F.when(is_steady, day), "known": day}
+    spans = rows.groupBy(F.col("fleet").alias("fleet_backend_name")).agg(
+        *(F.min(value).alias(f"first_{kind}") for kind, value in kinds.items()),
+        *(F.max(value).alias(f"last_{kind}") for kind, value in kinds.items()),
+    )
+
+    def months(first: Column, last: Column) -> Column:
+        between = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+        return F.when(first < last, between).otherwise(F.array())
+
+    earliest, latest = F.col("first_known"), F.col("last_known")
+    moved = F.array_union(months(earliest, F.coalesce("first_steady", latest)), months(F.col("last_steady"), latest))
+    return spans.select("fleet_backend_name", "first_day", "last_day", moved.alias("months"))
+
+
+def revised_hours(
+    stored: DataFrame, changes: DataFrame, lifespans: DataFrame, fleets: DataFrame, months: Collection[date]
+) -> DataFrame:
+    """Some whole months of the hourly demand table after signed changes of the deliveries."""
+    month, sign = F.col("month"), F.col("sign")
+    spans = lifespans.dropna(subset="first_day").withColumn("month", F.explode(F.lit(sorted(months))))
+    grid = hour_grid(spans, F.greatest("first_day", month), F.least("last_day", F.last_day(month)))
+    differences = changes.select(
+        F.col("fleet").alias("fleet_backend_name"),
+        "gastronomic_day",
+        F.hour("created_at_timestamp").alias("hour"),
+        *(F.when(condition, sign).alias(name) for name, condition in _status_conditions().items()),
+    )
+    parts = [stored.drop("actual_datetime"), differences, grid.select(*HOURLY_KEY, "actual_datetime")]
+    on_grid = add_up(parts, HOURLY_KEY, STATUS_COUNTS).where(F.col("actual_datetime").isNotNull())
+    return with_fleet(on_grid, fleets, "backend_name", keep_unmatched=True).select(stored.columns)
+
+
 def busy_hours(deliveries: DataFrame) -> DataFrame:
     """Hourly demand without the empty hours, keyed by the hour's start."""
     hour_start = times.clock_hour_start(F.col("created_at_timestamp")).alias("actual_datetime")
@@ -83,22 +155,32 @@ def restaurant_weekly(
     paired the ISO week with the calendar year, which splits the week of New Year in two. The options
     correct the last two.
     """
-    day = F.col("gastronomic_day")
-    handed_over = is_done() | (F.col("cancellation_reason") == REASON_DELIVERED)
-    counted = deliveries.where(F.col("driver_username").isNotNull() & handed_over)
+    counted = _handed_over(deliveries)
     if exclude_tests:
         counted = counted.where(~is_test_order())
-    weekly = counted.groupBy(
-        (times.iso_year(day) if iso_year else F.year(day)).alias("year"),
-        F.weekofyear(day).alias("week"),
-        F.col("fleet").alias("fleet_backend_name"),
-        "restaurant_city",
-        "restaurant_name",
-        "restaurant_uuid",
-    ).agg(F.count("*").alias("deliveries"))
+    weekly = counted.groupBy(_weekly_key(iso_year)).agg(F.count("*").alias("deliveries"))
     return with_fleet(weekly, fleets, "backend_name").drop("fleet_city")
 
 
+def revised_weeks(stored: DataFrame, changes: DataFrame, fleets: DataFrame) -> DataFrame:
+    """The weeks of the restaurant table in which signed changes of the deliveries fall, after those."""
+    differences = _handed_over(changes).select(*_weekly_key(), F.col("sign").alias("deliveries"))
+    weekly = add_up([stored, differences], differences.columns[:-1], ["deliveries"]).where("deliveries > 0")
+    return with_fleet(weekly, fleets, "backend_name", keep_unmatched=True).select(stored.columns)
+
+
+def _handed_over(deliveries: DataFrame) -> DataFrame:
+    is_handed_over = is_done() | (F.col("cancellation_reason") == REASON_DELIVERED)
+    return deliveries.where(F.col("driver_username").isNotNull() & is_handed_over)
+
+
+def _weekly_key(iso_year: bool = False) -> list[Column | str]:
+    day = F.col("gastronomic_day")
+    year = times.iso_year(day) if iso_year else F.year(day)
+    fleet = F.col("fleet").alias("fleet_backend_name")
+    return [year.alias("year"), F.weekofyear(day).alias("week"), fleet, *_RESTAURANT]
+
+
 def restaurant_weekly_trend(deliveries: DataFrame) -> DataFrame:
     """Each restaurant's delivered orders per ISO week with change and four-week mean.
 

@@ -5,16 +5,19 @@ The dimension is joined without a hint: Spark broadcasts it after checking its s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import business_hour_start
+from fleetlens.operators.columns import with_null_columns
+from fleetlens.operators.merge import add_up
 from fleetlens.rules import TRIAL_FLEETS
 
 FLEET_FIELDS = ("display_name", "uuid", "backend_name", "country_code", "country_name", "city")
+_FLEET_COLUMNS = tuple(f"fleet_{field}" for field in FLEET_FIELDS)
 
 
 def with_fleet(
@@ -37,6 +40,32 @@ def with_fleet(
     return rows.join(dimension, f"fleet_{by}", "left").select(*own, *(value(name).alias(name) for name in names))
 
 
+def with_edited_fleets(rows: DataFrame, fleets: DataFrame, by: Literal["backend_name", "uuid"]) -> DataFrame:
+    """Renew the fleet columns that rows have, where they match one of ``fleets``; ``is_edited`` if a value changed."""
+    values = F.struct(*(name for name in _FLEET_COLUMNS if name in rows.columns))
+    renewed = with_fleet(rows.withColumn("_before", values), fleets, by, keep_unmatched=True)
+    return renewed.select(*rows.columns, (~values.eqNullSafe(F.col("_before"))).alias("is_edited"))
+
+
+def fleet_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each fleet whose ``edit`` is ``added``, ``changed`` or ``removed``, with its fields ``before`` and ``after``."""
+    fields = F.struct(*FLEET_FIELDS)
+    old, new = before.select("uuid", fields.alias("before")), after.select("uuid", fields.alias("after"))
+    both = old.join(new, "uuid", "full")
+    edit = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select("uuid", edit.alias("edit"), "before", "after")
+
+
+def fleet_inventory(tables: Mapping[str, DataFrame], rewrites: DataFrame) -> DataFrame:
+    """Per table and fleet: the stored fleet data, ``row_count``, and the ``changed_rows`` that ``rewrites`` lists."""
+    columns = {"table_name": "string", **dict.fromkeys(_FLEET_COLUMNS, "string")}
+    columns |= dict.fromkeys(("row_count", "changed_rows"), "bigint")
+    counted = (rows.withColumns({"table_name": F.lit(name), "row_count": F.lit(1)}) for name, rows in tables.items())
+    parts = [with_null_columns(rows, columns).select(*columns) for rows in (rewrites, *counted)]
+    key = ["table_name", "fleet_backend_name", "fleet_uuid"]
+    return add_up(parts, key, ["row_count", "changed_rows"]).select(*dict.fromkeys([*key, *columns]))
+
+
 def exclude_fleets(rows: DataFrame, fleets: DataFrame, names: Sequence[str] = TRIAL_FLEETS) -> DataFrame:
     """Drop the rows whose ``fleet_uuid`` belongs to one of the named fleets. Unknown fleets stay."""
     excluded = fleets.where(F.col("backend_name").isin(*names)).select(F.col("uuid").alias("fleet_uuid"))

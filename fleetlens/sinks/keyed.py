@@ -1,35 +1,67 @@
-"""Narrow side tables in which keys are looked up, so that finding them scans no day-partitioned table."""
+"""Narrow side tables in which keys are looked up, reading only the days that hold one of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.key_filters import build_filters, matching_partitions
+from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
-from fleetlens.storage import Folder
+from fleetlens.sinks.warehouse import Warehouse
 
 _SMALL_FILE_BYTES = 8 << 20
 
 
-def by_key(name: str, key: str, buckets: int = 16) -> TableSpec:
-    """A table partitioned by a hash of its key."""
-    return TableSpec(name, (key,), "bucket", lambda: F.pmod(F.xxhash64(key), buckets))
+class KeyTable:
+    """A day-partitioned table of ``rows`` that only grows, with Bloom ``filters`` of each day's keys.
 
+    Filters are written before the rows they cover, so that no stop can hide a stored key.
+    """
 
-def look_up(table: Table, wanted: DataFrame) -> DataFrame:
-    """The rows of a :func:`by_key` table that have a key of ``wanted``. Buckets without one are not read."""
-    keys = wanted.select(*table.spec.keys)
-    return table.read_around(keys).join(keys.distinct(), list(table.spec.keys), "left_semi")
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, as_writer: bool = True) -> None:
+        specs = spec, TableSpec(f"filters/{spec.name}")
+        self.rows, self.filters = (
+            warehouse.table(each) if as_writer else Table(warehouse.spark, warehouse.root, each) for each in specs
+        )
+        [self._key] = spec.keys
 
+    def append(self, rows: DataFrame) -> None:
+        self.filters.append(self._filters_of(rows))
+        self.rows.append(rows)
 
-def compact(table: Table, max_small_files: int) -> list[str]:
-    """Rewrite the buckets in which appends have left too many small files, and return which those were."""
+    def replace(self, rows: DataFrame) -> None:
+        """Start over with ``rows``. Until that is done, the note ``opened`` is not set."""
+        self.rows.set_note("opened", None)
+        filters = self._filters_of(rows)
+        concurrently(self.rows.spark, lambda: self.filters.replace(filters), lambda: self.rows.replace(rows))
+        self.rows.set_note("opened", True)
 
-    def small_files(bucket: str) -> int:
-        sizes = Folder(table.spark, f"{table.path}/{table.spec.partition_by}={bucket}").file_sizes()
-        return sum(size < _SMALL_FILE_BYTES for size in sizes)
+    def days_with(self, wanted: DataFrame) -> set[str]:
+        """The days that may hold one of some distinct keys, by the filters alone."""
+        return matching_partitions(self.filters.read(), wanted, self._key) if self.filters.has_files() else set()
 
-    cluttered = [bucket for bucket in sorted(table.stored_partitions()) if small_files(bucket) > max_small_files]
-    if cluttered:
-        table.replace_partitions(table.read(cluttered), cluttered)
-    return cluttered
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that have a key of ``wanted``."""
+        keys = wanted.select(self._key).distinct()
+        return self.rows.read(self.days_with(keys)).join(keys, self._key, "left_semi")
+
+    def compact(self, max_small_files: int) -> list[str]:
+        """Rewrite the days in which appends have left too many small files, and return which those were.
+
+        Their filters are made anew, so that a key meets only one for each of them again.
+        """
+
+        def cluttered(table: Table) -> list[str]:
+            sizes = {partition: table.file_sizes(partition) for partition in sorted(table.stored_partitions())}
+            return [each for each in sizes if sum(size < _SMALL_FILE_BYTES for size in sizes[each]) > max_small_files]
+
+        if days := cluttered(self.rows):
+            self.rows.replace_partitions(self.rows.read(days), days)
+        if days or cluttered(self.filters):
+            others = self.filters.read().where(~F.col("partition").isin(days))
+            self.filters.replace(others.unionByName(self._filters_of(self.rows.read(days))))
+        return days
+
+    def _filters_of(self, rows: DataFrame) -> DataFrame:
+        return build_filters(rows, self._key, self.rows.partition())

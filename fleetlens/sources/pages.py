@@ -58,8 +58,8 @@ def bad_documents(responses: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
-def read_event_items(responses: DataFrame) -> DataFrame:
-    """One row per item of a good page of the audit feed, and one per other page.
+def read_event_items(responses: DataFrame, *carried: str) -> DataFrame:
+    """One row per item of a good page of the audit feed, and one per other page, with its ``carried`` columns.
 
     Items have the columns of the stored feed, ``client``, and their place in fetch order. ``problem`` is the
     state of a bad page or ``missing_uuid``, with the refused text in ``content``; else both are null.
@@ -70,6 +70,7 @@ def read_event_items(responses: DataFrame) -> DataFrame:
         .select(
             "response_id",
             "fetched_at",
+            *carried,
             "state",
             F.when(~good, F.col("body")).alias("refused_body"),
             "document.items",
@@ -81,6 +82,7 @@ def read_event_items(responses: DataFrame) -> DataFrame:
     return items.select(
         "response_id",
         "fetched_at",
+        *carried,
         (F.col("place") + 1).alias("position"),
         F.when(~good, F.col("state")).when(nameless, "missing_uuid").alias("problem"),
         F.when(~good, F.col("refused_body")).when(nameless, F.to_json(item)).alias("content"),

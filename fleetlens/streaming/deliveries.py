@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from fleetlens.operators.merge import last_per_key
 from fleetlens.plans.deliveries import delivery_records
 from fleetlens.plans.demand import busy_hours
 from fleetlens.schemas import DELIVERY_COLUMNS, SOURCE_SCHEMAS
-from fleetlens.sinks.keyed import by_key
+from fleetlens.sinks.keyed import KeyTable
 from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources.reports import FETCH_ORDER, accepted
 from fleetlens.storage import scratch_tables
 from fleetlens.streaming.runner import consume
 
 LIVE_DELIVERIES = TableSpec("live/deliveries", ("delivery_uuid",), "gastronomic_day")
-LIVE_WHEREABOUTS = by_key("live/keys/deliveries", "delivery_uuid")
+LIVE_WHEREABOUTS = replace(LIVE_DELIVERIES, name="live/keys/deliveries")
 LIVE_HOURS = by_month("live/hourly_deliveries", ("fleet_backend_name", "actual_datetime"), "gastronomic_day")
 
 
@@ -29,16 +31,18 @@ def stream_hourly_deliveries(run: Run, files_per_batch: int | None = None, every
 
     Stored rows remember their place in fetch order, so an older report that arrives late changes nothing.
     """
-    deliveries, places, hours = map(run.table, (LIVE_DELIVERIES, LIVE_WHEREABOUTS, LIVE_HOURS))
+    deliveries, hours = run.table(LIVE_DELIVERIES), run.table(LIVE_HOURS)
+    places = KeyTable(run.warehouse, LIVE_WHEREABOUTS)
 
     def latest(records: DataFrame) -> DataFrame:
         return last_per_key(records, ["delivery_uuid"], FETCH_ORDER).select(*DELIVERY_COLUMNS, *FETCH_ORDER)
 
-    def apply(responses: DataFrame) -> None:
+    def apply(responses: DataFrame, _: int) -> None:
         with scratch_tables(run.spark) as keep:
             current = keep(latest(accepted(delivery_records(responses, run.sources["fleets"]))))
             # A corrected creation time moves a delivery, so the day it leaves is touched too.
-            days = deliveries.partitions_of(current) | whereabouts.enter(places, deliveries, current)
+            days = deliveries.partitions_of(current) | whereabouts.possible_days(places, deliveries, current)
+            places.append(whereabouts.sightings(current))
             if deliveries.exists():
                 stored, ids = deliveries.read(days), current.select("delivery_uuid")
                 revised = latest(current.unionByName(stored.join(ids, "delivery_uuid", "left_semi")))

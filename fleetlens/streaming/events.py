@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from fleetlens.operators.joins import lookup
 from fleetlens.plans import events
 from fleetlens.rules import ASSIGN_DELIVERY, ASSIGN_TO_DRIVER
 from fleetlens.session import concurrently
-from fleetlens.sinks.keyed import by_key
+from fleetlens.sinks.keyed import KeyTable
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.storage import scratch_tables
 from fleetlens.streaming.runner import consume, read_spans, stretches
@@ -26,7 +27,7 @@ ROUTED_EVENTS = {
     "driver_events": by_utc_date("live/driver_events", ("uuid",), "created_at"),
     "rejected": TableSpec("quarantine/live_events", ("uuid",)),
 }
-COPIED_WHEREABOUTS = by_key("live/keys/stored_deliveries", "delivery_uuid")
+COPIED_WHEREABOUTS = replace(WHEREABOUTS, name="live/keys/stored_deliveries")
 COUNTED_EVENTS = by_utc_date("live/counted_events", ("event_uuid",), "hour_start")
 EVENT_COUNTS = TableSpec(
     "live/event_counts", partition_by="month", derive=lambda: F.trunc(utc_date(F.col("hour_start")), "month")
@@ -42,7 +43,7 @@ def stream_event_split(run: Run, files_per_batch: int | None = None, every_secon
     for table in tables.values():
         table.create(events.route_events(feed).schema)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         with scratch_tables(run.spark) as keep:
             routed = keep(events.route_events(batch))
             shares = {table: routed.where(F.col("target") == target) for target, table in tables.items()}
@@ -60,14 +61,15 @@ def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seco
     """
     feed = run.sources.stream("audit_events", files_per_batch)
     seen, counts = run.table(COUNTED_EVENTS), run.table(EVENT_COUNTS)
-    maintained, copied = Table(run.spark, run.warehouse.root, WHEREABOUTS), run.table(COPIED_WHEREABOUTS)
-    if not maintained.note("opened"):
+    maintained = KeyTable(run.warehouse, WHEREABOUTS, as_writer=False)
+    copied = KeyTable(run.warehouse, COPIED_WHEREABOUTS)
+    if not maintained.rows.note("opened"):
         copied.replace(whereabouts.sightings(run.deliveries()))
 
     def placed(batch: DataFrame) -> DataFrame:
         clicks = events.controller_clicks(batch.where(F.col("event_timestamp").isNotNull()))
         named = batch.select(events.subject("delivery").alias("delivery_uuid"))
-        fleets = whereabouts.fleets_of(maintained if maintained.note("opened") else copied, named)
+        fleets = whereabouts.fleets_of(maintained if maintained.rows.note("opened") else copied, named)
         return clicks.join(fleets, "delivery_uuid", "left").select(
             "event_uuid", utc_hour_start(F.col("event_timestamp")).alias("hour_start"), "fleet", "event"
         )
@@ -75,7 +77,7 @@ def stream_event_counts(run: Run, files_per_batch: int | None = None, every_seco
     def counted(clicks: DataFrame) -> DataFrame:
         return clicks.groupBy("hour_start", "fleet", "event").agg(F.count("*").alias("event_count"))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         with scratch_tables(run.spark) as keep:
             arrived = keep(placed(batch))
             hours = arrived.select("hour_start").distinct()
@@ -108,7 +110,7 @@ def stream_assignment_matches(
         clicks = events.controller_clicks(relevant, "fleet_controller_uuid")
         return clicks.dropna(subset=["delivery_uuid", "event_timestamp"])
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         with scratch_tables(run.spark) as keep:
             arrived = keep(assignments(batch))
             new = seen.unseen(arrived)

@@ -5,30 +5,67 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from fleetlens.functions.times import utc_date
 from fleetlens.jobs.run import Run
 from fleetlens.operators.intervals import merge_intervals
 from fleetlens.sinks.tables import Table
 
+# How often a running stream is asked for its progress, of which Spark remembers only the last hundred batches.
+_PROGRESS_SECONDS = 10
+
 
 def consume(
-    run: Run, name: str, stream: DataFrame, handle: Callable[[DataFrame], None], every_seconds: int | None = None
+    run: Run,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    every_seconds: int | None = None,
+    report: Callable[[list[StreamingQueryProgress]], None] = lambda progress: None,
 ) -> None:
-    """Pass each micro-batch to ``handle``, resuming from the checkpoint that the warehouse keeps for ``name``."""
+    """Pass each micro-batch and its number to ``handle``, resuming from the warehouse's checkpoint for ``name``.
+
+    ``report`` gets the progress of the recently finished batches, again and again.
+    """
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{run.warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()
     )
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_PROGRESS_SECONDS):
+            report(query.recentProgress)
     finally:
         query.stop()
+        report(query.recentProgress)
+
+
+def log_progress(log: Table, name: str, progress: list[StreamingQueryProgress]) -> None:
+    """Store, once for each batch with input, its named observations, its duration and the size of the state.
+
+    Spark tells these after the batch is committed, so an application that is killed may lose the last few.
+    """
+    last = log.note("last_batch")
+    entries = [
+        {
+            "stream": name,
+            "batch_id": batch.batchId,
+            **{key: value for _, row in sorted(batch.observedMetrics.items()) for key, value in row.asDict().items()},
+            "state_rows": sum(operator.numRowsTotal for operator in batch.stateOperators),
+            "milliseconds": batch.batchDuration,
+        }
+        for batch in progress
+        if batch.numInputRows and (not last or last["stream"] != name or batch.batchId > last["batch_id"])
+    ]
+    if entries:
+        log.append_unseen(log.spark.createDataFrame(pa.Table.from_pylist(entries)).coalesce(1))
+        log.set_note("last_batch", entries[-1])
 
 
 def stretches(rows: DataFrame, keys: Sequence[str], start: str, end: str, reach_seconds: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import deque
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -10,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import SECOND
-from fleetlens.jobs.feeds import append_batch
+from fleetlens.jobs.intake import Ledger
 from fleetlens.jobs.layout import by_utc_date
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.joins import join_groups
-from fleetlens.operators.merge import without_copies
 from fleetlens.periods import on_utc_dates
 from fleetlens.plans import tracks
 from fleetlens.session import concurrently
+from fleetlens.sinks.batches import LoggedTable
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.storage import Keep, scratch_tables
 from fleetlens.streaming.runner import consume, days_of_spans, read_spans, stretches
@@ -28,26 +27,30 @@ SIGNALS = by_utc_date("live/signals", ("uuid",), "datetime")
 SESSIONS = by_utc_date("live/tracking_sessions", ("driver", "device", "session_start"), "session_start")
 
 _PHONE = ["driver", "device"]
-# The log has the figures of every batch. A stream that runs for months returns only the last ones.
-_REPORTED_BATCHES = 1000
 
 
 def load_tracking_points(
     run: Run, start: datetime, stop: datetime, files_per_batch: int | None = None, every_seconds: int | None = None
 ) -> Outcome:
-    """Append the GPS points timed from ``start`` to ``stop``, both included, that the table does not hold yet."""
-    table = run.table(TRACKING_POINTS)
+    """Append the GPS points timed from ``start`` to ``stop``, both included, that the table does not hold yet.
+
+    Every batch's rows, fields and first and last time go to the table ``logs/tracking_points``.
+    """
     feed = run.sources.stream("tracking_points", files_per_batch)
     points = feed.where(F.col("datetime").between(start, stop)).drop("location")
-    batches = deque(maxlen=_REPORTED_BATCHES)
+    target = LoggedTable(run.warehouse, TRACKING_POINTS, "datetime", points.schema)
+    # Each span has a checkpoint of its own: files already read for one may hold points of another.
+    span = f"tracking_points/{start.timestamp()}-{stop.timestamp()}"
+    ledger = Ledger(run, span, [target.table], append_only=True)
+    name = f"{span}-{ledger.generation}"
 
-    def apply(batch: DataFrame) -> None:
-        batches.append(append_batch(table, without_copies(table.unseen(batch)), F.col("datetime")))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not target.has_taken(f"{name}/{batch_id}"):
+            target.append(batch, run.at, f"{name}/{batch_id}")
+        ledger.close()
 
-    table.create(points.schema)
-    # Each span has a checkpoint of its own: files already read for one may hold points of another.
-    consume(run, f"tracking_points/{start.timestamp()}-{stop.timestamp()}", points, apply, every_seconds)
-    return run.outcome(table.spec.name, table.read(), batches=list(batches))
+    consume(run, name, points, apply, every_seconds)
+    return run.outcome(TRACKING_POINTS.name, target.table.read(), log=target.log.path)
 
 
 def stream_last_position(run: Run, files_per_batch: int | None = None, every_seconds: int | None = None) -> Outcome:
@@ -55,7 +58,7 @@ def stream_last_position(run: Run, files_per_batch: int | None = None, every_sec
     table = run.table(LAST_POSITIONS)
     feed = run.sources.stream("tracking_points", files_per_batch)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         table.revise(tracks.last_positions(batch), lambda stored, new: tracks.newest_positions(stored.unionByName(new)))
 
     table.create(tracks.last_positions(feed).schema)
@@ -75,7 +78,7 @@ def stream_tracking_sessions(
     heard, sessions = run.table(SIGNALS), run.table(SESSIONS)
     gap = timedelta(seconds=gap_seconds)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         with scratch_tables(run.spark) as keep:
             arrived = keep(tracks.signals(batch))
             new = heard.unseen(arrived)

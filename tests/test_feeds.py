@@ -1,15 +1,21 @@
 """Incremental loads of the audit feed, and the GPS export."""
 
+import shutil
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.jobs import feeds
+from fleetlens.schemas import SOURCE_SCHEMAS
+from fleetlens.sinks.batches import LoggedTable
 from fleetlens.sinks.tables import Table
 from tests.comparing import tuples
-from tests.samples import RUN_AT, event, event_page, point, response, utc
+from tests.samples import RUN_AT, arrow_table, event, event_page, point, response, utc
+from tests.stopping import spoil
 
 NEXT_NIGHT = RUN_AT + timedelta(days=1)
 
@@ -26,9 +32,9 @@ def test_late_and_tied_events_are_loaded_and_only_first_copies_count(make_run):
         response(6, "event_page", {"error": "cursor expired"}),
     ]
     run = make_run(NEXT_NIGHT, backend_responses=landed)
-    for summary in ((2, utc("2016-01-05"), utc("2016-02-10")), (0, None, None)):
+    for summary in ((2, 7, utc("2016-01-05"), utc("2016-02-10")), (0, 0, None, None)):
         outcome = feeds.load_events(run, "controller")
-        assert [tuple(batch.values()) for batch in outcome.figures["batches"]] == [summary]
+        assert tuple(outcome.figures["appended"].values()) == summary
         assert tuples(outcome.rows, "uuid", "event_timestamp", "etl_timestamp") == [
             ("late", utc("2016-01-05"), NEXT_NIGHT),
             ("newest", utc("2016-02-10"), RUN_AT),
@@ -53,7 +59,7 @@ def test_a_page_that_lands_a_week_late_is_loaded_once_and_bad_pages_are_quaranti
     for days, added in ((7, 1), (8, 0)):
         run = make_run(RUN_AT + timedelta(days), backend_responses=landed)
         outcome = feeds.load_events(run, "controller")
-        assert outcome.figures["batches"][0]["rows"] == added
+        assert outcome.figures["appended"]["rows"] == added
     assert tuples(outcome.rows, "uuid") == [("late",), ("prompt",)]
     assert run.warehouse.history("quarantine/controller_events").read().count() == 1
     assert feeds.load_events(run, "driver").rows.isEmpty()
@@ -62,12 +68,13 @@ def test_a_page_that_lands_a_week_late_is_loaded_once_and_bad_pages_are_quaranti
 def test_a_stopped_load_goes_on_and_writes_all_its_batches_at_once(make_run, monkeypatch):
     run = make_run(audit_events=[event(f"e{day}", "openDetails", f"2016-02-0{day}") for day in range(1, 6)])
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(feeds, "append_batch", Mock(side_effect=ConnectionError))
+        patch.setattr(LoggedTable, "commit", Mock(side_effect=ConnectionError))
         feeds.load_events(run, "controller", "stored", target="clicks")
     written, append = [], Table.append
     monkeypatch.setattr(Table, "append", lambda table, rows: written.append(table.spec.name) or append(table, rows))
     outcome = feeds.load_events(run, "controller", "stored", target="clicks", batch_size=2)
-    assert [(batch["rows"], batch["last_time"].day) for batch in outcome.figures["batches"]] == [(2, 2), (2, 4), (1, 5)]
+    logged = tuples(run.warehouse.read_named("logs/clicks"), "batch_no", "rows", "last_time")
+    assert [(rows, last.day) for _, rows, last in logged] == [(2, 2), (2, 4), (1, 5)]
     assert tuples(outcome.rows, "uuid") == [(f"e{day}",) for day in range(1, 6)]
     assert written.count("clicks") == 1
 
@@ -76,15 +83,44 @@ def test_the_gps_export_takes_in_a_point_that_lands_late(make_run):
     points = [point("early", utc("2016-01-01 10:00")), point("newest", utc("2016-01-08 10:00"))]
     feeds.export_tracking_points(make_run(tracking_points=points))
     run = make_run(tracking_points=[*points, point("late", utc("2016-01-01 09:59:59"))])
-    assert [feeds.export_tracking_points(run).figures["batches"][0]["rows"] for _ in range(2)] == [1, 0]
+    assert [feeds.export_tracking_points(run).figures["appended"]["rows"] for _ in range(2)] == [1, 0]
 
 
 def test_the_gps_export_resumes_without_repeating_points(make_run):
     first = [point("a", utc("2016-01-01 10:00")), point("b", utc("2016-01-02 10:00"))]
     feeds.export_tracking_points(make_run(tracking_points=first * 2))
     run = make_run(tracking_points=[*first, point("tied", utc("2016-01-02 10:00")), point("c", None, route="")])
-    assert feeds.export_tracking_points(run).figures["batches"][0]["rows"] == 2
+    assert feeds.export_tracking_points(run).figures["appended"]["rows"] == 2
     export = feeds.export_tracking_points(run, since=utc("2016-01-01")).rows
     assert tuples(export, "uuid", "route") == [("a", None), ("b", None), ("c", None), ("tied", None)]
     headers = {path.read_text().splitlines()[0] for path in Path(run.warehouse.root, "exports").rglob("*.csv")}
     assert headers == {",".join(f'"{name}"' for name in feeds.GPS_EXPORT_COLUMNS)}
+
+
+def test_the_gps_export_opens_only_files_that_it_has_not_read_to_their_end(make_run, tmp_path):
+    def land(name, *points):
+        pq.write_table(arrow_table(SOURCE_SCHEMAS["tracking_points"], points), folder / name)
+        return folder / name
+
+    def exported(**options):
+        return feeds.export_tracking_points(run, **options).figures["appended"]["rows"]
+
+    folder, run = tmp_path / "feed", make_run()
+    folder.mkdir()
+    run = replace(run, sources=run.sources.with_tables(tracking_points=str(folder)))
+    first = land("first [1].parquet", point("a", utc("2016-01-02 10:00")), point("b", utc("2016-01-09 10:00")))
+    assert [exported(until=utc("2016-01-05")), exported()] == [1, 1]
+    spoil(first)
+    assert exported() == exported(until=utc("2016-01-20")) == 0
+    land("late.parquet", point("late", utc("2016-01-01 10:00")), point("a", utc("2016-01-02 10:00")))
+    assert [exported(), exported()] == [1, 0]
+    assert tuples(run.warehouse.read_named("exports/tracking_points"), "uuid") == [("a",), ("b",), ("late",)]
+
+
+def test_a_target_fills_again_after_it_was_emptied_or_lost_a_day(make_run):
+    run = make_run(backend_responses=[event_page(1, *(event(day, None, f"2016-02-{day}") for day in ("01", "02")))])
+    table = run.table(feeds.event_layout("controller"))
+    feeds.load_events(run, "controller")
+    for lose in (lambda: table.replace(table.read([])), lambda: shutil.rmtree(f"{table.path}/day=2016-02-02")):
+        lose()
+        assert tuples(feeds.load_events(run, "controller").rows, "uuid") == [("01",), ("02",)]

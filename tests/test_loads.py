@@ -228,6 +228,13 @@ def test_active_drivers_are_upserted_for_six_days_by_default(make_run):
     assert quarantined(run, "hourly_active_drivers") == ["missing_driver_username"]
 
 
+def test_strict_worked_hours_judge_only_the_reports_of_their_days(make_run):
+    run = make_run(backend_responses=[response(1, "shift_report", "a,b", slice_start=local("2015-01-05"))])
+    assert rollups.build_active_drivers(run, MARCH_1, strict=True).rows.count() == 2 * 24
+    with pytest.raises(BadInput, match="bad_header"):
+        rollups.build_active_drivers(run, DayRange(date(2015, 1, 4), date(2015, 1, 4)), strict=True)
+
+
 @pytest.mark.parametrize(("exact", "day_of_hour_8"), [(False, 1), (True, 2)])
 def test_only_the_exact_rule_dates_each_hour_on_its_own(make_run, exact, day_of_hour_8):
     sources = make_run(shifts=[shift("ada", "2016-03-02 07:30", "2016-03-02 09:00")]).sources

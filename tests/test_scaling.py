@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.jobs.intake import Ledger, newly_landed
 from fleetlens.jobs.run import Run
 from fleetlens.operators import joins
+from fleetlens.operators.costly import spread
 from fleetlens.periods import DayRange
 from fleetlens.plans import demand, payroll
 from fleetlens.plans.events import event_lifecycle
@@ -78,14 +80,25 @@ def test_slice_and_roster_times_reach_the_scan(spark, folder, explain):
 def test_a_later_run_reads_bodies_only_from_days_with_new_responses(spark, folder, explain, warehouse):
     sources = Sources(spark, folder)
     prompt = sources.landed_since(utc("2016-03-03"))
-    with Run(prompt, warehouse, RUN_AT).newly_landed("reader", "shift_report"):
+    first, later = Run(prompt, warehouse, RUN_AT), Run(sources, warehouse, utc("2016-03-20"))
+    with newly_landed(first, Ledger(first, "reader"), "shift_report"):
         pass
-    with Run(sources, warehouse, utc("2016-03-20")).newly_landed("reader", "shift_report") as new:
+    with newly_landed(later, Ledger(later, "reader"), "shift_report") as new:
         assert "LessThan(fetched_at,2016-03-0" in explain(new)
         late = sources["backend_responses"].subtract(prompt["backend_responses"]).where("endpoint = 'shift_report'")
         assert new.count() == late.count() > 0
 
 
+def test_only_a_table_too_small_for_a_split_per_core_is_spread(spark, folder, explain):
+    [responses] = read_tables(spark, folder, "backend_responses")
+    assert "Exchange" in explain(spread(responses, "response_id"))
+    spark.conf.set("spark.sql.files.openCostInBytes", 100)
+    try:
+        assert "Exchange" not in explain(spread(responses, "response_id"))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_the_anomaly_signs_do_not_scan_the_feed_again(spark, folder, explain):
     assert "tracking_points.parquet" not in explain(tracks.track_anomalies(spark, folder))
 

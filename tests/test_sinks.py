@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetlens import storage
 from fleetlens.jobs import layout, nightly
-from fleetlens.sinks import keyed
 from fleetlens.sinks.database import write_database
 from fleetlens.sinks.documents import write_documents
+from fleetlens.sinks.keyed import KeyTable
 from fleetlens.sinks.tables import Table, TableSpec
 from tests.comparing import records, tuples
 from tests.samples import RUN_AT, frame, utc
@@ -84,11 +84,23 @@ def test_a_stop_while_writing_a_note_leaves_the_old_one(warehouse, monkeypatch):
     assert table.note("mood") == "old"
 
 
-def test_a_lookup_reads_only_the_buckets_of_its_keys(warehouse, facts):
-    table = warehouse.table(keyed.by_key("by_key", "key"))
-    table.append(facts(*((n, f"k{n}", "x") for n in range(200))))
-    found = keyed.look_up(table, facts((0, "k7", None), (0, "k7", None)))
-    assert (tuples(found, "day", "key", "value"), len(found.inputFiles())) == ([(7, "k7", "x")], 1)
+def test_a_lookup_reads_only_the_days_of_its_keys(warehouse, facts):
+    table = KeyTable(warehouse, SPEC)
+    table.append(facts(*((n % 20 or None, f"k{n}", "x") for n in range(200))))
+    found = table.look_up(facts((0, "k7", None), (0, "k7", None), (0, "k20", None), (0, None, None)))
+    assert (tuples(found, "day", "key"), len(found.inputFiles())) == ([(None, "k20"), (7, "k7")], 2)
+
+
+def test_the_key_rows_read_for_a_large_batch_do_not_grow_with_history(spark, warehouse):
+    def keys(start, stop):
+        return spark.range(start, stop).selectExpr("int(id DIV 5000) AS day", "md5(string(id)) AS key")
+
+    table, batch = KeyTable(warehouse, SPEC), keys(-3000, 7000).union(keys(27_000, 27_001))
+    for history in (keys(0, 30_000), keys(30_000, 300_000)):
+        table.append(history)
+        found = table.look_up(batch)
+        assert (found.count(), spark.read.parquet(*found.inputFiles()).count()) == (7001, 15_000)
+    assert table.days_with(keys(0, 300_000).where("key LIKE '00%'")) == set(map(str, range(60)))
 
 
 def test_an_append_ignores_the_task_files_of_a_killed_write(table, facts):
@@ -194,16 +206,18 @@ def test_an_application_takes_its_copies_with_it_and_nothing_else(tmp_path):
     assert others.exists() and not folder.exists()
 
 
-def test_compaction_merges_cluttered_buckets_and_keeps_every_row(spark, make_run):
+def test_compaction_merges_cluttered_days_and_keeps_every_row(spark, make_run):
     run = make_run()
-    table = run.table(layout.SEEN_EVENTS)
+    table = KeyTable(run.warehouse, layout.SEEN_EVENTS)
     for uuids in ([None, *"abcdefgh"], ["a"], ["a"]):
-        table.append(frame(spark, "uuid string", [(each,) for each in uuids]))
-    before = set(table.read().inputFiles())
-    assert nightly.compact_keys(run, max_small_files=2).figures == {"buckets_rewritten": 1}
-    after = set(table.read().inputFiles())
-    assert (len(before - after), len(after - before)) == (3, 1)
-    assert sorted(row.uuid or "" for row in table.read().collect()) == ["", *"aaabcdefgh"]
+        rows = [(each, RUN_AT if each == "a" else None) for each in uuids]
+        table.append(frame(spark, "uuid string, created_at timestamp", rows))
+    before = set(table.rows.read().inputFiles())
+    assert nightly.compact_keys(run, max_small_files=2).figures == {"days_rewritten": 1}
+    after = set(table.rows.read().inputFiles())
+    assert (len(before - after), len(after - before), table.filters.read().count()) == (3, 1, 2)
+    assert sorted(row.uuid or "" for row in table.rows.read().collect()) == ["", *"aaabcdefgh"]
+    assert tuples(table.look_up(frame(spark, "uuid string", ["a", "h"])), "uuid") == [*zip("aaah")]
     assert nightly.compact_keys(run, max_small_files=2).rows.collect() == []
 
 

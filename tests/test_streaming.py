@@ -1,6 +1,7 @@
 """Each stream, fed in shuffled pieces and stopped on the way, ends with what SQL gives for the whole feed."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -19,6 +20,7 @@ from fleetlens.streaming import deliveries, events, tracks
 from fleetlens.streaming.runner import consume
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.samples import FLEETS, RUN_AT, arrow_table, delivery, delivery_report, event, point, utc
+from tests.stopping import restarted_until_done
 
 MIDNIGHT = utc("2016-01-31")
 
@@ -91,12 +93,12 @@ STREAMS = {
 FEEDS = {"backend_responses": any_reports, "audit_events": any_events, "tracking_points": any_points}
 
 
-def consume_without_committing(run, name, stream, handle, every_seconds):
-    def handle_and_stop(batch):
-        handle(batch)
+def consume_without_committing(run, name, stream, handle, *options):
+    def handle_and_stop(batch, batch_id):
+        handle(batch, batch_id)
         raise ConnectionError("stopped before the checkpoint")
 
-    consume(run, name, stream, handle_and_stop, every_seconds)
+    consume(run, name, stream, handle_and_stop, *options)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -125,6 +127,14 @@ def test_a_feed_without_files_gives_an_empty_table(run, landing, name):
     assert job(run).rows.isEmpty()
 
 
+def test_every_batch_of_the_gps_load_is_logged_once(run, landing):
+    for day in (5, 6):
+        landing.add("tracking_points", [point(f"p{n}", utc(f"2016-01-0{n} 10:00")) for n in range(4, day + 1)] * 2)
+        restarted_until_done(lambda delay: load_january(replace(run, at=RUN_AT + delay)))
+    logged = tuples(run.warehouse.read_named("logs/tracking_points"), "load_no", "rows", "fields", "first_time")
+    assert logged == [(1, 2, 7, utc("2016-01-04 10:00")), (2, 1, 7, utc("2016-01-06 10:00"))]
+
+
 def test_a_delivery_that_moves_leaves_its_old_day_even_across_a_stop(run, landing, monkeypatch):
     landing.add("backend_responses", [delivery_report(1, delivery("d", "2016-01-10 10:00"))])
     deliveries.stream_hourly_deliveries(run)
