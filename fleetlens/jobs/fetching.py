@@ -1,56 +1,117 @@
-"""Fetching the due reports from the backend and landing its answers for the loads."""
+"""Fetching the due reports from the backend and landing its answers for the loads.
+
+A fetch first writes all its requests to a journal, numbered and dealt into chunks, oldest slices first. It then asks
+for one chunk at a time, whose answers land in one step with the note that they have. A fetch that was stopped is
+finished from its journal, whenever that happens: only the chunk that was under way is requested again, and no
+response lands twice.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.jobs.loads import LOOKBACK_DAYS
-from fleetlens.jobs.run import Outcome, Run
+from fleetlens.jobs.run import Outcome, Run, log
+from fleetlens.operators.ordered import with_row_number
 from fleetlens.periods import ONE_DAY, DayRange, epoch_micros
-from fleetlens.rules import DAY_START_HOUR
 from fleetlens.schemas import SOURCE_SCHEMAS
+from fleetlens.sinks.tables import TableSpec
 from fleetlens.sources.slices import SLICE_KEY, SliceSource, due_slices
+from fleetlens.storage import observed
+
+JOURNAL = TableSpec("landing/journal", partition_by="fetch_no")
+RESPONSES = TableSpec("landing/backend_responses", partition_by="chunk")
+REQUESTS = TableSpec("landing/requests", ("request_id",), "day", lambda: F.to_date("slice_start"))
 
-RESPONSES, REQUESTS = "landing/backend_responses", "landing/requests"
+# The ids of requests and chunks have the number of their fetch above these bits.
+_SERIAL_BITS = 32
 
 
-def fetch_reports(run: Run, fetcher: SliceSource, days: DayRange | None = None, retry: bool = False) -> Outcome:
+def fetch_reports(
+    run: Run, fetcher: SliceSource, days: DayRange | None = None, retry: bool = False, chunk_size: int = 2000
+) -> Outcome:
     """Request the report slices of some days (default: the last two) and land every answer, failures too.
 
-    ``retry`` leaves out the slices whose last request succeeded. The fetcher is told each request's ``attempt``,
-    from 1. Returns the requests with their ``state``: ``fetched``, ``failed`` or ``missing``. A repeated run whose
-    answers have landed asks for nothing again.
+    ``retry`` leaves out the slices whose last request succeeded. The fetcher gets ``chunk_size`` requests at a time,
+    each with its ``request_id`` and its ``attempt``, from 1. Returns the requests with their ``state``: ``fetched``,
+    ``failed`` or ``missing``.
+
+    A stopped fetch is finished first. If it was for the same days and option, this call is its restart and asks for
+    nothing more. Nor does repeating a whole fetch with the same run time.
     """
-    landing, own = run.warehouse.history(RESPONSES), str(epoch_micros(run.at))
-    requests = _requests(run, days or DayRange.before(run.today, LOOKBACK_DAYS), retry)
-    if not landing.note(f"landed-{own}"):
-        columns = StructType.fromDDL(SOURCE_SCHEMAS["backend_responses"]).names
-        run.snapshot(RESPONSES, fetcher(requests).join(requests, SLICE_KEY, "left_semi").select(columns))
-        landing.set_note(f"landed-{own}", True)
-
-    answers = landing.read([own]).groupBy(SLICE_KEY).agg(F.every(F.col("http_status").eqNullSafe(200)).alias("ok"))
-    state = F.when(F.col("ok"), "fetched").when(~F.col("ok"), "failed").otherwise("missing")
-    logged = run.snapshot(REQUESTS, requests.join(answers, SLICE_KEY, "left").withColumn("state", state).drop("ok"))
+    if chunk_size < 1:
+        raise ValueError("A chunk must hold a request")
+    days = days or DayRange.before(run.today, LOOKBACK_DAYS)
+    order = {"first_day": str(days.first), "last_day": str(days.last), "retry": retry}
+    fetch = run.table(JOURNAL).note("last_fetch") or {"number": 0, "order": None, "is_open": False}
+    is_repeat = fetch["order"] == order and (fetch["is_open"] or (not retry and fetch["at"] == epoch_micros(run.at)))
+    if fetch["is_open"]:
+        _work_off(run, fetch, fetcher)
+    if not is_repeat:
+        fetch = _journal(run, _due_requests(run, days, retry), fetch["number"] + 1, chunk_size, order)
+        _work_off(run, fetch, fetcher)
+    logged = _logged(run, days).where(F.col("fetch_no") == fetch["number"])
     return run.outcome("report fetch", logged, **dict(logged.groupBy("state").count().collect()))
 
 
 def with_landed_responses(run: Run) -> Run:
     """The run with what :func:`fetch_reports` has landed in place of the sources' responses."""
-    responses = run.warehouse.history(RESPONSES).read().drop("etl_timestamp")
-    return replace(run, sources=run.sources.with_tables(backend_responses=responses))
+    return replace(run, sources=run.sources.with_tables(backend_responses=f"{run.warehouse.root}/{RESPONSES.name}"))
 
 
-def _requests(run: Run, days: DayRange, retry: bool) -> DataFrame:
-    due, log = due_slices(run.sources["fleets"], days).distinct(), run.warehouse.history(REQUESTS)
-    if not log.has_files():
+def _due_requests(run: Run, days: DayRange, retry: bool) -> DataFrame:
+    due = due_slices(run.sources["fleets"], days).distinct()
+    if not run.table(REQUESTS).has_files():
         return due.withColumn("attempt", F.lit(1))
-    earlier_runs = [stamp for stamp in log.stored_partitions() if int(stamp) < epoch_micros(run.at)]
-    earlier = log.read(earlier_runs).where(days.holds_local(F.col("slice_start"), DAY_START_HOUR, lead=ONE_DAY))
-    last = earlier.groupBy(SLICE_KEY).agg(F.max(F.struct("attempt", "state")).alias("last"))
+    last = _logged(run, days).groupBy(SLICE_KEY).agg(F.max(F.struct("attempt", "state")).alias("last"))
     known = due.join(last, SLICE_KEY, "left")
     wanted = known.where(~F.col("last.state").eqNullSafe("fetched")) if retry else known
     return wanted.select(*SLICE_KEY, (F.zeroifnull("last.attempt") + 1).alias("attempt"))
+
+
+def _logged(run: Run, days: DayRange) -> DataFrame:
+    """The requests for slices that start on the dates which some business days touch."""
+    return run.table(REQUESTS).read(set(map(str, DayRange(days.first, days.last + ONE_DAY))))
+
+
+def _journal(run: Run, requests: DataFrame, number: int, chunk_size: int, order: dict[str, Any]) -> dict[str, Any]:
+    """Write a fetch's requests, and then the note that makes it the open one."""
+    journal, first_id = run.table(JOURNAL), number << _SERIAL_BITS
+    entries = with_row_number(requests, [], ["slice_start", "endpoint", "fleet_uuid"], "serial").select(
+        (first_id + F.col("serial")).alias("request_id"),
+        *requests.columns,
+        F.lit(number).alias("fetch_no"),
+        F.expr(f"{first_id} + (serial - 1) DIV {chunk_size}").alias("chunk"),
+        F.lit(run.at).alias("etl_timestamp"),
+    )
+    _, found = observed(entries, lambda rows: journal.replace_partitions(rows, [str(number)]), stop=F.max("chunk") + 1)
+    chunks = [first_id, found.get("stop") or first_id]
+    fetch = {"number": number, "order": order, "at": epoch_micros(run.at), "chunks": chunks, "is_open": True}
+    journal.set_note("last_fetch", fetch)
+    return fetch
+
+
+def _work_off(run: Run, fetch: dict[str, Any], fetcher: SliceSource) -> None:
+    """Land the chunks that have not landed yet, log what became of each request, and close the fetch."""
+    journal, landing, chunks = run.table(JOURNAL), run.table(RESPONSES), range(*fetch["chunks"])
+    entries, answer = journal.read([str(fetch["number"])]), StructType.fromDDL(SOURCE_SCHEMAS["backend_responses"])
+    stamps = entries.select("request_id", "etl_timestamp", "chunk").schema
+    landing.create(StructType([*answer, *stamps]))
+    for place, chunk in enumerate(chunks, start=1):
+        if chunk > (landing.note("last_chunk") or 0):
+            requests = entries.where(F.col("chunk") == chunk)
+            answers = fetcher(requests.select(*SLICE_KEY, "attempt", "request_id")).select(answer.names)
+            landed = answers.join(requests, SLICE_KEY).select(*answer.names, *stamps.names)
+            landing.replace_partitions(landed, [str(chunk)], notes={"last_chunk": chunk})
+            log.info("Landed chunk %d of %d of fetch %d", place, len(chunks), fetch["number"])
+
+    is_answered = F.every(F.col("http_status").eqNullSafe(200))
+    landed = landing.read(set(map(str, chunks))).groupBy("request_id")
+    states = landed.agg(F.when(is_answered, "fetched").otherwise("failed").alias("state"))
+    run.table(REQUESTS).append_unseen(entries.join(states, "request_id", "left").fillna("missing", ["state"]))
+    journal.set_note("last_fetch", fetch | {"is_open": False})

@@ -55,7 +55,8 @@ def fetched_by(
     """A source that calls ``fetch(endpoint, fleet_uuid, slice_start)`` for a status and a body.
 
     The calls run in ``connections`` tasks. One that raises gives a response without a status and with the
-    error as its body. The responses are written down once, so reading them again repeats no request.
+    error as its body. The responses are written down once, so reading them again repeats no request. A response has
+    the ``request_id`` of its slice as its id, if the slices have that column.
     """
 
     def attempt(endpoint: str, fleet_uuid: str, slice_start: pd.Timestamp) -> tuple[int | None, str | None]:
@@ -67,17 +68,13 @@ def fetched_by(
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for request in batch.itertuples(index=False):
-                yield pd.DataFrame([(*request, *attempt(*request))], columns=[*batch, "http_status", "body"])
+                yield pd.DataFrame([(*request, *attempt(*request[:3]))], columns=[*batch, "http_status", "body"])
 
     def source(slices: DataFrame) -> DataFrame:
-        answers = slices.select(SLICE_KEY).repartition(connections, *SLICE_KEY).mapInPandas(
-            fetch_all, "endpoint string, fleet_uuid string, slice_start timestamp_ntz, http_status int, body string"
-        )
-        stamps = {
-            "response_id": F.xxhash64(*SLICE_KEY, F.lit(fetched_at)),
-            "fetched_at": F.lit(fetched_at),
-            "request_cursor": F.lit(None).cast("string"),
-        }
+        number = F.col("request_id") if "request_id" in slices.columns else F.xxhash64(*SLICE_KEY, F.lit(fetched_at))
+        requests = slices.select(*SLICE_KEY, number.alias("response_id")).repartition(connections, *SLICE_KEY)
+        answers = requests.mapInPandas(fetch_all, f"{requests.schema.toDDL()}, http_status int, body string")
+        stamps = {"fetched_at": F.lit(fetched_at), "request_cursor": F.lit(None).cast("string")}
         return materialize(answers.withColumns(stamps))
 
     return source
