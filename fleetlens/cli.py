@@ -22,6 +22,7 @@ from fleetlens.jobs import (
     erp,
     feeds,
     fetching,
+    fleets,
     loads,
     nightly,
     people,
@@ -39,6 +40,7 @@ from fleetlens.sources.catalog import Sources
 from fleetlens.sources.slices import SliceSource, fetched_by
 from fleetlens.streaming import deliveries as delivery_streams
 from fleetlens.streaming import events as event_streams
+from fleetlens.streaming import pages as page_streams
 from fleetlens.streaming import tracks as track_streams
 
 JOBS: tuple[Callable[..., Outcome], ...] = (
@@ -47,6 +49,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     nightly.run_nightly,
     nightly.list_adjustments,
     nightly.compact_keys,
+    fleets.propagate_fleets,
     loads.load_deliveries,
     loads.load_shifts,
     loads.view_deliveries,
@@ -80,6 +83,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     predictions.train_delivery_time,
     predictions.train_sla_risk,
     delivery_streams.stream_hourly_deliveries,
+    page_streams.stream_event_pages,
     event_streams.stream_event_split,
     event_streams.stream_event_counts,
     event_streams.stream_assignment_matches,
@@ -126,7 +130,7 @@ def fetcher(text: str) -> SliceSource:
 
 
 def line_end(text: str) -> str:
-    """The characters of ``crlf`` or ``lf``."""
+    """The characters of ``crlf``, ``lf`` or ``cr``."""
     return text.replace("cr", "\r").replace("lf", "\n")
 
 
@@ -145,7 +149,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "stop": {"type": instant},
     "since": {"type": instant},
     "until": {"type": instant},
-    "batch_size": {"type": int, "help": "events per reported batch"},
+    "batch_size": {"type": int, "help": "events per logged batch"},
     "model": {"help": "an ERP model, such as res.partner"},
     "filters": {"type": json.loads, "help": 'JSON, such as [["active", "=", true]]'},
     "mode": {"choices": ("replace", "append")},
@@ -165,18 +169,23 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "split_by": {"help": "a numeric, date or timestamp column"},
     "fetcher": {"type": fetcher, "help": "MODULE:FUNCTION that gives a status and a body for a slice"},
     "retry": {"action": "store_true", "help": "request only the slices that failed or are missing"},
+    "chunk_size": {"type": int, "help": "requests whose answers are stored before the next are made"},
+    "landing": {"help": "folder in which the responses land, if not the sources'"},
+    "controller_target": {"help": "name of the table of controllers' events"},
+    "driver_target": {"help": "name of the table of drivers' events"},
+    "memory_minutes": {"type": int, "help": "how long the stream's state remembers an event"},
     "shape": {"choices": ("legacy", "wide")},
     "shifts_file": {"help": "the planner's export of shifts"},
     "employees_file": {"help": "the planner's export of employees"},
     "separator": {"help": "the character between fields"},
-    "line_end": {"type": line_end, "help": "crlf or lf"},
+    "line_end": {"type": line_end, "help": "crlf, lf or cr (default: as the header ends)"},
     "closing_date": {"type": date.fromisoformat, "help": "the first day that is not paid or invoiced yet"},
     "first_day": {"type": date.fromisoformat},
     "score_from": {"type": date.fromisoformat},
     "within_seconds": {"type": int},
     "gap_seconds": {"type": int},
     "files_per_batch": {"type": int},
-    "max_small_files": {"type": int, "help": "leave a bucket alone if it has no more small files than this"},
+    "max_small_files": {"type": int, "help": "leave a day alone if it has no more small files than this"},
     "every_seconds": {"type": int, "help": "keep running and look for new files at this interval"},
 }
 

@@ -3,7 +3,8 @@
 The feeds repeat records and deliver some days late, so a watermark would either lose data or let state
 grow without bound. These jobs keep their state in day-partitioned warehouse tables instead. Each micro-batch
 reads only the days it touches, and applying a batch twice changes nothing, which together with the
-stream's checkpoint makes every record count exactly once.
+stream's checkpoint makes every record count exactly once. Only the stream of event pages also uses Spark's state
+store, to drop recent repeats before that exact lookup.
 
 A job works off what has arrived, ``files_per_batch`` files at a time, and ends; with ``every_seconds`` it keeps
 running and looks for new files at that interval.
