@@ -206,14 +206,15 @@ class EventLoad:
         firsts = first_per_key(eligible, ["uuid"], order)
         days = {kind: F.collect_set(F.when(self._is_of(kind), targets[kind].table.partition())) for kind in targets}
         with scratch_tables(run.spark) as keep:
-            events, found = observed(firsts, keep, any_new=F.bool_or(first_version.isNull()), **days)
+            new_days = F.collect_set(F.when(first_version.isNull(), self._seen.rows.partition()))
+            events, found = observed(firsts, keep, new=new_days, **days)
 
             def stage(kind: str) -> Figures:
                 return targets[kind].stage(targets[kind].table.unseen(self._of_kind(events, kind), found.get(kind, [])))
 
             def remember() -> None:
-                if found.get("any_new"):
-                    self._seen.append(events.where(first_version.isNull()).select(*_SEEN_COLUMNS))
+                if found.get("new"):
+                    self._seen.append(events.where(first_version.isNull()).select(*_SEEN_COLUMNS), found["new"])
 
             _, *staged = concurrently(run.spark, remember, *(partial(stage, kind) for kind in targets))
         commits = (partial(each.commit, own, run.at, source, self._size) for each, own in zip(targets.values(), staged))

@@ -121,7 +121,8 @@ def newly_landed(run: Run, ledger: Ledger, endpoint: str) -> Iterator[DataFrame
 
             covering = on_the_same_days if run.sources.path(source) else None
             new, days = ledger.propose(ids, ["response_id"], covering, F.col("day"))
-            responses = responses.where(within_utc_dates(fetched_at, days)).join(new, "response_id", "left_semi")
+            if not ledger.is_blank:
+                responses = responses.where(within_utc_dates(fetched_at, days)).join(new, "response_id", "left_semi")
         yield responses if days else None
         ledger.close()
 
@@ -142,6 +143,6 @@ def screened(
         rows = refused(records).fillna(0, ["position"]).withColumn("etl_timestamp", F.lit(run.at))
         table.create(rows.schema)
         if days := found.get("days"):
-            table.append(table.unseen(rows.dropDuplicates(list(table.spec.keys)), days))
+            table.append(table.unseen(rows, days))
 
     return records, quarantine

@@ -197,7 +197,7 @@ def _revise(run: Run, load: _FactLoad, table: Table, batch: DataFrame, keep: Kee
     if days := found.get("days"):
         notes = None
         if load.is_tracked:
-            enter = partial(places.append, whereabouts.sightings(changes.where("sign > 0")))
+            enter = partial(places.append, whereabouts.sightings(changes.where("sign > 0")), days)
             notes, _ = concurrently(run.spark, partial(DeliveryChanges(run).publish, changes, days), enter)
         table.mark_changed(days)
         table.replace_partitions(apply_changes(table.read(days), changes, load.spec.keys), days, notes)

@@ -26,7 +26,8 @@ def column(name: str) -> Column:
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """An empty table. The limit tells Catalyst so, which then drops every join with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 def with_suffix(rows: DataFrame, suffix: str) -> DataFrame:

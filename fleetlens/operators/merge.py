@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.columns import union_by_name
+from fleetlens.operators.columns import quoted, union_by_name
 from fleetlens.operators.joins import lookup
 
 
@@ -52,7 +52,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     # The filter keeps the check alive for callers that drop the column.
     changed = batch.join(replaced, keys, "left").withColumn("action", action).where(F.col("action") != "kept")
     kept = target.join(batch.select(keys), keys, "left_anti").withColumn("action", F.lit("kept"))
-    return kept.unionByName(changed.drop("_copies")).select(*target.columns, "action")
+    return kept.unionByName(changed.drop("_copies")).selectExpr(*map(quoted, target.columns), "action")
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,13 +79,13 @@ def signed_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str], ord
     judged = {"action": _action(F.count_if(sign < 0).over(of_key), keys)}
     judged["_latest"] = F.max_by(sign, F.struct(*order, sign)).over(of_key)
     changes = both.withColumns(surviving | judged).where((F.col("action") != "kept") & (F.col("_latest") > 0))
-    return changes.select(*stored.columns, "sign", "action")
+    return changes.selectExpr(*map(quoted, stored.columns), "sign", "action")
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows after their :func:`signed_changes`."""
     staying = stored.join(changes.where("sign < 0").select(*keys), list(keys), "left_anti")
-    return staying.unionByName(changes.where("sign > 0").select(stored.columns))
+    return staying.unionByName(changes.where("sign > 0").selectExpr(*map(quoted, stored.columns)))
 
 
 def add_up(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

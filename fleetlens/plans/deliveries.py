@@ -50,7 +50,7 @@ def delivery_facts(deliveries: DataFrame, fleets: DataFrame) -> DataFrame:
 
 def wide_view(facts: DataFrame) -> DataFrame:
     """Warehouse facts under the report's own 61 column names, plus ``created_at_hour``."""
-    return facts.withColumnRenamed("fleet_backend_name", "fleet").select(*DELIVERY_COLUMNS, "created_at_hour")
+    return facts.withColumnRenamed("fleet_backend_name", "fleet").selectExpr(*DELIVERY_COLUMNS, "created_at_hour")
 
 
 def legacy_view(facts: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def with_fleet(
     Rows of unknown fleets get nulls, or with ``keep_unmatched`` keep the values they already have.
     """
     names = [f"fleet_{each}" for each in FLEET_FIELDS if each != by]
-    dimension = fleets.select(F.col(by).alias(f"fleet_{by}"), F.struct(*FLEET_FIELDS).alias("_fleet"))
+    dimension = fleets.select(F.struct(*FLEET_FIELDS).alias("_fleet"))
 
     def value(name: str) -> Column:
         found = F.col("_fleet")[name.removeprefix("fleet_")]
@@ -36,8 +36,9 @@ def with_fleet(
             return F.when(F.col("_fleet").isNull(), F.col(name)).otherwise(found)
         return found
 
-    own = [name for name in rows.columns if name not in names]
-    return rows.join(dimension, f"fleet_{by}", "left").select(*own, *(value(name).alias(name) for name in names))
+    values = F.struct(*(value(name).alias(name) for name in names))
+    matched = rows.join(dimension, F.col(f"fleet_{by}") == F.col("_fleet")[by], "left").withColumn("_fleet", values)
+    return matched.drop(*names).select("*", "_fleet.*").drop("_fleet")
 
 
 def with_edited_fleets(rows: DataFrame, fleets: DataFrame, by: Literal["backend_name", "uuid"]) -> DataFrame:

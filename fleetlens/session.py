@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so typing a wide record would run several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A night or a micro-batch has some hundred generated classes, which the default cache would compile again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Under isolation, the compiler of generated code asks the application for every class name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site per column expression dominates the planning time of wide tables.
@@ -26,6 +30,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Small data in many day partitions is otherwise written by a single task, file after file.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Without its native library, Hadoop starts a process for every local file that it makes, checksum files included.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Listing a local folder is faster than starting a job to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ _SMALL_FILE_BYTES = 8 << 20
 class KeyTable:
     """A day-partitioned table of ``rows`` that only grows, with Bloom ``filters`` of each day's keys.
 
-    Filters are written before the rows they cover, so that no stop can hide a stored key.
+    While filters are being written, their days count as holding any key, so that no stop can hide a stored one.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, as_writer: bool = True) -> None:
@@ -26,9 +28,14 @@ class KeyTable:
         )
         [self._key] = spec.keys
 
-    def append(self, rows: DataFrame) -> None:
-        self.filters.append(self._filters_of(rows))
-        self.rows.append(rows)
+    def append(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
+        """Add rows, whose ``days`` the caller may know, and make up for the filters that a stop has left out."""
+        unfiltered = self._unfiltered()
+        covered = rows.unionByName(self.rows.read(unfiltered)) if unfiltered and self.rows.exists() else rows
+        self.filters.set_note("unfiltered", sorted(unfiltered.union(days or self.rows.partitions_of(rows))))
+        filters = self._filters_of(covered)
+        concurrently(self.rows.spark, lambda: self.filters.append(filters), lambda: self.rows.append(rows))
+        self.filters.set_note("unfiltered", None)
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with ``rows``. Until that is done, the note ``opened`` is not set."""
@@ -39,7 +46,8 @@ class KeyTable:
 
     def days_with(self, wanted: DataFrame) -> set[str]:
         """The days that may hold one of some distinct keys, by the filters alone."""
-        return matching_partitions(self.filters.read(), wanted, self._key) if self.filters.has_files() else set()
+        days = self._unfiltered()
+        return days | matching_partitions(self.filters.read(), wanted, self._key) if self.filters.has_files() else days
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that have a key of ``wanted``."""
@@ -63,5 +71,8 @@ class KeyTable:
             self.filters.replace(others.unionByName(self._filters_of(self.rows.read(days))))
         return days
 
+    def _unfiltered(self) -> set[str]:
+        return set(self.filters.note("unfiltered") or ())
+
     def _filters_of(self, rows: DataFrame) -> DataFrame:
         return build_filters(rows, self._key, self.rows.partition())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.operators import merge
-from fleetlens.operators.columns import column, no_rows
+from fleetlens.operators.columns import no_rows, quoted
 from fleetlens.sources.delimited import CSV_DIALECT
 from fleetlens.storage import Folder, observed, scratch_tables
 
@@ -82,7 +82,8 @@ class Table:
         return json.loads(self._state.read_text(f"{name}.json") or "null")
 
     def set_note(self, name: str, value: Any) -> None:
-        self._state.write_text(f"{name}.json", json.dumps(value))
+        if (text := json.dumps(value)) != (self._state.read_text(f"{name}.json") or "null"):
+            self._state.write_text(f"{name}.json", text)
 
     def mark_changed(self, days: Collection[str] | None) -> None:
         """Note days (None: all) before they change, so that a stop cannot hide them from whoever counts the table."""
@@ -134,8 +135,10 @@ class Table:
             rows = self.spark.read.load(paths, self.spec.file_format, schema, basePath=self.path, **self._options)
         else:
             rows = no_rows(self.spark, schema)
-        hidden = self.spec.partition_by if self.spec.derive else None
-        return rows.select([column(name) for name in schema.names if name != hidden])
+        if self.spec.derive:
+            return rows.drop(self.spec.partition_by)
+        # Spark puts the partition column last.
+        return rows.selectExpr(*map(quoted, schema.names)) if self.spec.partition_by in schema.names[:-1] else rows
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` would lie."""
@@ -152,7 +155,8 @@ class Table:
         rows.write.parquet(self._staged_path, mode="overwrite")
 
     def staged(self) -> DataFrame:
-        return self.spark.read.schema(self.read([]).schema).parquet(self._staged_path)
+        rows = self.spark.read.schema(self._schema()).parquet(self._staged_path)
+        return rows.drop(self.spec.partition_by) if self.spec.derive else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content and schema. If they cannot be computed, the old ones stay."""

@@ -6,10 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -23,9 +23,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = _path_class(spark._jvm)
         self._files, self._root = _locate(spark, path)
-        if self._files.getUri().getScheme() == "file":
+        if "getRawFileSystem" in dir(self._files) and self._files.getUri().getScheme() == "file":
             # A local file and its checksum file cannot be renamed in one step.
             self._files = self._files.getRawFileSystem()
 
@@ -158,10 +158,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds a path, and the path in Hadoop's form."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _path_class(spark._jvm)(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -42,7 +42,7 @@ def stream_hourly_deliveries(run: Run, files_per_batch: int | None = None, every
             current = keep(latest(accepted(delivery_records(responses, run.sources["fleets"]))))
             # A corrected creation time moves a delivery, so the day it leaves is touched too.
             days = deliveries.partitions_of(current) | whereabouts.possible_days(places, deliveries, current)
-            places.append(whereabouts.sightings(current))
+            places.append(whereabouts.sightings(current), days)
             if deliveries.exists():
                 stored, ids = deliveries.read(days), current.select("delivery_uuid")
                 revised = latest(current.unionByName(stored.join(ids, "delivery_uuid", "left_semi")))
