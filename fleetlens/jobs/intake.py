@@ -6,7 +6,7 @@ Nothing here goes by the clock, so a job that is started again at any later time
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 from typing import Any
 
@@ -110,7 +110,9 @@ def newly_landed(run: Run, ledger: Ledger, endpoint: str) -> Iterator[DataFrame
     fetched on the same days, and bodies are read only from the days with a new id.
     """
     source, fetched_at = "backend_responses", F.col("fetched_at")
-    with from_new_files(run, ledger.of_files(), source) as responses:
+    has_files = run.sources.path(source) is not None
+    unread = from_new_files(run, ledger.of_files(), source) if has_files else nullcontext(run.sources[source])
+    with unread as responses:
         days = []
         if responses is not None:
             responses = responses.where(F.col("endpoint") == endpoint)
@@ -119,8 +121,7 @@ def newly_landed(run: Run, ledger: Ledger, endpoint: str) -> Iterator[DataFrame
             def on_the_same_days() -> Column:
                 return F.col("day").isin([day for (day,) in ids.select("day").distinct().collect()])
 
-            covering = on_the_same_days if run.sources.path(source) else None
-            new, days = ledger.propose(ids, ["response_id"], covering, F.col("day"))
+            new, days = ledger.propose(ids, ["response_id"], on_the_same_days if has_files else None, F.col("day"))
             if not ledger.is_blank:
                 responses = responses.where(within_utc_dates(fetched_at, days)).join(new, "response_id", "left_semi")
         yield responses if days else None

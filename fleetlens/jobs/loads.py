@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, Literal
 
@@ -41,7 +41,8 @@ class _FactLoad:
 
     ``records`` reads the ``columns`` from responses, and ``complete`` adds the derived ones; both also take the
     fleets. Where a corrected time can put a row into another day, the table ``is_tracked``: its rows' whereabouts
-    are kept, and its changes published for the rollups.
+    are kept, and its changes published for the rollups. A load that ``reloads`` writes a record again even if the
+    table has it from the same report.
     """
 
     spec: TableSpec
@@ -50,6 +51,7 @@ class _FactLoad:
     records: Callable[[DataFrame, DataFrame], DataFrame]
     complete: Callable[[DataFrame, DataFrame], DataFrame]
     is_tracked: bool = False
+    reloads: bool = True
 
 
 _DELIVERIES = _FactLoad(
@@ -135,7 +137,8 @@ def _load_days(run: Run, load: _FactLoad, days: DayRange | None, strict: bool) -
 
 def _catch_up(run: Run, load: _FactLoad) -> Outcome:
     with newly_landed(run, Ledger(run, load.spec.name, [run.table(load.spec)]), load.report.endpoint) as responses:
-        return _load(run, load, responses, strict=False)
+        # Only a restart meets a report again, and it has nothing to add to what the stopped job stored.
+        return _load(run, replace(load, reloads=False), responses, strict=False)
 
 
 def _load(run: Run, load: _FactLoad, responses: DataFrame | None, strict: bool) -> Outcome:
@@ -192,7 +195,7 @@ def _revise(run: Run, load: _FactLoad, table: Table, batch: DataFrame, keep: Kee
         return {}
     if load.is_tracked:
         days |= whereabouts.possible_days(places, table, batch)
-    changes = _stamped(signed_changes(table.read(days), batch, load.spec.keys, FETCH_ORDER), run)
+    changes = _stamped(signed_changes(table.read(days), batch, load.spec.keys, FETCH_ORDER, load.reloads), run)
     changes, found = observed(changes, keep, days=in_days, **_actions(F.col("sign") > 0, run))
     if days := found.get("days"):
         notes = None

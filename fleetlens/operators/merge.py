@@ -66,18 +66,21 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return lookup(batch, known, *keys, how="left_anti")
 
 
-def signed_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def signed_changes(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str], wins_ties: bool = True
+) -> DataFrame:
     """What :func:`upsert` would do, as the stored rows that go (``sign`` -1) and the rows that come (+1).
 
-    A row of the batch changes nothing if the stored one comes later in ``order``. ``action`` is ``inserted`` or
-    ``updated``. Only the stored rows with a key of the batch are shuffled.
+    A row of the batch changes nothing if the stored one comes later in ``order``, or has the same place unless the
+    batch ``wins_ties``. ``action`` is ``inserted`` or ``updated``. A small batch moves only the stored rows with
+    its keys through a shuffle.
     """
     sign, of_key = F.col("sign"), Window.partitionBy(*keys)
     replaced = stored.join(batch.select(*keys), list(keys), "left_semi")
     both = union_by_name([replaced.withColumn("sign", F.lit(-1)), batch.withColumn("sign", F.lit(1))])
     surviving = {name: F.min_by(name, sign).over(of_key) for name in stored.columns if name not in batch.columns}
     judged = {"action": _action(F.count_if(sign < 0).over(of_key), keys)}
-    judged["_latest"] = F.max_by(sign, F.struct(*order, sign)).over(of_key)
+    judged["_latest"] = F.max_by(sign, F.struct(*order, sign if wins_ties else -sign)).over(of_key)
     changes = both.withColumns(surviving | judged).where((F.col("action") != "kept") & (F.col("_latest") > 0))
     return changes.selectExpr(*map(quoted, stored.columns), "sign", "action")
 

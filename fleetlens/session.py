@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so typing a wide record would run several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A night or a micro-batch has some hundred generated classes, which the default cache would compile again each time.
+    # A load has some hundred generated classes, which the default cache would compile again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Under isolation, the compiler of generated code asks the application for every class name that it tries.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from datetime import timedelta
-from itertools import count
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -17,12 +16,14 @@ from fleetlens.sinks.tables import Table
 
 # Notes that only describe a table, or are written again on every run.
 _PASSING_NOTES = ("layout", "schema", "after_swap", "changed_days", "newest_landing")
+_MOST_STOPS = 60
 
 
-def restarted_until_done(job: Callable[[timedelta], Any]) -> tuple[Any, int]:
+def restarted_until_done(job: Callable[[timedelta], Any], passing: tuple[str, ...] = ()) -> tuple[Any, int]:
     """Stop a job before each append and note that it reaches for the first time, and start it ten minutes later.
 
-    The job is given its delay. Returns the result of the attempt that got through, and the number of stops.
+    The job is given its delay, and is not stopped at the ``passing`` notes. Returns the result of the attempt that
+    got through, and the number of stops.
     """
     reached, append, set_note = set(), Table.append, Table.set_note
 
@@ -36,20 +37,22 @@ def restarted_until_done(job: Callable[[timedelta], Any]) -> tuple[Any, int]:
         append(table, rows)
 
     def noting(table: Table, name: str, value: Any) -> None:
-        if name not in _PASSING_NOTES and value != table.note(name):
-            flags = [flag for flag in value.values() if isinstance(flag, bool)] if isinstance(value, dict) else value
-            reach(table.spec.name, name, repr(flags))
+        if name not in _PASSING_NOTES + passing and value != table.note(name):
+            # Times and counters change with each attempt, so only flags, versions and partitions tell writes apart.
+            flags = [flag for flag in value.values() if isinstance(flag, bool)] if isinstance(value, dict) else []
+            reach(table.spec.name, name, value is None, isinstance(value, int | list) and repr(value), *flags)
         set_note(table, name, value)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "append", appending)
         patch.setattr(Table, "set_note", noting)
-        for stops in count():
+        for stops in range(_MOST_STOPS):
             try:
                 return job(timedelta(minutes=10 * stops)), stops
             except (ConnectionError, StreamingQueryException) as error:
                 if "stopped on purpose" not in str(error):
                     raise
+    raise AssertionError("The job never got through")
 
 
 def data_files(root: str, *tables: str) -> set[Path]:

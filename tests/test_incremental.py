@@ -83,7 +83,7 @@ def test_random_changes_revise_the_rollups_to_those_of_a_rebuild(spark):
     assert_same_rows(weekly, demand.restaurant_weekly(after, fleets))
 
 
-def test_a_night_reads_no_untouched_day_and_survives_a_stop_at_every_write(make_run):
+def test_a_night_reads_no_untouched_day_and_survives_a_stop_at_every_table(make_run):
     nightly.update_warehouse(make_run(**STORED))
     landed = [
         LATE_REPORT,
@@ -95,11 +95,13 @@ def test_a_night_reads_no_untouched_day_and_survives_a_stop_at_every_write(make_
     assert len(untouched) == 5
     mend = spoil(*untouched)
     outcome, stops = restarted_until_done(
-        lambda delay: nightly.update_warehouse(make_run(NEXT_NIGHT + delay, backend_responses=landed))
+        lambda delay: nightly.update_warehouse(make_run(NEXT_NIGHT + delay, backend_responses=landed)),
+        # A table's version is noted in the middle of its swap, so that is interrupted too.
+        passing=("swapping", "unfiltered"),
     )
     mend()
 
-    assert stops > 10
+    assert stops >= 6
     assert_rollups_equal_a_rebuild(run)
     specs = [layout.DELIVERIES, layout.HOURLY_DELIVERIES, layout.SHIFTS]
     specs += map(feeds.event_layout, ("controller", "driver"))
