@@ -45,4 +45,6 @@ RESTAURANT_WEEKLY = TableSpec(
     "restaurant_weekly", partition_by="year_week", derive=lambda: F.col("year") * 100 + F.col("week")
 )
 
+DAILY_TOTALS = TableSpec("daily_totals", ("run_date", "day"), "run_date")
+
 GPS_EXPORT = by_utc_date("exports/tracking_points", ("uuid",), "created_at", "csv")

@@ -14,7 +14,6 @@ from fleetlens.jobs import feeds, layout, loads, rollups, whereabouts
 from fleetlens.jobs.changes import DeliveryChanges
 from fleetlens.jobs.fleets import with_fleets_stored
 from fleetlens.jobs.run import Outcome, Run
-from fleetlens.periods import epoch_micros
 from fleetlens.plans.totals import adjustments, control_totals, daily_totals
 from fleetlens.session import concurrently
 from fleetlens.sinks.keyed import KeyTable
@@ -42,17 +41,18 @@ def update_warehouse(run: Run) -> Outcome:
     """Bring deliveries, shifts, events and rollups up to date, and record the stored tables' totals per day.
 
     Nights may be missed and responses may land late: a run loads whatever no run has loaded before. The totals
-    of all runs are kept in the history table ``daily_totals``. Only the days that changed are counted again.
+    of each run date are kept in the table ``daily_totals``. Only the days that changed are counted again.
     """
     facts, events = concurrently(run.spark, partial(_run_jobs, run, NIGHTLY_JOBS), partial(feeds.catch_up_events, run))
     tables = [run.table(spec) for spec in (layout.DELIVERIES, layout.HOURLY_DELIVERIES, layout.SHIFTS)]
     tables += [run.table(feeds.event_layout(kind)) for kind in ("controller", "driver")]
-    history = run.warehouse.history("daily_totals")
-    run.snapshot(history.spec.name, _current_totals(history, tables).select(F.lit(run.today).alias("run_date"), "*"))
-    history.set_note("latest", str(epoch_micros(run.at)))
+    history = run.table(layout.DAILY_TOTALS)
+    totals = _current_totals(history, tables).select(F.lit(run.today).alias("run_date"), "*")
+    history.replace_partitions(totals, [str(run.today)])
+    history.set_note("latest", str(run.today))
     for table in tables:
         table.set_note("changed_days", [])
-    return run.outcome("warehouse update", history.read().drop("etl_timestamp"), **facts, events=events.figures)
+    return run.outcome("warehouse update", history.read(), **facts, events=events.figures)
 
 
 def _run_jobs(run: Run, jobs: Sequence[str]) -> dict[str, Any]:
