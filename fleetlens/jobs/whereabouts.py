@@ -21,8 +21,8 @@ def sightings(deliveries: DataFrame) -> DataFrame:
 
 
 def enter_stored(whereabouts: KeyTable, stored: Table) -> None:
-    """Start with the deliveries that are stored already, unless that was done before."""
-    if not whereabouts.rows.note("opened"):
+    """Start with the deliveries that are stored already, unless that was done before and the keys are still there."""
+    if not whereabouts.rows.note("opened") or (not whereabouts.rows.has_files() and stored.has_files()):
         if stored.exists():
             whereabouts.replace(sightings(stored.read()))
         whereabouts.rows.set_note("opened", True)

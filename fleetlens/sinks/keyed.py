@@ -18,7 +18,8 @@ _SMALL_FILE_BYTES = 8 << 20
 class KeyTable:
     """A day-partitioned table of ``rows`` that only grows, with Bloom ``filters`` of each day's keys.
 
-    While filters are being written, their days count as holding any key, so that no stop can hide a stored one.
+    While filters are being written, their days count as holding any key, so that no stop can hide a stored one. So do
+    all days if the filters were removed or emptied, until the next append or compaction has made them again.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, as_writer: bool = True) -> None:
@@ -35,13 +36,14 @@ class KeyTable:
         self.filters.set_note("unfiltered", sorted(unfiltered.union(days or self.rows.partitions_of(rows))))
         filters = self._filters_of(covered)
         concurrently(self.rows.spark, lambda: self.filters.append(filters), lambda: self.rows.append(rows))
-        self.filters.set_note("unfiltered", None)
+        self._trust_filters()
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with ``rows``. Until that is done, the note ``opened`` is not set."""
         self.rows.set_note("opened", None)
         filters = self._filters_of(rows)
         concurrently(self.rows.spark, lambda: self.filters.replace(filters), lambda: self.rows.replace(rows))
+        self._trust_filters()
         self.rows.set_note("opened", True)
 
     def days_with(self, wanted: DataFrame) -> set[str]:
@@ -57,7 +59,7 @@ class KeyTable:
     def compact(self, max_small_files: int) -> list[str]:
         """Rewrite the days in which appends have left too many small files, and return which those were.
 
-        Their filters are made anew, so that a key meets only one for each of them again.
+        Their filters are made anew, so that a key meets only one for each of them again. So are any that are missing.
         """
 
         def cluttered(table: Table) -> list[str]:
@@ -66,13 +68,23 @@ class KeyTable:
 
         if days := cluttered(self.rows):
             self.rows.replace_partitions(self.rows.read(days), days)
-        if days or cluttered(self.filters):
-            others = self.filters.read().where(~F.col("partition").isin(days))
-            self.filters.replace(others.unionByName(self._filters_of(self.rows.read(days))))
+        renewed = self._unfiltered().union(days) & self.rows.stored_partitions()
+        if renewed or cluttered(self.filters):
+            filters = self._filters_of(self.rows.read(renewed))
+            if self.filters.has_files():
+                filters = filters.unionByName(self.filters.read().where(~F.col("partition").isin(renewed)))
+            self.filters.replace(filters)
+            self._trust_filters()
         return days
 
     def _unfiltered(self) -> set[str]:
-        return set(self.filters.note("unfiltered") or ())
+        days = set(self.filters.note("unfiltered") or ())
+        is_intact = self.filters.has_files() and self.filters.note("trusted") == self.filters.identity()
+        return days if is_intact else days | self.rows.stored_partitions()
+
+    def _trust_filters(self) -> None:
+        self.filters.set_note("trusted", self.filters.identity())
+        self.filters.set_note("unfiltered", None)
 
     def _filters_of(self, rows: DataFrame) -> DataFrame:
         return build_filters(rows, self._key, self.rows.partition())

@@ -130,6 +130,17 @@ def test_a_removed_fact_table_is_loaded_again_from_all_reports(make_run):
     assert tuples(loads.catch_up_deliveries(run).rows, "delivery_uuid", "gastronomic_day") == loaded
 
 
+@pytest.mark.parametrize("lost", [["filters"], ["filters", "keys"]])
+def test_a_moved_delivery_leaves_its_old_day_although_the_lookup_tables_were_lost(make_run, warehouse, lost):
+    nightly.run_nightly(make_run(**STORED))
+    for folder in lost:
+        shutil.rmtree(Path(warehouse.root, folder))
+    run = make_run(NEXT_NIGHT, backend_responses=[LATE_REPORT])
+    nightly.run_nightly(run)
+    assert tuples(run.deliveries().where("delivery_uuid = 'moves'"), "gastronomic_day") == [(date(2016, 1, 12),)]
+    assert_rollups_equal_a_rebuild(run)
+
+
 def test_fleet_edits_rewrite_only_the_partitions_of_changed_rows(make_run, warehouse):
     nightly.run_nightly(make_run(**STORED))
     files, spare = data_files(warehouse.root, *WITH_FLEETS), {"uuid": "f-spare", "backend_name": "spare"}

@@ -221,6 +221,28 @@ def test_compaction_merges_cluttered_days_and_keeps_every_row(spark, make_run):
     assert nightly.compact_keys(run, max_small_files=2).rows.collect() == []
 
 
+@pytest.mark.parametrize("loss", ["removed", "emptied"])
+@pytest.mark.parametrize("mended_by", ["append", "compaction"])
+def test_lost_filters_hide_no_key_and_are_made_again(spark, warehouse, loss, mended_by):
+    def keys(*uuids):
+        rows = [(each, utc(f"2016-01-0{each} 10:00")) for each in uuids]
+        return frame(spark, "uuid string, created_at timestamp", rows)
+
+    table = KeyTable(warehouse, layout.SEEN_EVENTS)
+    table.append(keys("1", "2"))
+    nothing = spark.createDataFrame([], table.filters.read().schema)
+    shutil.rmtree(table.filters.path)
+    if loss == "emptied":
+        nothing.write.parquet(table.filters.path)
+    assert tuples(table.look_up(keys("1", "3")), "uuid") == [("1",)]
+
+    if mended_by == "append":
+        table.append(keys("3"))
+    else:
+        table.compact(max_small_files=8)
+    assert table.days_with(keys("1")) == {"2016-01-01"}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
