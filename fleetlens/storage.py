@@ -17,6 +17,9 @@ from fleetlens.session import concurrently
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# Hadoop removes this from every path.
+_BETWEEN_PATHS = "/./"
+
 
 class Folder:
     """A folder on any file system that Spark can reach, for small notes and shallow listings."""
@@ -37,11 +40,12 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def names(self) -> Iterator[str]:
-        """Names of the entries directly inside, fetched one by one; none if the folder does not exist."""
-        if self._files.exists(self._root):
-            for entry in self._files.listStatus(self._root):
-                yield entry.getPath().getName()
+    def names(self) -> list[str]:
+        """Names of the entries directly inside; none if the folder does not exist."""
+        if not self._files.exists(self._root):
+            return []
+        paths = _path_joiner(self._spark._jvm)(self._files.listStatus(self._root))
+        return [path.rpartition("/")[2] for path in paths.split(_BETWEEN_PATHS) if path]
 
     def file_sizes(self) -> list[int]:
         """The bytes in each data file directly inside."""
@@ -167,6 +171,13 @@ def _path_class(jvm: JVMView) -> JavaClass:
     return jvm.org.apache.hadoop.fs.Path
 
 
+@cache
+def _path_joiner(jvm: JVMView) -> Callable[[JavaObject], str]:
+    """Makes one text of a listing's paths. Asking the JVM for each in turn would take five calls an entry."""
+    paths_of, as_sequence = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths, jvm.scala.Predef.genericWrapArray
+    return lambda entries: as_sequence(paths_of(entries)).mkString(_BETWEEN_PATHS)
+
+
 def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
