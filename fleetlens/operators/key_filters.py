@@ -8,7 +8,8 @@ that a partition was appended to, and no task needs more than its own stretch of
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ _BITS_PER_KEY = 40
 _PROBES = round(_BITS_PER_KEY * math.log(2))
 _KEYS_PER_FILTER = 4096
 _HASH_BITS = 62
+_MOST_HASHES_SENT = 100_000
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -33,16 +35,31 @@ def build_filters(rows: DataFrame, key: str, partition: Column) -> DataFrame:
 
 
 def matching_partitions(filters: DataFrame, wanted: DataFrame, key: str) -> set[str]:
-    """Every partition that has one of the distinct keys of ``wanted``, and very rarely another."""
+    """Every partition that has one of the distinct keys of ``wanted``, and very rarely another.
+
+    The hashes of a small batch are sent to the tasks that read the filters, so that these need no shuffle.
+    """
+    asking = wanted.select(_hash(key))
+    few = np.sort(asking.limit(_MOST_HASHES_SENT + 1).toArrow()["hash"].to_numpy())
+    if not len(few):
+        return set()
+    if len(few) <= _MOST_HASHES_SENT:
+        rows, probe = filters, partial(_probe, hashes=few)
+    else:
+        rows, probe = _by_stretch(filters, asking), _probe_stretch
+    answers = map_batches(rows, probe, "partitions array<string>").collect()
+    return {partition for (partitions,) in answers for partition in partitions}
+
+
+def _by_stretch(filters: DataFrame, asking: DataFrame) -> DataFrame:
+    """For each task a stretch of the hashes in order, followed by the filters that reach into it."""
     width = (1 << _HASH_BITS) // shuffle_partitions(filters.sparkSession) + 1
     cell = F.col("cell")
     clipped = filters.withColumn("cell", F.explode(F.expr(f"sequence(low DIV {width}, high DIV {width})"))).withColumns(
         {"low": F.greatest("low", cell * width), "high": F.least("high", (cell + 1) * width - 1)}
     )
-    asking = wanted.select(_hash(key)).withColumn("cell", F.expr(f"hash DIV {width}"))
-    together = union_by_name([asking, clipped]).repartition(cell).sortWithinPartitions(F.asc_nulls_last("hash"))
-    answers = map_batches(together, _probe, "partitions array<string>").collect()
-    return {partition for (partitions,) in answers for partition in partitions}
+    together = union_by_name([asking.withColumn("cell", F.expr(f"hash DIV {width}")), clipped])
+    return together.repartition(cell).sortWithinPartitions(F.asc_nulls_last("hash"))
 
 
 def _hash(key: str) -> Column:
@@ -62,19 +79,26 @@ def _build(batches: Batches) -> Batches:
         yield pa.record_batch({"partition": batch["partition"].take(starts), **ends, "bits": filters})
 
 
-def _probe(batches: Batches) -> Batches:
+def _probe_stretch(batches: Batches) -> Batches:
     """Hold a task's hashes, which come first and in order, while its filters stream past."""
-    held, found = [], set()
+    held, batches = [], iter(batches)
     for batch in batches:
         n_hashes = len(batch) - batch["hash"].null_count
         held.append(batch["hash"][:n_hashes].to_numpy())
-        if n_hashes == len(batch):
-            continue
-        held = [np.concatenate(held)]
-        for each in batch[n_hashes:].to_pylist():
-            start, stop = np.searchsorted(held[0], [each["low"], each["high"] + 1])
-            if each["partition"] not in found and _passes_any(each["bits"], held[0][start:stop]):
-                found.add(each["partition"])
+        if n_hashes < len(batch):
+            yield from _probe(chain([batch[n_hashes:]], batches), np.concatenate(held))
+
+
+def _probe(filters: Batches, hashes: np.ndarray) -> Batches:
+    """The partitions whose filters pass one of some sorted hashes."""
+    found = set()
+    for batch in filters:
+        starts = np.searchsorted(hashes, batch["low"].to_numpy())
+        stops = np.searchsorted(hashes, batch["high"].to_numpy(), side="right")
+        for row in np.flatnonzero(starts < stops):
+            partition = batch["partition"][row].as_py()
+            if partition not in found and _passes_any(batch["bits"][row].as_py(), hashes[starts[row] : stops[row]]):
+                found.add(partition)
     yield pa.record_batch({"partitions": pa.array([sorted(found)], pa.list_(pa.string()))})
 
 

@@ -19,7 +19,7 @@ class KeyTable:
     """A day-partitioned table of ``rows`` that only grows, with Bloom ``filters`` of each day's keys.
 
     While filters are being written, their days count as holding any key, so that no stop can hide a stored one. So do
-    all days if the filters were removed or emptied, until the next append or compaction has made them again.
+    all days if any of the filters' files was lost, until the next append or compaction has made them again.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, as_writer: bool = True) -> None:
@@ -79,11 +79,12 @@ class KeyTable:
 
     def _unfiltered(self) -> set[str]:
         days = set(self.filters.note("unfiltered") or ())
-        is_intact = self.filters.has_files() and self.filters.note("trusted") == self.filters.identity()
+        identity, size = self.filters.note("complete") or (None, 0)
+        is_intact = self.filters.has_files() and self.filters.identity() == identity and self.filters.size() >= size
         return days if is_intact else days | self.rows.stored_partitions()
 
     def _trust_filters(self) -> None:
-        self.filters.set_note("trusted", self.filters.identity())
+        self.filters.set_note("complete", [self.filters.identity(), self.filters.size()])
         self.filters.set_note("unfiltered", None)
 
     def _filters_of(self, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import storage
 from fleetlens.jobs import layout, nightly
+from fleetlens.operators import key_filters
 from fleetlens.sinks.database import write_database
 from fleetlens.sinks.documents import write_documents
 from fleetlens.sinks.keyed import KeyTable
@@ -91,7 +92,15 @@ def test_a_lookup_reads_only_the_days_of_its_keys(warehouse, facts):
     assert (tuples(found, "day", "key"), len(found.inputFiles())) == ([(None, "k20"), (7, "k7")], 2)
 
 
-def test_the_key_rows_read_for_a_large_batch_do_not_grow_with_history(spark, warehouse):
+@pytest.mark.parametrize("filters_are_shuffled", [False, True])
+def test_the_key_rows_read_for_a_large_batch_do_not_grow_with_history(
+    spark, warehouse, monkeypatch, filters_are_shuffled
+):
+    if filters_are_shuffled:
+        monkeypatch.setattr(key_filters, "_MOST_HASHES_SENT", 100)
+    else:
+        monkeypatch.delattr(key_filters, "_by_stretch")
+
     def keys(start, stop):
         return spark.range(start, stop).selectExpr("int(id DIV 5000) AS day", "md5(string(id)) AS key")
 
@@ -243,6 +252,30 @@ def test_lost_filters_hide_no_key_and_are_made_again(spark, warehouse, loss, men
     assert table.days_with(keys("1")) == {"2016-01-01"}
 
 
+def test_one_lost_file_of_filters_hides_no_key(warehouse, facts):
+    table = KeyTable(warehouse, SPEC)
+    table.append(facts((1, "a", None)))
+    first_files = list(Path(table.filters.path).glob("part-*"))
+    table.append(facts((2, "b", None)))
+    for file in first_files:
+        file.unlink()
+    assert table.days_with(facts((0, "a", None))) == {"1", "2"}
+    table.append(facts((3, "c", None)))
+    assert table.days_with(facts((0, "a", None))) == {"1"}
+    assert table.days_with(facts()) == set()
+
+
+def test_a_folder_lists_any_names(spark, tmp_path):
+    names = {"day=1", "a, b", "two\nlines", "100%25", "_hidden"}
+    folder = storage.Folder(spark, str(tmp_path / "a folder"))
+    assert folder.names() == []
+    folder.create()
+    assert folder.names() == []
+    for name in names:
+        (tmp_path / "a folder" / name).mkdir()
+    assert sorted(folder.names()) == sorted(names)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
