@@ -17,6 +17,7 @@ from pkgutil import resolve_name
 from typing import Any
 
 from fleetlens.jobs import (
+    audit,
     database,
     directories,
     erp,
@@ -49,6 +50,7 @@ JOBS: tuple[Callable[..., Outcome], ...] = (
     nightly.run_nightly,
     nightly.list_adjustments,
     nightly.compact_keys,
+    audit.audit_rollups,
     fleets.propagate_fleets,
     loads.load_deliveries,
     loads.load_shifts,
@@ -169,6 +171,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "split_by": {"help": "a numeric, date or timestamp column"},
     "fetcher": {"type": fetcher, "help": "MODULE:FUNCTION that gives a status and a body for a slice"},
     "retry": {"action": "store_true", "help": "request only the slices that failed or are missing"},
+    "repair": {"action": "store_true", "help": "rewrite the partitions that differ from the recount"},
     "chunk_size": {"type": int, "help": "requests whose answers are stored before the next are made"},
     "landing": {"help": "folder in which the responses land, if not the sources'"},
     "controller_target": {"help": "name of the table of controllers' events"},

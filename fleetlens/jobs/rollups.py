@@ -89,14 +89,22 @@ def build_planned_drivers(run: Run, days: DayRange, exact: bool = False, strict:
     return run.outcome(table.spec.name, table.read())
 
 
+def catch_up_fleet_days(run: Run) -> Outcome:
+    """Bring the count of deliveries per fleet and day, which bounds each fleet's hours, in line with the deliveries."""
+    table = run.table(layout.FLEET_DAYS)
+
+    def revised(changes: DataFrame, _: set[date]) -> tuple[DataFrame, set[str]]:
+        return demand.revised_fleet_days(table.read(), changes), table.stored_partitions()
+
+    DeliveryChanges(run).catch_up(table, lambda: demand.fleet_days(run.deliveries()), revised)
+    return run.outcome(table.spec.name, table.read())
+
+
 def catch_up_hourly(run: Run) -> Outcome:
     """Bring the hourly demand table in line with the warehouse's deliveries, from their signed changes alone."""
     run, feed = with_fleets_stored(run), DeliveryChanges(run)
     table, fleet_days, fleets = run.table(layout.HOURLY_DELIVERIES), run.table(layout.FLEET_DAYS), run.sources["fleets"]
 
-    def revised_days(changes: DataFrame, _: set[date]) -> tuple[DataFrame, set[str]]:
-        return demand.revised_fleet_days(fleet_days.read(), changes), fleet_days.stored_partitions()
-
     def revised_hours(changes: DataFrame, days: set[date]) -> tuple[DataFrame, set[str]]:
         lifespans = demand.revised_lifespans(fleet_days.read(), changes, days)
         lifespans, found = observed(lifespans, keep, months=F.flatten(F.collect_set("months")))
@@ -105,7 +113,7 @@ def catch_up_hourly(run: Run) -> Outcome:
         return demand.revised_hours(table.read(partitions), changes, lifespans, fleets, months), partitions
 
     follow_fleets(run, table)
-    feed.catch_up(fleet_days, lambda: demand.fleet_days(run.deliveries()), revised_days)
+    catch_up_fleet_days(run)
     with scratch_tables(run.spark) as keep:
         feed.catch_up(table, lambda: demand.hourly_deliveries(run.deliveries(), fleets), revised_hours)
     return run.outcome(table.spec.name, table.read())

@@ -99,6 +99,22 @@ def add_up(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[s
     return stacked.groupBy(*keys).agg(*sums, *others)
 
 
+def compared(stored: DataFrame, expected: DataFrame, ignored: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row of either side, with its ``stored_copies`` and ``expected_copies``. Null equals null.
+
+    The ``ignored`` columns do not tell rows apart, and have a stored row's values if there is one.
+    """
+    is_stored = F.col("_is_stored")
+    both = stored.withColumn("_is_stored", F.lit(True)).unionByName(expected.withColumn("_is_stored", F.lit(False)))
+    carried = [name for name in expected.columns if name in ignored]
+    counted = both.groupBy(expected.drop(*carried).columns).agg(
+        F.max(F.struct(is_stored, *carried)).alias("_carried"),
+        F.count_if(is_stored).alias("stored_copies"),
+        F.count_if(~is_stored).alias("expected_copies"),
+    )
+    return counted.select("*", "_carried.*").select(*expected.columns, "stored_copies", "expected_copies")
+
+
 def _action(stored_copies: Column, keys: Sequence[str]) -> Column:
     complaint = F.concat(F.lit("The target holds this key more than once: "), F.to_json(F.struct(*keys)))
     known = F.when(stored_copies == 0, "inserted").when(stored_copies == 1, "updated")

@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.jobs import loads, nightly
+from fleetlens.jobs import audit, loads, nightly, rollups
 from fleetlens.jobs.run import Run
 from fleetlens.periods import ALL_DAYS, DayRange
 from fleetlens.plans import deliveries, feeds
 from fleetlens.queries import sql_terms as sql
+from fleetlens.queries.demand import HOURLY_DELIVERIES_SQL, RESTAURANT_WEEKLY_SQL
 from fleetlens.queries.trial import trial_run
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
 from fleetlens.sources.catalog import read_tables
@@ -70,6 +71,33 @@ CLOSED_MONTH_ADJUSTMENTS_SQL = f"""
     FROM claims GROUP BY ALL HAVING deliveries_before <> deliveries_after OR amount_before <> amount_after"""
 
 
+def stale_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the landed reports put each month of hourly demand and each restaurant week out of date."""
+    run = trial_run(spark, data_dir)
+    rollups.build_hourly_deliveries(run, ALL_DAYS)
+    rollups.build_restaurant_weekly(run, ALL_DAYS)
+    loads.load_deliveries(run, ALL_DAYS)
+    return audit.audit_rollups(run, repair=True).rows
+
+
+_ROLLUP_ROWS = f"""
+    SELECT 'hourly_deliveries' AS table_name, strftime(gastronomic_day, '%Y-%m-01') AS "partition",
+           to_json(hours)::VARCHAR AS content
+    FROM ({HOURLY_DELIVERIES_SQL}) hours
+    UNION ALL
+    SELECT 'restaurant_weekly', (year * 100 + week)::VARCHAR, to_json(weeks)::VARCHAR
+    FROM ({RESTAURANT_WEEKLY_SQL}) weeks"""
+
+STALE_ROLLUPS_SQL = f"""
+    WITH loaded AS MATERIALIZED {_LOADED_DELIVERIES},
+    stored_rows AS MATERIALIZED ({_ROLLUP_ROWS}),
+    recounted AS (WITH deliveries AS (SELECT {", ".join(DELIVERY_COLUMNS)} FROM loaded) {_ROLLUP_ROWS})
+    SELECT table_name, "partition", count(r.content) AS expected_rows,
+           count(*) FILTER (s.content IS NULL) AS missing_rows, count(*) FILTER (r.content IS NULL) AS surplus_rows
+    FROM stored_rows s FULL JOIN recounted r USING (table_name, "partition", content)
+    GROUP BY ALL"""
+
+
 def _after_delivery_load(spark: SparkSession, data_dir: str) -> Run:
     run = trial_run(spark, data_dir)
     loads.load_deliveries(run, ALL_DAYS)

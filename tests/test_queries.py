@@ -107,6 +107,7 @@ QUERIES_WITH_SQL = {
     people.driver_sync_run: people.DRIVER_SYNC_PROFILE_SQL,
     statements.sql_blueprint_reports: statements.FLEET_DRIVER_REPORTS_SQL,
     loads.closed_month_adjustments: loads.CLOSED_MONTH_ADJUSTMENTS_SQL,
+    loads.stale_rollups: loads.STALE_ROLLUPS_SQL,
     streams.tracking_point_load: streams.TRACKING_POINT_LOAD_SQL,
     streams.stream_hourly_deliveries: streams.REPORTED_HOURLY_DELIVERIES_SQL,
     streams.stream_event_split: streams.EVENT_SPLIT_SQL,
