@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, islice, pairwise
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import from_lists, ranges, run_bounds, to_lists
+from fleetlens.llm.arrays import bounds_of, from_lists, owners, ranges, run_bounds, to_lists
 from fleetlens.llm.forest import Forest
 from fleetlens.llm.runtime import MEGABYTE, steps
 from fleetlens.operators.columns import no_rows
@@ -35,6 +35,7 @@ log = logging.getLogger("fleetlens")
 _FOUND = "query_id bigint, vec_id bigint, score double"
 # Far more than the rounding by which a matrix product can differ from the exact score.
 _ROUNDING = 1e-9
+_SCORES_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -192,16 +193,16 @@ def _score_leaves(batches: Batches, k: int) -> Batches:
             asking, (leaves, bounds) = _Vectors(visits), from_lists(visits["leaves"])
             starts = np.searchsorted(held_leaves, leaves)
             sizes = np.searchsorted(held_leaves, leaves, side="right") - starts
-            candidates = (ranges(starts[low:high], sizes[low:high]) for low, high in pairwise(bounds))
-            asker, rows, scores = held.best(asking, candidates, k)
+            asker, rows, scores = held.best(asking, held.contenders(asking, starts, sizes, bounds, k), k)
             yield pa.record_batch({"query_id": asking.ids[asker], "vec_id": held.ids[rows], "score": scores})
 
 
 def _brute_force(batches: Batches, pilots: pa.RecordBatch, k: int) -> Batches:
     """Each batch's best rows for each pilot, whose position stands in for its id."""
-    asking, directions = _Vectors(pilots), _unit(pilots["embedding"])
+    asking = _Vectors(pilots)
     for batch in batches:
-        held, rough = _Vectors(batch), directions @ _unit(batch["embedding"]).T
+        held = _Vectors(batch)
+        rough = asking.directions @ held.directions.T
         rough[asking.ids[:, None] == held.ids] = -np.inf
         place = max(len(batch) - k, 0)
         is_close = rough >= np.partition(rough, place)[:, place, None] - _ROUNDING
@@ -214,6 +215,35 @@ class _Vectors:
     def __init__(self, batch: pa.RecordBatch) -> None:
         self.ids, self.values = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
         self.norms = np.sqrt(np.einsum("ij,ij->i", self.values, self.values))
+        self.directions = self.values / self.norms[:, None]
+
+    def contenders(
+        self, asking: _Vectors, starts: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, k: int
+    ) -> Iterator[np.ndarray]:
+        """For each asker, the rows of its leaves that are among its ``k`` best ids, or would be but for rounding.
+
+        ``bounds`` says which of the leaves, given by their first rows and sizes, belong to each asker.
+        """
+        askers, offsets = owners(bounds), bounds_of(sizes)[bounds]
+        for first, stop in pairwise(run_bounds(offsets[:-1] // _SCORES_AT_ONCE)):
+            own = slice(bounds[first], bounds[stop])
+            rows, scores = ranges(starts[own], sizes[own]), self._cosines(asking, askers[own], starts[own], sizes[own])
+            for asker, (low, high) in enumerate(pairwise(offsets[first : stop + 1] - offsets[first]), start=first):
+                ids, cosines = self.ids[rows[low:high]], scores[low:high]
+                cosines[ids == asking.ids[asker]] = -np.inf
+                least = cosines[_best_ids(ids, cosines, k)].min(initial=np.inf)
+                yield rows[low:high][cosines >= least - _ROUNDING]
+
+    def _cosines(self, asking: _Vectors, askers: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The scores of each visit to a leaf, one after the other. All visitors of a leaf share one matrix product."""
+        offsets, filled = bounds_of(sizes), np.flatnonzero(sizes)
+        scores, by_leaf = np.empty(offsets[-1]), filled[np.argsort(starts[filled])]
+        for low, high in pairwise(run_bounds(starts[by_leaf])):
+            visits = by_leaf[low:high]
+            start, size = starts[visits[0]], sizes[visits[0]]
+            products = asking.directions[askers[visits]] @ self.directions[start : start + size].T
+            scores[offsets[visits, None] + np.arange(size)] = products
+        return scores
 
     def best(self, asking: _Vectors, candidates: Iterable[np.ndarray], k: int) -> list[np.ndarray]:
         """The asker, row and score of each asker's ``k`` best ids among its candidate rows.

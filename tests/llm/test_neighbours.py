@@ -5,12 +5,14 @@ from collections import defaultdict
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fleetlens.llm import queries
+from fleetlens.llm.arrays import ranges
 from fleetlens.llm.forest import Forest
-from fleetlens.llm.neighbours import Search, nearest_neighbours
+from fleetlens.llm.neighbours import Search, _Vectors, nearest_neighbours
 from tests.llm.corpora import with_clashing_columns
 from tests.samples import frame
 
@@ -98,6 +100,20 @@ def test_recall_with_a_third_of_the_rows_copies_and_a_sixth_multiples(spark, sea
     assert (ids[0], ids[150], ids[250]) == ([3, 6, 9, 12, 15], [0, 3, 6, 9, 12], [4, 10, 16, 22, 28])
 
 
+@pytest.mark.parametrize("scores_at_once", [1, 50, 10_000])
+def test_scoring_leaf_by_leaf_keeps_the_best_of_every_candidate(monkeypatch, scores_at_once):
+    monkeypatch.setattr("fleetlens.llm.neighbours._SCORES_AT_ONCE", scores_at_once)
+    dice = np.random.default_rng(3)
+    # Few distinct ids and values give many repeats and ties. The first and the last asker visit only empty leaves.
+    rows = pa.record_batch({"vec_id": dice.integers(0, 30, 200), "embedding": dice.integers(1, 4, (200, 3)).tolist()})
+    held, asking = _Vectors(rows), _Vectors(rows[:40])
+    starts, sizes = 10 * dice.integers(0, 20, (40, 6)), np.tile(np.arange(10), 2)
+    starts[[0, -1]] = 0
+    sizes = sizes[starts // 10]
+    contenders = held.contenders(asking, starts.ravel(), sizes.ravel(), 6 * np.arange(41), 5)
+    assert np.array_equal(held.best(asking, contenders, 5), held.best(asking, map(ranges, starts, sizes), 5))
+
+
 def test_recall_on_the_sample_table(spark, data_root):
     stored = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     found = queries.embedding_neighbours(spark, str(data_root / "sf0.1"))
