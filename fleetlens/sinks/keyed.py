@@ -79,12 +79,15 @@ class KeyTable:
 
     def _unfiltered(self) -> set[str]:
         days = set(self.filters.note("unfiltered") or ())
-        identity, size = self.filters.note("complete") or (None, 0)
-        is_intact = self.filters.has_files() and self.filters.identity() == identity and self.filters.size() >= size
-        return days if is_intact else days | self.rows.stored_partitions()
+        return days if self._has_all_filters() else days | self.rows.stored_partitions()
+
+    def _has_all_filters(self) -> bool:
+        if not (then := self.filters.note("complete")) or not self.filters.has_files():
+            return False
+        return self.filters.identity() == then["identity"] and self.filters.size() >= then["size"]
 
     def _trust_filters(self) -> None:
-        self.filters.set_note("complete", [self.filters.identity(), self.filters.size()])
+        self.filters.set_note("complete", {"identity": self.filters.identity(), "size": self.filters.size()})
         self.filters.set_note("unfiltered", None)
 
     def _filters_of(self, rows: DataFrame) -> DataFrame:
