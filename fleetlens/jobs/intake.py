@@ -20,12 +20,15 @@ from fleetlens.periods import within_utc_dates
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.storage import Keep, observed
 
+_MOST_BATCHES_READ = 64
+
 
 class Ledger:
     """What a job has loaded into its ``targets``, as numbered batches of the table ``ledgers/<name>``.
 
     A batch counts once it is closed. The ledger holds only while the targets do: if one was removed or replaced, or
-    has shrunk although it is ``append_only``, a new ``generation`` starts without any batch.
+    has shrunk although it is ``append_only``, a new ``generation`` starts without any batch. Now and then the closed
+    batches are folded into one, so that a job opens few files however often it has run.
     """
 
     def __init__(self, run: Run, name: str, targets: Sequence[Table] = (), append_only: bool = False) -> None:
@@ -33,10 +36,11 @@ class Ledger:
         self._table = run.table(TableSpec(f"ledgers/{name}", partition_by="batch", rebalanced=False))
         state = self._table.note("closed") or {"generation": 0, "next": 0, "targets": None}
         self.generation, self._next = state["generation"], state["next"]
+        self._first = state.get("first", self.generation)
         if not self._targets_hold(state["targets"]):
             for target in targets:
                 target.mark_changed(None)
-            self.generation = self._next + 1
+            self.generation = self._first = self._next + 1
             self.close()
 
     @property
@@ -55,20 +59,30 @@ class Ledger:
         Returns them with the distinct values of ``summary``. What a stopped job had proposed is replaced.
         """
         if not self.is_blank and self._table.has_files():
-            closed = self._table.read(set(map(str, range(self.generation, self._next))))
+            if self._next - self._first > _MOST_BATCHES_READ:
+                self._fold()
+            closed = self._closed()
             entries = entries.join(closed.where(covering()) if covering else closed, list(keys), "left_anti")
-        batch = [str(self._next)]
-        _, found = observed(
-            entries.withColumn("batch", F.lit(self._next)),
-            lambda rows: self._table.replace_partitions(rows, batch),
-            values=F.collect_set(summary),
-        )
-        return self._table.read(batch), found.get("values", [])
+        _, found = observed(entries, self._write_open, values=F.collect_set(summary))
+        return self._table.read([str(self._next)]), found.get("values", [])
 
     def close(self) -> None:
         """Count the open batch as loaded."""
         self._next += 1
-        self._table.set_note("closed", {"generation": self.generation, "next": self._next, "targets": self._marks()})
+        state = {"generation": self.generation, "first": self._first, "next": self._next, "targets": self._marks()}
+        self._table.set_note("closed", state)
+
+    def _closed(self) -> DataFrame:
+        return self._table.read(set(map(str, range(self._first, self._next))))
+
+    def _write_open(self, entries: DataFrame) -> None:
+        self._table.replace_partitions(entries.withColumn("batch", F.lit(self._next)), [str(self._next)])
+
+    def _fold(self) -> None:
+        """Copy the closed batches into a new one, which takes their place as it is closed."""
+        self._write_open(self._closed())
+        self._first = self._next
+        self.close()
 
     def _marks(self) -> list[tuple[str | None, int]]:
         return [(target.identity(), target.size() if self._append_only else 0) for target in self._targets]

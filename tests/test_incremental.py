@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.jobs import feeds, layout, loads, nightly, rollups
 from fleetlens.jobs.fleets import propagate_fleets
+from fleetlens.jobs.intake import Ledger
 from fleetlens.operators.merge import apply_changes, signed_changes
 from fleetlens.periods import DayRange
 from fleetlens.plans import demand
@@ -113,6 +115,22 @@ def test_a_night_reads_no_untouched_day_and_survives_a_stop_at_every_table(make_
     assert tuples(run.warehouse.read_named("logs/controller_events"), "load_no", "rows") == [(1, 1), (2, 1)]
 
 
+def test_a_ledger_folds_its_batches_and_forgets_nothing_wherever_it_stops(spark, make_run, warehouse, monkeypatch):
+    monkeypatch.setattr("fleetlens.jobs.intake._MOST_BATCHES_READ", 2)
+    run = make_run()
+
+    def take_ids_below(stop, delay):
+        ledger = Ledger(run, "reader")
+        _, new = ledger.propose(spark.range(stop), ["id"], None, F.col("id"))
+        ledger.close()
+        return new
+
+    for stop in range(1, 7):
+        assert restarted_until_done(partial(take_ids_below, stop))[0] == [stop - 1]
+    spoil(*Path(warehouse.root).glob("ledgers/reader/batch=[1-6]/part-*"))
+    assert sorted(take_ids_below(8, None)) == [6, 7]
+
+
 def test_rebuilding_some_days_does_not_count_pending_changes_twice(make_run):
     nightly.run_nightly(make_run(**STORED))
     run = make_run(NEXT_NIGHT, backend_responses=[LATE_REPORT])
