@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import bounds_of, from_lists, owners, ranges, run_bounds, to_lists
+from fleetlens.llm.arrays import bounds_of, from_binary, from_lists, owners, ranges, run_bounds, to_binary, to_lists
 from fleetlens.llm.forest import Forest
 from fleetlens.llm.runtime import MEGABYTE, steps
 from fleetlens.operators.columns import no_rows
@@ -33,6 +33,7 @@ from fleetlens.workers import Batches, map_batches
 log = logging.getLogger("fleetlens")
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_WITH_LEAVES = "vec_id bigint, embedding binary, leaves array<bigint>"
 # Far more than the rounding by which a matrix product can differ from the exact score.
 _ROUNDING = 1e-9
 _SCORES_AT_ONCE = 1 << 21
@@ -97,16 +98,17 @@ class _Index:
     def __init__(self, vectors: DataFrame, count: int, search: Search, keep: Keep) -> None:
         self._search, self._keep = search, keep
         sample = _unit(_sample(vectors, count, search.sample_size)["embedding"].combine_chunks())
+        self._dimensions = sample.shape[1]
         depth = max(round(math.log2(count / search.leaf_size)), 0)
         self._forest = forest = Forest.fit(sample, search.trees, depth)
-        task_rows = max(search.task_bytes // (8 * sample.shape[1]), 1)
+        task_rows = max(search.task_bytes // (8 * self._dimensions), 1)
         self._cell_bits = max(depth - ((count - 1) // task_rows).bit_length(), 0)
 
         def with_leaves(batch: pa.RecordBatch) -> pa.RecordBatch:
-            leaves = forest.leaves_of(_unit(batch["embedding"]))
-            return batch.append_column("leaves", to_lists(leaves.ravel(), forest.trees * np.arange(len(batch) + 1)))
+            leaves = forest.leaves_of(_unit(batch["embedding"])).ravel()
+            return _packed(batch).append_column("leaves", to_lists(leaves, forest.trees * np.arange(len(batch) + 1)))
 
-        self._rows = map_batches(vectors, partial(map, with_leaves), f"{vectors.schema.toDDL()}, leaves array<bigint>")
+        self._rows = map_batches(vectors, partial(map, with_leaves), _WITH_LEAVES)
         cells = self._entries(range(forest.trees)).groupBy("cell")
         self._cells = keep(cells.agg(F.ceil(F.count("*") / (2 * task_rows)).alias("blocks")))
 
@@ -128,7 +130,8 @@ class _Index:
     def _leaves_needed(self, pilots: pa.RecordBatch) -> int:
         """How many leaves the pilots must take until they have met enough of their true neighbours."""
         k, forest = self._search.k, self._forest
-        exact = map_batches(self._rows, partial(_brute_force, pilots=pilots, k=k), f"{_FOUND}, leaves array<bigint>")
+        brute_force = partial(_brute_force, pilots=pilots, dimensions=self._dimensions, k=k)
+        exact = map_batches(self._rows, brute_force, f"{_FOUND}, leaves array<bigint>")
         wanted = [{} for _ in range(len(pilots))]
         truths = _ranked(exact, k, F.first("leaves").alias("leaves")).collect()
         for number, truth in enumerate(truths):
@@ -153,9 +156,9 @@ class _Index:
                 leaves = np.sort([list(islice(queue, n_leaves)) for queue in queues])
                 asker, leaves = np.repeat(np.arange(len(batch)), leaves.shape[1]), leaves.ravel()
                 bounds = run_bounds(asker, leaves >> cell_bits)
-                yield batch.take(asker[bounds[:-1]]).append_column("leaves", to_lists(leaves, bounds))
+                yield _packed(batch).take(asker[bounds[:-1]]).append_column("leaves", to_lists(leaves, bounds))
 
-        return map_batches(queries, plan, f"{queries.schema.toDDL()}, leaves array<bigint>")
+        return map_batches(queries, plan, _WITH_LEAVES)
 
     def _entries(self, trees: range) -> DataFrame:
         entries = self._rows.withColumn("leaf", F.explode(F.slice("leaves", trees.start + 1, len(trees))))
@@ -171,10 +174,10 @@ class _Index:
         visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         together = entries.unionByName(visits, allowMissingColumns=True).drop("blocks").repartition("cell", "block")
         ordered = together.sortWithinPartitions("cell", "block", F.asc_nulls_last("leaf"))
-        return map_batches(ordered, partial(_score_leaves, k=self._search.k), _FOUND)
+        return map_batches(ordered, partial(_score_leaves, dimensions=self._dimensions, k=self._search.k), _FOUND)
 
 
-def _score_leaves(batches: Batches, k: int) -> Batches:
+def _score_leaves(batches: Batches, dimensions: int, k: int) -> Batches:
     """Hold each block's entries, which come first and by leaf, while its visitors stream past."""
 
     def stretches(batch: pa.RecordBatch) -> list[tuple[tuple, pa.RecordBatch]]:
@@ -184,7 +187,7 @@ def _score_leaves(batches: Batches, k: int) -> Batches:
         return [(tuple(key[start] for key in keys), batch[start:stop]) for start, stop in pairwise(bounds)]
 
     for (*_, is_visit), own in groupby((each for batch in batches for each in stretches(batch)), itemgetter(0)):
-        parts = map(itemgetter(1), own)
+        parts = (_unpacked(part, dimensions) for _, part in own)
         if not is_visit:
             entries = pa.concat_batches(list(parts))
             held, held_leaves = _Vectors(entries), entries["leaf"].to_numpy()
@@ -197,11 +200,11 @@ def _score_leaves(batches: Batches, k: int) -> Batches:
             yield pa.record_batch({"query_id": asking.ids[asker], "vec_id": held.ids[rows], "score": scores})
 
 
-def _brute_force(batches: Batches, pilots: pa.RecordBatch, k: int) -> Batches:
+def _brute_force(batches: Batches, pilots: pa.RecordBatch, dimensions: int, k: int) -> Batches:
     """Each batch's best rows for each pilot, whose position stands in for its id."""
     asking = _Vectors(pilots)
     for batch in batches:
-        held = _Vectors(batch)
+        held = _Vectors(_unpacked(batch, dimensions))
         rough = asking.directions @ held.directions.T
         rough[asking.ids[:, None] == held.ids] = -np.inf
         place = max(len(batch) - k, 0)
@@ -299,6 +302,18 @@ def _ranked(found: DataFrame, k: int, *carried: Column) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each vector as its bytes, which the JVM copies in one go. It would convert an array value by value."""
+    return pa.record_batch({"vec_id": batch["vec_id"], "embedding": to_binary(*from_lists(batch["embedding"]))})
+
+
+def _unpacked(batch: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
+    """Undo :func:`_packed` for rows of one table, whose size tells their precision."""
+    precision = np.dtype(f"f{len(batch['embedding'][0].as_py()) // dimensions}")
+    vectors = to_lists(*from_binary(batch["embedding"], precision))
+    return batch.drop_columns("embedding").append_column("embedding", vectors)
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     """The vectors in double precision. Scaling each by a power of two changes no cosine, and no square overflows."""
     values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

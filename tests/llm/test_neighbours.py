@@ -127,6 +127,12 @@ def test_a_query_whose_leaves_are_nearly_empty_searches_on(spark):
     assert found.count() == 5 * 200
 
 
+def test_queries_in_double_precision_search_vectors_in_single(spark):
+    rows = table(spark, [(1, [1, 0, 0]), (2, [1, 2, 2]), (3, [0, 0, 1])], "float")
+    lists = lists_of(nearest_neighbours(rows, table(spark, [(9, [1e-200, 0, 0])]), Search(trees=1)))
+    assert lists == {9: [(1, 1), (2, pytest.approx(1 / 3)), (3, 0)]}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1], [1, -math.inf]]
     usable = [(0, [1, 0]), (1, [1e300, 1e300]), (2, [-1e-300, 0]), *[(3, [0, 5])] * 2, (3, [3, 4])]
