@@ -138,7 +138,8 @@ def newly_landed(run: Run, ledger: Ledger, endpoint: str) -> Iterator[DataFrame
             new, days = ledger.propose(ids, ["response_id"], on_the_same_days if has_files else None, F.col("day"))
             if not ledger.is_blank:
                 responses = responses.where(within_utc_dates(fetched_at, days)).join(new, "response_id", "left_semi")
-        yield responses if days else None
+        # A night's responses lie together in few splits of the source, whose tasks would do all the parsing.
+        yield responses.hint("rebalance", "response_id") if days else None
         ledger.close()
 
 

@@ -16,10 +16,11 @@ from fleetlens.jobs.fleets import follow_fleets, with_fleets_stored
 from fleetlens.jobs.intake import Ledger, newly_landed, screened
 from fleetlens.jobs.run import BadInput, Outcome, Run, stop_on_bad_input
 from fleetlens.operators.columns import with_null_columns
-from fleetlens.operators.merge import apply_changes, last_per_key, signed_changes, upsert
+from fleetlens.operators.merge import last_per_key, signed_changes, upsert
 from fleetlens.periods import DayRange
 from fleetlens.plans import feeds
 from fleetlens.plans.deliveries import delivery_facts, delivery_records, legacy_view, wide_view
+from fleetlens.plans.demand import COUNTED_COLUMNS
 from fleetlens.plans.fleets import with_fleet
 from fleetlens.schemas import DELIVERY_COLUMNS, SHIFT_COLUMNS
 from fleetlens.session import concurrently
@@ -34,6 +35,9 @@ LOOKBACK_DAYS = 2
 
 _RUN_STAMPS = {"inserted_at": "timestamp", "loaded_at": "timestamp"}
 
+# With the key, these decide whether a row changes, in which day it lies and what the rollups count for it.
+_DECIDING = {*FETCH_ORDER, *_RUN_STAMPS, *COUNTED_COLUMNS, "fleet_backend_name"}
+
 
 @dataclass(frozen=True)
 class _FactLoad:
@@ -187,15 +191,20 @@ def _open(run: Run, load: _FactLoad, table: Table, batch: DataFrame) -> dict[str
 
 
 def _revise(run: Run, load: _FactLoad, table: Table, batch: DataFrame, keep: Keep) -> dict[str, Any]:
-    """Work out the batch's signed changes, and rewrite the days in which they fall."""
+    """Work out the batch's signed changes, and rewrite the days in which they fall.
+
+    A few corrections can touch every day of the history, so the changes are found from the deciding columns alone.
+    """
     follow_fleets(run, table)
     in_days, places = F.collect_set(table.partition()), KeyTable(run.warehouse, layout.WHEREABOUTS, load.is_tracked)
-    batch, found = observed(load.complete(batch, run.sources["fleets"]), keep, days=in_days)
+    keys, whole = load.spec.keys, load.complete(batch, run.sources["fleets"])
+    details = whole.drop(*keys, *_DECIDING).columns
+    batch, found = observed(whole.drop(*details), keep, days=in_days)
     if not (days := set(found.get("days", ()))):
         return {}
     if load.is_tracked:
         days |= whereabouts.possible_days(places, table, batch)
-    changes = _stamped(signed_changes(table.read(days), batch, load.spec.keys, FETCH_ORDER, load.reloads), run)
+    changes = _stamped(signed_changes(table.read(days).drop(*details), batch, keys, FETCH_ORDER, load.reloads), run)
     changes, found = observed(changes, keep, days=in_days, **_actions(F.col("sign") > 0, run))
     if days := found.get("days"):
         notes = None
@@ -203,7 +212,7 @@ def _revise(run: Run, load: _FactLoad, table: Table, batch: DataFrame, keep: Kee
             enter = partial(places.append, whereabouts.sightings(changes.where("sign > 0")), days)
             notes, _ = concurrently(run.spark, partial(DeliveryChanges(run).publish, changes, days), enter)
         table.mark_changed(days)
-        table.replace_partitions(apply_changes(table.read(days), changes, load.spec.keys), days, notes)
+        table.apply_changes(changes, days, whole.select(*keys, *details), notes)
     return found
 
 

@@ -114,6 +114,12 @@ def _passes_any(packed: bytes, hashes: np.ndarray) -> bool:
 
 def _positions(hashes: np.ndarray, probes: np.ndarray, size: int) -> np.ndarray:
     mixed = hashes.astype(np.uint64) + probes.astype(np.uint64) * np.uint64(_GOLDEN)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(_MIX_FIRST)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(_MIX_SECOND)
-    return ((mixed >> 32) * np.uint64(size) >> 32).astype(np.intp)
+    # In place, which saves allocating a large array for each step.
+    shifted = np.empty_like(mixed)
+    for shift, multiplier in (30, _MIX_FIRST), (27, _MIX_SECOND):
+        mixed ^= np.right_shift(mixed, shift, out=shifted)
+        mixed *= np.uint64(multiplier)
+    mixed >>= 32
+    mixed *= np.uint64(size)
+    mixed >>= 32
+    return mixed.view(np.int64)

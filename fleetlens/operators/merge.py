@@ -85,10 +85,22 @@ def signed_changes(
     return changes.selectExpr(*map(quoted, stored.columns), "sign", "action")
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows after their :func:`signed_changes`."""
-    staying = stored.join(changes.where("sign < 0").select(*keys), list(keys), "left_anti")
-    return staying.unionByName(changes.where("sign > 0").selectExpr(*map(quoted, stored.columns)))
+def unchanged(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that their :func:`signed_changes` leave as they are."""
+    return stored.join(changes.where("sign < 0").select(*keys), list(keys), "left_anti")
+
+
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], details: DataFrame | None = None
+) -> DataFrame:
+    """The stored rows after their :func:`signed_changes`.
+
+    Changes that were worked out on a few columns take the others from ``details``, which has one row per key.
+    """
+    coming = changes.where("sign > 0")
+    if details is not None:
+        coming = details.join(coming, list(keys))
+    return unchanged(stored, changes, keys).unionByName(coming.selectExpr(*map(quoted, stored.columns)))
 
 
 def add_up(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -96,7 +108,8 @@ def add_up(parts: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[s
     stacked = union_by_name(parts)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in measures)
     others = (F.max(name).alias(name) for name in stacked.drop(*keys, *measures).columns)
-    return stacked.groupBy(*keys).agg(*sums, *others)
+    # Spark sorts to aggregate text. A leading hash decides nearly every comparison without a look at the keys.
+    return stacked.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*sums, *others).drop("_hash")
 
 
 def compared(stored: DataFrame, expected: DataFrame, ignored: Sequence[str] = ()) -> DataFrame:

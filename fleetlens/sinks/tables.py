@@ -11,6 +11,7 @@ import json
 import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,8 +20,10 @@ from pyspark.sql.types import StructType
 
 from fleetlens.operators import merge
 from fleetlens.operators.columns import no_rows, quoted
+from fleetlens.session import concurrently
+from fleetlens.sinks import thinning
 from fleetlens.sources.delimited import CSV_DIALECT
-from fleetlens.storage import Folder, observed, scratch_tables
+from fleetlens.storage import Folder, observed, scratch_tables, without_text_bounds
 
 # Spark's name for the partition of null values. An unpartitioned table is treated as this one partition.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -28,6 +31,9 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Spark reads no file or folder whose name starts like this.
 _HIDDEN = ("_", ".")
 
+# Smaller files are merged whenever their partition is rewritten.
+_LARGE_FILE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -68,6 +74,7 @@ class Table:
         self._folder = Folder(spark, self.path)
         self._state = Folder(spark, f"{root}/_state/{spec.name}")
         self._staged_path = f"{root}/_state/{spec.name}/staged"
+        self._carried_path = f"{root}/_state/{spec.name}/carried"
         self._options = {**CSV_DIALECT, "header": "true"} if spec.file_format == "csv" else {}
 
     def finish_swap(self) -> None:
@@ -152,7 +159,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> None:
         """Set rows aside, where they outlast a stop until the table's next change."""
-        rows.write.parquet(self._staged_path, mode="overwrite")
+        rows.write.options(**without_text_bounds(rows)).parquet(self._staged_path, mode="overwrite")
 
     def staged(self) -> DataFrame:
         rows = self.spark.read.schema(self._schema()).parquet(self._staged_path)
@@ -203,9 +210,29 @@ class Table:
             self._writer(laid_out, "append").save(self.path)
             return
         self.stage(laid_out)
-        self.set_note("after_swap", notes)
-        self.set_note("swapping", sorted(partitions))
-        self._swap(partitions)
+        self._start_swap(partitions, notes)
+
+    def apply_changes(
+        self,
+        changes: DataFrame,
+        partitions: Collection[str],
+        details: DataFrame | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """:meth:`replace_partitions` with what :func:`merge.apply_changes` makes of their rows.
+
+        Only the rows that come and those of small files are shuffled and staged. Large files are carried over: copied
+        once without the rows that leave, and moved into place.
+        """
+        stored, keys = self.read(partitions), self.spec.keys
+        if not any(size >= _LARGE_FILE_BYTES for each in partitions for size in self.file_sizes(each)):
+            self.replace_partitions(merge.apply_changes(stored, changes, keys, details), partitions, notes)
+            return
+        is_large = F.col("_metadata.file_size") >= _LARGE_FILE_BYTES
+        merged = self._laid_out(merge.apply_changes(stored.where(~is_large), changes, keys, details))
+        self._declare(merged.schema)
+        concurrently(self.spark, partial(self.stage, merged), partial(self._carry, stored.where(is_large), changes))
+        self._start_swap(partitions, notes, carries=True)
 
     def revise(
         self,
@@ -246,7 +273,40 @@ class Table:
             lambda new: self.partitions_of(self.read().where(condition).unionByName(new)),
         )
 
+    def _carry(self, stored: DataFrame, changes: DataFrame) -> None:
+        def write(rows: DataFrame) -> None:
+            laid_out = self._laid_out(rows).selectExpr(*map(quoted, self._schema().names))
+            self._writer(laid_out, "overwrite").save(self._carried_path)
+
+        uri = Folder(self.spark, self._carried_path).uri
+        if self.spec.partition_by and self.spec.file_format == "parquet" and thinning.can_copy(stored, uri):
+            # Copies that a stopped job has left must not be moved in with the new ones.
+            write(stored.limit(0))
+            thinning.copy_without(stored, changes.where("sign < 0").select(*self.spec.keys), uri)
+        else:
+            write(merge.unchanged(stored, changes, self.spec.keys))
+
+    def _start_swap(self, partitions: Collection[str], notes: Mapping[str, Any] | None, carries: bool = False) -> None:
+        self.set_note("carried", "staged" if carries else None)
+        self.set_note("after_swap", notes)
+        self.set_note("swapping", sorted(partitions))
+        self._swap(partitions)
+
     def _swap(self, partitions: Collection[str]) -> None:
+        carried = self.note("carried")
+        # Once files are being moved in, another overwrite would destroy their only copy.
+        if carried != "moving":
+            self._overwrite_partitions(partitions)
+        if carried:
+            self.set_note("carried", "moving")
+            for path in map(self._partition_path, partitions):
+                source = Folder(self.spark, self._carried_path + path.removeprefix(self.path))
+                source.move_files(Folder(self.spark, path))
+        for note, value in (self.note("after_swap") or {}).items():
+            self.set_note(note, value)
+        self.set_note("swapping", None)
+
+    def _overwrite_partitions(self, partitions: Collection[str]) -> None:
         staged = self.spark.read.schema(self._schema()).parquet(self._staged_path)
 
         def overwrite(rows: DataFrame) -> None:
@@ -258,9 +318,6 @@ class Table:
             for emptied in self.stored_partitions().intersection(partitions).difference(found.get("filled", ())):
                 nothing = staged.drop(name).limit(0).write.options(**self._options)
                 nothing.save(self._partition_path(emptied), self.spec.file_format, "overwrite")
-        for note, value in (self.note("after_swap") or {}).items():
-            self.set_note(note, value)
-        self.set_note("swapping", None)
 
     def _swap_whole(self, schema: StructType) -> None:
         self._overwrite(self.spark.read.schema(schema).parquet(self._staged_path))
@@ -274,6 +331,7 @@ class Table:
         columns = [self.spec.partition_by] if self.spec.partition_by else []
         options = {
             **self._options,
+            **without_text_bounds(laid_out),
             "partitionOverwriteMode": "static",
             # Under the default id, this write would also commit the task files of a write that was killed.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),

@@ -78,6 +78,12 @@ class Folder:
             stream.close()
         self._rename(unfinished, file)
 
+    def move_files(self, target: Folder) -> None:
+        """Move the files directly inside to a folder of the same file system. Doing so again moves what is left."""
+        target.create()
+        for name in self.names():
+            self._rename(self._hadoop_path(self._root, name), self._hadoop_path(target._root, name))
+
     def _rename(self, source: JavaObject, target: JavaObject) -> None:
         if self._files.rename(source, target):
             return
@@ -136,6 +142,11 @@ def observed(rows: DataFrame, action: Callable[[DataFrame], Any], /, **measures:
         return result, {}
 
 
+def without_text_bounds(rows: DataFrame) -> dict[str, str]:
+    """Parquet options that keep no minimum and maximum of text. They are slow to find, and skip no unsorted text."""
+    return {f"parquet.column.statistics.enabled#{name}": "false" for name, kind in rows.dtypes if kind == "string"}
+
+
 def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
     """The first bytes of a file, which may be compressed."""
     hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
@@ -179,5 +190,5 @@ def _path_joiner(jvm: JVMView) -> Callable[[JavaObject], str]:
 
 
 def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**without_text_bounds(rows)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
