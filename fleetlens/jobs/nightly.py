@@ -14,7 +14,7 @@ from fleetlens.jobs import feeds, layout, loads, rollups, whereabouts
 from fleetlens.jobs.changes import DeliveryChanges
 from fleetlens.jobs.fleets import with_fleets_stored
 from fleetlens.jobs.run import Outcome, Run
-from fleetlens.plans.totals import adjustments, control_totals, daily_totals
+from fleetlens.plans.totals import adjustments, control_totals, daily_totals, unchanged_totals
 from fleetlens.session import concurrently
 from fleetlens.sinks.keyed import KeyTable
 from fleetlens.sinks.tables import Table
@@ -41,7 +41,7 @@ def update_warehouse(run: Run) -> Outcome:
     """Bring deliveries, shifts, events and rollups up to date, and record the stored tables' totals per day.
 
     Nights may be missed and responses may land late: a run loads whatever no run has loaded before. The totals
-    of each run date are kept in the table ``daily_totals``. Only the days that changed are counted again.
+    of each run date are kept in the table ``daily_totals``. A table is counted again only where it changed.
     """
     facts, events = concurrently(run.spark, partial(_run_jobs, run, NIGHTLY_JOBS), partial(feeds.catch_up_events, run))
     tables = [run.table(spec) for spec in (layout.DELIVERIES, layout.HOURLY_DELIVERIES, layout.SHIFTS)]
@@ -74,16 +74,20 @@ def _run_jobs(run: Run, jobs: Sequence[str]) -> dict[str, Any]:
 
 
 def _current_totals(history: Table, tables: Sequence[Table]) -> DataFrame:
-    """The last run's totals, with the days on which any table has changed since then read back from the tables."""
+    """The last run's totals, with each table read back for the days on which it has changed since then."""
     latest, changed = history.note("latest"), [table.note("changed_days") for table in tables]
     if latest not in history.stored_partitions() or None in changed:
         return daily_totals(*(table.read() for table in tables))
-    days = set().union(*changed)
-    months = {f"{day[:-2]}01" for day in days}
-    parts = (table.read(months if table.spec == layout.HOURLY_DELIVERIES else days) for table in tables)
-    is_changed = F.col("day").cast("string").isin(days)
-    recounted = daily_totals(*parts).where(is_changed)
-    return recounted.union(history.read([latest]).where(~is_changed).select(recounted.columns))
+
+    def read_days(table: Table, days: list[str]) -> DataFrame:
+        if table.spec != layout.HOURLY_DELIVERIES:
+            return table.read(days)
+        months = {f"{day[:-2]}01" for day in days}
+        return table.read(months).where(F.col("gastronomic_day").cast("string").isin(days))
+
+    totals = daily_totals(*map(read_days, tables, changed), unchanged_totals(history.read([latest]), changed))
+    # Rows without a day are not followed through changes.
+    return totals.dropna(subset="day") if any(changed) else totals
 
 
 def list_adjustments(run: Run, closing_date: date) -> Outcome:

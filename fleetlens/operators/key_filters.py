@@ -2,7 +2,7 @@
 
 A partition is spared only if its filters reject every key of a batch, so they must err very rarely: here for one
 key in 200 million. Each filter covers a stretch of the sorted key hashes. A key thus meets one filter for each time
-that a partition was appended to, and no task needs more than its own stretch of keys and filters.
+that a task appended to a partition, and no task needs more than its own stretch of keys and filters.
 """
 
 from __future__ import annotations
@@ -29,9 +29,14 @@ _GOLDEN, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D
 
 
 def build_filters(rows: DataFrame, key: str, partition: Column) -> DataFrame:
-    """Filters ``(partition, low, high, bits)`` for the keys of the rows, at five bytes a key."""
-    hashed = rows.select(partition.alias("partition"), _hash(key)).orderBy("partition", "hash")
-    return map_batches(hashed, _build, "partition string, low bigint, high bigint, bits binary")
+    """Filters ``(partition, low, high, bits)`` for the keys of the rows, at five bytes a key.
+
+    A partition's keys are sorted by one task, or by several if there are millions. One order over all tasks would
+    read the rows a second time, to sample them.
+    """
+    hashed = rows.select(partition.alias("partition"), _hash(key)).hint("rebalance", "partition")
+    in_order = hashed.sortWithinPartitions("partition", "hash")
+    return map_batches(in_order, _build, "partition string, low bigint, high bigint, bits binary")
 
 
 def matching_partitions(filters: DataFrame, wanted: DataFrame, key: str) -> set[str]:

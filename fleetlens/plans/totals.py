@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,15 @@ from fleetlens.operators.columns import union_by_name
 from fleetlens.plans.restaurants import MONEY
 from fleetlens.rules import REASON_TEST
 
+# What the daily totals take from each of their tables, in the order of those.
+_DAILY_MEASURES = (
+    ("deliveries",),
+    ("hourly_created", "hourly_done"),
+    ("shifts", "open_shifts"),
+    ("controller_events",),
+    ("driver_events",),
+)
+
 
 def control_totals(deliveries: DataFrame, shifts: DataFrame) -> DataFrame:
     """Counts per fleet and business day over the two fact tables, given with each row's ``action``."""
@@ -33,22 +43,39 @@ def control_totals(deliveries: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def daily_totals(
-    deliveries: DataFrame, hourly: DataFrame, shifts: DataFrame, controller_events: DataFrame, driver_events: DataFrame
+    deliveries: DataFrame,
+    hourly: DataFrame,
+    shifts: DataFrame,
+    controller_events: DataFrame,
+    driver_events: DataFrame,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """What each table holds for every day with a delivery, a shift or an event. Events are dated in UTC."""
+    """What each table holds for every day with a delivery, a shift or an event. Events are dated in UTC.
+
+    Totals that were ``counted`` before stand in for rows that are not given.
+    """
 
-    def per_day(rows: DataFrame, day: Column, **measures: Column) -> DataFrame:
-        return rows.groupBy(day.alias("day")).agg(*(measure.alias(name) for name, measure in measures.items()))
+    def dated(rows: DataFrame, day: Column, **measures: Column) -> DataFrame:
+        return rows.select(day.alias("day"), *(measure.alias(name) for name, measure in measures.items()))
 
-    day, rows, is_open = F.col("gastronomic_day"), F.count("*"), F.isnull("off_shift_timestamp")
+    day, one, is_open = F.col("gastronomic_day"), F.lit(1), F.isnull("off_shift_timestamp").cast("int")
     parts = [
-        per_day(deliveries, day, deliveries=rows),
-        per_day(hourly, day, hourly_created=F.sum("deliveries_created"), hourly_done=F.sum("total_deliveries_done")),
-        per_day(shifts, business_day(F.col("on_shift_timestamp")), shifts=rows, open_shifts=F.count_if(is_open)),
-        per_day(controller_events, utc_date(F.col("event_timestamp")), controller_events=rows),
-        per_day(driver_events, utc_date(F.col("created_at")), driver_events=rows),
+        dated(deliveries, day, deliveries=one),
+        dated(hourly, day, hourly_created=F.col("deliveries_created"), hourly_done=F.col("total_deliveries_done")),
+        dated(shifts, business_day(F.col("on_shift_timestamp")), shifts=one, open_shifts=is_open),
+        dated(controller_events, utc_date(F.col("event_timestamp")), controller_events=one),
+        dated(driver_events, utc_date(F.col("created_at")), driver_events=one),
     ]
-    return _side_by_side(parts, ["day"]).where("deliveries + shifts + controller_events + driver_events > 0")
+    totals = _side_by_side(parts if counted is None else [*parts, counted], ["day"])
+    return totals.where("deliveries + shifts + controller_events + driver_events > 0")
+
+
+def unchanged_totals(totals: DataFrame, changed_days: Sequence[Collection[str]]) -> DataFrame:
+    """:func:`daily_totals` without each table's measures on the days on which that table has changed."""
+    day = F.col("day").cast("string")
+    tables = zip(_DAILY_MEASURES, changed_days, strict=True)
+    kept = (F.when(~day.isin(*days), F.col(name)).alias(name) for names, days in tables for name in names)
+    return totals.select("day", *kept)
 
 
 def adjustments(before: DataFrame, after: DataFrame, closing_date: date) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql.types import StructType
 from fleetlens.operators.merge import without_copies
 from fleetlens.operators.ordered import with_row_number
 from fleetlens.periods import epoch_micros, instant_of
-from fleetlens.session import concurrently
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.sinks.warehouse import Warehouse
 from fleetlens.storage import observed
@@ -28,8 +28,8 @@ class LoggedTable:
     """An append-only ``table`` and its ``log``, the table ``logs/<name>``.
 
     A log row has a batch's ``rows``, its ``fields`` (the columns in which it has any value) and its ``first_time``
-    and ``last_time``. New rows are staged, and one note then commits them to both tables. Opening the table completes
-    an append that was committed but interrupted, so each row is stored once and counted once.
+    and ``last_time``. New rows are staged as finished files, and one note then commits them to both tables. Opening the
+    table completes an append that was committed but interrupted, so each row is stored once and counted once.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, time: str, schema: StructType) -> None:
@@ -49,8 +49,9 @@ class LoggedTable:
 
     def stage(self, new: DataFrame) -> Figures:
         """Compute new rows without storing them yet, and measure them in the same pass."""
-        days = F.collect_set(self.table.partition())
-        return NOTHING_APPENDED | observed(new, self.table.stage, days=days, **self._measures(new.columns))[1]
+        days, write = F.collect_set(self.table.partition()), partial(self.table.stage, as_files=True)
+        # Measured after the last shuffle, where a task that runs twice counts once.
+        return NOTHING_APPENDED | observed(self.table.arranged(new), write, days=days, **self._measures(new.columns))[1]
 
     def commit(self, staged: Figures, at: datetime, source: str | None = None, size: int | None = None) -> Figures:
         """Store what was staged, logged as one batch or as batches of ``size`` in the order of time.
@@ -66,9 +67,10 @@ class LoggedTable:
             self._store(load, Table.append)
         return figures | {name: instant_of(figures[name]) for name in _TIMES}
 
-    def _store(self, load: dict[str, Any], append: Callable[[Table, DataFrame], None]) -> None:
-        new, figures = self.table.staged(), load["figures"]
+    def _store(self, load: dict[str, Any], enter: Callable[[Table, DataFrame], None]) -> None:
+        figures = load["figures"]
         if load["size"] and figures["rows"]:
+            new = self.table.staged(as_files=True)
             numbered = with_row_number(new, [], [self._time, *self.table.spec.keys], "_number")
             batches = numbered.groupBy(F.ceil(F.col("_number") / load["size"]).alias("batch_no"))
             batches = batches.agg(*(measure.alias(name) for name, measure in self._measures(new.columns).items()))
@@ -84,7 +86,9 @@ class LoggedTable:
             *(F.timestamp_micros(name).alias(name) for name in _TIMES),
             F.lit(instant_of(load["at"])).alias("etl_timestamp"),
         )
-        concurrently(self.log.spark, lambda: append(self.table, new), lambda: append(self.log, entries))
+        # The log goes first, as it may count the files that are about to be moved.
+        enter(self.log, entries)
+        self.table.append(self.table.staged_files())
         self.log.set_note("last_load", load | {"is_stored": True})
 
     def _measures(self, columns: Collection[str]) -> dict[str, Column]:

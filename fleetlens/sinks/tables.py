@@ -61,6 +61,14 @@ class TableSpec:
         return {"partition_by": self.partition_by, "derived": self.derive is not None, "file_format": self.file_format}
 
 
+@dataclass(frozen=True)
+class StagedFiles:
+    """A folder laid out like a table, with files that are to join some of its partitions."""
+
+    path: str
+    partitions: Collection[str]
+
+
 class Table:
     """The table ``<root>/<name>``. Its schema, notes and staged rows lie under ``<root>/_state/<name>``.
 
@@ -75,6 +83,7 @@ class Table:
         self._state = Folder(spark, f"{root}/_state/{spec.name}")
         self._staged_path = f"{root}/_state/{spec.name}/staged"
         self._carried_path = f"{root}/_state/{spec.name}/carried"
+        self._incoming_path = f"{root}/_state/{spec.name}/incoming"
         self._options = {**CSV_DIALECT, "header": "true"} if spec.file_format == "csv" else {}
 
     def finish_swap(self) -> None:
@@ -117,9 +126,7 @@ class Table:
         return any(not name.startswith(_HIDDEN) for name in self._folder.names())
 
     def stored_partitions(self) -> set[str]:
-        if not self.spec.partition_by:
-            return {_NO_VALUE} if self.has_files() else set()
-        return {name.partition("=")[2] for name in self._folder.names() if not name.startswith(_HIDDEN)}
+        return self._partitions_in(self._folder)
 
     def partition(self) -> Column:
         """The partition in which a row belongs."""
@@ -157,14 +164,31 @@ class Table:
             self._declare(self._laid_out(no_rows(self.spark, schema)).schema)
         self._folder.create()
 
-    def stage(self, rows: DataFrame) -> None:
-        """Set rows aside, where they outlast a stop until the table's next change."""
-        rows.write.options(**without_text_bounds(rows)).parquet(self._staged_path, mode="overwrite")
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition, dealt to the tasks that are to write them."""
+        return self._rebalanced(self._laid_out(rows))
+
+    def stage(self, rows: DataFrame, as_files: bool = False) -> None:
+        """Set rows aside, where they outlast a stop until the table's next change.
 
-    def staged(self) -> DataFrame:
-        rows = self.spark.read.schema(self._schema()).parquet(self._staged_path)
+        ``as_files`` writes :meth:`arranged` rows as the table will hold them, so that they need only be moved in.
+        """
+        if as_files:
+            self._declare(rows.schema)
+            self._file_writer(rows, "overwrite").save(self._incoming_path)
+        else:
+            rows.write.options(**without_text_bounds(rows)).parquet(self._staged_path, mode="overwrite")
+
+    def staged(self, as_files: bool = False) -> DataFrame:
+        if as_files:
+            rows = self.spark.read.load(self._incoming_path, self.spec.file_format, self._schema(), **self._options)
+        else:
+            rows = self.spark.read.schema(self._schema()).parquet(self._staged_path)
         return rows.drop(self.spec.partition_by) if self.spec.derive else rows
 
+    def staged_files(self) -> StagedFiles:
+        return StagedFiles(self._incoming_path, self._partitions_in(Folder(self.spark, self._incoming_path)))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content and schema. If they cannot be computed, the old ones stay."""
         laid_out = self._laid_out(rows)
@@ -176,8 +200,14 @@ class Table:
         self.set_note("replacing", laid_out.schema.jsonValue())
         self._swap_whole(laid_out.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if needed. New columns are null in the older rows."""
+    def append(self, rows: DataFrame | StagedFiles) -> None:
+        """Add rows, creating the table if needed. New columns are null in the older rows.
+
+        :meth:`staged_files` are moved in without being read. Doing so again moves what a stop has left.
+        """
+        if isinstance(rows, StagedFiles):
+            self._move_in(rows)
+            return
         laid_out = self._laid_out(rows)
         self._declare(laid_out.schema)
         self._writer(laid_out, "append").save(self.path)
@@ -299,13 +329,16 @@ class Table:
             self._overwrite_partitions(partitions)
         if carried:
             self.set_note("carried", "moving")
-            for path in map(self._partition_path, partitions):
-                source = Folder(self.spark, self._carried_path + path.removeprefix(self.path))
-                source.move_files(Folder(self.spark, path))
+            self._move_in(StagedFiles(self._carried_path, partitions))
         for note, value in (self.note("after_swap") or {}).items():
             self.set_note(note, value)
         self.set_note("swapping", None)
 
+    def _move_in(self, files: StagedFiles) -> None:
+        for path in map(self._partition_path, files.partitions):
+            source = Folder(self.spark, files.path + path.removeprefix(self.path))
+            source.move_files(Folder(self.spark, path))
+
     def _overwrite_partitions(self, partitions: Collection[str]) -> None:
         staged = self.spark.read.schema(self._schema()).parquet(self._staged_path)
 
@@ -328,16 +361,22 @@ class Table:
         self._writer(laid_out, "overwrite").save(self.path)
 
     def _writer(self, laid_out: DataFrame, mode: str) -> DataFrameWriter:
+        return self._file_writer(self._rebalanced(laid_out), mode)
+
+    def _rebalanced(self, laid_out: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition few, well-sized files and spreads a huge one over many tasks."""
+        name = self.spec.partition_by
+        return laid_out.hint("rebalance", name) if name and self.spec.rebalanced else laid_out
+
+    def _file_writer(self, arranged: DataFrame, mode: str) -> DataFrameWriter:
         columns = [self.spec.partition_by] if self.spec.partition_by else []
         options = {
             **self._options,
-            **without_text_bounds(laid_out),
+            **without_text_bounds(arranged),
             "partitionOverwriteMode": "static",
             # Under the default id, this write would also commit the task files of a write that was killed.
             "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
         }
-        # Rebalancing gives each partition few, well-sized files and spreads a huge one over many tasks.
-        arranged = laid_out.hint("rebalance", *columns) if columns and self.spec.rebalanced else laid_out
         return arranged.write.format(self.spec.file_format).mode(mode).options(**options).partitionBy(*columns)
 
     def _declare(self, schema: StructType, keep_columns: bool = True) -> None:
@@ -365,6 +404,10 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.spec.partition_by, self.spec.derive()) if self.spec.derive else rows
 
+    def _partitions_in(self, folder: Folder) -> set[str]:
+        names = [name for name in folder.names() if not name.startswith(_HIDDEN)]
+        return {name.partition("=")[2] if self.spec.partition_by else _NO_VALUE for name in names}
+
     def _partition_path(self, value: str) -> str:
         return f"{self.path}/{self.spec.partition_by}={value}" if self.spec.partition_by else self.path
 
