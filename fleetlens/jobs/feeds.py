@@ -169,17 +169,22 @@ class EventLoad:
             return dict.fromkeys(self.targets, NOTHING_APPENDED) if pages is None else self.take_pages(pages)
 
     def take_pages(
-        self, pages: DataFrame, narrow: Callable[[DataFrame], DataFrame] | None = None, source: str | None = None
+        self,
+        pages: DataFrame,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        source: str | None = None,
+        uuids: DataFrame | None = None,
     ) -> dict[str, Figures]:
         """Load the items of some pages, or those that ``narrow`` leaves, and quarantine what is refused.
 
-        A target that has already logged a batch from this ``source`` takes nothing.
+        A target that has already logged a batch from this ``source`` takes nothing. A caller that has the ``uuids``
+        of all items to be loaded saves the lookup its passes over them.
         """
         with scratch_tables(self._run.spark) as keep:
             arrival = [name for name in pages.columns if name == "landed_on"]
             items, quarantine = screened(self._run, self._job, read_event_items(pages, *arrival), _refused, keep)
             copies = items.where(F.col("problem").isNull())
-            take = partial(self._take, narrow(copies) if narrow else copies, [*arrival, *FETCH_ORDER], source)
+            take = partial(self._take, narrow(copies) if narrow else copies, [*arrival, *FETCH_ORDER], source, uuids)
             return concurrently(self._run.spark, take, quarantine)[0]
 
     def together(self) -> DataFrame:
@@ -197,10 +202,13 @@ class EventLoad:
             ]
         )
 
-    def _take(self, copies: DataFrame, order: Sequence[str], source: str | None = None) -> dict[str, Figures]:
+    def _take(
+        self, copies: DataFrame, order: Sequence[str], source: str | None = None, uuids: DataFrame | None = None
+    ) -> dict[str, Figures]:
         run, first_version = self._run, F.col("first_version")
         targets = {kind: target for kind, target in self.targets.items() if not (source and target.has_taken(source))}
-        known = self._seen.look_up(copies).select("uuid", F.col("version").alias("first_version"))
+        wanted = copies if uuids is None else uuids
+        known = self._seen.look_up(wanted).select("uuid", F.col("version").alias("first_version"))
         marked = self._typed(copies).join(known, "uuid", "left")
         eligible = marked.where(first_version.isNull() | (first_version == F.col("version")))
         firsts = first_per_key(eligible, ["uuid"], order)

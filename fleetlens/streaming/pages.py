@@ -14,7 +14,7 @@ from fleetlens.jobs.feeds import FEED_START, EventLoad
 from fleetlens.jobs.run import Outcome, Run
 from fleetlens.operators.columns import union_by_name
 from fleetlens.sinks.tables import TableSpec
-from fleetlens.sources.pages import EVENT_PAGE, good_documents
+from fleetlens.sources.pages import good_documents
 from fleetlens.storage import observed, scratch_tables
 from fleetlens.streaming.runner import consume, log_progress
 
@@ -48,26 +48,30 @@ def stream_event_pages(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_tables(run.spark) as keep:
-            batch, found = observed(batch, keep, newest=F.max(F.unix_micros("landed_on")))
+            landed = F.unix_micros("landed_on")
+            batch, found = observed(batch, keep, oldest=F.min(landed), newest=F.max(landed))
             if found.get("newest") is None:
                 return
             newest = max(found["newest"], received.note("newest_landing") or found["newest"])
             received.set_note("newest_landing", newest)
-            pages, fresh = batch.where(F.col("uuid").isNull()).drop("uuid"), batch.select("uuid").dropna()
+            # Pages and uuids are written by different tasks, so each scan skips the other's files by this flag.
+            pages, fresh = batch.where("is_page").drop("is_page", "uuid"), batch.where("NOT is_page").select("uuid")
             # The state store drops all that is behind its watermark, seen or not, so such pages do not ask it.
-            is_late = F.unix_micros("landed_on") <= newest - memory_minutes * MINUTE + SECOND
+            late_until = newest - memory_minutes * MINUTE + SECOND
 
             def without_recent(copies: DataFrame) -> DataFrame:
                 marked = copies.join(fresh.withColumn("is_fresh", F.lit(True)), "uuid", "left")
-                return marked.where(F.col("is_fresh") | is_late).drop("is_fresh")
+                return marked.where(F.col("is_fresh") | (landed <= late_until)).drop("is_fresh")
 
-            load.take_pages(pages, without_recent, source=f"{name}/{batch_id}")
+            uuids = fresh if found["oldest"] > late_until else None
+            load.take_pages(pages, without_recent, source=f"{name}/{batch_id}", uuids=uuids)
         load.ledger.close()
 
     responses = run.sources.stream("backend_responses", files_per_batch)
     pages = responses.withColumn("landed_on", F.col("_metadata.file_modification_time"))
     pages = pages.where(F.col("endpoint") == "event_page")
-    stream = union_by_name([_measured(pages), _fresh_uuids(pages, memory_minutes)])
+    parts = {True: _measured(pages), False: _fresh_uuids(pages, memory_minutes)}
+    stream = union_by_name([rows.withColumn("is_page", F.lit(is_page)) for is_page, rows in parts.items()])
     consume(run, name, stream, apply, every_seconds, partial(log_progress, received, name))
     return run.outcome("event pages", load.together())
 
@@ -79,7 +83,7 @@ def _measured(pages: DataFrame) -> DataFrame:
 
 def _fresh_uuids(pages: DataFrame, memory_minutes: int) -> DataFrame:
     """Each uuid when it has not landed recently. Only uuids pass here, as Spark would keep any copy, not the first."""
-    items = good_documents(pages, "event_page", EVENT_PAGE)
+    items = good_documents(pages, "event_page", "items array<struct<uuid:string>>")
     uuids = items.select(F.explode(F.array_distinct("document.items.uuid")).alias("uuid"), "landed_on").dropna()
     fresh = uuids.withWatermark("landed_on", f"{memory_minutes} minutes").dropDuplicatesWithinWatermark(["uuid"])
     return fresh.select("uuid").observe("passed", F.count("*").alias("fresh_uuids"))

@@ -10,9 +10,11 @@ import pytest
 
 from fleetlens.jobs import feeds
 from fleetlens.schemas import SOURCE_SCHEMAS
+from fleetlens.sinks.keyed import KeyTable
 from fleetlens.sinks.warehouse import Warehouse
 from fleetlens.streaming.pages import stream_event_pages
 from tests.comparing import assert_same_rows, tuples
+from tests.reading import rows_read
 from tests.samples import RUN_AT, arrow_table, event, event_page, response, utc
 from tests.stopping import restarted_until_done
 
@@ -54,6 +56,30 @@ def test_several_batches_give_the_tables_of_both_batch_loads(spark, make_run, la
     assert sum(row[2] for row in received) == received[-1][3] <= 70
 
 
+def test_a_batch_reads_its_pages_and_its_uuids_apart(spark, make_run, land, monkeypatch):
+    read, take_pages, look_up = {}, feeds.EventLoad.take_pages, KeyTable.look_up
+
+    def taking(load, pages, *others, **options):
+        read["pages"] = rows_read(spark, pages.collect)
+        return take_pages(load, pages, *others, **options)
+
+    def looking(table, wanted):
+        read["uuid_files"] = {os.path.dirname(file) for file in wanted.inputFiles()}
+        return look_up(table, wanted)
+
+    monkeypatch.setattr(feeds.EventLoad, "take_pages", taking)
+    monkeypatch.setattr(KeyTable, "look_up", looking)
+    clicks = [event(uuid, "openDetails", "2016-02-02") for uuid in ("stored", "new", "new", "", None)]
+    # These malformed items are made up for the test.
+    odd = {"items": [None, 5, {"uuid": 7, "timestamp": "2016-02-02T00:00:00+00:00", "metadata": []}]}
+    landing = land(2, event_page(1, *clicks), event_page(2), response(3, "event_page", odd))
+    run = make_run(audit_events=[event("stored", "acceptRoute", "2016-02-01")])
+    loaded = tuples(stream_event_pages(run, landing).rows, "uuid", "response_id")
+    assert loaded == [("", 1), ("7", 3), ("new", 1), ("stored", None)]
+    assert tuples(run.warehouse.read_named("quarantine/event_pages"), "problem") == [("missing_uuid",)] * 3
+    assert (read["pages"], len(read["uuid_files"])) == (3, 1)
+
+
 def test_stops_late_files_and_an_emptied_target_lose_and_repeat_nothing(make_run, land):
     def streamed(delay=None):
         rows = stream_event_pages(make_run(RUN_AT + delay if delay else RUN_AT, audit_events=stored), landing).rows
