tracking_point_export: go on where the last run stopped in a file

Symptom: A run that continued in half-read files handled all their points again, only to drop those already exported.
Evidence: On the large input the second run scanned all 607,200 feed rows three times, shuffled them in full, and parsed 285,730 rows of its own CSV for their uuids.
Fix: The ledger tells how far the files were read. Only later points are read in full, and the uuids of earlier ones come from the feed instead of the CSV.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 626 -> 468 s, shuffle 4.68 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.84 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 289 -> 252 MB; at 6 GB of input CPU 2288 -> 1568 s, shuffle 28.33 -> 23.36 GB, spill 0.00 -> 0.00 GB, read 30.03 -> 16.95 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 716 -> 518 s, shuffle 4.64 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.84 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 289 -> 252 MB.

@@ -123,7 +123,8 @@ def export_tracking_points(run: Run, since: datetime | None = None, until: datet
     """Extend the CSV export of the GPS feed with the points that arrived from ``since`` up to before ``until``.
 
     It reads only the feed's files that no run from the same ``since`` has read that far, so a point is exported
-    however late its file lands. Points that the export already holds are left out, so runs may overlap.
+    however late its file lands. Points that the export already holds are left out, so runs may overlap. If all those
+    files were read up to some time before, only the uuids of their earlier points are read again.
     """
     source, arrival, figures = "tracking_points", F.col("created_at"), NOTHING_APPENDED
     schema = no_rows(run.spark, SOURCE_SCHEMAS[source]).select(*GPS_EXPORT_COLUMNS).schema
@@ -133,7 +134,13 @@ def export_tracking_points(run: Run, since: datetime | None = None, until: datet
         if points is not None:
             points = points.where(arrival >= since) if since else points
             points = points.where(arrival < until) if until else points
-            figures = export.append(points.select(*GPS_EXPORT_COLUMNS), run.at)
+            taken = None
+            if run.sources.path(source) and (resume := ledger.read_before()):
+                # The export cannot recognize a point without a uuid, so such a point never counts as taken.
+                uuid = F.col("uuid")
+                taken = points.where((arrival < resume) & (uuid != ""))
+                points = points.where((arrival >= resume) | arrival.isNull() | uuid.isNull() | (uuid == ""))
+            figures = export.append(points.select(*GPS_EXPORT_COLUMNS), run.at, taken=taken)
     return run.outcome(export.table.spec.name, export.table.read(), appended=figures)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import utc_date
 from fleetlens.jobs.layout import by_utc_date
 from fleetlens.jobs.run import Run
-from fleetlens.periods import within_utc_dates
+from fleetlens.periods import instant_of, within_utc_dates
 from fleetlens.sinks.tables import Table, TableSpec
 from fleetlens.storage import Keep, observed
 
@@ -66,6 +66,18 @@ class Ledger:
         _, found = observed(entries, self._write_open, values=F.collect_set(summary))
         return self._table.read([str(self._next)]), found.get("values", [])
 
+    def read_before(self) -> datetime | None:
+        """The time up to which all files that :func:`from_new_files` has just proposed were read before, if any."""
+        if self.is_blank:
+            return None
+        entries = self._table.read(set(map(str, range(self._first, self._next + 1))))
+        is_open = F.col("batch") == self._next
+        files = entries.groupBy(entries.drop("read_until", "batch").columns).agg(
+            F.bool_or(is_open).alias("is_open"), F.max(F.when(~is_open, F.unix_micros("read_until"))).alias("until")
+        )
+        least_read = files.where("is_open").orderBy(F.asc_nulls_first("until")).first()
+        return instant_of(least_read.until) if least_read else None
+
     def close(self) -> None:
         """Count the open batch as loaded."""
         self._next += 1

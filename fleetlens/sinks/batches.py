@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.operators.joins import lookup
 from fleetlens.operators.merge import without_copies
 from fleetlens.operators.ordered import with_row_number
 from fleetlens.periods import epoch_micros, instant_of
@@ -43,9 +44,17 @@ class LoggedTable:
         """Whether the last append was from ``source``, such as a micro-batch that a restarted stream replays."""
         return (self.log.note("last_load") or {}).get("source") == source
 
-    def append(self, rows: DataFrame, at: datetime, source: str | None = None) -> Figures:
-        """Append one copy of each row whose key is not stored yet, and return the figures of those."""
-        return self.commit(self.stage(without_copies(self.table.unseen(rows))), at, source)
+    def append(
+        self, rows: DataFrame, at: datetime, source: str | None = None, taken: DataFrame | None = None
+    ) -> Figures:
+        """Append one copy of each row whose key is not stored yet, and return the figures of those.
+
+        The keys of rows that were ``taken`` before count as stored, in whichever partition they lie.
+        """
+        new, keys = without_copies(self.table.unseen(rows)), self.table.spec.keys
+        if taken is not None:
+            new = lookup(new, taken.select(*keys).distinct(), *keys, how="left_anti")
+        return self.commit(self.stage(new), at, source)
 
     def stage(self, new: DataFrame) -> Figures:
         """Compute new rows without storing them yet, and measure them in the same pass."""

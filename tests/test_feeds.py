@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from fleetlens.jobs import feeds
 from fleetlens.schemas import SOURCE_SCHEMAS
@@ -117,6 +118,45 @@ def test_the_gps_export_opens_only_files_that_it_has_not_read_to_their_end(make_
     assert tuples(run.warehouse.read_named("exports/tracking_points"), "uuid") == [("a",), ("b",), ("late",)]
 
 
+@pytest.fixture
+def feed(make_run, tmp_path):
+    """Adds a file of points to the GPS feed, and returns a run that reads the feed."""
+
+    def add(name, *points):
+        (tmp_path / "feed").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(SOURCE_SCHEMAS["tracking_points"], points), tmp_path / "feed" / f"{name}.parquet")
+        run = make_run()
+        return replace(run, sources=run.sources.with_tables(tracking_points=str(tmp_path / "feed")))
+
+    return add
+
+
+def test_the_gps_export_goes_on_in_a_half_read_file_without_reading_its_earlier_days(feed, monkeypatch):
+    run = feed("all", *(point(uuid, utc(f"2016-01-{uuid}")) for uuid in ("02", "05", "05", "09")))
+    feeds.export_tracking_points(run, until=utc("2016-01-05"))
+    earlier_day = Path(run.warehouse.root, "exports/tracking_points/day=2016-01-02")
+    scanned, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda *given, **more: scanned.append(given) or load(*given, **more))
+    assert feeds.export_tracking_points(run).figures["appended"]["rows"] == 2
+    assert earlier_day.is_dir() and str(earlier_day) not in str(scanned)
+    assert tuples(run.warehouse.read_named("exports/tracking_points"), "uuid") == [("02",), ("05",), ("09",)]
+
+
+def test_a_resumed_gps_export_handles_odd_points_and_late_files(feed):
+    def exported(until=None):
+        return feeds.export_tracking_points(run, until=until and utc(until)).figures["appended"]["rows"]
+
+    early, later = utc("2016-01-02"), utc("2016-01-09")
+    repeated = [point("twice", early), point("twice", later), point("twice", early, created_at=None)]
+    run = feed("odd", *repeated, point("timeless", early, created_at=None), point(None, early), point("", early))
+    assert exported("2016-01-05") == 3
+    run = feed("late", point("late", early))
+    # Points without a uuid come again with every run that reads their file.
+    assert [exported("2016-01-06"), exported(), exported()] == [3, 3, 0]
+    export = run.warehouse.read_named("exports/tracking_points")
+    assert tuples(export.dropna(subset="uuid"), "uuid") == [("late",), ("timeless",), ("twice",)]
+
+
 def test_a_target_fills_again_after_it_was_emptied_or_lost_a_day(make_run):
     run = make_run(backend_responses=[event_page(1, *(event(day, None, f"2016-02-{day}") for day in ("01", "02")))])
     table = run.table(feeds.event_layout("controller"))
